@@ -69,7 +69,8 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
     uses = materialize(transactions.dropna(subset="customer_id").selectExpr("customer_id", address).distinct())
     addressed = uses.dropna(subset="address")
     first_users = addressed.groupBy("address").agg(F.min("customer_id").alias("right"), F.count("*").alias("users"))
-    links = lookup(addressed.withColumnRenamed("customer_id", "left"), first_users.filter("users > 1"), "address", "inner")
+    users = addressed.withColumnRenamed("customer_id", "left")
+    links = lookup(users, first_users.filter("users > 1"), "address", "inner", spread=["left"])
 
     joiners = connected_components(links).toDF("customer_id", "group_id")
     sizes = joiners.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

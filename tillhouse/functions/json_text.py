@@ -37,9 +37,10 @@ def text_field(document: Column, name: str, text: Column) -> Column:
 
     The parser prints such a number from a double, so 12345678.50 would come out as 1.23456785E7.
     """
-    sent = F.regexp_extract(document, rf'"\Q{name}\E"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)', 1)
+    spellings = F.regexp_extract_all(document, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)'), 1)
+    sent = F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double").cast("string") == text), 0)
     may_be_fraction = (text < ":") & text.contains(".")
-    return F.when(may_be_fraction & (sent.try_cast("double").cast("string") == text), sent).otherwise(text)
+    return F.coalesce(F.when(may_be_fraction, sent), text)
 
 
 def number_field(document: Column, name: str, text: Column, kind: DataType) -> Column:
@@ -54,20 +55,23 @@ def number_field(document: Column, name: str, text: Column, kind: DataType) -> C
     return (
         F.when(text.isNull(), None)
         .when(text.rlike(rf"\A-?[0-9]+{fraction}\z"), text.try_cast(kind.simpleString()))
-        .when(json_type(exact) == "number", rounded(exact, kind))
+        .when(F.schema_of_variant(exact).rlike(r"\A(DECIMAL|DOUBLE)"), rounded(exact, kind))
         .otherwise(plain_number(text, kind))
     )
 
 
-def members(document: Column) -> Column:
-    """A document's top-level `(key, value)` pairs in order, values as variants; null if it is no object."""
-    return F.map_entries(F.from_json(document, "map<string,variant>", _STANDARD))
+def member_types(document: Column) -> Column:
+    """A document's top-level fields in order, as `(field_name, json_type)`; null if it is no object.
 
+    Read as text, the string "7" and the number 7 look alike. So every string is first given a leading
+    `s`, after which a value's first character tells its type.
+    """
+    marked = F.regexp_replace(document, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    types = F.expr("map('s', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean')")
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    by_spark_type = F.expr(
-        "map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
-        " 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"
-    )
-    return F.try_element_at(by_spark_type, F.substring(F.schema_of_variant(value), 1, 3))
+    def describe(member: Column) -> Column:
+        told = F.try_element_at(types, F.substring(member["value"], 1, 1))
+        json_type = F.when(member["value"].isNull(), "null").otherwise(F.coalesce(told, F.lit("number")))
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STANDARD)), describe)

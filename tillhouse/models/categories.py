@@ -51,7 +51,7 @@ def fit(training: DataFrame) -> DataFrame:
 def predict(model: DataFrame, products: DataFrame) -> DataFrame:
     """`products` with a `predicted_category`, which is null only if the model knows no category."""
     clues = products.select("sku", F.explode(F.array_append(_clues(), _ANY_PRODUCT)).alias("clue"))
-    scores = lookup(clues, model, "clue", "inner").groupBy("sku", "category")
+    scores = lookup(clues, model, "clue", "inner", spread=["sku"]).groupBy("sku", "category")
     scores = scores.agg(F.expr("sum(weight) + max(prior) AS score"))
     best = top_per_group(scores, ["sku"], [F.desc("score"), "category"], 1, "place")
     return products.join(best.selectExpr("sku", "category AS predicted_category"), "sku", "left")

@@ -11,19 +11,24 @@ not bought from. So the picks are among their first unbought products on a few p
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import identified
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.timelines import Timelines, count_before
 from tillhouse.session import materialize
 
 # A customer's own taste and everybody's weigh the same once they have bought this many products.
-_CROWD_WEIGHT = 20
+CROWD_WEIGHT = 20
 
 _OVERALL_CHART = "overall"
+_PLACE = ["chart", "position"]
+
+# The chart positions, counted from 0, that fit a 64-bit mask.
+_HEAD = 64
 
 
 class Recommender:
@@ -37,27 +42,21 @@ class Recommender:
 
         purchases = materialize(training.select("customer_id", "product_id").distinct())
         charts = _charts(training, purchases)
-        bought = lookup(purchases, charts.select("product_id", "chart", "position"), "product_id", "inner")
-        tastes = materialize(bought.groupBy("customer_id", "chart").agg(F.count("*").alias("bought")))
-        candidates = _open_positions(bought, tastes, limit).join(charts, ["chart", "position"])
-        self._scored = materialize(_scores(candidates.drop("chart", "position").distinct(), tastes, purchases.count()))
+        places = charts.select("product_id", "chart", "position")
+        bought = lookup(purchases, places, "product_id", "inner", spread=["customer_id"])
+        self._offers = materialize(_ranked(_candidates(bought, charts, limit), purchases.count(), limit))
 
     def picks(self) -> DataFrame:
         """`customer_id`, `pick_rank` from 1, `product_id` and its `score`."""
-        return self._best_by("score").select("customer_id", "pick_rank", "product_id", "score")
+        picked = self._offers.filter(F.col("pick_rank") <= self.limit)
+        return picked.select("customer_id", "pick_rank", "product_id", "score")
 
     def evaluate(self) -> DataFrame:
         """One row: how many customers later bought one of their picks, and one of their most popular unbought."""
-        model, baseline = (
-            self._best_by(measure).select("customer_id", "product_id", F.lit(measure == "score").alias("is_model"))
-            for measure in ("score", "buyers")
-        )
-        hits = model.union(baseline).join(self._later, ["customer_id", "product_id"], "left_semi")
-        hits = hits.select("customer_id", "is_model").distinct()
-        return hits.selectExpr("count_if(is_model) AS model_hits", "count_if(NOT is_model) AS baseline_hits")
-
-    def _best_by(self, measure: str) -> DataFrame:
-        return top_per_group(self._scored, ["customer_id"], [F.desc(measure), "product_id"], self.limit, "pick_rank")
+        later = self._later.select("customer_id", "product_id").distinct()
+        hits = self._offers.join(later, ["customer_id", "product_id"], "left_semi").groupBy("customer_id")
+        hits = hits.agg(F.min("pick_rank").alias("model"), F.min("popular_rank").alias("baseline"))
+        return hits.agg(*(F.count_if(F.col(name) <= self.limit).alias(f"{name}_hits") for name in ("model", "baseline")))
 
 
 def _charts(training: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -72,24 +71,53 @@ def _charts(training: DataFrame, purchases: DataFrame) -> DataFrame:
     return materialize(lookup(ranked.drop("lead"), shelf_totals, "shelf"))
 
 
+def _candidates(bought: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+    """Unbought chart entries that include each customer's first `limit` on every chart they have `bought` from.
+
+    For nearly everyone they lie in the head of the chart, and are read off a bit mask of what is taken.
+    """
+    tastes = materialize(
+        bought.groupBy("customer_id", "chart").agg(
+            F.count("*").alias("bought"), F.expr(f"bit_or(IF(position < {_HEAD}, shiftleft(1L, int(position)), 0)) AS taken")
+        )
+    )
+    has_room = F.bit_count("taken") <= _HEAD - limit
+    usual = tastes.filter(has_room).selectExpr("*", f"explode(sequence(0, bit_count(taken) + {limit - 1})) AS position")
+    candidates = usual.filter("getbit(taken, position) = 0").join(charts.filter(f"position < {_HEAD}"), _PLACE)
+    crowded = tastes.filter(~has_room)
+    if crowded.isEmpty():
+        return candidates
+    return union_all([candidates, _open_positions(bought, crowded, limit).join(charts, _PLACE)])
+
+
 def _open_positions(bought: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
-    """Unbought chart positions, counted from 0, that include each customer's first `limit` on every chart.
+    """The same for customers who have bought nearly all of a chart's head, and may have bought all of it.
 
-    Those lie within `limit` places after the top or after a bought product near the top. Generating them
-    from each purchase spreads even a customer who bought nearly everything over many tasks.
+    Their first open positions lie within `limit` places after the top or after a bought product near it.
+    Generating those from each purchase spreads such a customer over many tasks.
     """
-    keys = ["customer_id", "chart"]
-    near_top = bought.join(tastes, keys).filter(F.col("position") < F.col("bought") + limit).select(*keys, "position")
-    anchors = near_top.union(tastes.select(*keys, F.lit(-1)))
+    keys = ["customer_id", "chart", "bought"]
+    near_top = bought.join(tastes, ["customer_id", "chart"]).filter(F.col("position") < F.col("bought") + limit)
+    anchors = near_top.select(*keys, "position").union(tastes.select(*keys, F.lit(-1)))
     reached = anchors.selectExpr(*keys, "position", f"explode(sequence(0, {limit})) AS step")
     reached = reached.groupBy(*keys, F.expr("position + step AS position")).agg(F.min("step").alias("step"))
-    return reached.filter("step > 0").drop("step")
-
-
-def _scores(candidates: DataFrame, tastes: DataFrame, all_purchases: int) -> DataFrame:
-    in_all = tastes.filter(F.col("chart") == _OVERALL_CHART).selectExpr("customer_id", "bought AS bought_in_all")
-    own = candidates.join(tastes.withColumnRenamed("chart", "shelf"), ["customer_id", "shelf"], "left")
-    crowd = _CROWD_WEIGHT * F.col("shelf_buyers") / max(all_purchases, 1)
-    category_chance = (F.coalesce("bought", F.lit(0)) + crowd) / (F.col("bought_in_all") + _CROWD_WEIGHT)
-    score = category_chance * F.col("buyers") / F.col("shelf_buyers")
-    return own.join(in_all, "customer_id").select("customer_id", "product_id", "buyers", score.alias("score"))
+    return top_per_group(reached.filter("step > 0"), keys, ["position"], limit, "place").drop("step", "place")
+
+
+def _ranked(candidates: DataFrame, all_purchases: int, limit: int) -> DataFrame:
+    """Each customer's first `limit` candidates by `score` and, as a baseline, by popularity."""
+    is_overall = F.col("chart") == _OVERALL_CHART
+    own_weight = F.when(is_overall, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
+    weight = F.col("buyers") * (own_weight + CROWD_WEIGHT / max(all_purchases, 1))
+    products = candidates.repartition("customer_id").groupBy("customer_id", "product_id", "buyers")
+    products = products.agg(F.max(weight).alias("weight"), F.max("bought").alias("bought"))
+
+    customer = Window.partitionBy("customer_id")
+    ranked = products.select(
+        "customer_id",
+        "product_id",
+        (F.col("weight") / (F.max("bought").over(customer) + CROWD_WEIGHT)).alias("score"),
+        F.row_number().over(customer.orderBy(F.desc("weight"), "product_id")).alias("pick_rank"),
+        F.row_number().over(customer.orderBy(F.desc("buyers"), "product_id")).alias("popular_rank"),
+    )
+    return ranked.filter(F.least("pick_rank", "popular_rank") <= limit)

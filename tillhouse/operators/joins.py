@@ -7,17 +7,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import all_of
 
+HOT_KEY_ROWS = 20_000
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+_MAX_HOT_KEYS = 50
+_SALTS = 1024
+_SAMPLED_ROWS_PER_HOT_KEY = 40
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    spread: Sequence[str] = (),
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Add the columns of `dimension` to `facts` by `key`. Null keys match nothing.
 
     Dimensions grow with the data, so nothing is hinted: Spark broadcasts one only while it is under the
-    session's size limit, and otherwise splits the partitions of hot keys at run time. It can only split
-    a join whose sides both come straight from a shuffle, and a dimension that was just deduplicated or
-    grouped by `key` would be joined where it lies. The rebalance takes that shortcut away.
+    session's size limit. Beyond that the join shuffles, and hot keys are split in two ways.
+
+    If `spread` names fact columns that vary within a key, a sample finds the hottest keys and their rows
+    are salted with a hash of those columns. That takes an extra pass, so it suits facts read from files.
+
+    Any partition that is still too large is split by Spark at run time. It can only do so when both sides
+    come straight from a shuffle, and a dimension that was just grouped by `key` would be joined where it
+    lies. The salt, or else a rebalance, takes that shortcut away.
     """
-    added = [name for name in dimension.columns if name != key]
-    return facts.join(dimension.hint("rebalance"), key, how).select(*facts.columns, *added)
+    columns = facts.columns + [name for name in dimension.columns if name != key]
+    if is_broadcast_size(dimension):
+        return facts.join(dimension, key, how).select(*columns)
+    if not spread:
+        return facts.join(dimension.hint("rebalance"), key, how).select(*columns)
+
+    is_hot = F.col(key).isin(_hot_keys(facts, key, hot_key_rows))
+    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread), F.lit(_SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    joined = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
+    return joined.select(*columns)
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -28,3 +55,16 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_keys(facts: DataFrame, key: str, hot_key_rows: int) -> list:
+    """The commonest keys with about `hot_key_rows` rows or more. Missing one costs time, never a row."""
+    sample = facts.select(key).dropna().sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows), seed=0)
+    counts = sample.groupBy(key).count().filter(F.col("count") >= min(hot_key_rows, _SAMPLED_ROWS_PER_HOT_KEY))
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]

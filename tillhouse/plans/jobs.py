@@ -32,6 +32,11 @@ def extract_fields_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return refined.partner_order_versions(read_source(spark, data_dir, "partner_orders_raw"))
 
 
+def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw row that stands for each order, with the load, file and row it came from."""
+    return refined.latest_transactions(read_source(spark, data_dir, "sales_tx_raw"))
+
+
 def ref_sales_tx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest version of each sales transaction with its region, and the region map."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -153,13 +158,14 @@ def preview_sales(spark: SparkSession, data_dir: str, as_of: date | None = REPOR
 
 def latest_product_kpis(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The ten most recent rows of the daily product KPIs."""
-    return kpis.most_recent(kpis.daily_product_sales(Datasets(spark, data_dir, as_of).history), ["product_id"])
+    recent = kpis.last_days(Datasets(spark, data_dir, as_of).history)
+    return kpis.most_recent(kpis.daily_product_sales(recent), ["product_id"])
 
 
 def latest_category_kpis(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The ten most recent rows of the daily category KPIs."""
-    category_sales = kpis.daily_category_sales(Datasets(spark, data_dir, as_of).history)
-    return kpis.most_recent(category_sales, ["category", "subcategory"])
+    recent = kpis.last_days(Datasets(spark, data_dir, as_of).history)
+    return kpis.most_recent(kpis.daily_category_sales(recent), ["category", "subcategory"])
 
 
 def latest_partner_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def by_day(history: DataFrame) -> DataFrame:
 
 def hist_sales_day(history: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales view: each valid line with its margin and its customer's region. The country is the sale's."""
-    lines = lookup(by_day(history).drop("region"), customers.select("customer_id", "region"), "customer_id")
+    regions = customers.select("customer_id", "region")
+    lines = lookup(by_day(history).drop("region"), regions, "customer_id", spread=["order_id", "day", "revenue"])
     return lines.selectExpr(
         "day",
         "order_id",
@@ -100,8 +101,8 @@ def daily_category_sales(history: DataFrame) -> DataFrame:
 
 
 def top_products(history: DataFrame) -> DataFrame:
-    """All-time totals of every product, highest revenue first."""
-    return sales_totals(history, ["product_id"]).drop("cogs").orderBy(F.desc("revenue"))
+    """All-time totals of every product. Stored tables have no order, so readers sort by revenue."""
+    return sales_totals(history, ["product_id"]).drop("cogs")
 
 
 def daily_product_sales_enriched(product_sales: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
@@ -134,6 +135,12 @@ def daily_partner_sales_enriched(orders: DataFrame, products: DataFrame) -> Data
     return _day_at_midnight(partner_totals_by_brand(orders, products))
 
 
+def last_days(history: DataFrame, days: int = 10) -> DataFrame:
+    """The lines of the last `days` days with sales: all that `most_recent` needs for as many KPI rows."""
+    last = history.select("order_date").distinct().orderBy(F.desc("order_date")).limit(days)
+    return history.join(F.broadcast(last), "order_date", "left_semi")
+
+
 def most_recent(kpi: DataFrame, keys: Sequence[str], rows: int = 10) -> DataFrame:
     """A KPI table's first `rows` rows by day descending, then by its other `keys` with nulls last."""
     return kpi.orderBy(F.desc("day"), *map(F.asc_nulls_last, keys)).limit(rows)

@@ -44,8 +44,8 @@ def latest_transactions(sales_tx_raw: DataFrame) -> DataFrame:
 
 def with_region(transactions: DataFrame) -> DataFrame:
     """Raw transactions in refined form: with their country's region, and the customer id as text."""
-    regions = F.broadcast(country_region_map(transactions.sparkSession))
-    return transactions.join(regions, "country", "left").selectExpr(
+    region = F.coalesce(*(F.when(F.col("country").isin(*countries), name) for name, countries in REGIONS.items()))
+    return transactions.withColumn("region", region).selectExpr(
         "order_id",
         "order_ts",
         "string(customer_id) AS customer_id",

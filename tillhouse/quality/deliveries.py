@@ -1,9 +1,9 @@
 """Profiles of what the feeds deliver: fields, time formats, column contents, and what became of each file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import json_type, members
+from tillhouse.functions.json_text import member_types
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import day_of, event_time, time_form
 from tillhouse.operators.documents import extract_lenient
@@ -29,19 +29,57 @@ def file_survival(keyed_rows: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_files(raw: DataFrame) -> DataFrame:
+    """Loaded files whose records, in order, equal those of an earlier one, with that first delivery.
+
+    Arrival decides which version of a key wins, so an old file loaded again undoes every correction that
+    came in between. Files are compared by a 128-bit fingerprint that is added up row by row, so none is
+    gathered or sorted.
+    """
+    file = ["_loaded_at", "_file_name"]
+    content = [part for name in raw.columns if name not in file for part in (F.isnull(name), F.col(name))]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *content)).alias(half) for half in ("first", "second")]
+    files = raw.groupBy(*file).agg(F.count("*").alias("row_count"), F.struct(*halves).alias("fingerprint"))
+    copies = Window.partitionBy("row_count", "fingerprint").orderBy(*file)
+    with_first = files.select(*file, "row_count", *(F.first(name).over(copies).alias(f"first{name}") for name in file))
+    return with_first.filter("_loaded_at <> first_loaded_at OR _file_name <> first_file_name")
+
+
+def load_rhythm(raw: DataFrame, loads_compared: int = 28) -> DataFrame:
+    """Each load's size and the wait before it, against the medians of the `loads_compared` loads before.
+
+    A load `is_late` after more than one and a half times the usual wait, and `is_thin` with under a quarter
+    of the usual rows. Either can mean a lost delivery. The windows see one row per load.
+    """
+    loads = raw.groupBy("_loaded_at").agg(F.count("*").alias("row_count"))
+    in_order = Window.orderBy("_loaded_at")
+    before = in_order.rowsBetween(-loads_compared, -1)
+
+    def usual(name: str) -> Column:
+        lower_middle = F.floor((F.count(name).over(before) - 1) / 2).cast("int")
+        return F.get(F.sort_array(F.collect_list(name).over(before)), lower_middle).alias(f"usual_{name}")
+
+    return (
+        loads.withColumn("previous", F.lag("_loaded_at").over(in_order))
+        .selectExpr("_loaded_at", "row_count", "(_loaded_at - previous) DIV INTERVAL 1 MINUTE AS wait_minutes")
+        .select("*", usual("row_count"), usual("wait_minutes"))
+        .withColumn("is_late", F.expr("(2 * wait_minutes > 3 * usual_wait_minutes) IS TRUE"))
+        .withColumn("is_thin", F.expr("(4 * row_count < usual_row_count) IS TRUE"))
+    )
+
+
 def field_profile(documents: DataFrame) -> DataFrame:
     """Per top-level field and JSON type: in how many documents it came, and its first and last load.
 
     A new row, or one that stops, is schema drift. Payloads that are no object count under a null name.
     """
-    parsed = computed_once(documents, "members", members(F.col("payload")))
-    fields = parsed.filter("members IS NULL OR size(members) > 0").selectExpr(
-        "_loaded_at", "members.key AS names", "posexplode_outer(members) AS (position, member)"
-    )
+    no_object = F.expr("array(named_struct('field_name', string(NULL), 'json_type', 'not_an_object'))")
+    parsed = computed_once(documents, "members", F.coalesce(member_types(F.col("payload")), no_object))
     # Of a name that a document repeats, the last value counts, as it does when the document is typed.
-    fields = fields.filter("names IS NULL OR NOT array_contains(slice(names, position + 2, size(names)), member.key)")
-    kind = F.when(F.isnull("names"), "not_an_object").otherwise(F.coalesce(json_type(F.col("member.value")), F.lit("null")))
-    return fields.groupBy(F.col("member.key").alias("field_name"), kind.alias("json_type")).agg(
+    fields = parsed.selectExpr("_loaded_at", "reverse(members) AS members", "reverse(members.field_name) AS names")
+    fields = fields.selectExpr("_loaded_at", "names", "posexplode(members) AS (position, member)")
+    fields = fields.filter("member.field_name IS NULL OR array_position(names, member.field_name) = position + 1")
+    return fields.groupBy("member.field_name", "member.json_type").agg(
         F.count("*").alias("documents"),
         F.min("_loaded_at").alias("first_loaded_at"),
         F.max("_loaded_at").alias("last_loaded_at"),

@@ -131,6 +131,18 @@ def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("feed", {feed: deliveries.file_survival(rows) for feed, rows in keyed.items()})
 
 
+def dq_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier delivery under any name, and so may have undone later corrections."""
+    source = Datasets(spark, data_dir).source
+    return stack("feed", {feed: deliveries.redelivered_files(source(f"{feed}_raw")) for feed in checks.BUSINESS_KEYS})
+
+
+def dq_load_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load of each feed, flagged if it came late or brought far fewer rows than usual."""
+    source = Datasets(spark, data_dir).source
+    return stack("feed", {feed: deliveries.load_rhythm(source(f"{feed}_raw")) for feed in checks.BUSINESS_KEYS})
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text and estimated distinct values in every column of the two typed raw tables."""
     source = Datasets(spark, data_dir).source

@@ -77,7 +77,7 @@ class FeedLoader:
         return Consumer(self.landing.new_lines(self.feed, FILES_PER_BATCH), self._progress, self.load_batch)
 
     def _outcomes(self, files: DataFrame) -> DataFrame:
-        known = self.log.read().selectExpr("file_name", "true AS is_known").distinct()
+        known = self.log.read().filter("outcome <> 'skipped'").selectExpr("file_name", "true AS is_known")
         return files.join(known, "file_name", "left").selectExpr(
             "file_name",
             f"'{self.feed.name}' AS feed",

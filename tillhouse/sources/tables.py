@@ -122,7 +122,10 @@ class PartitionedTable:
 
         The rebalance gives a small partition one file and splits a large one among many tasks.
         """
-        self._write(self._with_placeholders(rows, vacated).hint("rebalance", self.partition))
+        seen = rows.selectExpr(self.partition, "true AS filled").union(vacated.selectExpr(self.partition, "false"))
+        emptied = seen.groupBy(self.partition).agg(F.bool_or("filled").alias("filled")).filter("NOT filled")
+        content = union_all([rows.select(*self.schema.names), emptied.drop("filled")])
+        self._write(content.hint("rebalance", self.partition))
 
     def renew(self, partitions: Sequence, totals: DataFrame) -> None:
         """Replace `partitions` with `totals`: aggregated rows, few enough for one file per partition."""
@@ -135,10 +138,6 @@ class PartitionedTable:
         is_alone = F.count("*").over(Window.partitionBy(self.partition)) == 1
         self._write(rows.withColumn("_keep", F.isnotnull(self.never_null) | is_alone).filter("_keep").drop("_keep"))
 
-    def _with_placeholders(self, rows: DataFrame, vacated: DataFrame) -> DataFrame:
-        emptied = vacated.select(self.partition).distinct().subtract(rows.select(self.partition).distinct())
-        return union_all([rows.select(*self.schema.names), emptied])
-
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.location.path)

@@ -44,11 +44,17 @@ class BrandRefresh(IncrementalRefresh):
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
         order_changes = refined.partner_order_changes(rows.filter(rows.feed == PARTNER_ORDERS.name))
         product_changes = refined.product_versions(rows.filter(rows.feed == PRODUCTS.name)).dropna(subset="sku")
-        with cached(order_changes), cached(product_changes), ExitStack() as merges:
+        with cached(order_changes), cached(product_changes), ExitStack() as until_done:
+
+            def merge(table: CurrentTable, changes: DataFrame) -> DataFrame:
+                merged = until_done.enter_context(table.staged_merge(changes, batch))
+                table.publish(merged)
+                return merged
+
             merged_orders, merged_products = run_together(
                 rows.sparkSession,
-                lambda: merges.enter_context(self.orders.merging(order_changes, batch)),
-                lambda: merges.enter_context(self.products.merging(product_changes, batch)),
+                lambda: merge(self.orders, order_changes),
+                lambda: merge(self.products, product_changes),
             )
             stale = [affected_days(order_changes, merged_orders, "event_ts"), self._relabelled_days(merged_products)]
             days = [day for (day,) in union_all(stale).select("day").dropna().distinct().collect()]

@@ -1,7 +1,7 @@
 """Stored current-state tables: the latest version of each key, upserted into plain Parquet."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -40,24 +40,24 @@ class CurrentTable:
         return self._table.read().drop(self.partition)
 
     def merge(self, changes: DataFrame, batch: str) -> None:
-        """`merging` for a table that nothing depends on."""
-        with self.merging(changes, batch):
-            pass
-
-    @contextmanager
-    def merging(self, changes: DataFrame, batch: str) -> Iterator[DataFrame]:
-        """Merge `changes`, rewriting only the partitions they touch, and yield what happened there.
-
-        The block gets the `upsert_newer_wins` result for those partitions and updates whatever depends on
-        them. That result is staged before the table is touched and kept until the block has succeeded.
-        So a failure at any point loses no row, and a retry of `batch` still learns which rows were
-        replaced, although the table no longer shows them.
+        """Merge `changes` into a table that nothing else depends on."""
+        with self.staged_merge(changes, batch) as merged:
+            self.publish(merged)
+
+    def staged_merge(self, changes: DataFrame, batch: str) -> AbstractContextManager[DataFrame]:
+        """The `upsert_newer_wins` result for all rows of the partitions that `changes` touch.
+
+        The enclosed block must `publish` it, and update whatever depends on it. The result is on disk before
+        the table is touched and stays there until the block has succeeded. So a failure at any point loses
+        no row, and a retry of `batch` still learns which rows were replaced after the table has lost them.
         """
         changes = changes.withColumn(self.partition, self._partition_of_row())
         schema = record(self._schema, action=TEXT, replaced=self._schema)
-        with staged(self._staging / batch, schema, lambda: self._merged(changes)) as merged:
-            self._table.overwrite(merged, vacated=replaced_rows(merged))
-            yield merged
+        return staged(self._staging / batch, schema, lambda: self._merged(changes))
+
+    def publish(self, merged: DataFrame) -> None:
+        """Rewrite the partitions of a `staged_merge`."""
+        self._table.overwrite(merged, vacated=replaced_rows(merged))
 
     def _partition_of_row(self) -> Column:
         return bucket_of(self.key)

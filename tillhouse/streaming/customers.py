@@ -39,7 +39,8 @@ class CustomerRefresh(IncrementalRefresh):
         return self._customers.read().drop("bucket")
 
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
-        with self.transactions.merging(rows, batch) as merged:
+        with self.transactions.staged_merge(rows, batch) as merged:
+            self.transactions.publish(merged)
             ids = written_rows(merged).select("customer_id").union(replaced_rows(merged).select("customer_id"))
             ids = ids.dropna().distinct().selectExpr("string(customer_id) AS customer_id")
             with (

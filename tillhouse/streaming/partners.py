@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import day_of
 from tillhouse.operators.merge import affected_days
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, PARTNER_ORDER, TEXT, TOTAL_MONEY, record
-from tillhouse.session import cached
+from tillhouse.session import cached, run_together
 from tillhouse.sources.consumer import REFRESH_INTERVAL
 from tillhouse.sources.feeds import PARTNER_ORDERS
 from tillhouse.sources.landing import LandingArea
@@ -72,12 +73,19 @@ class PartnerRefresh(IncrementalRefresh):
             if not keyed_rows:
                 self.log.add(batch, NO_KEYED_ROWS)
                 return []
-            with self.orders.merging(changes, batch) as merged:
-                days = [day for (day,) in affected_days(changes, merged, "event_ts").select("day").collect()]
-                self.kpis.renew(days, kpis.partner_totals(self.orders.read_days(days)))
+            with self.orders.staged_merge(changes, batch) as merged:
+                days, _ = run_together(
+                    changes.sparkSession, lambda: self._renew_days(changes, merged), lambda: self.orders.publish(merged)
+                )
                 self.log.add(batch, REFRESHED.format(keyed_rows, len(days)), keyed_rows, len(days))
         return days
 
+    def _renew_days(self, changes: DataFrame, merged: DataFrame) -> list[date]:
+        # The merge holds whole weeks, and so every current order of every affected day.
+        days = [day for (day,) in affected_days(changes, merged, "event_ts").select("day").collect()]
+        self.kpis.renew(days, kpis.partner_totals(merged.filter(day_of("event_ts").isin(days))))
+        return days
+
 
 class StandingRefresh:
     """From landing folder to KPIs: loads partner files as they land and applies them with `PartnerRefresh`.
