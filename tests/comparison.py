@@ -30,7 +30,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-        assert result.dtypes == list(zip(relation.columns, types, strict=True)), (result.dtypes, relation.columns, types)
+        columns = list(zip(relation.columns, types, strict=True))
+        assert result.dtypes == columns, f"columns are {result.dtypes}, not {columns}"
         expected = relation.fetchall()
     assert_same_rows(result.collect(), expected)
 

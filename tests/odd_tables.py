@@ -17,7 +17,7 @@ SKUS = ["A", "A", "A", "B", "C", "D", "E", "a", "", "216", "é", "～", "\U0001f
 CATEGORIES = ["Home", "Home", "Toys", "toys", "", None]
 ROLES = ["ANALYST", "ANALYST ", "analyst", "A/B=c", "", "__HIVE_DEFAULT_PARTITION__", "007", "7"]
 LAYERS = ["RAW", "REF", "FINAL"]
-LOADS = [datetime(2025, 3, 1), datetime(2025, 5, 11, 6), datetime(2025, 5, 15), datetime(2025, 6, 1), datetime(2025, 7, 1)]
+LOADS = [datetime(2025, month, day) for month, day in ((3, 1), (5, 11), (5, 15), (6, 1), (7, 1))]
 
 
 def amounts(*values):

@@ -28,7 +28,8 @@ def test_integers_round_half_away_from_zero_and_keep_all_64_bits(spark, configur
     configure("spark.sql.ansi.enabled", ansi)
     expected = {"7": 7, "7.0": 7, '"7"': 7, '"007"': 7, "2.5": 3, "-2.5": -3, '"2.5"': 3, "1e3": 1000, "1e10": 10**10}
     expected |= {"2.4999999999999999999": 2, "9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
-    expected |= dict.fromkeys([str(2**63), "1e999", '"1e3"', '" 7"', '"7\\n"', '"two"', '""', "true", "[1]", "{}", "null"])
+    expected |= dict.fromkeys([str(2**63), "1e999", '"1e3"', '" 7"', '"7\\n"', '"two"', '""'])
+    expected |= dict.fromkeys(["true", "[1]", "{}", "null"])
     assert read_values(spark, INTEGER, list(expected)) == expected
 
 

@@ -116,7 +116,7 @@ def test_recommendations_are_the_best_scored_unbought_products(spark):
     chance = random.Random(0)
     shelves = {f"P{n:03}": chance.choice(["Home", "Toys", None]) for n in range(90)}
     bought = {str(n): set(chance.sample(sorted(shelves), chance.randint(1, 12))) for n in range(30)}
-    bought |= {name: set(chance.sample(sorted(shelves), size)) for name, size in (("all", 90), ("most", 87), ("many", 84))}
+    bought |= {f"wholesaler {size}": set(chance.sample(sorted(shelves), size)) for size in (84, 87, 90)}
     purchases = [(who, sku) for who, skus in bought.items() for sku in skus]
     buyers, shelf_buyers = Counter(sku for _, sku in purchases), Counter(shelves[sku] for _, sku in purchases)
 
@@ -141,7 +141,8 @@ def test_recommendations_keep_up_with_the_best_sellers(spark, warehouse, data):
         (bought if line.order_date <= CUT_OFF else later)[line.customer_id].add(line.product_id)
     buyers = Counter(sku for skus in bought.values() for sku in skus)
     chart = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
-    baseline = sum(not later[who].isdisjoint([sku for sku in chart if sku not in own][:5]) for who, own in bought.items())
+    popular = {who: [sku for sku in chart if sku not in own][:5] for who, own in bought.items()}
+    baseline = sum(not later[who].isdisjoint(skus) for who, skus in popular.items())
 
     picks = jobs.recommend_products(spark, data.data_dir, warehouse.root.path).collect()
     hits = len({pick.customer_id for pick in picks if pick.product_id in later[pick.customer_id]})

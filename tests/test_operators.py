@@ -114,7 +114,7 @@ def test_upsert_lets_only_newer_versions_win(spark, configure, broadcast_bytes):
     ]
 
 
-def test_reachable_finds_least_depths_round_a_long_cycle(spark):
+def test_reachable_finds_least_depths_in_a_long_cycle(spark):
     edges = [(n, (n + 1) % 9) for n in range(9)] + [(0, 1), (3, 3), (20, 21), (21, 22), (20, 22)]
     expected = [(a, b, (b - a) % 9) for a in range(9) for b in range(9)]
     expected += [(20, 20, 0), (20, 21, 1), (20, 22, 1), (21, 21, 0), (21, 22, 1), (22, 22, 0)]

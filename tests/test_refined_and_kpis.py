@@ -17,8 +17,8 @@ def test_arrival_decides_the_latest_version_and_null_keys_collapse(spark):
 
 
 def test_customer_attributes_are_independent_minimums_and_ids_match_as_text(spark):
-    orders = [(7, "FR"), (7, "US"), (8, "fr"), (8, "JP"), (None, "AU")]
-    raw = [{"order_id": n, "customer_id": who, "country": where, **lineage(1, n)} for n, (who, where) in enumerate(orders)]
+    orders = enumerate([(7, "FR"), (7, "US"), (8, "fr"), (8, "JP"), (None, "AU")])
+    raw = [{"order_id": n, "customer_id": who, "country": where, **lineage(1, n)} for n, (who, where) in orders]
     customers = refined.customers(refined.sales_tx(frame(spark, "sales_tx_raw", raw)))
     assert tuples(customers, "customer_id", "country", "region") == [("7", "FR", "AMER"), ("8", "JP", None)]
 

@@ -6,7 +6,18 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import AS_OF, LOAD_TIME, data_files, document, fail_once, frame, land, lineage, partner_order, tuples
+from tests.builders import (
+    AS_OF,
+    LOAD_TIME,
+    data_files,
+    document,
+    fail_once,
+    frame,
+    land,
+    lineage,
+    partner_order,
+    tuples,
+)
 from tests.comparison import assert_same_rows
 from tillhouse.plans import kpis, refined
 from tillhouse.plans.datasets import Datasets
@@ -49,7 +60,8 @@ def test_partner_refresh_equals_a_rebuild_however_rows_are_batched(warehouse, da
     assert len(refresh.drain()) == 2
     keyed = data.partner_orders.dropna(subset="partner_order_id")
     assert_same_rows(refresh.orders.read().drop("_file_row").collect(), keyed.collect())
-    assert set(tuples(batch_vs_incremental(kpis.daily_partner_sales(keyed), refresh.kpis.read()), "agrees")) == {(True,)}
+    compared = batch_vs_incremental(kpis.daily_partner_sales(keyed), refresh.kpis.read())
+    assert set(tuples(compared, "agrees")) == {(True,)}
     assert not data_files(f"{warehouse.root.path}/ops/staging")
 
 
@@ -57,7 +69,10 @@ def test_only_affected_days_are_rewritten_and_idle_runs_write_nothing(warehouse)
     append(warehouse, ORDERS, *(partner_order(n, f"2025-0{n}-01", load=1, row=n) for n in (1, 2, 3)))
     refresh = PartnerRefresh(warehouse)
     refresh.drain()
-    march = [f"{refresh.kpis.location.path}/day=2025-03-01", f"{warehouse.root.path}/ref/partner_orders_current/week=2025-02-24"]
+    march = [
+        f"{refresh.kpis.location.path}/day=2025-03-01",
+        f"{warehouse.root.path}/ref/partner_orders_current/week=2025-02-24",
+    ]
     untouched = [data_files(folder) for folder in march]
 
     append(warehouse, ORDERS, partner_order(1, "2025-01-02", load=2), partner_order(2, None, load=2, row=2))

@@ -19,7 +19,8 @@ FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (1, 2, 3))
 def test_daily_run_goes_from_files_to_published_kpis_and_survives_a_stop(monkeypatch, spark, landing, warehouse):
     land(landing, "sales_tx/a.csv", "header\n1,2025-03-01 10:00:00,7,,US,5,USD,CARD\n")
     land(landing, "sales_tx/refused.csv", "header\n1,2025-03-01 10:00:00,7,,AU,5,AUD,CARD\noops\n")
-    land(landing, "partner_orders/a.json", '{"partner_order_id":1,"event_ts":"2025-03-01","quantity":-1,"unit_price":2}')
+    refund = '{"partner_order_id":1,"event_ts":"2025-03-01","quantity":-1,"unit_price":2}'
+    land(landing, "partner_orders/a.json", refund)
     land(landing, "hist_sales/a.csv", history_file(history_line(), history_line(order_id=2, country="DE")))
     warehouse.replace(ENTITLEMENTS, frame(spark, "region_access", [("ANALYST", "DE")]))
 

@@ -36,7 +36,9 @@ def bought_together(history: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def frequent_product_sets(history: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_product_sets(
+    history: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """Every set of two or more products found in at least `min_orders` orders and `min_share` of all orders."""
     contents = basket_contents(history)
     total = _basket_count(contents)

@@ -26,7 +26,8 @@ def sales_summary(history: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         *sales_amounts(),
     )
-    by_category = lines.dropna(subset="category").groupBy("customer_id", "category").agg(F.sum("revenue").alias("spent"))
+    by_category = lines.dropna(subset="category").groupBy("customer_id", "category")
+    by_category = by_category.agg(F.sum("revenue").alias("spent"))
     favourite = top_per_group(by_category, ["customer_id"], [F.desc("spent"), "category"], 1, "place")
     summary = (
         totals.join(favourite.selectExpr("customer_id", "category AS top_category"), "customer_id", "left")

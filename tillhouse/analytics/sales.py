@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum, money_sum_or_zero
@@ -18,7 +18,7 @@ def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], measures: Se
     The column `grain` tells a subtotal's null from a null in the data.
     """
     columns = next(iter(grains.values()))
-    grouped: GroupedData = rows.groupingSets([list(keys) for keys in grains.values()], *columns)
+    grouped = rows.groupingSets([list(keys) for keys in grains.values()], *columns)
     grain = F.lit(None)
     for name, keys in grains.items():
         left_out = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in keys)
@@ -83,7 +83,8 @@ def top_products_per_region_month(sales_view: DataFrame, products: DataFrame, li
     lines = sales_view.dropna(subset="product_id").withColumn("month", month_of("day"))
     totals = lines.groupingSets([[*group, "product_id"], group], *group, "product_id")
     totals = totals.agg(F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue"))
-    best = top_per_group(totals, group, [F.isnotnull("product_id"), F.desc("revenue"), "product_id"], limit + 1, "place")
+    total_first = [F.isnotnull("product_id"), F.desc("revenue"), "product_id"]
+    best = top_per_group(totals, group, total_first, limit + 1, "place")
     best = best.withColumn("whole", F.min_by("revenue", "place").over(Window.partitionBy(*group))).filter("place > 1")
     return best.join(products.selectExpr("sku AS product_id", "product_name"), "product_id", "left").selectExpr(
         *group,

@@ -14,7 +14,6 @@ from tillhouse.operators.frames import any_of
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.timelines import Timelines, as_of_join, count_before, last_before, max_before, next_after
 from tillhouse.plans.kpis import partner_totals
-from tillhouse.quality.consistency import PARTNER_MEASURES, partner_kpis_side_by_side
 from tillhouse.schemas import ARRIVAL, PRODUCT, TRANSACTION
 
 
@@ -59,7 +58,9 @@ def orders_at_list_price(partner_orders: DataFrame, product_versions: DataFrame)
     orders = partner_orders.dropna(subset=["partner_order_id", "event_ts"])
     orders = orders.select("partner_order_id", "event_ts", "partner", "sku", "quantity", "unit_price")
     prices = catalogue_by_load(product_versions).selectExpr("sku", "price AS list_price", "_loaded_at AS listed_at")
-    priced = as_of_join(orders, prices, "sku", event_time="event_ts", event_id="partner_order_id", valid_from="listed_at")
+    priced = as_of_join(
+        orders, prices, "sku", event_time="event_ts", event_id="partner_order_id", valid_from="listed_at"
+    )
     return priced.withColumn("price_gap", money(F.expr("quantity * (unit_price - list_price)")))
 
 
@@ -86,11 +87,15 @@ def status_transitions(order_changes: DataFrame) -> DataFrame:
 
 
 def kpi_restatements(order_changes: DataFrame, closed_on: date) -> DataFrame:
-    """The partner KPIs of days before `closed_on` that changed through deliveries from that date on."""
-
-    def kpis_from(changes: DataFrame) -> DataFrame:
-        return partner_totals(latest_per_key(changes, ["partner_order_id"])).filter(F.col("day") < closed_on)
-
-    known_at_close = order_changes.filter(day_of("_loaded_at") < closed_on)
-    both = partner_kpis_side_by_side(reported=kpis_from(known_at_close), final=kpis_from(order_changes)).fillna(0)
-    return both.filter(any_of(F.expr(f"reported_{measure} <> final_{measure}") for measure in PARTNER_MEASURES))
+    """The partner KPIs of days before `closed_on` that changed through deliveries from that date on.
+
+    A version that was known at the close competes on both sides, so the documents are read only once.
+    """
+    sides, measures = ["reported", "final"], ["orders", "units", "revenue"]
+    its_sides = F.when(day_of("_loaded_at") < closed_on, F.lit(sides)).otherwise(F.lit(["final"]))
+    orders = latest_per_key(order_changes.withColumn("side", F.explode(its_sides)), ["partner_order_id", "side"])
+    totals = partner_totals(orders, "side").filter(F.col("day") < closed_on)
+    both = totals.groupBy("day", "partner").agg(
+        *(F.expr(f"max({name}) FILTER (WHERE side = '{side}') AS {side}_{name}") for side in sides for name in measures)
+    )
+    return both.fillna(0).filter(any_of(F.expr(f"reported_{name} <> final_{name}") for name in measures))

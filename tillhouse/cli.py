@@ -51,6 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its report, if it has one."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     report = arguments.command(build_session(), arguments)
     if report is not None:
         report.show(_ROWS_SHOWN, truncate=False)

@@ -17,8 +17,8 @@ def forecast_units(history: DataFrame, trained_until: date, horizon_weeks: int =
     exponentially weighted. Next to it stand `actual_units`, and `baseline_units`: the same weekday of the
     last training week.
     """
-    daily = history.dropna(subset="category").groupBy("category", F.datediff("order_date", F.lit(trained_until)).alias("ahead"))
-    daily = daily.agg(F.sum("quantity").alias("units"))
+    ahead = F.datediff("order_date", F.lit(trained_until)).alias("ahead")
+    daily = history.dropna(subset="category").groupBy("category", ahead).agg(F.sum("quantity").alias("units"))
 
     training = daily.filter("ahead <= 0").selectExpr("*", "-ahead DIV 7 AS age", "pmod(ahead - 1, 7) + 1 AS weekday")
     weekdays = training.groupBy("category", "weekday").agg(
@@ -58,11 +58,12 @@ def discount_response(history: DataFrame) -> DataFrame:
     There is no line without two different discounts. Such cases are told by exact minimum and maximum,
     since a variance that should be zero seldom is in floating point.
     """
-    fits = history.groupBy("category", "subcategory").agg(
+    points = history.selectExpr("*", "ln(quantity) AS y", "double(discount_pct) AS x")
+    fits = points.groupBy("category", "subcategory").agg(
         F.count("*").alias("line_count"),
         F.expr("min(discount_pct) < max(discount_pct) AS discounts_vary"),
         F.expr("min(quantity) < max(quantity) AS quantities_vary"),
-        *(F.expr(f"regr_{term}(ln(quantity), double(discount_pct)) AS {term}") for term in ("intercept", "slope", "r2")),
+        *(F.expr(f"regr_{term}(y, x) AS {term}") for term in ("intercept", "slope", "r2")),
     )
     return fits.selectExpr(
         "category",

@@ -1,5 +1,6 @@
-"""Named modelling jobs over the source tables in `data_dir`. Test scores are stored under `models/`."""
+"""Named modelling jobs over the source tables in `data_dir`. Test scores are logged, and stored under `models/`."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tillhouse.plans.datasets import REPORTING_DATE, Datasets
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The last weeks before the cut-off are held back from training, to test on.
 _FORECAST_WEEKS = 4
 _QUARTER = timedelta(weeks=13)
@@ -22,7 +25,7 @@ def predict_product_category(spark: SparkSession, data_dir: str, warehouse_dir:
     model = warehouse.replace("models/category_weights", categories.fit(products.filter("data_split = 'train'")))
     predictions = categories.predict(model, products).select("sku", "data_split", "category", "predicted_category")
     predictions = warehouse.replace("models/category_predictions", predictions)
-    warehouse.replace("models/category_test", categories.evaluate(predictions))
+    _report(warehouse, "models/category_test", categories.evaluate(predictions))
     return predictions
 
 
@@ -34,7 +37,7 @@ def forecast_category_units(
     trained_until = as_of - timedelta(weeks=_FORECAST_WEEKS)
     forecast = demand.forecast_units(Datasets(spark, data_dir, as_of).history, trained_until, _FORECAST_WEEKS)
     forecast = warehouse.replace("models/category_forecast", forecast)
-    warehouse.replace("models/forecast_test", demand.evaluate(forecast))
+    _report(warehouse, "models/forecast_test", demand.evaluate(forecast))
     return forecast
 
 
@@ -57,7 +60,7 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """Score each customer's chance of buying in the last quarter from earlier data, and test the scores."""
     scored = repeat_purchase.score_customers(Datasets(spark, data_dir, as_of).history, as_of - _QUARTER, as_of)
-    Warehouse(spark, warehouse_dir).replace("models/repeat_purchase_test", repeat_purchase.evaluate(scored))
+    _report(Warehouse(spark, warehouse_dir), "models/repeat_purchase_test", repeat_purchase.evaluate(scored))
     return scored
 
 
@@ -66,5 +69,9 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend five new products to each customer, and test the picks on the last quarter's purchases."""
     recommender = Recommender(Datasets(spark, data_dir, as_of).history, as_of - _QUARTER)
-    Warehouse(spark, warehouse_dir).replace("models/recommendation_test", recommender.evaluate())
+    _report(Warehouse(spark, warehouse_dir), "models/recommendation_test", recommender.evaluate())
     return recommender.picks()
+
+
+def _report(warehouse: Warehouse, table: str, scores: DataFrame) -> None:
+    logger.info("%s: %s", table, warehouse.replace(table, scores).first().asDict())

@@ -56,14 +56,15 @@ class Recommender:
         later = self._later.select("customer_id", "product_id").distinct()
         hits = self._offers.join(later, ["customer_id", "product_id"], "left_semi").groupBy("customer_id")
         hits = hits.agg(F.min("pick_rank").alias("model"), F.min("popular_rank").alias("baseline"))
-        return hits.agg(*(F.count_if(F.col(name) <= self.limit).alias(f"{name}_hits") for name in ("model", "baseline")))
+        return hits.selectExpr(*(f"count_if({name} <= {self.limit}) AS {name}_hits" for name in ("model", "baseline")))
 
 
 def _charts(training: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each product's `position` by buyers on two charts: the overall one, and that of its usual category."""
     filings = training.groupBy("product_id", F.expr("'category:' || coalesce(category, '') AS shelf")).count()
-    shelves = top_per_group(filings, ["product_id"], [F.desc("count"), "shelf"], 1, "place").select("product_id", "shelf")
-    products = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")).join(shelves, "product_id"))
+    shelves = top_per_group(filings, ["product_id"], [F.desc("count"), "shelf"], 1, "place").drop("count", "place")
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = materialize(buyers.join(shelves, "product_id"))
 
     entries = products.selectExpr("*", "-buyers AS lead", f"explode(array(shelf, '{_OVERALL_CHART}')) AS chart")
     ranked = Timelines(entries, "chart", ["lead", "product_id"]).annotate(entries, position=count_before())
@@ -76,11 +77,8 @@ def _candidates(bought: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
 
     For nearly everyone they lie in the head of the chart, and are read off a bit mask of what is taken.
     """
-    tastes = materialize(
-        bought.groupBy("customer_id", "chart").agg(
-            F.count("*").alias("bought"), F.expr(f"bit_or(IF(position < {_HEAD}, shiftleft(1L, int(position)), 0)) AS taken")
-        )
-    )
+    taken = F.expr(f"bit_or(IF(position < {_HEAD}, shiftleft(1L, int(position)), 0)) AS taken")
+    tastes = materialize(bought.groupBy("customer_id", "chart").agg(F.count("*").alias("bought"), taken))
     has_room = F.bit_count("taken") <= _HEAD - limit
     usual = tastes.filter(has_room).selectExpr("*", f"explode(sequence(0, bit_count(taken) + {limit - 1})) AS position")
     candidates = usual.filter("getbit(taken, position) = 0").join(charts.filter(f"position < {_HEAD}"), _PLACE)

@@ -45,9 +45,8 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
     # The positives' ranks exceed the best possible ones by one for each negative that outranks one of them.
     inversions = "rank_sum - (returning + 1) / 2 * returning"
-    return totals.selectExpr(
-        "customers", "returning", f"1 - try_divide({inversions}, double(returning) * (customers - returning)) AS area_under_roc"
-    )
+    pairs = "double(returning) * (customers - returning)"
+    return totals.selectExpr("customers", "returning", f"1 - try_divide({inversions}, {pairs}) AS area_under_roc")
 
 
 def _customers_at(history: DataFrame, cut_off: date, until: date) -> DataFrame:

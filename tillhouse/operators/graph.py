@@ -47,21 +47,19 @@ def _shortest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(F.min("depth").alias("depth"))
 
 
-def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return lookup(edges, least, end)
+def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its low end."""
-    return _with_least_neighbour(edges, "low").selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-    )
+    looked_up = lookup(edges.select("high", "low"), _least_neighbours(edges, "low"), "low", spread=["high"])
+    return looked_up.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node one edge, to its least neighbour, and link its other low neighbours there too."""
-    relinked = _with_least_neighbour(edges, "high").selectExpr(
+    relinked = lookup(edges, _least_neighbours(edges, "high"), "high").selectExpr(
         "IF(low = least, high, low) AS high", "least AS low", "moved OR low > least AS moved"
     )
     return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

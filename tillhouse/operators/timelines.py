@@ -6,7 +6,7 @@ window within each chunk, and carries one summary row from chunk to chunk. The c
 work: any choice of them gives the same, exact result over all rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_matching_nulls
+from tillhouse.session import materialize
 
-CHUNK_ROWS = 100_000
+CHUNK_ROWS = 25_000
 
 # Bounds the cut points and the chunk summaries, which is what makes both safe to broadcast.
 MAX_CUTS = 20_000
@@ -71,7 +72,12 @@ def last_before(column: Column) -> Running:
 
 def next_after(column: Column) -> Running:
     """The value, which must not be null, in the key's next row; null in its last row."""
-    return Running(column, scan=lambda value, window: F.lead(value).over(window), summarize=F.min_by, combine=F.coalesce)
+    return Running(
+        column,
+        scan=lambda value, window: F.lead(value).over(window),
+        summarize=F.min_by,
+        combine=F.coalesce,
+    )
 
 
 class Timelines:
@@ -95,36 +101,32 @@ class Timelines:
 
     def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add the named running values to `rows`: the rows given at construction, or some of them."""
-        if self._cuts is None:
-            whole = Window.partitionBy(self.key).orderBy(*self.order)
-            return rows.withColumns({name: running.scan(running.value, whole) for name, running in values.items()})
 
+        def scanned(table: DataFrame, *keys: str) -> DataFrame:
+            window = Window.partitionBy(*keys).orderBy(*self.order)
+            return table.withColumns({name: running.scan(running.value, window) for name, running in values.items()})
+
+        if self._cuts is None:
+            return scanned(rows, self.key)
         chunk = [self.key, "_chunk"]
         chunked = self._with_chunk(rows)
-        order = F.struct(*self.order)
-        across = Window.partitionBy(self.key).orderBy("_chunk")
-        carried = (
-            chunked.filter("_is_cut")
-            .groupBy(*chunk)
-            .agg(*(running.summarize(running.value, order).alias(name) for name, running in values.items()))
-            .select(
-                *chunk,
-                F.struct(*(running.scan(F.col(name), across).alias(name) for name, running in values.items())).alias(
-                    "_carried"
-                ),
-            )
-        )
-        within = Window.partitionBy(*chunk).orderBy(*self.order)
-        scanned = chunked.withColumns({name: running.scan(running.value, within) for name, running in values.items()})
+        is_cut = F.col("_is_cut")
+        carried = F.broadcast(self._carried(chunked.filter(is_cut), values))
         combined = {
-            name: F.when(F.col("_is_cut"), running.combine(F.col(name), F.col(f"_carried.{name}"))).otherwise(
-                F.col(name)
-            )
+            name: F.when(is_cut, running.combine(F.col(name), F.col(f"_carried.{name}"))).otherwise(F.col(name))
             for name, running in values.items()
         }
-        joined = join_matching_nulls(scanned, F.broadcast(carried), chunk, "left")
+        joined = join_matching_nulls(scanned(chunked, *chunk), carried, chunk, "left")
         return joined.withColumns(combined).drop("_chunk", "_is_cut", "_carried")
 
+    def _carried(self, chunked: DataFrame, values: Mapping[str, Running]) -> DataFrame:
+        """One row per chunk with `_carried`: what the key's other chunks contribute to each value."""
+        order = F.struct(*self.order)
+        summaries = [running.summarize(running.value, order).alias(name) for name, running in values.items()]
+        across = Window.partitionBy(self.key).orderBy("_chunk")
+        carried = F.struct(*(running.scan(F.col(name), across).alias(name) for name, running in values.items()))
+        return chunked.groupBy(self.key, "_chunk").agg(*summaries).select(self.key, "_chunk", carried.alias("_carried"))
+
     def _with_chunk(self, rows: DataFrame) -> DataFrame:
         """Add `_chunk`, the number of the key's cuts at or before the row, found by binary search."""
         rows = join_matching_nulls(rows, F.broadcast(self._cuts), [self.key], "left").withColumn("_chunk", F.lit(0))
@@ -157,12 +159,10 @@ def as_of_join(
         position = [F.col(time).alias("_time"), F.lit(is_event).alias("_is_event"), F.xxhash64(identity).alias("_tie")]
         return rows.select(key, *position, content)
 
-    merged = union_all(
-        [
-            entries(versions.dropna(subset=[key, valid_from]), valid_from, False, key, F.struct(*added).alias("_version")),
-            entries(events, event_time, True, event_id, F.struct(*events.columns).alias("_event")),
-        ]
-    )
+    usable = versions.dropna(subset=[key, valid_from])
+    version_entries = entries(usable, valid_from, False, key, F.struct(*added).alias("_version"))
+    event_entries = entries(events, event_time, True, event_id, F.struct(*events.columns).alias("_event"))
+    merged = materialize(union_all([version_entries, event_entries]))
     timelines = Timelines(merged, key, ["_time", "_is_event", "_tie"], chunk_rows)
     matched = timelines.annotate(merged, _match=last_before(F.col("_version")))
     return matched.filter("_is_event").select("_event.*", "_match.*")

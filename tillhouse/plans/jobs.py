@@ -153,7 +153,8 @@ def kpi_daily_partner_sales_enriched(spark: SparkSession, data_dir: str, warehou
 
 def preview_sales(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Any ten rows of the sales view."""
-    return Datasets(spark, data_dir, as_of).sales_view.limit(10)
+    data = Datasets(spark, data_dir, as_of)
+    return kpis.hist_sales_day(data.history.limit(10), data.customers)
 
 
 def latest_product_kpis(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:

@@ -145,8 +145,8 @@ def dq_load_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text and estimated distinct values in every column of the two typed raw tables."""
-    source = Datasets(spark, data_dir).source
-    return stack("table_name", {name: deliveries.column_profile(source(name)) for name in ("hist_sales_raw", "sales_tx_raw")})
+    tables = {name: read_source(spark, data_dir, name) for name in ("hist_sales_raw", "sales_tx_raw")}
+    return stack("table_name", {name: deliveries.column_profile(rows) for name, rows in tables.items()})
 
 
 def _keyed_layers(data: Datasets) -> tuple[checks.Tables, checks.Tables]:

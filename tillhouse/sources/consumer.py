@@ -11,6 +11,11 @@ from tillhouse.sources.files import Location
 REFRESH_INTERVAL = "1 minute"
 
 
+def share_progress(batch: str, other: str) -> bool:
+    """Whether two batch names come from the same saved progress."""
+    return batch.rpartition("-")[2] == other.rpartition("-")[2]
+
+
 @dataclass(frozen=True)
 class Consumer:
     """Hands each batch of `stream` to `handle`, together with a name for the batch.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.frames import union_all
 from tillhouse.schemas import INTEGER, TEXT, TIME, record
 from tillhouse.session import cached, run_together
-from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer
+from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, share_progress
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.tables import AppendOnlyTable
@@ -45,6 +45,7 @@ class FeedLoader:
         self.raw = warehouse.raw(feed.raw_table)
         self.log = AppendOnlyTable(warehouse.root / f"ops/load_log/{feed.name}", LOAD_LOG)
         self._progress = warehouse.root / f"ops/progress/load_{feed.name}"
+        self._earlier_entries: list[str] | None = None
 
     def drain(self) -> DataFrame:
         """Load the files that are waiting, then stop. Returns their rows of the load log."""
@@ -61,7 +62,7 @@ class FeedLoader:
         if self.log.has(batch):
             return
         loaded_at = F.lit((self.loaded_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
-        with self.landing.checked(self.feed, lines) as checked, cached(self._outcomes(checked.files)) as files:
+        with self.landing.checked(self.feed, lines) as checked, cached(self._outcomes(checked.files, batch)) as files:
             added, refused = files.selectExpr("sum(rows_added)", "count_if(outcome = 'refused')").first()
             if added:
                 accepted = F.broadcast(files.filter("outcome = 'loaded'").select("file_name"))
@@ -70,14 +71,19 @@ class FeedLoader:
                 self.raw.append(batch, records.withColumn("_loaded_at", loaded_at))
             self.log.append(batch, files.withColumn("loaded_at", loaded_at).coalesce(1))
         if refused:
-            logger.warning("refused %d %s files with bad lines; see %s", refused, self.feed.name, self.log.location.path)
+            logger.warning("refused %d files with bad lines; see %s", refused, self.log.location.path)
 
     def _consumer(self) -> Consumer:
         self._log_imported_files()
+        self._earlier_entries = None
         return Consumer(self.landing.new_lines(self.feed, FILES_PER_BATCH), self._progress, self.load_batch)
 
-    def _outcomes(self, files: DataFrame) -> DataFrame:
-        known = self.log.read().filter("outcome <> 'skipped'").selectExpr("file_name", "true AS is_known")
+    def _outcomes(self, files: DataFrame, batch: str) -> DataFrame:
+        # The stream never repeats a file, so only log entries from outside its saved progress can match.
+        if self._earlier_entries is None:
+            self._earlier_entries = [part for part in self.log.parts() if not share_progress(part, batch)]
+        earlier = self.log.read(self._earlier_entries)
+        known = earlier.filter("outcome <> 'skipped'").selectExpr("file_name", "true AS is_known")
         return files.join(known, "file_name", "left").selectExpr(
             "file_name",
             f"'{self.feed.name}' AS feed",

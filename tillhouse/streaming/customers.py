@@ -32,8 +32,9 @@ class CustomerRefresh(IncrementalRefresh):
     def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None):
         super().__init__(warehouse, files_per_batch)
         self.transactions = WeeklyCurrentTable(warehouse, "ref/sales_tx_current", TRANSACTION, "order_id", "order_ts")
-        self._customers = PartitionedTable(warehouse.root / "ref/customers_current", _CUSTOMERS, "bucket", "customer_id")
-        self._staging = warehouse.root / "ops/staging/ref/customers_current"
+        table = "ref/customers_current"
+        self._customers = PartitionedTable(warehouse.root / table, _CUSTOMERS, "bucket", "customer_id")
+        self._staging = warehouse.root / f"ops/staging/{table}"
 
     def customers(self) -> DataFrame:
         return self._customers.read().drop("bucket")
@@ -53,5 +54,6 @@ class CustomerRefresh(IncrementalRefresh):
         buckets = [bucket for (bucket,) in affected.select("bucket").distinct().collect()]
         ids = affected.select("customer_id")
         unaffected = self._customers.read(buckets).join(ids, "customer_id", "left_anti")
-        orders = lookup(refined.with_region(self.transactions.read()), ids, "customer_id", "left_semi")
+        orders = refined.with_region(self.transactions.read())
+        orders = lookup(orders, ids, "customer_id", "left_semi", spread=["order_id"])
         return unaffected.unionByName(refined.customers(orders).withColumn("bucket", bucket_of("customer_id")))
