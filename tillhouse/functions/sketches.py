@@ -13,3 +13,8 @@ def distinct_sketch(column: str) -> Column:
     Values are hashed first, because the sketch takes few types by itself and would skip empty text.
     """
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """An aggregate: 128 bits that identify a group's set of distinct rows, whatever their order."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("first", "second")))

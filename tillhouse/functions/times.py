@@ -1,5 +1,8 @@
 """Reading dates and times from text. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +56,12 @@ def day_of(time: str) -> Column:
 def month_of(day: str) -> Column:
     """The first day of a date column's month."""
     return F.trunc(day, "month")
+
+
+def falls_on(time: str, days: Iterable[date]) -> Column:
+    """Whether a date or zone-less time column falls on one of `days`.
+
+    Written as one expression, because `isin` makes several calls to the JVM for each of hundreds of days.
+    """
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"date(`{time}`) IN ({listed})") if listed else F.lit(False)

@@ -12,6 +12,7 @@ or paired out. They enter in two ways:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sketches import fingerprint
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import materialize
@@ -56,11 +57,10 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 def _profiles(wide: DataFrame) -> DataFrame:
     """Per item: its number of wide baskets, the `largest` of them, and a 128-bit `signature` of the set."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("first", "second")]
     return wide.groupBy("item").agg(
         F.count("*").alias("degree"),
         F.max_by("basket", F.struct("size", "basket")).alias("largest"),
-        F.struct(*halves).alias("signature"),
+        fingerprint("basket").alias("signature"),
     )
 
 

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
+from tillhouse.functions.times import falls_on
 from tillhouse.plans import kpis, refined, refresh
 from tillhouse.sources.feeds import HIST_SALES
 from tillhouse.sources.landing import LandingArea
@@ -36,7 +35,7 @@ def backfill_history(landing: LandingArea, warehouse: Warehouse, as_of: date | N
     late = refined.hist_sales(raw.read(pending), as_of)
     days = sorted(day for (day,) in late.select("order_date").distinct().collect())
 
-    earlier = history.read().filter(F.col("order_date").isin(days))
+    earlier = history.read().filter(falls_on("order_date", days))
     category_kpis.renew(days, kpis.daily_category_sales(earlier.unionByName(late)))
     for part in pending:
         history.append(part, refined.hist_sales(raw.read([part]), as_of))

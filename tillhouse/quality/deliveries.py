@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import member_types
-from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.functions.sketches import distinct_sketch, fingerprint
 from tillhouse.functions.times import day_of, event_time, time_form
 from tillhouse.operators.documents import extract_lenient
 from tillhouse.operators.frames import computed_once, union_all
-from tillhouse.operators.ranking import latest_per_key
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import latest_per_key, top_per_group
 from tillhouse.schemas import TEXT, record
+from tillhouse.session import materialize
 
 
 def file_survival(keyed_rows: DataFrame) -> DataFrame:
@@ -38,10 +40,10 @@ def redelivered_files(raw: DataFrame) -> DataFrame:
     """
     file = ["_loaded_at", "_file_name"]
     content = [part for name in raw.columns if name not in file for part in (F.isnull(name), F.col(name))]
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *content)).alias(half) for half in ("first", "second")]
-    files = raw.groupBy(*file).agg(F.count("*").alias("row_count"), F.struct(*halves).alias("fingerprint"))
-    copies = Window.partitionBy("row_count", "fingerprint").orderBy(*file)
-    with_first = files.select(*file, "row_count", *(F.first(name).over(copies).alias(f"first{name}") for name in file))
+    files = materialize(raw.groupBy(*file).agg(F.count("*").alias("row_count"), fingerprint(*content).alias("content")))
+    firsts = top_per_group(files, ["content"], file, 1, "place")
+    firsts = firsts.selectExpr("content", "_loaded_at AS first_loaded_at", "_file_name AS first_file_name")
+    with_first = lookup(files, firsts, "content").drop("content")
     return with_first.filter("_loaded_at <> first_loaded_at OR _file_name <> first_file_name")
 
 
@@ -49,9 +51,11 @@ def load_rhythm(raw: DataFrame, loads_compared: int = 28) -> DataFrame:
     """Each load's size and the wait before it, against the medians of the `loads_compared` loads before.
 
     A load `is_late` after more than one and a half times the usual wait, and `is_thin` with under a quarter
-    of the usual rows. Either can mean a lost delivery. The windows see one row per load.
+    of the usual rows. Either can mean a lost delivery. Loads in the same minute count as one, so the
+    calendar bounds the windows.
     """
-    loads = raw.groupBy("_loaded_at").agg(F.count("*").alias("row_count"))
+    minute = F.expr("(_loaded_at - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL 1 MINUTE AS minute")
+    loads = raw.groupBy(minute).agg(F.min("_loaded_at").alias("_loaded_at"), F.count("*").alias("row_count"))
     in_order = Window.orderBy("_loaded_at")
     before = in_order.rowsBetween(-loads_compared, -1)
 

@@ -1,9 +1,12 @@
 -- Each load's size and wait against the lower medians of the 28 loads before it.
 -- uses: raw_keys
 WITH loads AS (
-    SELECT feed, _loaded_at, count(*) AS row_count,
+    SELECT *,
            date_sub('minute', lag(_loaded_at) OVER (PARTITION BY feed ORDER BY _loaded_at), _loaded_at) AS wait_minutes
-    FROM raw_keys GROUP BY feed, _loaded_at
+    FROM (
+        SELECT feed, min(_loaded_at) AS _loaded_at, count(*) AS row_count
+        FROM raw_keys GROUP BY feed, date_trunc('minute', raw_keys._loaded_at)
+    )
 ),
 compared AS (
     SELECT *, quantile_disc(row_count, 0.5) OVER earlier AS usual_row_count,

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import month_of
+from tillhouse.functions.times import falls_on, month_of
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_matching_nulls
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, TEXT, TOTAL_MONEY, record
-from tillhouse.session import cached
 from tillhouse.sources.feeds import HIST_SALES
 from tillhouse.sources.tables import AppendOnlyTable, PartitionedTable
 from tillhouse.sources.warehouse import Warehouse
@@ -50,18 +49,18 @@ class CountryRefresh(IncrementalRefresh):
 
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
         lines = kpis.by_day(refined.hist_sales(rows, self.as_of))
-        with cached(lines.groupBy(*_GROUP.names).agg(*kpis.sales_amounts())) as amounts:
-            days = [day for (day,) in amounts.select("day").distinct().collect()]
-            if not days:
-                return
-            self._counted.append(batch, self._not_counted_yet(lines, days))
-            counts = self._counted.read([batch]).groupBy(*_GROUP.names)
-            counts = counts.agg(F.count("order_id").alias("orders"), F.count("customer_id").alias("customers"))
-            self._contributions.append(batch, union_all([counts, amounts]).hint("rebalance"))
+        days = [day for (day,) in lines.select("day").distinct().collect()]
+        if not days:
+            return
+        self._counted.append(batch, self._not_counted_yet(lines, days))
+        counts = self._counted.read([batch]).groupBy(*_GROUP.names)
+        counts = counts.agg(F.count("order_id").alias("orders"), F.count("customer_id").alias("customers"))
+        amounts = lines.groupBy(*_GROUP.names).agg(*kpis.sales_amounts())
+        self._contributions.append(batch, union_all([counts, amounts]).hint("rebalance"))
 
         months = sorted({day.replace(day=1) for day in days})
         contributions = self._contributions.read().withColumn("month", month_of("day"))
-        totals = contributions.filter((F.col("day") >= months[0]) & F.col("month").isin(months))
+        totals = contributions.filter((F.col("day") >= months[0]) & falls_on("month", months))
         totals = totals.groupBy("month", *_GROUP.names).agg(*(F.sum(name).alias(name) for name in _MEASURES.names))
         self._kpis.renew(months, totals)
 
@@ -69,6 +68,6 @@ class CountryRefresh(IncrementalRefresh):
         """One row per new order and per new customer of a day and country; the other id is null."""
         one_id_each = "stack(2, order_id, NULL, NULL, customer_id) AS (order_id, customer_id)"
         ids = lines.selectExpr(*_GROUP.names, one_id_each).dropna("all", subset=["order_id", "customer_id"])
-        earlier = self._counted.read().filter(F.col("day").isin(days))
+        earlier = self._counted.read().filter(falls_on("day", days))
         # Sorted files let later batches skip the row groups of other days.
         return join_matching_nulls(ids.distinct(), earlier, _COUNTED.names, "left_anti").sortWithinPartitions("day")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillhouse.functions.times import day_of
+from tillhouse.functions.times import day_of, falls_on
 from tillhouse.operators.joins import join_matching_nulls
 from tillhouse.operators.merge import replaced_rows, upsert_newer_wins
 from tillhouse.schemas import DATE, INTEGER, LINEAGE, TEXT, record
+from tillhouse.session import materialize
 from tillhouse.sources.tables import PartitionedTable, staged
 from tillhouse.sources.warehouse import Warehouse
 
@@ -44,6 +45,13 @@ class CurrentTable:
         with self.staged_merge(changes, batch) as merged:
             self.publish(merged)
 
+    def merge_and_report(self, changes: DataFrame, batch: str) -> DataFrame:
+        """`merge`, and return the whole table as read back, with the `action` that each key met with."""
+        with self.staged_merge(changes, batch) as merged:
+            self.publish(merged)
+            actions = materialize(merged.filter("action <> 'untouched'").select(self.key, "action"))
+        return join_matching_nulls(self.read(), actions, [self.key], "left").fillna({"action": "untouched"})
+
     def staged_merge(self, changes: DataFrame, batch: str) -> AbstractContextManager[DataFrame]:
         """The `upsert_newer_wins` result for all rows of the partitions that `changes` touch.
 
@@ -83,7 +91,7 @@ class WeeklyCurrentTable(CurrentTable):
     def read_days(self, days: Sequence[date]) -> DataFrame:
         """The rows of some days, read from their weeks' files alone."""
         weeks = sorted({day - timedelta(day.weekday()) for day in days})
-        return self._table.read(weeks).filter(day_of(self.time).isin(list(days))).drop(self.partition)
+        return self._table.read(weeks).filter(falls_on(self.time, days)).drop(self.partition)
 
     def _partition_of_row(self) -> Column:
         # Weeks start on Mondays, so rows without a time get this Thursday to themselves.

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import day_of
+from tillhouse.functions.times import falls_on
 from tillhouse.operators.merge import affected_days
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, PARTNER_ORDER, TEXT, TOTAL_MONEY, record
@@ -83,7 +83,7 @@ class PartnerRefresh(IncrementalRefresh):
     def _renew_days(self, changes: DataFrame, merged: DataFrame) -> list[date]:
         # The merge holds whole weeks, and so every current order of every affected day.
         days = [day for (day,) in affected_days(changes, merged, "event_ts").select("day").collect()]
-        self.kpis.renew(days, kpis.partner_totals(merged.filter(day_of("event_ts").isin(days))))
+        self.kpis.renew(days, kpis.partner_totals(merged.filter(falls_on("event_ts", days))))
         return days
 
 
