@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import money, money_sum, money_sum_or_zero
 from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.plans.kpis import by_day, order_value, sales_amounts
+from tillhouse.plans.kpis import by_day, distinct_ids, order_value, sales_amounts
 
 
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], measures: Sequence[Column]) -> DataFrame:
@@ -28,15 +28,30 @@ def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], measures: Se
 
 
 def monthly_subtotals(history: DataFrame) -> DataFrame:
-    """Sales by month, category and subcategory with subtotals. Distinct counts are exact at every grain."""
-    grains = {
-        "subcategory": ["month", "category", "subcategory"],
-        "category": ["month", "category"],
-        "month": ["month"],
-        "total": [],
-    }
-    counts = [F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers")]
-    return at_grains(history.withColumn("month", month_of("order_date")), grains, counts + sales_amounts())
+    """Sales by month, category and subcategory with subtotals. Distinct counts are exact at every grain.
+
+    Two distinct counts at four grains would copy each line twelve times. Instead the report's cells that an
+    order or customer occurs in are put in order, and each notes the coarsest grain at which it is that
+    id's first. Such marks can simply be added up. No window sees more rows than the report has.
+    """
+    cell = ["month", "category", "subcategory"]
+    grains = {"subcategory": cell, "category": cell[:2], "month": cell[:1], "total": []}
+    lines = history.withColumn("month", month_of("order_date"))
+
+    previous = F.lag(F.struct(*cell)).over(Window.partitionBy("order_id", "customer_id").orderBy(*cell))
+    first_at = F.expr(
+        "CASE WHEN previous IS NULL THEN 0 WHEN previous.month <> month THEN 1"
+        " WHEN NOT previous.category <=> category THEN 2 ELSE 3 END AS first_at"
+    )
+    marks = distinct_ids(lines, cell).withColumn("previous", previous).groupBy(*cell, first_at)
+    marks = marks.agg(F.count("order_id").alias("orders"), F.count("customer_id").alias("customers"))
+    sums = lines.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in ("quantity", "revenue", "cogs")))
+
+    def count(name: str) -> Column:
+        by_depth = F.array(*(F.sum(F.when(F.col("first_at") <= depth, F.col(name))) for depth in range(len(grains))))
+        return F.get(by_depth, len(cell) - F.bit_count(F.grouping_id())).alias(name)
+
+    return at_grains(union_all([marks, sums]), grains, [count("orders"), count("customers"), *sales_amounts()])
 
 
 def rolling_country_sales(history: DataFrame, days: int = 28) -> DataFrame:
@@ -48,11 +63,8 @@ def rolling_country_sales(history: DataFrame, days: int = 28) -> DataFrame:
     row per day at most, so the calendar bounds them.
     """
     lines = by_day(history)
-    active = lines.selectExpr(
-        "country", "day", "stack(2, order_id, NULL, NULL, customer_id) AS (order_id, customer_id)"
-    ).dropna("all", subset=["order_id", "customer_id"])
     next_active = F.lead("day").over(Window.partitionBy("country", "order_id", "customer_id").orderBy("day"))
-    spans = active.distinct().withColumn("until", F.least(next_active, F.date_add("day", days)))
+    spans = distinct_ids(lines, ["country", "day"]).withColumn("until", F.least(next_active, F.date_add("day", days)))
     counted = spans.selectExpr("*", "stack(2, day, 1, until, -1) AS (step_day, step)").selectExpr(
         "country", "step_day AS day", "nvl2(order_id, step, 0) AS orders", "nvl2(customer_id, step, 0) AS customers"
     )

@@ -34,6 +34,12 @@ def sales_totals(lines: DataFrame, keys: Sequence[Column | str], count_customers
     return lines.groupBy(*keys).agg(*counts, *sales_amounts())
 
 
+def distinct_ids(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of sales lines, one row for each `order_id` and one for each `customer_id`; the other is null."""
+    ids = lines.selectExpr(*keys, "stack(2, order_id, NULL, NULL, customer_id) AS (order_id, customer_id)")
+    return ids.dropna("all", subset=["order_id", "customer_id"]).distinct()
+
+
 def partner_totals(orders: DataFrame, *attributes: str) -> DataFrame:
     """`orders`, `units` and `revenue` per `day` (a date), partner and `attributes`, for orders with a time.
 

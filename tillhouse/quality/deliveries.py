@@ -7,7 +7,7 @@ from tillhouse.functions.json_text import member_types
 from tillhouse.functions.sketches import distinct_sketch, fingerprint
 from tillhouse.functions.times import day_of, event_time, time_form
 from tillhouse.operators.documents import extract_lenient
-from tillhouse.operators.frames import computed_once, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest_per_key, top_per_group
 from tillhouse.schemas import TEXT, record
@@ -77,16 +77,25 @@ def field_profile(documents: DataFrame) -> DataFrame:
 
     A new row, or one that stops, is schema drift. Payloads that are no object count under a null name.
     """
+    # Most documents share a few shapes, so only one example of each is taken apart. A document that Spark
+    # cannot describe, such as one that repeats a name, is a shape of its own.
+    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("payload")), F.concat(F.lit("?"), "payload"))
+    shapes = documents.select(shape.alias("shape"), "payload", "_loaded_at").groupBy("shape")
+    shapes = shapes.agg(
+        F.any_value("payload").alias("example"),
+        F.count("*").alias("documents"),
+        F.min("_loaded_at").alias("first"),
+        F.max("_loaded_at").alias("last"),
+    )
     no_object = F.expr("array(named_struct('field_name', string(NULL), 'json_type', 'not_an_object'))")
-    parsed = computed_once(documents, "members", F.coalesce(member_types(F.col("payload")), no_object))
+    shapes = shapes.withColumn("members", F.reverse(F.coalesce(member_types(F.col("example")), no_object)))
+    fields = shapes.selectExpr("*", "posexplode(members) AS (position, member)").select("*", "member.*")
     # Of a name that a document repeats, the last value counts, as it does when the document is typed.
-    fields = parsed.selectExpr("_loaded_at", "reverse(members) AS members", "reverse(members.field_name) AS names")
-    fields = fields.selectExpr("_loaded_at", "names", "posexplode(members) AS (position, member)")
-    fields = fields.filter("member.field_name IS NULL OR array_position(names, member.field_name) = position + 1")
-    return fields.groupBy("member.field_name", "member.json_type").agg(
-        F.count("*").alias("documents"),
-        F.min("_loaded_at").alias("first_loaded_at"),
-        F.max("_loaded_at").alias("last_loaded_at"),
+    fields = fields.filter("field_name IS NULL OR array_position(members.field_name, field_name) = position + 1")
+    return fields.groupBy("field_name", "json_type").agg(
+        F.sum("documents").alias("documents"),
+        F.min("first").alias("first_loaded_at"),
+        F.max("last").alias("last_loaded_at"),
     )
 
 

@@ -32,16 +32,16 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self._hadoop_path.getParent().toString())
 
-    @property
-    def scheme(self) -> str:
-        """The kind of file system, such as `file` or `hdfs`."""
-        return self._file_system.getUri().getScheme()
-
     @property
     def pattern(self) -> str:
         """The path as Spark's readers need it, since they treat some characters as wildcards."""
         return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address, which is the same however the path was spelled."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""

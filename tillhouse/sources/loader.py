@@ -21,8 +21,8 @@ logger = logging.getLogger(__name__)
 
 LOAD_LOG = record(file_name=TEXT, feed=TEXT, outcome=TEXT, rows_added=INTEGER, bad_lines=INTEGER, loaded_at=TIME)
 
-# Bounds the lines cached at once, and the list of accepted files that is broadcast.
-FILES_PER_BATCH = 10_000
+# A backlog is loaded in batches of about this size, which bounds the parsed lines held at once.
+BYTES_PER_BATCH = 2**39
 
 
 class FeedLoader:
@@ -44,7 +44,7 @@ class FeedLoader:
         self.loaded_at = loaded_at
         self.raw = warehouse.raw(feed.raw_table)
         self.log = AppendOnlyTable(warehouse.root / f"ops/load_log/{feed.name}", LOAD_LOG)
-        self._progress = warehouse.root / f"ops/progress/load_{feed.name}"
+        self._progress = warehouse.root / f"ops/progress/load_{feed.name}/{_digest(landing.root.uri)}"
         self._earlier_entries: list[str] | None = None
 
     def drain(self) -> DataFrame:
@@ -62,12 +62,13 @@ class FeedLoader:
         if self.log.has(batch):
             return
         loaded_at = F.lit((self.loaded_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
-        with self.landing.checked(self.feed, lines) as checked, cached(self._outcomes(checked.files, batch)) as files:
+        with (
+            self.landing.checked(self.feed, lines) as checked,
+            cached(self._outcomes(checked.files(), batch)) as files,
+        ):
             added, refused = files.selectExpr("sum(rows_added)", "count_if(outcome = 'refused')").first()
             if added:
-                accepted = F.broadcast(files.filter("outcome = 'loaded'").select("file_name"))
-                records = checked.lines.join(accepted, "file_name", "left_semi")
-                records = records.selectExpr("record.*", "file_name AS _file_name", "record_no AS _file_row")
+                records = checked.records(files.filter("outcome = 'loaded'"))
                 self.raw.append(batch, records.withColumn("_loaded_at", loaded_at))
             self.log.append(batch, files.withColumn("loaded_at", loaded_at).coalesce(1))
         if refused:
@@ -76,10 +77,10 @@ class FeedLoader:
     def _consumer(self) -> Consumer:
         self._log_imported_files()
         self._earlier_entries = None
-        return Consumer(self.landing.new_lines(self.feed, FILES_PER_BATCH), self._progress, self.load_batch)
+        return Consumer(self.landing.new_lines(self.feed, BYTES_PER_BATCH), self._progress, self.load_batch)
 
     def _outcomes(self, files: DataFrame, batch: str) -> DataFrame:
-        # The stream never repeats a file, so only log entries from outside its saved progress can match.
+        # Progress is saved per landing area and never repeats a file, so only other log entries can match.
         if self._earlier_entries is None:
             self._earlier_entries = [part for part in self.log.parts() if not share_progress(part, batch)]
         earlier = self.log.read(self._earlier_entries)
@@ -96,7 +97,7 @@ class FeedLoader:
         """Enter the file names of raw rows from other writers, once, so that no batch scans the raw table."""
         own = "part=batch-"
         foreign = sorted(name for name in self.raw.location.children() if not name.startswith(own))
-        entry = f"import-{hashlib.sha256('/'.join(foreign).encode()).hexdigest()[:16]}"
+        entry = f"import-{_digest('/'.join(foreign))}"
         if not foreign or not self.feed.has_lineage or self.log.has(entry):
             return
         rows = self.raw.read().filter(~F.col("_metadata.file_path").contains(f"/{own}"))
@@ -110,3 +111,7 @@ def load_new_files(landing: LandingArea, warehouse: Warehouse, loaded_at: dateti
     """Load the waiting files of all four feeds, and return their rows of the load log."""
     loaders = [FeedLoader(landing, warehouse, feed, loaded_at) for feed in FEEDS]
     return union_all(run_together(warehouse.spark, *(loader.drain for loader in loaders)))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

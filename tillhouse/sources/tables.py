@@ -43,7 +43,7 @@ def read_table(location: Location, schema: StructType | None = None) -> DataFram
     return spark.read.schema(schema).parquet(location.pattern).select(*schema.names)
 
 
-def new_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every file below a folder once, however old its modification time."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -66,8 +66,7 @@ class CountryRefresh(IncrementalRefresh):
 
     def _not_counted_yet(self, lines: DataFrame, days: list[date]) -> DataFrame:
         """One row per new order and per new customer of a day and country; the other id is null."""
-        one_id_each = "stack(2, order_id, NULL, NULL, customer_id) AS (order_id, customer_id)"
-        ids = lines.selectExpr(*_GROUP.names, one_id_each).dropna("all", subset=["order_id", "customer_id"])
+        ids = kpis.distinct_ids(lines, _GROUP.names)
         earlier = self._counted.read().filter(falls_on("day", days))
         # Sorted files let later batches skip the row groups of other days.
-        return join_matching_nulls(ids.distinct(), earlier, _COUNTED.names, "left_anti").sortWithinPartitions("day")
+        return join_matching_nulls(ids, earlier, _COUNTED.names, "left_anti").sortWithinPartitions("day")

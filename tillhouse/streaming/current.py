@@ -58,6 +58,7 @@ class CurrentTable:
         The enclosed block must `publish` it, and update whatever depends on it. The result is on disk before
         the table is touched and stays there until the block has succeeded. So a failure at any point loses
         no row, and a retry of `batch` still learns which rows were replaced after the table has lost them.
+        Each merge needs a `batch` name of its own, and a failed one must be retried before the next.
         """
         changes = changes.withColumn(self.partition, self._partition_of_row())
         schema = record(self._schema, action=TEXT, replaced=self._schema)
