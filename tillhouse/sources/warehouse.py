@@ -14,7 +14,7 @@ from tillhouse.sources.tables import AppendOnlyTable, read_table, replace_table
 class Warehouse:
     """A folder of Parquet tables, each named `<layer>/<table>`.
 
-    raw      rows as delivered, append-only
+    raw      rows as delivered, append-only; and the access tables
     ref      typed, deduplicated and quality-checked tables
     final    KPI tables
     sec      what each role may see
