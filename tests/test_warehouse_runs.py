@@ -5,12 +5,15 @@ from datetime import date
 import pytest
 
 from tests.builders import AS_OF, LOAD_TIME, data_files, fail_once, frame, history_file, history_line, land, tuples
+from tests.comparison import assert_matches_sql
 from tillhouse.cli import JOBS, main
+from tillhouse.definitions import Definitions
 from tillhouse.governance.row_access import ENTITLEMENTS
 from tillhouse.plans import refresh
 from tillhouse.plans.backfill import backfill_history
 from tillhouse.plans.daily_run import run_warehouse
-from tillhouse.sources.tables import PartitionedTable
+from tillhouse.schemas import RAW_TABLES
+from tillhouse.sources.tables import PartitionedTable, read_source
 from tillhouse.streaming.partners import PartnerRefresh
 
 FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (1, 2, 3))
@@ -42,6 +45,21 @@ def test_daily_run_goes_from_files_to_published_kpis_and_survives_a_stop(monkeyp
     assert spark.table(refresh.SALES_VIEW).count() == 2
 
 
+def test_jobs_on_a_refreshed_warehouse_read_its_stored_tables(spark, warehouse, odd_tables):
+    for name in RAW_TABLES:
+        warehouse.raw(name).append("migrated", read_source(spark, odd_tables, name))
+    folder = warehouse.root.path
+    JOBS["full_refresh"](spark, folder, folder)
+    for name in ("ref_sales_tx", "ref_customers", "ref_hist_sales", "kpi_daily_product_sales"):
+        assert_matches_sql(JOBS[name](spark, folder, folder), Definitions().statement(name), odd_tables)
+    for name in ("dq_revenue_reconciliation", "dq_unmatched_keys"):
+        assert_matches_sql(JOBS[name](spark, folder), Definitions().statement(name), odd_tables)
+
+    # A refined table that is deliberately broken, which only a check of the stored rows can notice.
+    warehouse.replace("ref/ref_products", frame(spark, "sku string", [("A",), ("A",)]))
+    assert tuples(JOBS["dq_duplicate_keys"](spark, folder).filter("layer = 'REF'")) == [("REF", "products", "A", 2)]
+
+
 def test_backfill_renews_only_its_days_and_adds_nothing_twice(monkeypatch, spark, landing, warehouse):
     lines = [history_line(order_date=day) for day in (FIRST, SECOND)]
     warehouse.raw("hist_sales_raw").append("migrated", frame(spark, "hist_sales_raw", lines))

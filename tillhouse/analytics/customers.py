@@ -63,11 +63,12 @@ def cohort_retention(history: DataFrame) -> DataFrame:
 def identity_groups(transactions: DataFrame) -> DataFrame:
     """Customer ids grouped by shared email addresses, directly or through other ids.
 
-    `transactions` are the latest raw rows of the orders. `group_id` is a group's least id. Each user of an
-    address is linked to its least user only, so an address shared by n ids gives n - 1 links, not all pairs.
+    `group_id` is a group's numerically least id. Each user of an address is linked to its least user only,
+    so an address shared by n ids gives n - 1 links, not all pairs.
     """
     address = "IF(contains(email, '@'), lower(trim(email)), NULL) AS address"
-    uses = materialize(transactions.dropna(subset="customer_id").selectExpr("customer_id", address).distinct())
+    uses = transactions.selectExpr("bigint(customer_id) AS customer_id", address).dropna(subset="customer_id")
+    uses = materialize(uses.distinct())
     addressed = uses.dropna(subset="address")
     first_users = addressed.groupBy("address").agg(F.min("customer_id").alias("right"), F.count("*").alias("users"))
     users = addressed.withColumnRenamed("customer_id", "left")

@@ -1,13 +1,11 @@
-"""Named reports over the source tables in `data_dir`."""
+"""Named reports over the source tables or warehouse in `data_dir`."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, estimates, sales, versions
-from tillhouse.plans import refined
 from tillhouse.plans.datasets import REPORTING_DATE, Datasets
-from tillhouse.sources.tables import read_source
 from tillhouse.sources.warehouse import Warehouse
 
 LAST_MONTH_CLOSE = REPORTING_DATE.replace(day=1)
@@ -48,7 +46,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: date |
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that belong together because their orders share email addresses."""
-    return customers.identity_groups(refined.latest_transactions(read_source(spark, data_dir, "sales_tx_raw")))
+    return customers.identity_groups(Datasets(spark, data_dir).sales_tx)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
@@ -63,19 +61,19 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, as_of: date | None
 
 def sales_tx_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log of re-sent sales transactions, showing what each new version altered."""
-    return versions.transaction_corrections(read_source(spark, data_dir, "sales_tx_raw"))
+    return versions.transaction_corrections(Datasets(spark, data_dir).source("sales_tx_raw"))
 
 
 def product_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the catalogue's full history as validity periods."""
-    periods = versions.product_history(refined.product_versions(read_source(spark, data_dir, "products_raw")))
+    periods = versions.product_history(Datasets(spark, data_dir).product_versions)
     return Warehouse(spark, warehouse_dir).replace("ref/product_version_history", periods)
 
 
 def partner_orders_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner order's price against the catalogue price known at the time of the order."""
     data = Datasets(spark, data_dir)
-    return versions.orders_at_list_price(data.partner_orders, refined.product_versions(data.source("products_raw")))
+    return versions.orders_at_list_price(data.partner_orders, data.product_versions)
 
 
 def partner_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +101,7 @@ def approx_customer_reach(
 
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of order amounts for each currency and payment type."""
-    return estimates.amount_quantiles(refined.latest_transactions(read_source(spark, data_dir, "sales_tx_raw")))
+    return estimates.amount_quantiles(Datasets(spark, data_dir).sales_tx)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:

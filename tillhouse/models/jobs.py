@@ -1,4 +1,7 @@
-"""Named modelling jobs over the source tables in `data_dir`. Test scores are logged, and stored under `models/`."""
+"""Named modelling jobs over the source tables or warehouse in `data_dir`.
+
+Test scores are logged, and stored under `models/`.
+"""
 
 import logging
 from datetime import date, timedelta

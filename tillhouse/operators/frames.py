@@ -39,6 +39,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size, which it takes from file sizes without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few constant rows, embedded in the plan so that reading them starts no Python worker."""
     text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import all_of
+from tillhouse.operators.frames import all_of, estimated_bytes
 
 HOT_KEY_ROWS = 20_000
 
@@ -60,7 +60,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def _hot_keys(facts: DataFrame, key: str, hot_key_rows: int) -> list:

@@ -1,4 +1,4 @@
-"""Named jobs that build one dataset each from the source tables in `data_dir`.
+"""Named jobs that build one dataset each from `data_dir`: a folder of source tables, or a warehouse.
 
 A job that stores its table replaces it in the warehouse `warehouse_dir` and returns it as read back.
 Without that argument it writes to a new warehouse in scratch space.
@@ -14,7 +14,6 @@ from tillhouse.plans import kpis, refined, refresh
 from tillhouse.plans.datasets import REPORTING_DATE, Datasets
 from tillhouse.schemas import PARTNER_ORDER, PRODUCT
 from tillhouse.session import run_together
-from tillhouse.sources.tables import read_source
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -29,20 +28,21 @@ def full_refresh(
 
 def extract_fields_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw partner document typed, with unreadable values as null."""
-    return refined.partner_order_versions(read_source(spark, data_dir, "partner_orders_raw"))
+    return refined.partner_order_versions(Datasets(spark, data_dir).source("partner_orders_raw"))
 
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row that stands for each order, with the load, file and row it came from."""
-    return refined.latest_transactions(read_source(spark, data_dir, "sales_tx_raw"))
+    return refined.latest_transactions(Datasets(spark, data_dir).source("sales_tx_raw"))
 
 
 def ref_sales_tx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest version of each sales transaction with its region, and the region map."""
     warehouse = Warehouse(spark, warehouse_dir)
+    raw = Datasets(spark, data_dir).source("sales_tx_raw")
     transactions, _ = run_together(
         spark,
-        lambda: warehouse.replace("ref/ref_sales_tx", Datasets(spark, data_dir).sales_tx),
+        lambda: warehouse.replace("ref/ref_sales_tx", refined.sales_tx(raw)),
         lambda: warehouse.replace("ref/country_region_map", refined.country_region_map(spark)),
     )
     return transactions
@@ -51,7 +51,7 @@ def ref_sales_tx(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def ref_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest catalogue document of each SKU, and a list of the documents with an unreadable price."""
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = read_source(spark, data_dir, "products_raw")
+    raw = Datasets(spark, data_dir).source("products_raw")
     products, _ = run_together(
         spark,
         lambda: warehouse.replace("ref/ref_products", refined.products(raw)),
@@ -63,7 +63,7 @@ def ref_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def ref_partner_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest version of each partner order, and a list of the documents with an unreadable number."""
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = read_source(spark, data_dir, "partner_orders_raw")
+    raw = Datasets(spark, data_dir).source("partner_orders_raw")
     orders, _ = run_together(
         spark,
         lambda: warehouse.replace("ref/ref_partner_orders", refined.partner_orders(raw)),
@@ -81,7 +81,8 @@ def ref_hist_sales(
 
 def ref_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the customer table derived from the latest sales transactions."""
-    return Warehouse(spark, warehouse_dir).replace("ref/ref_customers", Datasets(spark, data_dir).customers)
+    rows = refined.customers(Datasets(spark, data_dir).sales_tx)
+    return Warehouse(spark, warehouse_dir).replace("ref/ref_customers", rows)
 
 
 def hist_sales_day(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:

@@ -70,8 +70,10 @@ def category_kpis_by_day(warehouse: Warehouse) -> PartitionedTable:
 
 def refresh_history(warehouse: Warehouse, data_dir: str | None = None, as_of: date | None = None) -> DataFrame:
     """Rebuild refined history, noting which raw parts it holds so that a backfill adds only later ones."""
-    covered = warehouse.raw("hist_sales_raw").parts() if data_dir in (None, warehouse.raw_dir) else []
-    history = Datasets(warehouse.spark, data_dir or warehouse.raw_dir, as_of).history
+    data = Datasets(warehouse.spark, data_dir or warehouse.raw_dir)
+    reads_own_raw_layer = data.source_folder.uri == (warehouse.root / "raw").uri
+    covered = warehouse.raw("hist_sales_raw").parts() if reads_own_raw_layer else []
+    history = refined.hist_sales(data.source("hist_sales_raw"), as_of)
     stored = warehouse.replace("ref/ref_hist_sales", history.withColumn("part", F.lit("refresh")), ["part"])
     refreshed_parts_file(warehouse).write_text_once("\n".join(covered))
     return stored.drop("part")
@@ -88,18 +90,18 @@ def refresh_category_kpis(warehouse: Warehouse, history: DataFrame, by_day: bool
 
 def refresh_refined(warehouse: Warehouse, data_dir: str | None = None, as_of: date | None = None) -> None:
     """Rebuild the six refined tables from the raw tables in `data_dir`, by default the warehouse's own."""
-    data = Datasets(warehouse.spark, data_dir or warehouse.raw_dir, as_of)
+    raw = Datasets(warehouse.spark, data_dir or warehouse.raw_dir).source
 
     def transactions_and_customers() -> None:
-        transactions = warehouse.replace("ref/ref_sales_tx", data.sales_tx)
+        transactions = warehouse.replace("ref/ref_sales_tx", refined.sales_tx(raw("sales_tx_raw")))
         warehouse.replace("ref/ref_customers", refined.customers(transactions))
 
     run_together(
         warehouse.spark,
         transactions_and_customers,
         lambda: refresh_history(warehouse, data_dir, as_of),
-        lambda: warehouse.replace("ref/ref_partner_orders", data.partner_orders),
-        lambda: warehouse.replace("ref/ref_products", data.products),
+        lambda: warehouse.replace("ref/ref_partner_orders", refined.partner_orders(raw("partner_orders_raw"))),
+        lambda: warehouse.replace("ref/ref_products", refined.products(raw("products_raw"))),
         lambda: warehouse.replace("ref/country_region_map", refined.country_region_map(warehouse.spark)),
     )
 

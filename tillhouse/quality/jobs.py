@@ -1,4 +1,4 @@
-"""Named quality jobs over the source tables in `data_dir`."""
+"""Named quality jobs over the source tables or warehouse in `data_dir`."""
 
 from datetime import date
 from functools import partial
@@ -13,7 +13,6 @@ from tillhouse.plans.datasets import REPORTING_DATE, Datasets
 from tillhouse.quality import checks, consistency, deliveries, history
 from tillhouse.schemas import PARTNER_ORDER, PRODUCT, RAW_TABLES
 from tillhouse.session import run_together
-from tillhouse.sources.tables import read_source
 from tillhouse.sources.warehouse import Warehouse
 
 _DOCUMENT_FEEDS = {"products": PRODUCT, "partner_orders": PARTNER_ORDER}
@@ -21,7 +20,8 @@ _DOCUMENT_FEEDS = {"products": PRODUCT, "partner_orders": PARTNER_ORDER}
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the four raw tables."""
-    return checks.row_counts({name: read_source(spark, data_dir, name) for name in RAW_TABLES})
+    source = Datasets(spark, data_dir).source
+    return checks.row_counts({name: source(name) for name in RAW_TABLES})
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,8 @@ def dq_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_negative_revenue(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """How many rows of the product and partner KPIs have negative revenue."""
     data = Datasets(spark, data_dir, as_of)
-    return checks.negative_revenue(
-        {
-            "kpi_daily_product_sales": kpis.daily_product_sales(data.history),
-            "kpi_daily_partner_sales": kpis.daily_partner_sales(data.partner_orders),
-        }
-    )
+    tables = {"kpi_daily_product_sales": data.product_sales, "kpi_daily_partner_sales": data.partner_sales}
+    return checks.negative_revenue(tables)
 
 
 def dq_month_region_counts(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
@@ -52,7 +48,7 @@ def dq_month_region_counts(spark: SparkSession, data_dir: str, as_of: date | Non
 
 def dq_repeated_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """History lines that were entered more than once, which the warehouse counts every time."""
-    return history.repeated_rows(read_source(spark, data_dir, "hist_sales_raw"))
+    return history.repeated_rows(Datasets(spark, data_dir).source("hist_sales_raw"))
 
 
 def dq_unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
@@ -63,17 +59,16 @@ def dq_unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = REP
 def dq_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Monthly revenue followed from raw history through the quality rules to each daily KPI table."""
     data = Datasets(spark, data_dir, as_of)
-    product_sales = kpis.daily_product_sales(data.history)
     return consistency.revenue_by_stage(
         {
             "raw": kpis.by_day(data.source("hist_sales_raw")),
             "rejected": kpis.by_day(data.rejected_history),
             "refined": kpis.by_day(data.history),
-            "region": kpis.daily_region_sales(data.sales_view),
-            "product": product_sales,
-            "category": kpis.daily_category_sales(data.history),
-            "country": kpis.daily_country_sales(data.history),
-            "enriched": kpis.daily_product_sales_enriched(product_sales, data.history, data.products),
+            "region": data.region_sales,
+            "product": data.product_sales,
+            "category": data.category_sales,
+            "country": data.country_sales,
+            "enriched": data.enriched_product_sales,
         }
     )
 
@@ -105,7 +100,7 @@ def extract_fields_strict(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     tables, failures = {}, {}
     for feed, fields in _DOCUMENT_FEEDS.items():
-        documents = read_source(spark, data_dir, f"{feed}_raw")
+        documents = Datasets(spark, data_dir).source(f"{feed}_raw")
         tables[f"ref/{feed}_strict"] = extract_strict(documents, fields, skip_unreadable=True)
         failures[feed] = unreadable_values(documents, fields)
     tables["quality/strict_typing_failures"] = stack("feed", failures)
@@ -115,7 +110,7 @@ def extract_fields_strict(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def parse_event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which time formats each partner sends on each day, and how many cannot be read."""
-    return deliveries.time_forms(read_source(spark, data_dir, "partner_orders_raw"))
+    return deliveries.time_forms(Datasets(spark, data_dir).source("partner_orders_raw"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +140,7 @@ def dq_load_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text and estimated distinct values in every column of the two typed raw tables."""
-    tables = {name: read_source(spark, data_dir, name) for name in ("hist_sales_raw", "sales_tx_raw")}
+    tables = {name: Datasets(spark, data_dir).source(name) for name in ("hist_sales_raw", "sales_tx_raw")}
     return stack("table_name", {name: deliveries.column_profile(rows) for name, rows in tables.items()})
 
 
