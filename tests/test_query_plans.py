@@ -14,7 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans import kpis
 from tillhouse.plans.datasets import Datasets
 from tillhouse.schemas import PARTNER_ORDER
-from tillhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder
+from tillhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder, size_shuffles
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -74,6 +74,16 @@ def test_spark_can_split_the_hot_partition_of_a_lookup_into_a_grouped_dimension(
     assert "skew=true" in plan(joined)
 
 
+def test_shuffles_are_fitted_to_the_input_unless_the_session_sets_them(spark, configure):
+    setting = "spark.sql.shuffle.partitions"
+    configure(setting, 8)
+    size_shuffles(spark, lambda: 2**40)
+    assert spark.conf.get(setting) == "8"
+    spark.conf.unset(setting)
+    size_shuffles(spark, lambda: 2**40)
+    assert spark.conf.get(setting) == "8192"
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

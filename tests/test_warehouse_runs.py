@@ -13,6 +13,7 @@ from tillhouse.plans import refresh
 from tillhouse.plans.backfill import backfill_history
 from tillhouse.plans.daily_run import run_warehouse
 from tillhouse.schemas import RAW_TABLES
+from tillhouse.sources.loader import load_new_files
 from tillhouse.sources.tables import PartitionedTable, read_source
 from tillhouse.streaming.partners import PartnerRefresh
 
@@ -83,6 +84,23 @@ def test_backfill_renews_only_its_days_and_adds_nothing_twice(monkeypatch, spark
     assert refresh.stored_history(warehouse).read().count() == 4
 
 
+def test_large_history_is_partitioned_by_day_and_backfilled_in_that_layout(monkeypatch, spark, landing, warehouse):
+    monkeypatch.setattr(refresh, "PARTITION_FROM_BYTES", 1)
+    land(landing, "hist_sales/a.csv", history_file(history_line(), history_line(order_date=SECOND)))
+    load_new_files(landing, warehouse)
+    refresh.refresh_all(warehouse, as_of=AS_OF)
+    for table in ("kpi_daily_product_sales", "kpi_daily_product_sales_enriched", "kpi_daily_category_sales"):
+        assert set((warehouse.root / f"final/{table}").children()) == {f"day={FIRST}", f"day={SECOND}"}
+
+    land(landing, "hist_sales/late.csv", history_file(history_line(order_id=2, order_date=SECOND)))
+    assert backfill_history(landing, warehouse, AS_OF) == [SECOND]
+    folders = sorted(file.parent.name for file in data_files(f"{warehouse.root.path}/ref/ref_hist_sales"))
+    assert folders == [f"order_date={day}" for day in (FIRST, SECOND, SECOND)]
+    orders = [(FIRST, 1), (SECOND, 2)]
+    assert tuples(refresh.category_kpis_by_day(warehouse).read(), "day", "orders") == orders
+    assert tuples(JOBS["latest_product_kpis"](spark, warehouse.root.path), "day", "orders") == orders
+
+
 def test_command_line_loads_streams_and_reports(spark, capsys, tmp_path, landing, warehouse):
     land(landing, "hist_sales/a.csv", history_file(history_line(), history_line(order_date=SECOND)))
     main(["load", "--landing", landing.root.path, "--warehouse", warehouse.root.path])

@@ -16,8 +16,9 @@ from tillhouse.plans import refresh
 from tillhouse.plans.backfill import backfill_history
 from tillhouse.plans.daily_run import run_warehouse
 from tillhouse.quality import jobs as quality_jobs
-from tillhouse.session import build_session
+from tillhouse.session import build_session, size_shuffles
 from tillhouse.sources.consumer import REFRESH_INTERVAL
+from tillhouse.sources.files import Location
 from tillhouse.sources.landing import LandingArea, quarantine_bad_lines, store_listing
 from tillhouse.sources.loader import load_new_files
 from tillhouse.sources.warehouse import Warehouse
@@ -52,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    report = arguments.command(build_session(), arguments)
+    spark = build_session()
+    folders = [getattr(arguments, name) for name in ("landing", "warehouse", "data_dir") if name in arguments]
+    size_shuffles(spark, lambda: max(Location(spark, folder).total_bytes() for folder in folders))
+    report = arguments.command(spark, arguments)
     if report is not None:
         report.show(_ROWS_SHOWN, truncate=False)
 

@@ -25,7 +25,7 @@ def run_warehouse(
 
     New files are appended to the raw tables with the load time `loaded_at`, and refused ones are logged.
     The refined and final layers are rebuilt with the cut-off `as_of`, the incremental partner tables catch
-    up, the standard checks are stored under `quality/`, and each role in `sec/region_access` gets its
+    up, the standard checks are stored under `quality/`, and each role with entitlements gets its
     rows of the country KPIs under `sec/kpi_daily_country_sales`.
 
     Loads and merges happen once and everything else replaces its output, so the run can be repeated, or

@@ -3,24 +3,27 @@
 Each table replaces its earlier version, so a refresh that was stopped is simply run again.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import estimated_bytes, stack
 from tillhouse.plans import kpis, refined
 from tillhouse.plans.datasets import Datasets
 from tillhouse.schemas import DATE, INTEGER, TEXT, TOTAL_MONEY, record
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import AppendOnlyTable, PartitionedTable
+from tillhouse.sources.tables import AppendOnlyTable, PartitionedTable, is_partitioned_by
 from tillhouse.sources.warehouse import Warehouse
 
 SALES_VIEW = "hist_sales_day"
 
+# From this much raw history on, it and the large KPI tables are partitioned by day, so that backfills and
+# readers open only their days. Any less would leave mostly tiny files.
+PARTITION_FROM_BYTES = 16 * 2**30
+
 REFINED_TABLES = (
     "country_region_map",
     "ref_sales_tx",
@@ -55,12 +58,14 @@ _CATEGORY_KPIS = record(
 
 def stored_history(warehouse: Warehouse) -> AppendOnlyTable:
     """Refined history: one part from the last refresh, and one for each load backfilled since."""
-    return AppendOnlyTable(warehouse.root / "ref/ref_hist_sales", refined.REFINED_HISTORY)
+    location = warehouse.root / "ref/ref_hist_sales"
+    by_day = is_partitioned_by(location / "part=refresh", "order_date")
+    return AppendOnlyTable(location, refined.REFINED_HISTORY, "order_date" if by_day else None)
 
 
 def refreshed_parts_file(warehouse: Warehouse) -> Location:
     """Names the parts of raw history that the last refresh covered, one per line."""
-    return stored_history(warehouse).location / "_raw_parts"
+    return warehouse.root / "ref/ref_hist_sales/_raw_parts"
 
 
 def category_kpis_by_day(warehouse: Warehouse) -> PartitionedTable:
@@ -73,8 +78,11 @@ def refresh_history(warehouse: Warehouse, data_dir: str | None = None, as_of: da
     data = Datasets(warehouse.spark, data_dir or warehouse.raw_dir)
     reads_own_raw_layer = data.source_folder.uri == (warehouse.root / "raw").uri
     covered = warehouse.raw("hist_sales_raw").parts() if reads_own_raw_layer else []
-    history = refined.hist_sales(data.source("hist_sales_raw"), as_of)
-    stored = warehouse.replace("ref/ref_hist_sales", history.withColumn("part", F.lit("refresh")), ["part"])
+    raw = data.source("hist_sales_raw")
+    history, partitions = refined.hist_sales(raw, as_of), ["part"]
+    if estimated_bytes(raw) >= PARTITION_FROM_BYTES:
+        history, partitions = history.hint("rebalance", "order_date"), ["part", "order_date"]
+    stored = warehouse.replace("ref/ref_hist_sales", history.withColumn("part", F.lit("refresh")), partitions)
     refreshed_parts_file(warehouse).write_text_once("\n".join(covered))
     return stored.drop("part")
 
@@ -115,26 +123,29 @@ def define_sales_view(warehouse: Warehouse) -> DataFrame:
 
 def refresh_final(warehouse: Warehouse) -> None:
     """Define the sales view and rebuild the eight KPI tables from the stored refined layer."""
-    history = stored_history(warehouse).read()
+    history_table = stored_history(warehouse)
+    history, by_day = history_table.read(), history_table.partition is not None
     products = warehouse.read("ref/ref_products")
     orders = warehouse.read("ref/ref_partner_orders")
 
-    def store(name: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
-        return warehouse.replace(f"final/{name}", build(*inputs))
+    def store(name: str, rows: DataFrame, partitioned: bool = False) -> DataFrame:
+        if partitioned:
+            return warehouse.replace(f"final/{name}", rows.hint("rebalance", "day"), ["day"])
+        return warehouse.replace(f"final/{name}", rows)
 
     def product_tables() -> None:
-        product_sales = store("kpi_daily_product_sales", kpis.daily_product_sales, history)
-        store("kpi_daily_product_sales_enriched", kpis.daily_product_sales_enriched, product_sales, history, products)
+        sales = store("kpi_daily_product_sales", kpis.daily_product_sales(history), by_day)
+        store("kpi_daily_product_sales_enriched", kpis.daily_product_sales_enriched(sales, history, products), by_day)
 
     run_together(
         warehouse.spark,
         product_tables,
-        lambda: store("kpi_daily_region_sales", kpis.daily_region_sales, define_sales_view(warehouse)),
-        lambda: store("kpi_daily_country_sales", kpis.daily_country_sales, history),
-        lambda: refresh_category_kpis(warehouse, history),
-        lambda: store("kpi_top_products", kpis.top_products, history),
-        lambda: store("kpi_daily_partner_sales", kpis.daily_partner_sales, orders),
-        lambda: store("kpi_daily_partner_sales_enriched", kpis.daily_partner_sales_enriched, orders, products),
+        lambda: store("kpi_daily_region_sales", kpis.daily_region_sales(define_sales_view(warehouse))),
+        lambda: store("kpi_daily_country_sales", kpis.daily_country_sales(history)),
+        lambda: refresh_category_kpis(warehouse, history, by_day),
+        lambda: store("kpi_top_products", kpis.top_products(history)),
+        lambda: store("kpi_daily_partner_sales", kpis.daily_partner_sales(orders)),
+        lambda: store("kpi_daily_partner_sales_enriched", kpis.daily_partner_sales_enriched(orders, products)),
     )
 
 

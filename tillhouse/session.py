@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MOST_PARTITIONS = 100_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One refresh generates more classes than the default cache of 100 holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +35,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session sets it.
+
+    Spark merges partitions that turn out small but does not divide an aggregation's large ones, so its
+    default of 200 would leave each task of a 100 TB job with half a terabyte.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = min(input_bytes() // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, below the shared folder named by `spark.checkpoint.dir`.
 

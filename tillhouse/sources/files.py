@@ -50,6 +50,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def total_bytes(self) -> int:
+        """The size of everything at or below this path; 0 if it is missing."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         if not self.exists():
             self._file_system.mkdirs(self._hadoop_path)

@@ -37,12 +37,17 @@ def read_table(location: Location, schema: StructType | None = None) -> DataFram
     spark = location.spark
     if spark.conf.get(_LISTING_TASKS, None) is None:
         # Spark's default is one task per partition folder, which costs far more than the listing itself.
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 32))
     if schema is None:
         return spark.read.parquet(location.pattern)
     return spark.read.schema(schema).parquet(location.pattern).select(*schema.names)
 
 
+def is_partitioned_by(location: Location, column: str) -> bool:
+    """Whether a folder holds partitions of `column`."""
+    return any(name.startswith(f"{column}=") for name in location.children())
+
+
 def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every file below a folder once, however old its modification time."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -61,10 +66,14 @@ def staged(location: Location, schema: StructType, build: Callable[[], DataFrame
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
-    """A table that grows by named parts, each in a folder `part=<name>`. Earlier rows are never rewritten."""
+    """A table that grows by named parts, each in a folder `part=<name>`. Earlier rows are never rewritten.
+
+    With a `partition` column, every part is divided by it, so that readers can skip folders.
+    """
 
     location: Location
     schema: StructType
+    partition: str | None = None
 
     def parts(self) -> list[str]:
         return sorted(name.removeprefix("part=") for name in self.location.children() if name.startswith("part="))
@@ -74,7 +83,12 @@ class AppendOnlyTable:
 
     def append(self, part: str, rows: DataFrame) -> bool:
         """Add `rows` all at once, unless a part of that name is there already: a replay adds nothing."""
-        return self._folder(part).create_once(rows.select(*self.schema.names).write.parquet)
+        rows = rows.select(*self.schema.names)
+        if self.partition:
+            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        else:
+            writer = rows.write
+        return self._folder(part).create_once(writer.parquet)
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or the named parts. A table that does not exist yet is empty."""
@@ -82,7 +96,11 @@ class AppendOnlyTable:
         folders = [self.location] if parts is None else [self._folder(part) for part in parts]
         if not folders or not self.location.exists():
             return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*(f.pattern for f in folders), recursiveFileLookup=True)
+        reader = spark.read.schema(self.schema)
+        paths = [folder.pattern for folder in folders]
+        if self.partition:
+            return reader.option("basePath", self.location.path).parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as an append-only change stream that starts at its first row."""
@@ -108,7 +126,7 @@ class PartitionedTable:
     never_null: str
 
     def exists(self) -> bool:
-        return any(name.startswith(f"{self.partition}=") for name in self.location.children())
+        return is_partitioned_by(self.location, self.partition)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The whole table, or the given partitions. A table that does not exist yet is empty."""
