@@ -33,6 +33,16 @@ def daily_revenue_all_feeds(spark: SparkSession, data_dir: str, as_of: date | No
     return sales.daily_revenue_all_feeds(data.sales_tx, data.history, data.partner_orders)
 
 
+def kpi_daily_payment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily payments and refunds by currency and payment type."""
+    return sales.daily_payment_sales(Datasets(spark, data_dir).sales_tx)
+
+
+def kpi_partner_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily partner revenue before and after cancellations and returns."""
+    return sales.partner_net_sales(Datasets(spark, data_dir).partner_orders)
+
+
 def customer_sales_summary(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Lifetime orders, revenue, margin and revenue rank of every customer."""
     data = Datasets(spark, data_dir, as_of)

@@ -11,6 +11,9 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.kpis import by_day, distinct_ids, order_value, sales_amounts
 
+# The statuses of a partner order that bring no money in.
+LOST_STATUSES = ("CANCELLED", "RETURNED")
+
 
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], measures: Sequence[Column]) -> DataFrame:
     """`measures` at several named grains in one pass. The first grain lists every grouping column.
@@ -122,3 +125,35 @@ def daily_revenue_all_feeds(transactions: DataFrame, history: DataFrame, partner
         daily.append(rows.groupBy(day.alias("day")).agg(order_count.alias(orders), F.sum(amount).alias(revenue)))
         columns += [F.coalesce(F.sum(orders), F.lit(0)).alias(orders), money_sum_or_zero(revenue).alias(revenue)]
     return union_all(daily).dropna(subset="day").groupBy("day").agg(*columns)
+
+
+def daily_payment_sales(transactions: DataFrame) -> DataFrame:
+    """Takings per day, currency and payment type, with refunds apart: what payment statements should show."""
+    return (
+        transactions.dropna(subset="order_ts")
+        .groupBy(day_of("order_ts").alias("day"), "currency", "payment_type")
+        .agg(
+            F.count_if(F.col("amount") >= 0).alias("payments"),
+            F.count_if(F.col("amount") < 0).alias("refunds"),
+            money_sum(F.expr("greatest(amount, 0)")).alias("paid"),
+            money_sum(F.expr("greatest(-amount, 0)")).alias("refunded"),
+        )
+    )
+
+
+def partner_net_sales(partner_orders: DataFrame) -> DataFrame:
+    """Daily partner revenue with and without the orders now cancelled or returned, which the KPIs count.
+
+    Unlike other text, a status is recognised in any case and with stray spaces.
+    """
+    is_lost = F.upper(F.trim("status")).isin(*LOST_STATUSES)
+    return (
+        partner_orders.dropna(subset=["partner_order_id", "event_ts"])
+        .groupBy(day_of("event_ts").alias("day"), "partner")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_lost).alias("lost_orders"),
+            money_sum_or_zero(order_value()).alias("gross_revenue"),
+            money_sum_or_zero(F.when(is_lost, 0).otherwise(order_value())).alias("net_revenue"),
+        )
+    )

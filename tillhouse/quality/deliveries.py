@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import member_types
-from tillhouse.functions.sketches import distinct_sketch, fingerprint
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import day_of, event_time, time_form
 from tillhouse.operators.documents import extract_lenient
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest_per_key, top_per_group
-from tillhouse.schemas import TEXT, record
-from tillhouse.session import materialize
+from tillhouse.schemas import LINEAGE, TEXT, record
 
 
 def file_survival(keyed_rows: DataFrame) -> DataFrame:
@@ -32,19 +30,21 @@ def file_survival(keyed_rows: DataFrame) -> DataFrame:
 
 
 def redelivered_files(raw: DataFrame) -> DataFrame:
-    """Loaded files whose records, in order, equal those of an earlier one, with that first delivery.
+    """Loaded files in which at least half of the records, `repeated_rows`, came in an earlier file too.
 
-    Arrival decides which version of a key wins, so an old file loaded again undoes every correction that
-    came in between. Files are compared by a 128-bit fingerprint that is added up row by row, so none is
-    gathered or sorted.
+    Arrival decides which version of a key wins, so old records loaded again undo every correction that
+    came in between. Records are compared by their digests, so that no document is shuffled.
     """
     file = ["_loaded_at", "_file_name"]
-    content = [part for name in raw.columns if name not in file for part in (F.isnull(name), F.col(name))]
-    files = materialize(raw.groupBy(*file).agg(F.count("*").alias("row_count"), fingerprint(*content).alias("content")))
-    firsts = top_per_group(files, ["content"], file, 1, "place")
-    firsts = firsts.selectExpr("content", "_loaded_at AS first_loaded_at", "_file_name AS first_file_name")
-    with_first = lookup(files, firsts, "content").drop("content")
-    return with_first.filter("_loaded_at <> first_loaded_at OR _file_name <> first_file_name")
+    content = F.to_json(F.struct(*(name for name in raw.columns if name not in LINEAGE.names)))
+    copies = raw.groupBy(F.unhex(F.md5(content)).alias("digest"), *file).agg(F.count("*").alias("new_rows"))
+    firsts = top_per_group(copies, ["digest"], file, 1, "place")
+    files = union_all([firsts, raw.selectExpr(*file, "true AS delivered")]).groupBy(*file)
+    files = files.agg(
+        F.count("delivered").alias("row_count"),
+        F.expr("count(delivered) - coalesce(sum(new_rows), 0) AS repeated_rows"),
+    )
+    return files.filter("2 * repeated_rows >= row_count")
 
 
 def load_rhythm(raw: DataFrame, loads_compared: int = 28) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Checks on the volume of sales history, which has no key to catch missing or doubled deliveries by."""
+"""Checks on sales history for what its quality rules cannot see: gaps, repeats and implausible prices."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.kpis import by_day
 
 _WEEKS_COMPARED = 8
@@ -19,6 +21,18 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).filter("copies > 1")
 
 
+def price_outliers(history: DataFrame, factor: int = 10) -> DataFrame:
+    """Valid lines priced more than `factor` times above or below their product's commonest price.
+
+    The quality rules only test ranges, so a price sent in cents passes them and inflates every KPI.
+    """
+    lines = history.select("order_id", "order_date", "product_id", "unit_price", "revenue")
+    prices = lines.groupBy("product_id", F.col("unit_price").alias("usual_price")).count()
+    usual = top_per_group(prices, ["product_id"], [F.desc("count"), "usual_price"], 1, "place").drop("count", "place")
+    compared = lookup(lines, usual, "product_id", "inner", spread=["order_id", "order_date"])
+    return compared.filter(F.greatest("unit_price", "usual_price") > factor * F.least("unit_price", "usual_price"))
+
+
 def unusual_days(history: DataFrame) -> DataFrame:
     """Each country's daily `orders` against `usual_orders`, the median of the last eight like weekdays.
 

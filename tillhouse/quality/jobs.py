@@ -51,6 +51,11 @@ def dq_repeated_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeated_rows(Datasets(spark, data_dir).source("hist_sales_raw"))
 
 
+def dq_price_outliers(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+    """History lines that pass the quality rules at over ten times, or under a tenth of, the usual price."""
+    return history.price_outliers(Datasets(spark, data_dir, as_of).history)
+
+
 def dq_unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Each country's daily order count, flagged where it is far from its usual level."""
     return history.unusual_days(Datasets(spark, data_dir, as_of).history)
@@ -127,7 +132,7 @@ def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that repeat an earlier delivery under any name, and so may have undone later corrections."""
+    """Files that mostly repeat earlier deliveries, under any name, and so may have undone corrections."""
     source = Datasets(spark, data_dir).source
     return stack("feed", {feed: deliveries.redelivered_files(source(f"{feed}_raw")) for feed in checks.BUSINESS_KEYS})
 

@@ -1,4 +1,4 @@
--- Files whose whole content equals that of an earlier one.
+-- Files in which at least half of the records came in an earlier file too.
 WITH records AS (
     SELECT 'products' AS feed, * FROM products_raw
     UNION ALL SELECT 'partner_orders', * FROM partner_orders_raw
@@ -7,13 +7,8 @@ WITH records AS (
            CAST(json_array(order_id, order_ts, customer_id, email, country, amount, currency, payment_type) AS VARCHAR),
            _loaded_at, _file_name, _file_row
     FROM sales_tx_raw
-),
-files AS (
-    SELECT feed, _loaded_at, _file_name, count(*) AS row_count, list((_file_row, payload) ORDER BY _file_row) AS content
-    FROM records GROUP BY ALL
 )
-SELECT * EXCLUDE (content), first(_loaded_at) OVER copies AS first_loaded_at,
-       first(_file_name) OVER copies AS first_file_name
-FROM files
-WINDOW copies AS (PARTITION BY feed, content ORDER BY _loaded_at, _file_name)
-QUALIFY row_number() OVER copies > 1
+SELECT feed, _loaded_at, _file_name, count(*) AS row_count, count(*) FILTER (delivery > 1) AS repeated_rows
+FROM (SELECT *, rank() OVER (PARTITION BY feed, payload ORDER BY _loaded_at, _file_name) AS delivery FROM records)
+GROUP BY ALL
+HAVING 2 * repeated_rows >= row_count

@@ -1,15 +1,19 @@
 """Running a handler over the batches of a stream, with saved progress."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.files import Location
 
 REFRESH_INTERVAL = "1 minute"
 
+# PySpark sets up its channel for batch handlers on first use, and not in a thread-safe way.
+_REGISTERING_HANDLER = threading.Lock()
+
 
 def share_progress(batch: str, other: str) -> bool:
     """Whether two batch names come from the same saved progress."""
@@ -44,9 +48,10 @@ class Consumer:
         self._writer(handle_and_note).trigger(availableNow=True).start().awaitTermination()
         return handled
 
-    def _writer(self, handle: Callable[[DataFrame, str], None]):
+    def _writer(self, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
         def on_batch(rows: DataFrame, number: int) -> None:
             identity = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, f"batch-{number:08d}-{identity[:8]}")
 
-        return self.stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress.path)
+        with _REGISTERING_HANDLER:
+            return self.stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress.path)
