@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import AS_OF
 from tillhouse.operators.documents import extract_strict, unreadable_values
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, totals_without_match
 from tillhouse.plans import kpis
 from tillhouse.plans.datasets import Datasets
 from tillhouse.schemas import PARTNER_ORDER
@@ -74,6 +74,13 @@ def test_spark_can_split_the_hot_partition_of_a_lookup_into_a_grouped_dimension(
     assert "skew=true" in plan(joined)
 
 
+def test_unmatched_totals_are_aggregated_before_they_are_joined(spark):
+    totals = spark.range(10).selectExpr("id DIV 2 AS key").groupBy("key").count()
+    unmatched = totals_without_match(totals, spark.range(4).toDF("key"))
+    assert plan(unmatched).index("Join") < plan(unmatched).index("HashAggregate")
+    assert unmatched.collect() == [(4, 2)]
+
+
 def test_shuffles_are_fitted_to_the_input_unless_the_session_sets_them(spark, configure):
     setting = "spark.sql.shuffle.partitions"
     configure(setting, 8)

@@ -78,4 +78,4 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
     sizes = joiners.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = uses.select("customer_id").distinct().join(joiners, "customer_id", "left")
     members = members.withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    return lookup(members, sizes, "group_id").fillna({"group_size": 1})
+    return lookup(members, sizes, "group_id", spread=["customer_id"]).fillna({"group_size": 1})

@@ -57,6 +57,17 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*twins.values())
 
 
+def totals_without_match(totals: DataFrame, known: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """The rows of an aggregate that have no match on all the columns of `known`.
+
+    This is an outer join and a filter on purpose. The optimizer would move an anti join below the
+    aggregate, where it shuffles every input row and sends all those of a hot key to one task.
+    """
+    keys, marked = known.columns, known.withColumn("_known", F.lit(True))
+    joined = join_matching_nulls(totals, marked, keys, "left") if nulls_match else totals.join(marked, keys, "left")
+    return joined.filter("_known IS NULL").select(*totals.columns)
+
+
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

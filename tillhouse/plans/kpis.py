@@ -132,8 +132,14 @@ def daily_partner_sales(orders: DataFrame) -> DataFrame:
 
 
 def partner_totals_by_brand(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """`partner_totals` split by catalogue category and brand, which are null for an unknown SKU."""
-    return partner_totals(lookup(orders, products.select("sku", "category", "brand"), "sku"), "category", "brand")
+    """`partner_totals` split by catalogue category and brand, which are null for an unknown SKU.
+
+    Orders are totalled per SKU first, so a best seller reaches the join as one row per day and partner.
+    """
+    per_sku = lookup(partner_totals(orders, "sku"), products.select("sku", "category", "brand"), "sku")
+    return per_sku.groupBy("day", "partner", "category", "brand").agg(
+        *(F.sum(measure).alias(measure) for measure in ("orders", "units", "revenue"))
+    )
 
 
 def daily_partner_sales_enriched(orders: DataFrame, products: DataFrame) -> DataFrame:

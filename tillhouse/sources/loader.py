@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import totals_without_match
 from tillhouse.schemas import INTEGER, TEXT, TIME, record
 from tillhouse.session import cached, run_together
 from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, share_progress
@@ -104,7 +105,7 @@ class FeedLoader:
         files = rows.groupBy(F.col("_file_name").alias("file_name"))
         files = files.agg(F.count("*").alias("rows_added"), F.max("_loaded_at").alias("loaded_at"))
         files = files.selectExpr("*", f"'{self.feed.name}' AS feed", "'imported' AS outcome", "0L AS bad_lines")
-        self.log.append(entry, files.join(self.log.read(), "file_name", "left_anti"))
+        self.log.append(entry, totals_without_match(files, self.log.read().select("file_name")))
 
 
 def load_new_files(landing: LandingArea, warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:

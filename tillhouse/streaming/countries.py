@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import falls_on, month_of
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import join_matching_nulls
+from tillhouse.operators.joins import totals_without_match
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, TEXT, TOTAL_MONEY, record
 from tillhouse.sources.feeds import HIST_SALES
@@ -69,4 +69,4 @@ class CountryRefresh(IncrementalRefresh):
         ids = kpis.distinct_ids(lines, _GROUP.names)
         earlier = self._counted.read().filter(falls_on("day", days))
         # Sorted files let later batches skip the row groups of other days.
-        return join_matching_nulls(ids, earlier, _COUNTED.names, "left_anti").sortWithinPartitions("day")
+        return totals_without_match(ids, earlier, nulls_match=True).sortWithinPartitions("day")
