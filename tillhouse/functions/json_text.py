@@ -36,6 +36,9 @@ def text_field(document: Column, name: str, text: Column) -> Column:
     """The field `name`, whose `field_texts` value is `text`, with a fractional number spelled as it was sent.
 
     The parser prints such a number from a double, so 12345678.50 would come out as 1.23456785E7.
+
+    The lambda also keeps the projection out of whole-stage code generation. There, a document's fields
+    would make one method too long for the JVM to compile.
     """
     spellings = F.regexp_extract_all(document, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)'), 1)
     sent = F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double").cast("string") == text), 0)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import all_of, estimated_bytes
 
+# A key with fewer rows than this is not worth salting. The sample is just large enough to tell.
 HOT_KEY_ROWS = 20_000
+_SAMPLED_ROWS_PER_HOT_KEY = 40
 
+# Each dimension row of a hot key is copied once per salt, so these bound the copies.
 _MAX_HOT_KEYS = 50
 _SALTS = 1024
-_SAMPLED_ROWS_PER_HOT_KEY = 40
 
 
 def lookup(
