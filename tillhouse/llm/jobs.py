@@ -1,12 +1,28 @@
 """Each corpus operator applied to its whole table in a folder of Parquet tables, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, simhash, substrings, token_counts
+from tillhouse.llm import (
+    decontamination,
+    language,
+    licenses,
+    neighbours,
+    packing,
+    pii,
+    simhash,
+    substrings,
+    token_counts,
+    toxicity,
+)
+from tillhouse.llm.language_model import fit_language_model
+from tillhouse.llm.pii_patterns import PATTERN_KINDS
 from tillhouse.llm.tasks import text_or_empty
+from tillhouse.operators.frames import stack
+from tillhouse.session import materialize
 
 CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,12 +43,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least document that links of at most two bits lead to."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the examples behind it. A third of the labels is held out, to test the scores."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = toxicity.score_toxicity(docs, labels.filter(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "terms", "evidence")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many words go as part of a 35-word run that occurs twice, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -40,7 +71,51 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as sequences that fit the model's context, each with its length bucket and batch."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), max_length=CONTEXT_TOKENS)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts and a digest of the personal data of fixed form, and all spans that were found."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.find_pii(docs, pii.bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the model's context."""
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document, with a text model learned from the documents' labels.
+
+    A page brings its URL and its markup as evidence, and a document its source. `corpus` says which a row is.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    model, html = fit_language_model(docs), F.col("html")
+    pages = pages.withColumns({"text": language.visible_text(html), "declared": language.declared_language(html)})
+    pages = language.gather_evidence(pages, model, F.col("url"), F.col("declared"))
+    docs = language.gather_evidence(docs, model, F.col("source"))
+    both = {"documents": docs.select("doc_id", "language"), "pages": pages.select("page_id", "declared", "language")}
+    return language.fuse_evidence(materialize(stack("corpus", both)), model).selectExpr(
+        "corpus", "doc_id", "page_id", "language.code AS lang", "language.confidence", "language.by_text", "declared"
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, the strictest category among them, and the sentences that say so."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
