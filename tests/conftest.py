@@ -2,7 +2,9 @@
 
 import pytest
 
+from tests.builders import AS_OF
 from tests.odd_tables import write_odd_tables
+from tillhouse.clock import pin_today
 from tillhouse.session import CHECKPOINT_SETTING, build_session
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.warehouse import Warehouse
@@ -22,6 +24,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def business_date():
+    """Each test starts on the last day of the sample tables."""
+    pin_today(AS_OF)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for the length of one test."""

@@ -6,13 +6,13 @@ import pytest
 
 from tests.comparison import sample_tables
 from tillhouse.analytics import jobs
-from tillhouse.plans.datasets import REPORTING_DATE, Datasets
+from tillhouse.plans.datasets import Datasets
 from tillhouse.quality.jobs import approx_column_profile
 
 
 @pytest.fixture(params=["sample", "odd"])
 def data(request, spark, odd_tables):
-    return Datasets(spark, odd_tables if request.param == "odd" else sample_tables("sf0.01"), REPORTING_DATE)
+    return Datasets(spark, odd_tables if request.param == "odd" else sample_tables("sf0.01"))
 
 
 def test_customer_reach(spark, data):

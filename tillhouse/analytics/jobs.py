@@ -5,29 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, estimates, sales, versions
-from tillhouse.plans.datasets import REPORTING_DATE, Datasets
+from tillhouse.clock import today
+from tillhouse.plans.datasets import Datasets
 from tillhouse.sources.warehouse import Warehouse
 
-LAST_MONTH_CLOSE = REPORTING_DATE.replace(day=1)
 
-
-def kpi_monthly_subtotals(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def kpi_monthly_subtotals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Monthly sales by category and subcategory, with subtotals and exact distinct counts."""
     return sales.monthly_subtotals(Datasets(spark, data_dir, as_of).history)
 
 
-def kpi_rolling_country_sales(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def kpi_rolling_country_sales(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Trailing 28-day orders, active customers, units and revenue for each country and day."""
     return sales.rolling_country_sales(Datasets(spark, data_dir, as_of).history)
 
 
-def top_products_per_region_month(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def top_products_per_region_month(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The ten best-selling products of each customer region and month."""
     data = Datasets(spark, data_dir, as_of)
     return sales.top_products_per_region_month(data.sales_view, data.products)
 
 
-def daily_revenue_all_feeds(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def daily_revenue_all_feeds(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Daily orders and revenue of transactions, history and partners side by side."""
     data = Datasets(spark, data_dir, as_of)
     return sales.daily_revenue_all_feeds(data.sales_tx, data.history, data.partner_orders)
@@ -43,13 +42,13 @@ def kpi_partner_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.partner_net_sales(Datasets(spark, data_dir).partner_orders)
 
 
-def customer_sales_summary(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def customer_sales_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Lifetime orders, revenue, margin and revenue rank of every customer."""
     data = Datasets(spark, data_dir, as_of)
     return customers.sales_summary(data.history, data.customers)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How many of each month's new customers buy again in later months, and for how much."""
     return customers.cohort_retention(Datasets(spark, data_dir, as_of).history)
 
@@ -59,12 +58,12 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(Datasets(spark, data_dir).sales_tx)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def products_bought_together(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """For each product, the five products most often in the same order."""
     return baskets.bought_together(Datasets(spark, data_dir, as_of).history)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """All sets of products, of any size, that are often ordered together."""
     return baskets.frequent_product_sets(Datasets(spark, data_dir, as_of).history)
 
@@ -96,13 +95,14 @@ def partner_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.status_transitions(Datasets(spark, data_dir).partner_order_changes)
 
 
-def partner_kpi_restatements(spark: SparkSession, data_dir: str, closed_on: date = LAST_MONTH_CLOSE) -> DataFrame:
-    """The partner KPIs reported at a month's close that later deliveries changed."""
+def partner_kpi_restatements(spark: SparkSession, data_dir: str, closed_on: date | None = None) -> DataFrame:
+    """The partner KPIs reported at a month's close, by default the last, that later deliveries changed."""
+    closed_on = closed_on or today().replace(day=1)
     return versions.kpi_restatements(Datasets(spark, data_dir).partner_order_changes, closed_on)
 
 
 def approx_customer_reach(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store daily sketches per country, and estimate distinct customers and orders from them at four grains."""
     sketches = estimates.reach_sketches(Datasets(spark, data_dir, as_of).history)
@@ -114,6 +114,6 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return estimates.amount_quantiles(Datasets(spark, data_dir).sales_tx)
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each month's products with at least 0.5% of the units sold."""
     return estimates.best_sellers(Datasets(spark, data_dir, as_of).history)

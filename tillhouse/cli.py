@@ -172,6 +172,6 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
                 default=None if required else parameter.default,
-                type=date.fromisoformat if isinstance(parameter.default, date) else str,
-                help=None if required else "default: %(default)s",
+                type=date.fromisoformat if parameter.annotation == date | None else str,
+                help=None if required or parameter.default is None else "default: %(default)s",
             )

@@ -8,9 +8,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.clock import today
 from tillhouse.models import categories, demand, repeat_purchase, segments
 from tillhouse.models.recommendations import Recommender
-from tillhouse.plans.datasets import REPORTING_DATE, Datasets
+from tillhouse.plans.datasets import Datasets
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -33,45 +34,46 @@ def predict_product_category(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def forecast_category_units(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Forecast daily units per category for the last four weeks, and test that against what was sold."""
     warehouse = Warehouse(spark, warehouse_dir)
-    trained_until = as_of - timedelta(weeks=_FORECAST_WEEKS)
+    trained_until = (as_of or today()) - timedelta(weeks=_FORECAST_WEEKS)
     forecast = demand.forecast_units(Datasets(spark, data_dir, as_of).history, trained_until, _FORECAST_WEEKS)
     forecast = warehouse.replace("models/category_forecast", forecast)
     _report(warehouse, "models/forecast_test", demand.evaluate(forecast))
     return forecast
 
 
-def discount_response(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def discount_response(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Fit, for each subcategory, how the quantity on a line responds to its discount."""
     return demand.discount_response(Datasets(spark, data_dir, as_of).history)
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Cluster customers into five segments by how recently, how often and how much they buy."""
-    segmented = segments.segment_customers(Datasets(spark, data_dir, as_of).history, as_of)
+    segmented = segments.segment_customers(Datasets(spark, data_dir, as_of).history, as_of or today())
     Warehouse(spark, warehouse_dir).replace("models/segment_centres", segments.segment_centres(segmented))
     return segmented.drop("point")
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Score each customer's chance of buying in the last quarter from earlier data, and test the scores."""
+    as_of = as_of or today()
     scored = repeat_purchase.score_customers(Datasets(spark, data_dir, as_of).history, as_of - _QUARTER, as_of)
     _report(Warehouse(spark, warehouse_dir), "models/repeat_purchase_test", repeat_purchase.evaluate(scored))
     return scored
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Recommend five new products to each customer, and test the picks on the last quarter's purchases."""
-    recommender = Recommender(Datasets(spark, data_dir, as_of).history, as_of - _QUARTER)
+    recommender = Recommender(Datasets(spark, data_dir, as_of).history, (as_of or today()) - _QUARTER)
     _report(Warehouse(spark, warehouse_dir), "models/recommendation_test", recommender.evaluate())
     return recommender.picks()
 

@@ -10,10 +10,6 @@ from tillhouse.plans import kpis, refined
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import read_source, read_table
 
-# The close of the reporting period. Named jobs use it as their cut-off unless given another, so that a
-# report reads the same whenever it is run; `as_of=None` means today.
-REPORTING_DATE = date(2025, 6, 30)
-
 
 class Datasets:
     """The datasets in `data_dir`. Nothing is written, and a job reads only what it uses.

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.documents import unreadable_values
 from tillhouse.plans import kpis, refined, refresh
-from tillhouse.plans.datasets import REPORTING_DATE, Datasets
+from tillhouse.plans.datasets import Datasets
 from tillhouse.schemas import PARTNER_ORDER, PRODUCT
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild every refined and final table, and report each one's rows and revenue."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -73,7 +73,7 @@ def ref_partner_orders(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def ref_hist_sales(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the history lines that pass the seven quality rules."""
     return refresh.refresh_history(Warehouse(spark, warehouse_dir), data_dir, as_of)
@@ -85,14 +85,14 @@ def ref_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return Warehouse(spark, warehouse_dir).replace("ref/ref_customers", rows)
 
 
-def hist_sales_day(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def hist_sales_day(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Define the view of valid history lines with customer region and margin. It stores no rows."""
     Datasets(spark, data_dir, as_of).sales_view.createOrReplaceTempView(refresh.SALES_VIEW)
     return spark.table(refresh.SALES_VIEW)
 
 
 def kpi_daily_region_sales(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store daily orders, customers, units, revenue, cost and margin by the customer's region."""
     rows = kpis.daily_region_sales(Datasets(spark, data_dir, as_of).sales_view)
@@ -100,7 +100,7 @@ def kpi_daily_region_sales(
 
 
 def kpi_daily_country_sales(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store daily orders, customers, units, revenue, cost and margin by the country of the sale."""
     rows = kpis.daily_country_sales(Datasets(spark, data_dir, as_of).history)
@@ -108,7 +108,7 @@ def kpi_daily_country_sales(
 
 
 def kpi_daily_product_sales(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store daily orders, units, revenue, cost and margin by product."""
     rows = kpis.daily_product_sales(Datasets(spark, data_dir, as_of).history)
@@ -116,14 +116,14 @@ def kpi_daily_product_sales(
 
 
 def kpi_daily_category_sales(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store daily orders, units, revenue, cost and margin by category and subcategory."""
     return refresh.refresh_category_kpis(Warehouse(spark, warehouse_dir), Datasets(spark, data_dir, as_of).history)
 
 
 def kpi_top_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store all-time totals for every product, and return them highest revenue first."""
     rows = kpis.top_products(Datasets(spark, data_dir, as_of).history)
@@ -131,7 +131,7 @@ def kpi_top_products(
 
 
 def kpi_daily_product_sales_enriched(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the daily product KPIs with catalogue name, category and brand."""
     data = Datasets(spark, data_dir, as_of)
@@ -152,19 +152,19 @@ def kpi_daily_partner_sales_enriched(spark: SparkSession, data_dir: str, warehou
     return Warehouse(spark, warehouse_dir).replace("final/kpi_daily_partner_sales_enriched", rows)
 
 
-def preview_sales(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def preview_sales(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Any ten rows of the sales view."""
     data = Datasets(spark, data_dir, as_of)
     return kpis.hist_sales_day(data.history.limit(10), data.customers)
 
 
-def latest_product_kpis(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def latest_product_kpis(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The ten most recent rows of the daily product KPIs."""
     recent = kpis.last_days(Datasets(spark, data_dir, as_of).history)
     return kpis.most_recent(kpis.daily_product_sales(recent), ["product_id"])
 
 
-def latest_category_kpis(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def latest_category_kpis(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The ten most recent rows of the daily category KPIs."""
     recent = kpis.last_days(Datasets(spark, data_dir, as_of).history)
     return kpis.most_recent(kpis.daily_category_sales(recent), ["category", "subcategory"])

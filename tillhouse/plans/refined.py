@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.clock import today
 from tillhouse.operators import rules
 from tillhouse.operators.documents import extract_lenient
 from tillhouse.operators.frames import literal_rows
@@ -111,7 +112,7 @@ def history_rules(as_of: date | None = None) -> rules.Rules:
     """What a history line must satisfy, by column. Lines after the cut-off `as_of`, by default today, fail."""
     return {
         "order_id": "order_id IS NOT NULL",
-        "order_date": f"order_date <= DATE '{(as_of or date.today()).isoformat()}'",
+        "order_date": f"order_date <= DATE '{(as_of or today()).isoformat()}'",
         "quantity": "quantity > 0",
         "unit_price": "unit_price >= 0",
         "discount_pct": "discount_pct >= 0 AND discount_pct <= 1",

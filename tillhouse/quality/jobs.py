@@ -9,7 +9,7 @@ from tillhouse.operators.documents import extract_strict, unreadable_values
 from tillhouse.operators.frames import stack
 from tillhouse.operators.rules import breach_counts
 from tillhouse.plans import kpis, refined
-from tillhouse.plans.datasets import REPORTING_DATE, Datasets
+from tillhouse.plans.datasets import Datasets
 from tillhouse.quality import checks, consistency, deliveries, history
 from tillhouse.schemas import PARTNER_ORDER, PRODUCT, RAW_TABLES
 from tillhouse.session import run_together
@@ -34,14 +34,14 @@ def dq_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.null_keys(*_keyed_layers(Datasets(spark, data_dir)))
 
 
-def dq_negative_revenue(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_negative_revenue(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How many rows of the product and partner KPIs have negative revenue."""
     data = Datasets(spark, data_dir, as_of)
     tables = {"kpi_daily_product_sales": data.product_sales, "kpi_daily_partner_sales": data.partner_sales}
     return checks.negative_revenue(tables)
 
 
-def dq_month_region_counts(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_month_region_counts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The volume of valid history lines by month and the history's own region."""
     return history.month_region_counts(Datasets(spark, data_dir, as_of).history)
 
@@ -51,17 +51,17 @@ def dq_repeated_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeated_rows(Datasets(spark, data_dir).source("hist_sales_raw"))
 
 
-def dq_price_outliers(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_price_outliers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """History lines that pass the quality rules at over ten times, or under a tenth of, the usual price."""
     return history.price_outliers(Datasets(spark, data_dir, as_of).history)
 
 
-def dq_unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each country's daily order count, flagged where it is far from its usual level."""
     return history.unusual_days(Datasets(spark, data_dir, as_of).history)
 
 
-def dq_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Monthly revenue followed from raw history through the quality rules to each daily KPI table."""
     data = Datasets(spark, data_dir, as_of)
     return consistency.revenue_by_stage(
@@ -78,20 +78,20 @@ def dq_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: date |
     )
 
 
-def dq_unmatched_keys(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_unmatched_keys(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The countries, customers and SKUs that lookups fail to find, with the rows and money affected."""
     data = Datasets(spark, data_dir, as_of)
     return consistency.unmatched_keys(data.sales_tx, data.customers, data.history, data.products, data.partner_orders)
 
 
-def dq_attribute_conflicts(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
+def dq_attribute_conflicts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Products filed under several categories, and customers with several emails, countries or regions."""
     data = Datasets(spark, data_dir, as_of)
     return consistency.attribute_conflicts(data.history, data.sales_tx)
 
 
 def hist_sales_quarantine(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the history lines that the quality rules drop, and the number of lines that break each rule."""
     warehouse = Warehouse(spark, warehouse_dir)
