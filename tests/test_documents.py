@@ -66,6 +66,18 @@ def test_only_exactly_named_top_level_fields_of_an_object_are_read(spark):
     assert [value for _, value in tuples(typed, "id", "v")] == [2] + [None] * 8
 
 
+def test_repeated_names_trailing_text_and_huge_numbers(spark):
+    expected = {
+        '{"id_number":12345678901.0,"note":1,"note":2}': (12345678901, None),
+        '{"id_number":1,"sku":"A"} junk': (None, None),
+        '{"id_number":1},{"id_number":"2"}]': (None, None),
+        ' {"id_number":1,"sku":1e400} ': (1, "1e400"),
+        '{"sku":-1E400}': (None, "-1E400"),
+    }
+    typed = extract_lenient(documents(spark, list(expected)), record(id_number=INTEGER, sku=TEXT))
+    assert [row[1:] for row in tuples(typed, "id", "id_number", "sku")] == list(expected.values())
+
+
 def test_strict_typing_stops_at_an_unreadable_number_even_if_unselected(spark):
     fields = record(n=INTEGER, price=PRICE, at=TIME)
     rows = documents(spark, ['{"n":"7","at":"n/a"}', '{"n":"two","price":123456789012.5}', "[]"])

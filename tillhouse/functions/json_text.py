@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from tillhouse.functions.numbers import plain_number, rounded
 from tillhouse.schemas import TEXT, record
@@ -27,23 +27,18 @@ def is_one_value(text: Column) -> Column:
 def field_texts(document: Column, names: Sequence[str]) -> Column:
     """A struct of the named top-level fields: a string's content, or another value's JSON text.
 
-    Names are case-sensitive. A field is null if absent or JSON null, or if the document is no object.
+    Names are case-sensitive. A field is null if absent or JSON null, or if the document is not exactly one object.
+    That is checked as in `is_one_value`, in the same parse.
     """
-    return F.from_json(document, record(**dict.fromkeys(names, TEXT)), _STANDARD)
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.concat(F.lit("["), document, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, ArrayType(record(**dict.fromkeys(names, TEXT))), _STANDARD)
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[names[0]] == seal, pair[0]))[0]
 
 
 def text_field(document: Column, name: str, text: Column) -> Column:
-    """The field `name`, whose `field_texts` value is `text`, with a fractional number spelled as it was sent.
-
-    The parser prints such a number from a double, so 12345678.50 would come out as 1.23456785E7.
-
-    The lambda also keeps the projection out of whole-stage code generation. There, a document's fields
-    would make one method too long for the JVM to compile.
-    """
-    spellings = F.regexp_extract_all(document, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)'), 1)
-    sent = F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double").cast("string") == text), 0)
-    may_be_fraction = (text < ":") & text.contains(".")
-    return F.coalesce(F.when(may_be_fraction, sent), text)
+    """The field `name`, whose `field_texts` value is `text`, with a fractional number spelled as it was sent."""
+    return F.coalesce(_spelling(document, name, text), text)
 
 
 def number_field(document: Column, name: str, text: Column, kind: DataType) -> Column:
@@ -51,7 +46,7 @@ def number_field(document: Column, name: str, text: Column, kind: DataType) -> C
 
     JSON numbers and strings holding a plain decimal are readable. The text of a fractional JSON number
     has been through a double, so the few values that need rounding or carry an exponent are read again,
-    exactly, from the document.
+    exactly, from the document; or from their spelling, where a repeated name rules that out.
     """
     fraction = rf"(\.[0-9]{{1,{kind.scale}}})?" if isinstance(kind, DecimalType) and kind.scale else ""
     exact = F.try_variant_get(F.try_parse_json(document), f"$['{name}']", "variant")
@@ -59,7 +54,7 @@ def number_field(document: Column, name: str, text: Column, kind: DataType) -> C
         F.when(text.isNull(), None)
         .when(text.rlike(rf"\A-?[0-9]+{fraction}\z"), text.try_cast(kind.simpleString()))
         .when(F.schema_of_variant(exact).rlike(r"\A(DECIMAL|DOUBLE)"), rounded(exact, kind))
-        .otherwise(plain_number(text, kind))
+        .otherwise(F.coalesce(rounded(_spelling(document, name, text), kind), plain_number(text, kind)))
     )
 
 
@@ -78,3 +73,17 @@ def member_types(document: Column) -> Column:
         return F.struct(F.substr(member["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
     return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STANDARD)), describe)
+
+
+def _spelling(document: Column, name: str, text: Column) -> Column:
+    """How the field `name` was written, if it is a JSON number with a fraction or an exponent.
+
+    The parser prints such a number from a double, so 12345678.50 comes out as 1.23456785E7 and 1e400 as "Infinity".
+
+    The lambda also keeps the projection out of whole-stage code generation. There, a document's fields
+    would make one method too long for the JVM to compile.
+    """
+    spellings = F.regexp_extract_all(document, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)'), 1)
+    printed = F.btrim(text, F.lit('"'))
+    sent = F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double").cast("string") == printed), 0)
+    return F.when((text < ":") & (text.contains(".") | text.endswith('Infinity"')), sent)

@@ -37,11 +37,20 @@ def unreadable_values(documents: DataFrame, fields: StructType) -> DataFrame:
     """One row per document and number field that is present but unreadable: `field_name`, `raw_value`."""
     numbers = _numbers(fields)
     failing = _parsed(documents, StructType(numbers)).filter(any_of(map(_fails, numbers)))
+    return failing.select(*_passed_through(failing), F.inline(_findings(numbers)))
+
+
+def extract_with_findings(documents: DataFrame, fields: StructType) -> DataFrame:
+    """`extract_lenient`, with each document's `unreadable_values` in the array `findings`."""
+    return _typed(_parsed(documents, fields).withColumn("findings", _findings(_numbers(fields))), fields)
+
+
+def _findings(numbers: list[StructField]) -> Column:
     findings = [
         F.struct(F.lit(field.name).alias("field_name"), F.when(_fails(field), _as_sent(field)).alias("raw_value"))
         for field in numbers
     ]
-    return failing.select(*_passed_through(failing), F.inline(F.array(*findings))).filter("raw_value IS NOT NULL")
+    return F.filter(F.array(*findings), lambda finding: finding["raw_value"].isNotNull())
 
 
 def _parsed(documents: DataFrame, fields: StructType) -> DataFrame:
