@@ -81,11 +81,17 @@ def _candidates(bought: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
     tastes = materialize(bought.groupBy("customer_id", "chart").agg(F.count("*").alias("bought"), taken))
     has_room = F.bit_count("taken") <= _HEAD - limit
     usual = tastes.filter(has_room).selectExpr("*", f"explode(sequence(0, bit_count(taken) + {limit - 1})) AS position")
-    candidates = usual.filter("getbit(taken, position) = 0").join(charts.filter(f"position < {_HEAD}"), _PLACE)
+    candidates = _charted(usual.filter("getbit(taken, position) = 0"), charts.filter(f"position < {_HEAD}"))
     crowded = tastes.filter(~has_room)
     if crowded.isEmpty():
         return candidates
-    return union_all([candidates, _open_positions(bought, crowded, limit).join(charts, _PLACE)])
+    return union_all([candidates, _charted(_open_positions(bought, crowded, limit), charts)])
+
+
+def _charted(places: DataFrame, charts: DataFrame) -> DataFrame:
+    """Look up chart positions. Nearly everyone asks for the first few of the overall chart, so those are salted."""
+    places, charts = (rows.withColumn("place", F.to_json(F.struct(*_PLACE))) for rows in (places, charts))
+    return lookup(places, charts.drop(*_PLACE), "place", "inner", spread=["customer_id"]).drop("place")
 
 
 def _open_positions(bought: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:

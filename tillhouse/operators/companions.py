@@ -4,7 +4,8 @@ Counting every pair in a basket is quadratic, and one catch-all order can hold t
 pairs are counted directly only in narrow baskets, whose size is bounded. Wide baskets are never gathered
 or paired out. They enter in two ways:
 
-1. A pair seen in a narrow basket is looked up in the wide baskets of whichever item has fewer.
+1. A pair seen in a narrow basket is looked up in the wide baskets of whichever item has fewer, unless
+   even sharing all of those could not bring it into either item's top k.
 2. Any other pair shares only wide baskets, and can make an item's top k only if it also does when wide
    baskets alone are counted. `_wide_leaders` finds those.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sketches import fingerprint
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import materialize
@@ -32,14 +34,22 @@ def top_companions(contents: DataFrame, limit: int, narrow_basket: int = NARROW_
         wide = materialize(contents.join(wide_baskets, "basket"))
         profiles = materialize(_profiles(wide))
         seen = materialize(_pair_counts(contents.join(wide_baskets, "basket", "left_anti")))
-        pairs = _both_ways(_add_wide_counts(seen, wide, profiles))
-        pairs = pairs.unionByName(_wide_leaders(wide, profiles, limit, narrow_basket))
-        pairs = pairs.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-    else:
-        pairs = _both_ways(_pair_counts(contents))
+        so_far = materialize(_best(limit, _both_ways(seen), _wide_leaders(wide, profiles, limit, narrow_basket)))
+        contenders = materialize(_contenders(seen, profiles, so_far.filter(F.col("rank") == limit)))
+        return _best(limit, so_far.drop("rank"), _both_ways(_add_wide_counts(contenders, wide)))
+    return _ranked(_both_ways(_pair_counts(contents)), limit)
+
+
+def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
     return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], limit, "rank")
 
 
+def _best(limit: int, *lower_bounds: DataFrame) -> DataFrame:
+    """The top pairs by the greatest of their counts. Each source is cut to its own top first."""
+    pairs = union_all(_ranked(pairs, limit) for pairs in lower_bounds).groupBy("item", "other")
+    return _ranked(pairs.agg(F.max("shared").alias("shared")), limit)
+
+
 def _pair_counts(narrow: DataFrame) -> DataFrame:
     """`shared` baskets per `item` < `other`. Pairs go straight into a partial count within their task."""
     baskets = narrow.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -64,15 +74,20 @@ def _profiles(wide: DataFrame) -> DataFrame:
     )
 
 
-def _add_wide_counts(pairs: DataFrame, wide: DataFrame, profiles: DataFrame) -> DataFrame:
-    degrees = profiles.select("item", "degree")
-    probes = pairs.join(degrees, "item").join(degrees.toDF("other", "other_degree"), "other")
-    probes = probes.selectExpr(
-        "IF(degree <= other_degree, item, other) AS item", "IF(degree <= other_degree, other, item) AS other"
-    )
-    hits = probes.join(wide, "item").join(wide.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi")
-    hits = hits.selectExpr("least(item, other) AS item", "greatest(item, other) AS other", "1L AS shared")
-    return pairs.unionByName(hits).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+def _contenders(pairs: DataFrame, profiles: DataFrame, last_places: DataFrame) -> DataFrame:
+    """The pairs that wide baskets could lift to an item's last place so far, with the rarer one as `item`."""
+    bars = profiles.join(last_places, "item", "left").selectExpr("item", "degree", "coalesce(shared, 2) AS bar")
+    bars = materialize(bars)
+    pairs = lookup(pairs, bars, "item", "inner", spread=["other"])
+    pairs = lookup(pairs, bars.toDF("other", "other_degree", "other_bar"), "other", "inner", spread=["item"])
+    ends = "IF(degree <= other_degree, item, other) AS item", "IF(degree <= other_degree, other, item) AS other"
+    return pairs.filter("shared + least(degree, other_degree) >= least(bar, other_bar)").selectExpr(*ends, "shared")
+
+
+def _add_wide_counts(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    probes = lookup(pairs, wide.select("item", "basket"), "item", "inner", spread=["other"])
+    hits = probes.join(wide.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi")
+    return hits.groupBy("item", "other").agg(F.expr("max(shared) + count(*) AS shared"))
 
 
 def _wide_leaders(wide: DataFrame, profiles: DataFrame, limit: int, slice_items: int) -> DataFrame:

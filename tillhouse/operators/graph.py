@@ -1,14 +1,14 @@
 """Reachability and connected components by repeated joins.
 
 Both run until nothing changes, in a number of passes that grows with the logarithm of the longest chain.
-Each pass is written to shared scratch space, so a lost executor costs one pass at most.
+Each pass is written to shared scratch space, so a lost executor costs one pass at most, and frees the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, release
 
 
 def reachable(edges: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def reachable(edges: DataFrame) -> DataFrame:
     paths known by all known paths, which doubles the length covered.
     """
     ends = "stack(3, source, source, 0, target, target, 0, source, target, 1) AS (source, target, depth)"
-    paths, covered = _shortest(edges.selectExpr(ends)), 1
+    paths, covered = materialize(_shortest(edges.selectExpr(ends))), 1
     while True:
         longest = paths.filter(F.col("depth") == covered).selectExpr("source", "target AS via")
         extended = longest.join(paths.withColumnRenamed("source", "via"), "via")
         extended = extended.selectExpr("source", "target", f"depth + {covered} AS depth")
-        paths, covered = materialize(_shortest(paths.union(extended))), 2 * covered
+        paths, covered = _next_pass(paths, _shortest(paths.union(extended))), 2 * covered
         if paths.filter(F.col("depth") == covered).isEmpty():
             return paths
 
@@ -38,11 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("greatest(left, right) AS high", "least(left, right) AS low").filter("high > low")
     edges = materialize(edges)
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _next_pass(edges, _small_star(_large_star(edges)))
         if edges.filter("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 
 
+def _next_pass(last: DataFrame, rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    release(last)
+    return stored
+
+
 def _shortest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(F.min("depth").alias("depth"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.session import materialize
+from tillhouse.session import materialize, release
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -17,7 +17,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """
     no_items = F.array().cast(f"array<{contents.schema['item'].dataType.simpleString()}>")
     candidates = contents.select("basket", no_items.alias("prefix"), "item")
-    found = []
+    found, last_siblings = [], None
     while True:
         counts = candidates.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
         frequent = materialize(counts.filter(F.col("baskets") >= min_baskets))
@@ -29,7 +29,9 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
             .agg(F.sort_array(F.collect_list("item")).alias("endings"))
             .filter("size(endings) > 1")
         )
-        if siblings.isEmpty():
+        if last_siblings is not None:
+            release(last_siblings)
+        if (last_siblings := siblings).isEmpty():
             return union_all(found)
         candidates = siblings.selectExpr("*", "posexplode(endings) AS (position, ending)").selectExpr(
             "basket", "array_append(prefix, ending) AS prefix", "slice(endings, position + 2, size(endings)) AS later"

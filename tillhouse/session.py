@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 _MOST_PARTITIONS = 100_000
 
+# The folder that `materialize` made for each DataFrame that it returned.
+_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -67,7 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _COPIES[copy] = path
+    return copy
+
+
+def release(copy: DataFrame) -> None:
+    """Free the scratch space of a DataFrame that `materialize` returned, once nothing will read it again."""
+    spark = copy.sparkSession
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_COPIES.pop(copy))
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 @contextmanager
