@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.schemas import HISTORY_LINE, SOURCE_TABLES
 from tillhouse.sources.landing import LandingArea
+from tillhouse.sources.warehouse import Warehouse
 
 AS_OF = date(2025, 6, 30)
 LOAD_TIME = datetime(2025, 7, 5)
@@ -70,6 +71,12 @@ def land(landing: LandingArea, name: str, content: str | bytes) -> Path:
     return path
 
 
+def append(warehouse: Warehouse, table: str, *rows: dict) -> None:
+    """Add one part to a raw table."""
+    raw = warehouse.raw(table)
+    raw.append(f"load-{len(raw.parts())}", frame(warehouse.spark, table, rows).coalesce(1))
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files below a folder. Spark names each anew, so equal sets mean nothing was rewritten."""
     return set(Path(folder).rglob("part-*.parquet"))

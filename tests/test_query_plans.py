@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,8 +14,9 @@ from tillhouse.operators.documents import extract_strict, unreadable_values
 from tillhouse.operators.joins import lookup, totals_without_match
 from tillhouse.plans import kpis
 from tillhouse.plans.datasets import Datasets
+from tillhouse.quality import jobs as quality
 from tillhouse.schemas import PARTNER_ORDER
-from tillhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder, size_shuffles
+from tillhouse.session import CHECKPOINT_SETTING, materialize, release, scratch_folder, size_shuffles
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -81,6 +83,19 @@ def test_unmatched_totals_are_aggregated_before_they_are_joined(spark):
     assert unmatched.collect() == [(4, 2)]
 
 
+def test_checks_share_their_scans(spark, odd_tables):
+    assert plan(quality.dq_revenue_reconciliation(spark, odd_tables), "formatted").count("hist_sales_raw") <= 4
+    for check in (quality.dq_duplicate_keys, quality.dq_null_keys, quality.load_lineage_audit):
+        assert "payload" not in plan(check(spark, odd_tables), "formatted")
+
+
+def test_released_scratch_space_is_gone(spark):
+    copy = materialize(spark.range(3))
+    folder = Path(copy.inputFiles()[0].removeprefix("file:")).parent
+    release(copy)
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_shuffles_are_fitted_to_the_input_unless_the_session_sets_them(spark, configure):
     setting = "spark.sql.shuffle.partitions"
     configure(setting, 8)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 from tests.builders import AS_OF, document, frame, history_line, lineage, partner_order, tuples
 from tests.comparison import sample_tables
+from tillhouse.clock import pin_today
 from tillhouse.operators.rules import breach_counts
 from tillhouse.plans import jobs, kpis, refined
 
@@ -42,10 +43,13 @@ def test_quality_rules_at_their_limits(spark):
     assert (len(counts), counts["cogs"], counts["revenue"], counts["unit_price"]) == (7, 2, 1, 0)
 
 
-def test_the_cut_off_defaults_to_today(spark):
-    days = [date.today(), date.today() + timedelta(2)]
+def test_the_cut_off_defaults_to_today(spark, warehouse):
+    pin_today(None)
+    days = [date.today() + timedelta(offset) for offset in (-1, 0, 2)]
     raw = frame(spark, "hist_sales_raw", [history_line(order_date=day) for day in days])
-    assert tuples(refined.hist_sales(raw), "order_date") == [(days[0],)]
+    warehouse.raw("hist_sales_raw").append("lines", raw)
+    for kept in (refined.hist_sales(raw), jobs.ref_hist_sales(spark, warehouse.raw_dir)):
+        assert tuples(kept, "order_date") == list(zip(days[:2]))
 
 
 def test_a_product_filed_under_two_categories_doubles_its_enriched_rows(spark):

@@ -1,6 +1,7 @@
 """The incremental refreshes: equal to a rebuild, sparing of untouched data, and safe to stop anywhere."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
@@ -9,33 +10,38 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import (
     AS_OF,
     LOAD_TIME,
+    append,
     data_files,
     document,
     fail_once,
     frame,
+    history_line,
     land,
     lineage,
     partner_order,
     tuples,
 )
 from tests.comparison import assert_same_rows
+from tillhouse.operators.pruning import may_be_among
 from tillhouse.plans import kpis, refined
 from tillhouse.plans.datasets import Datasets
 from tillhouse.quality.consistency import batch_vs_incremental
-from tillhouse.sources.tables import AppendOnlyTable, PartitionedTable
+from tillhouse.sources import tables
+from tillhouse.sources.tables import MonthlyLog, PartitionedTable
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.brands import BrandRefresh
 from tillhouse.streaming.countries import CountryRefresh
 from tillhouse.streaming.current import CurrentTable
 from tillhouse.streaming.customers import CustomerRefresh
 from tillhouse.streaming.delivery import RowDelivery
-from tillhouse.streaming.partners import PartnerRefresh, StandingRefresh
+from tillhouse.streaming.partners import PartnerRefresh, StandingRefresh, current_orders
 
 ORDERS = "partner_orders_raw"
 
 
-def append(warehouse, table, *rows):
-    raw = warehouse.raw(table)
-    raw.append(f"load-{len(raw.parts())}", frame(warehouse.spark, table, rows).coalesce(1))
+def as_stored(warehouse, table, like):
+    """A table as any reader of its folder sees it, in the columns of `like`."""
+    return tuples(warehouse.spark.read.parquet(f"{warehouse.root.path}/{table}"), *like.columns)
 
 
 def append_unordered(warehouse, data, table, condition="_file_name = 'a'"):
@@ -71,7 +77,7 @@ def test_only_affected_days_are_rewritten_and_idle_runs_write_nothing(warehouse)
     refresh.drain()
     march = [
         f"{refresh.kpis.location.path}/day=2025-03-01",
-        f"{warehouse.root.path}/ref/partner_orders_current/week=2025-02-24",
+        f"{warehouse.root.path}/ref/partner_orders_current/day=2025-03-01",
     ]
     untouched = [data_files(folder) for folder in march]
 
@@ -96,8 +102,12 @@ def test_only_affected_days_are_rewritten_and_idle_runs_write_nothing(warehouse)
 
 @pytest.mark.parametrize(
     "owner, method, after",
-    [(CurrentTable, "publish", False), (PartitionedTable, "renew", False), (PartnerRefresh, "apply_batch", True)],
-    ids=["before the merge", "between merge and KPIs", "before progress is saved"],
+    [
+        pytest.param(CurrentTable, "publish", False, id="before the merge"),
+        pytest.param(PartitionedTable, "renew", False, id="between merge and KPIs"),
+        pytest.param(tables, "replace_table", False, id="between writing a day and emptying another"),
+        pytest.param(PartnerRefresh, "apply_batch", True, id="before progress is saved"),
+    ],
 )
 def test_partner_refresh_recovers_from_a_stop(monkeypatch, warehouse, owner, method, after):
     append(warehouse, ORDERS, partner_order(1, "2025-01-01", load=1))
@@ -107,11 +117,52 @@ def test_partner_refresh_recovers_from_a_stop(monkeypatch, warehouse, owner, met
     drain_until_stopped(PartnerRefresh(warehouse))
 
     refresh = PartnerRefresh(warehouse)
-    assert refresh.orders.read().count() == 1
+    # Only between writing its new day and emptying its old one can the order be seen in both.
+    assert refresh.orders.read().count() in ((1, 2) if owner is tables else (1,))
     refresh.drain()
     assert tuples(refresh.kpis.read(), "day", "orders") == [(date(2025, 2, 1), 1)]
     assert [row.event_ts.month for row in refresh.orders.read().collect()] == [2]
     assert tuples(refresh.log.read(), "run_no", "affected_days") == [(1, 1), (2, 2)]
+    totals, orders = refresh.kpis.read(), refresh.orders.read()
+    assert as_stored(warehouse, "final/kpi_daily_partner_sales_inc", totals) == tuples(totals)
+    assert as_stored(warehouse, "ref/partner_orders_current", orders) == tuples(orders)
+
+
+def test_repeating_a_merge_that_once_failed_loses_no_later_row(monkeypatch, spark, warehouse):
+    def merge(order):
+        changes = refined.partner_order_changes(frame(spark, ORDERS, [partner_order(order, "2025-01-01", load=order)]))
+        current_orders(warehouse).merge(changes, f"b{order}")
+
+    fail_once(monkeypatch, CurrentTable, "publish")
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        merge(1)
+    for order in (1, 2, 1):
+        merge(order)
+    assert tuples(current_orders(warehouse).read(), "partner_order_id") == [(1,), (2,)]
+
+
+def test_a_small_merge_reads_and_writes_as_much_with_ten_times_the_history(spark, tmp_path):
+    def versions(ids, load):
+        return ids.selectExpr(
+            "id AS partner_order_id",
+            "TIMESTAMP_NTZ '2025-03-01' - make_dt_interval(id DIV 200) AS event_ts",
+            *("'P' AS partner", "'A' AS sku", "1L AS quantity", "1::decimal(10,2) AS unit_price", "'' AS status"),
+            *(f"TIMESTAMP_NTZ '2025-03-0{load}' AS _loaded_at", "'a' AS _file_name", "id AS _file_row"),
+        )
+
+    def cost(days):
+        orders = current_orders(warehouse := Warehouse(spark, tmp_path / str(days)))
+        orders.merge(versions(spark.range(200 * days), 2), "history")
+        before = data_files(warehouse.root.path)
+        changes = versions(spark.range(10), 3).union(versions(spark.range(200 * days - 1, 200 * days), 1))
+        scan = orders.read().filter(may_be_among(changes.select("partner_order_id")))
+        scan.collect()
+        read = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        orders.merge(changes, "small")
+        return read, spark.read.parquet(*map(str, data_files(warehouse.root.path) - before)).count()
+
+    # Two days hold changed keys, and a change wins in only one of them.
+    assert cost(5) == cost(50) == (400, 200)
 
 
 def test_standing_refresh_follows_the_landing_folder_and_resumes(landing, warehouse):
@@ -165,9 +216,39 @@ def test_a_customer_whose_only_order_is_corrected_away_disappears(monkeypatch, w
     drain_until_stopped(refresh)
     refresh.drain()
     assert tuples(refresh.customers(), "customer_id") == [("8",)]
+    assert as_stored(warehouse, "ref/customers_current", refresh.customers()) == tuples(refresh.customers())
 
 
-@pytest.mark.parametrize("owner, method", [(AppendOnlyTable, "append"), (CountryRefresh, "apply_batch")])
+def test_the_number_of_buckets_is_stored_with_the_table(warehouse):
+    for load, buckets in ((1, 1), (2, 64)):
+        append(warehouse, "sales_tx_raw", {"order_id": load, "customer_id": 7, **lineage(load)})
+        CustomerRefresh(warehouse, buckets=buckets).drain()
+    [row] = warehouse.read("ref/customers_current").collect()
+    assert (row.bucket, row.first_seen_at.day, row.last_seen_at.day) == (0, 1, 2)
+
+
+def test_country_state_is_folded_also_across_a_stop(monkeypatch, warehouse):
+    monkeypatch.setattr(tables, "_MOST_PARTS_PER_MONTH", 2)
+    for order in (1, 2, 1, 3):
+        append(warehouse, "hist_sales_raw", history_line(order_id=order))
+    refresh = CountryRefresh(warehouse, files_per_batch=1)
+    fail_once(monkeypatch, tables, "replace_table", after=True)
+    drain_until_stopped(refresh)
+    refresh.drain()
+    assert tuples(refresh.kpis(), "orders", "customers", "revenue") == [(3, 1, 40)]
+    assert len(data_files(f"{warehouse.root.path}/ops/state/country_kpis/counted/month=2025-01-01")) == 2
+
+
+def test_a_moved_warehouse_refuses_to_add_its_rows_up_again(spark, tmp_path, warehouse):
+    append(warehouse, "hist_sales_raw", history_line())
+    CountryRefresh(warehouse).drain()
+    moved = CountryRefresh(Warehouse(spark, shutil.copytree(warehouse.root.path, tmp_path / "moved")))
+    with pytest.raises(StreamingQueryException, match="counted twice"):
+        moved.drain()
+    assert tuples(moved.kpis(), "revenue") == [(10,)]
+
+
+@pytest.mark.parametrize("owner, method", [(MonthlyLog, "append"), (CountryRefresh, "apply_batch")])
 def test_country_refresh_counts_an_order_once_across_batches_and_replays(monkeypatch, warehouse, data, owner, method):
     append_unordered(warehouse, data, "hist_sales_raw", "quantity > 2")
     refresh = CountryRefresh(warehouse, files_per_batch=1, as_of=AS_OF)

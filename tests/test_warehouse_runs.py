@@ -9,15 +9,16 @@ from tests.comparison import assert_matches_sql
 from tillhouse.cli import JOBS, main
 from tillhouse.definitions import Definitions
 from tillhouse.governance.row_access import ENTITLEMENTS
+from tillhouse.operators.frames import stack
 from tillhouse.plans import refresh
-from tillhouse.plans.backfill import backfill_history
+from tillhouse.plans.backfill import CATEGORY_KPIS, backfill_history
 from tillhouse.plans.daily_run import run_warehouse
-from tillhouse.schemas import RAW_TABLES
+from tillhouse.schemas import MONTHLY_TABLES, RAW_TABLES, STORED_TABLES
 from tillhouse.sources.loader import load_new_files
 from tillhouse.sources.tables import PartitionedTable, read_source
 from tillhouse.streaming.partners import PartnerRefresh
 
-FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (1, 2, 3))
+FIRST, SECOND, THIRD = date(2025, 1, 1), date(2025, 2, 2), date(2025, 2, 3)
 
 
 def test_daily_run_goes_from_files_to_published_kpis_and_survives_a_stop(monkeypatch, spark, landing, warehouse):
@@ -44,6 +45,12 @@ def test_daily_run_goes_from_files_to_published_kpis_and_survives_a_stop(monkeyp
     assert tuples(built.read("quality/dq_row_counts"), "row_count") == [(0,), (1,), (1,), (2,)]
     assert tuples(PartnerRefresh(built).kpis.read(), "orders", "revenue") == [(1, -2)]
     assert spark.table(refresh.SALES_VIEW).count() == 2
+    assert tuples(built.read("sec/kpi_daily_region_sales"), "role_name", "region", "orders") == [("ANALYST", "AMER", 1)]
+
+    main(["grant", "--warehouse", warehouse.root.path, "--role", "LEAD", "--country", "FR"])
+    main(["revoke", "--warehouse", warehouse.root.path, "--role", "ANALYST"])
+    assert tuples(run().read("sec/kpi_daily_region_sales"), "role_name", "revenue") == [("LEAD", 10)]
+    assert {file.parent.name for file in data_files(f"{warehouse.root.path}/sec")} == {"extract=role-LEAD"}
 
 
 def test_jobs_on_a_refreshed_warehouse_read_its_stored_tables(spark, warehouse, odd_tables):
@@ -51,6 +58,12 @@ def test_jobs_on_a_refreshed_warehouse_read_its_stored_tables(spark, warehouse,
         warehouse.raw(name).append("migrated", read_source(spark, odd_tables, name))
     folder = warehouse.root.path
     JOBS["full_refresh"](spark, folder, folder)
+    for table, schema in STORED_TABLES.items():
+        expected = [(field.name, field.dataType.simpleString()) for field in schema]
+        stored = spark.read.parquet(f"{folder}/{table}").drop("part")
+        assert stored.dtypes == expected + [("month", "date")] * (table in MONTHLY_TABLES)
+    reports = {feed: warehouse.read(f"quality/unreadable_{feed}") for feed in ("products", "partner_orders")}
+    assert_matches_sql(stack("feed", reports), Definitions().statement("extract_fields_strict"), odd_tables)
     for name in ("ref_sales_tx", "ref_customers", "ref_hist_sales", "kpi_daily_product_sales"):
         assert_matches_sql(JOBS[name](spark, folder, folder), Definitions().statement(name), odd_tables)
     for name in ("dq_revenue_reconciliation", "dq_unmatched_keys"):
@@ -65,17 +78,17 @@ def test_backfill_renews_only_its_days_and_adds_nothing_twice(monkeypatch, spark
     lines = [history_line(order_date=day) for day in (FIRST, SECOND)]
     warehouse.raw("hist_sales_raw").append("migrated", frame(spark, "hist_sales_raw", lines))
     assert backfill_history(landing, warehouse, AS_OF) == []
-    table = refresh.category_kpis_by_day(warehouse)
-    first_day = data_files(f"{table.location.path}/day={FIRST}")
+    table = warehouse.months(CATEGORY_KPIS)
+    first_day = data_files(f"{table.location.path}/month={FIRST}")
 
     late = [history_line(order_date=SECOND), history_line(order_date=THIRD), history_line(quantity=0)]
     land(landing, "hist_sales/late.csv", history_file(*late))
-    fail_once(monkeypatch, PartitionedTable, "renew", after=True)
+    fail_once(monkeypatch, PartitionedTable, "overwrite", after=True)
     with pytest.raises(RuntimeError, match="stopped by the test"):
         backfill_history(landing, warehouse, AS_OF)
     assert backfill_history(landing, warehouse, AS_OF) == [SECOND, THIRD]
     assert backfill_history(landing, warehouse, AS_OF) == []
-    assert first_day and first_day == data_files(f"{table.location.path}/day={FIRST}")
+    assert first_day and first_day == data_files(f"{table.location.path}/month={FIRST}")
     assert tuples(table.read(), "day", "orders", "revenue") == [(FIRST, 1, 10), (SECOND, 1, 20), (THIRD, 1, 10)]
     assert refresh.stored_history(warehouse).read().count() == 4
 
@@ -84,20 +97,19 @@ def test_backfill_renews_only_its_days_and_adds_nothing_twice(monkeypatch, spark
     assert refresh.stored_history(warehouse).read().count() == 4
 
 
-def test_large_history_is_partitioned_by_day_and_backfilled_in_that_layout(monkeypatch, spark, landing, warehouse):
-    monkeypatch.setattr(refresh, "PARTITION_FROM_BYTES", 1)
-    land(landing, "hist_sales/a.csv", history_file(history_line(), history_line(order_date=SECOND)))
+def test_a_backfill_keeps_the_monthly_layout_and_the_other_days_of_its_month(spark, landing, warehouse):
+    land(landing, "hist_sales/a.csv", history_file(*(history_line(order_date=day) for day in (FIRST, SECOND, THIRD))))
     load_new_files(landing, warehouse)
     refresh.refresh_all(warehouse, as_of=AS_OF)
-    for table in ("kpi_daily_product_sales", "kpi_daily_product_sales_enriched", "kpi_daily_category_sales"):
-        assert set((warehouse.root / f"final/{table}").children()) == {f"day={FIRST}", f"day={SECOND}"}
-
     land(landing, "hist_sales/late.csv", history_file(history_line(order_id=2, order_date=SECOND)))
     assert backfill_history(landing, warehouse, AS_OF) == [SECOND]
+
+    for table in ("kpi_daily_product_sales", "kpi_daily_product_sales_enriched", "kpi_daily_category_sales"):
+        assert set((warehouse.root / f"final/{table}").children()) == {"month=2025-01-01", "month=2025-02-01"}
     folders = sorted(file.parent.name for file in data_files(f"{warehouse.root.path}/ref/ref_hist_sales"))
-    assert folders == [f"order_date={day}" for day in (FIRST, SECOND, SECOND)]
-    orders = [(FIRST, 1), (SECOND, 2)]
-    assert tuples(refresh.category_kpis_by_day(warehouse).read(), "day", "orders") == orders
+    assert folders == [f"month=2025-0{month}-01" for month in (1, 2, 2)]
+    orders = [(FIRST, 1), (SECOND, 2), (THIRD, 1)]
+    assert tuples(warehouse.read(CATEGORY_KPIS), "day", "orders") == orders
     assert tuples(JOBS["latest_product_kpis"](spark, warehouse.root.path), "day", "orders") == orders
 
 

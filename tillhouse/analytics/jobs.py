@@ -32,6 +32,11 @@ def daily_revenue_all_feeds(spark: SparkSession, data_dir: str, as_of: date | No
     return sales.daily_revenue_all_feeds(data.sales_tx, data.history, data.partner_orders)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Why each category's monthly revenue differs from a year earlier: volume, price, products gained and lost."""
+    return sales.revenue_bridge(Datasets(spark, data_dir, as_of).history)
+
+
 def kpi_daily_payment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily payments and refunds by currency and payment type."""
     return sales.daily_payment_sales(Datasets(spark, data_dir).sales_tx)

@@ -157,3 +157,38 @@ def partner_net_sales(partner_orders: DataFrame) -> DataFrame:
             money_sum_or_zero(F.when(is_lost, 0).otherwise(order_value())).alias("net_revenue"),
         )
     )
+
+
+def revenue_bridge(history: DataFrame) -> DataFrame:
+    """Each category's monthly revenue against that a year earlier, split into volume, price, gained and lost.
+
+    `volume_effect` values a product's change in units at its earlier average price, rounded to cents, and
+    `price_effect` is the rest of its change. Products sold in only one of the months are gained or lost. Months
+    are compared only if both have sales. Both months of a product meet in an aggregation, so nulls match.
+    """
+    keys = ["month", "category", "product_id"]
+    monthly = history.groupBy(month_of("order_date").alias("month"), *keys[1:])
+    monthly = monthly.agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    roles = "stack(2, month, units, revenue, NULL, NULL, add_months(month, 12), NULL, NULL, units, revenue)"
+    measures = ["units", "revenue", "prior_units", "prior_revenue"]
+    paired = monthly.selectExpr(*keys[1:], f"{roles} AS (month, {', '.join(measures)})")
+    paired = paired.groupBy(keys).agg(*(F.max(name).alias(name) for name in measures))
+
+    # Whole cents and integer division, because a decimal quotient would be rounded twice.
+    cents = "cast(units - prior_units AS decimal(19,0)) * cast(prior_revenue * 100 AS decimal(24,0))"
+    rounded = f"((2 * abs({cents}) + prior_units) DIV (2 * cast(prior_units AS decimal(19,0)))) * 0.01"
+    paired = paired.withColumn("volume", F.expr(f"IF(units < prior_units, -1, 1) * {rounded}"))
+    parts = {
+        "prior_revenue": "prior_revenue",
+        "volume_effect": "volume",
+        "price_effect": "revenue - prior_revenue - volume",
+        "gained_revenue": "IF(prior_units IS NULL, revenue, NULL)",
+        "lost_revenue": "IF(units IS NULL, prior_revenue, NULL)",
+        "revenue": "revenue",
+    }
+    bridge = paired.groupBy(keys[:2]).agg(
+        *(money_sum_or_zero(F.expr(part)).alias(name) for name, part in parts.items()),
+        *(F.count(name).alias(name) for name in ("units", "prior_units")),
+    )
+    both_sold = F.least(*(F.sum(name).over(Window.partitionBy("month")) for name in ("units", "prior_units"))) > 0
+    return bridge.withColumn("both_sold", both_sold).filter("both_sold").select(*keys[:2], *parts)

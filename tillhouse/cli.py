@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import jobs as analytics_jobs
 from tillhouse.governance import jobs as governance_jobs
+from tillhouse.governance import row_access
 from tillhouse.models import jobs as model_jobs
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import jobs as plan_jobs
 from tillhouse.plans import refresh
 from tillhouse.plans.backfill import backfill_history
 from tillhouse.plans.daily_run import run_warehouse
+from tillhouse.plans.increment import refresh_changed
+from tillhouse.plans.regions import store_regions
+from tillhouse.plans.rollback import withdraw_deliveries
 from tillhouse.quality import jobs as quality_jobs
+from tillhouse.quality.checks import BUSINESS_KEYS
+from tillhouse.schemas import TEXT, TIME, record
 from tillhouse.session import build_session, size_shuffles
 from tillhouse.sources.consumer import REFRESH_INTERVAL
 from tillhouse.sources.files import Location
@@ -41,6 +48,9 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "loaded-at": {"type": datetime.fromisoformat, "help": "load time to stamp on new rows (default: now, in UTC)"},
     "as-of": {"type": date.fromisoformat, "help": "history after this date is invalid (default: today)"},
+    "strict": {"action": "store_true", "help": "stop at an unreadable number and quarantine such documents"},
+    "skip-quarantined": {"action": "store_true", "help": "leave out the documents that stopped a strict refresh"},
+    "role": {"required": True},
     "once": {"action": "store_true", "help": "handle what is pending, then stop"},
     "every": {"default": REFRESH_INTERVAL, "help": "how often to look for new data (default: %(default)s)"},
 }
@@ -86,13 +96,51 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame |
     """Rebuild the refined layer, the final layer, or both."""
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.layer != "final":
-        refresh.refresh_refined(warehouse, as_of=arguments.as_of)
+        refresh.refresh_refined(warehouse, None, arguments.as_of, arguments.strict, arguments.skip_quarantined)
     if arguments.layer == "ref":
         return None
     refresh.refresh_final(warehouse)
     return refresh.stored_summary(warehouse)
 
 
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load new files and renew only what they affect in the refined and final tables."""
+    landing, warehouse = _places(spark, arguments)
+    load_new_files(landing, warehouse, arguments.loaded_at)
+    return refresh_changed(warehouse, arguments.as_of)
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Take some files of one load back out of the warehouse."""
+    files = [(arguments.feed, arguments.load, name) for name in arguments.files]
+    deliveries = literal_rows(spark, files, record(feed=TEXT, _loaded_at=TIME, _file_name=TEXT))
+    return withdraw_deliveries(Warehouse(spark, arguments.warehouse), deliveries, arguments.as_of)
+
+
+def _regions(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Replace the map from country to region, and restate the tables built on it."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    stored = store_regions(warehouse, dict(pair.split("=", 1) for pair in arguments.pairs))
+    if refresh.refreshed_parts_file(warehouse).exists():
+        refresh.refresh_regions(warehouse)
+    return stored
+
+
+def _entitlements(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Replace all entitlements with those of a Parquet table."""
+    return row_access.store_entitlements(Warehouse(spark, arguments.warehouse), spark.read.parquet(arguments.table))
+
+
+def _grant(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Entitle a role to a country."""
+    return row_access.grant(Warehouse(spark, arguments.warehouse), arguments.role, arguments.country)
+
+
+def _revoke(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Take one country, or all, from a role."""
+    return row_access.revoke(Warehouse(spark, arguments.warehouse), arguments.role, arguments.country)
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Add late history files and renew their days of the category KPIs."""
     days = backfill_history(*_places(spark, arguments), arguments.as_of)
@@ -150,7 +198,17 @@ def _parser() -> argparse.ArgumentParser:
     add(_list, "landing", "warehouse")
     add(_validate, "landing", "warehouse")
     add(_load, "landing", "warehouse", "loaded-at")
-    add(_refresh, "warehouse", "as-of").add_argument("--layer", choices=("ref", "final", "all"), default="all")
+    rebuild = add(_refresh, "warehouse", "as-of", "strict", "skip-quarantined")
+    rebuild.add_argument("--layer", choices=("ref", "final", "all"), default="all")
+    add(_update, "landing", "warehouse", "loaded-at", "as-of")
+    withdraw = add(_withdraw, "warehouse", "as-of")
+    withdraw.add_argument("feed", choices=BUSINESS_KEYS)
+    withdraw.add_argument("load", type=datetime.fromisoformat, help="the load time of the files")
+    withdraw.add_argument("files", nargs="+", help="their names, as in the load log")
+    add(_regions, "warehouse").add_argument("pairs", nargs="+", metavar="COUNTRY=REGION")
+    add(_entitlements, "warehouse").add_argument("table", help="Parquet table of role_name and country")
+    add(_grant, "warehouse", "role").add_argument("--country", required=True)
+    add(_revoke, "warehouse", "role").add_argument("--country")
     add(_backfill, "landing", "warehouse", "as-of")
     add(_watch, "landing", "warehouse", "loaded-at", "once", "every")
     stream = add(_stream, "warehouse", "once", "every")

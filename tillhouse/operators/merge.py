@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.frames import stack, union_all
-from tillhouse.operators.joins import is_broadcast_size, join_matching_nulls
 from tillhouse.schemas import ARRIVAL
 
 _IS_WRITTEN = "action IN ('inserted', 'updated')"
@@ -24,15 +23,25 @@ def upsert_newer_wins(
     Two columns are added. `action` is inserted, updated, ignored (an older or equal change) or untouched.
     `replaced` holds the former row of an updated key.
 
-    When the changes are few enough to broadcast, stored rows without one are set apart first, so that a
-    small batch does not shuffle a large table.
+    It is one aggregation over both sides, so each task reduces a hot key's changes to one before the shuffle.
     """
-    changed_keys = changes.select(*keys)
-    if is_broadcast_size(stored) or not is_broadcast_size(changed_keys):
-        return _merge_by_key(stored, changes, keys, version)
-    untouched = join_matching_nulls(stored, changed_keys, keys, "left_anti").withColumn("action", F.lit("untouched"))
-    contested = join_matching_nulls(stored, changed_keys, keys, "left_semi")
-    return union_all([_merge_by_key(contested, changes, keys, version), untouched])
+
+    def version_of(side: str) -> Column:
+        return F.when(F.isnotnull(side), F.struct(*(f"{side}.{name}" for name in version)))
+
+    row = F.struct(*stored.columns)
+    both = union_all([stored.select(*keys, row.alias("_old")), changes.select(*keys, row.alias("_new"))])
+    paired = both.groupBy(*keys).agg(
+        F.first("_old", ignorenulls=True).alias("_old"), F.max_by("_new", version_of("_new")).alias("_new")
+    )
+    action = (
+        F.when(F.isnull("_new"), "untouched")
+        .when(F.isnull("_old"), "inserted")
+        .when(version_of("_new") > version_of("_old"), "updated")
+        .otherwise("ignored")
+    )
+    decided = paired.withColumn("action", action).withColumn("_kept", F.expr(f"IF({_IS_WRITTEN}, _new, _old)"))
+    return decided.selectExpr("_kept.*", "action", "IF(action = 'updated', _old, NULL) AS replaced")
 
 
 def written_rows(merged: DataFrame) -> DataFrame:
@@ -61,24 +70,3 @@ def affected_days(changes: DataFrame, merged: DataFrame, time: str) -> DataFrame
             F.expr("count_if(side = 'replaced') AS replaced_orders"),
         )
     )
-
-
-def _merge_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One aggregation over both sides, so each task reduces a hot key's changes to one before the shuffle."""
-
-    def version_of(side: str) -> Column:
-        return F.when(F.isnotnull(side), F.struct(*(f"{side}.{name}" for name in version)))
-
-    row = F.struct(*stored.columns)
-    both = union_all([stored.select(*keys, row.alias("_old")), changes.select(*keys, row.alias("_new"))])
-    paired = both.groupBy(*keys).agg(
-        F.first("_old", ignorenulls=True).alias("_old"), F.max_by("_new", version_of("_new")).alias("_new")
-    )
-    action = (
-        F.when(F.isnull("_new"), "untouched")
-        .when(F.isnull("_old"), "inserted")
-        .when(version_of("_new") > version_of("_old"), "updated")
-        .otherwise("ignored")
-    )
-    decided = paired.withColumn("action", action).withColumn("_kept", F.expr(f"IF({_IS_WRITTEN}, _new, _old)"))
-    return decided.selectExpr("_kept.*", "action", "IF(action = 'updated', _old, NULL) AS replaced")

@@ -18,10 +18,15 @@ def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.filter(all_of(map(F.expr, rules.values())))
 
 
+def passes(rules: Rules) -> Column:
+    """Whether a row breaks no rule; never null."""
+    return ~any_of(map(_broken, rules.values()))
+
+
 def failing(rows: DataFrame, rules: Rules) -> DataFrame:
     """The other rows, with `failed_rules`: the names of the broken rules in order, joined by commas."""
     names = F.concat_ws(",", *(F.when(_broken(condition), name) for name, condition in rules.items()))
-    return rows.filter(any_of(map(_broken, rules.values()))).withColumn("failed_rules", names)
+    return rows.filter(~passes(rules)).withColumn("failed_rules", names)
 
 
 def breach_counts(rows: DataFrame, rules: Rules) -> DataFrame:

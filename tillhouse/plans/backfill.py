@@ -2,41 +2,49 @@
 
 from datetime import date
 
-from tillhouse.functions.times import falls_on
 from tillhouse.plans import kpis, refined, refresh
+from tillhouse.plans.patches import Patches, Scope
 from tillhouse.sources.feeds import HIST_SALES
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.loader import FeedLoader
 from tillhouse.sources.warehouse import Warehouse
 
+CATEGORY_KPIS = "final/kpi_daily_category_sales"
+
 
 def backfill_history(landing: LandingArea, warehouse: Warehouse, as_of: date | None = None) -> list[date]:
     """Append late history files to the raw and refined tables and renew their days of the category KPIs.
 
-    Returns the renewed days. The other KPI tables catch up at the next full refresh. The first backfill
-    builds what is missing and lays the category KPIs out by day; later ones touch only the affected days.
+    Returns the renewed days. No other day is recomputed, and no other month's files are touched. The other
+    KPI tables catch up at the next increment or full refresh. The first backfill builds what is missing.
 
     A load counts as backfilled once refined history has its part. That is written last, and the steps
     before it give the same result when repeated, so a stopped backfill is finished by running it again.
     """
-    raw = warehouse.raw(HIST_SALES.raw_table)
-    history = refresh.stored_history(warehouse)
-    category_kpis = refresh.category_kpis_by_day(warehouse)
-    refreshed_parts = refresh.refreshed_parts_file(warehouse)
-
+    raw, history = warehouse.raw(HIST_SALES.raw_table), refresh.stored_history(warehouse)
     raw.location.make_folder()
-    if not refreshed_parts.exists():
+    if not refresh.refreshed_parts_file(warehouse).exists():
         refresh.refresh_history(warehouse, as_of=as_of)
-    if not (category_kpis.exists() and (category_kpis.location / "_SUCCESS").exists()):
-        refresh.refresh_category_kpis(warehouse, history.read(), by_day=True)
+    if not (warehouse.root / f"{CATEGORY_KPIS}/_SUCCESS").exists():
+        refresh.refresh_category_kpis(warehouse, history.read())
 
     FeedLoader(landing, warehouse, HIST_SALES).drain()
-    pending = sorted(set(raw.parts()) - set(history.parts()) - set(refreshed_parts.read_text().splitlines()))
-    late = refined.hist_sales(raw.read(pending), as_of)
-    days = sorted(day for (day,) in late.select("order_date").distinct().collect())
-
-    earlier = history.read().filter(falls_on("order_date", days))
-    category_kpis.renew(days, kpis.daily_category_sales(earlier.unionByName(late)))
-    for part in pending:
+    days = set()
+    while pending := sorted(set(raw.parts()) - refresh.refined_history_parts(warehouse)):
+        days.update(_add_parts(warehouse, pending, as_of))
+    return sorted(days)
+
+
+def _add_parts(warehouse: Warehouse, pending: list[str], as_of: date | None) -> list[date]:
+    """Add `pending`, unless an earlier call was stopped: its parts are then finished first."""
+    raw, history = warehouse.raw(HIST_SALES.raw_table), refresh.stored_history(warehouse)
+    patches = Patches(warehouse, warehouse.root / f"ops/backfills/after-{len(raw.parts()) - len(pending)}-parts")
+    parts = (patches.folder / "parts").settle("\n".join(pending)).splitlines()
+    late = refined.hist_sales(raw.read(parts), as_of)
+    days = [day for (day,) in late.select("order_date").distinct().collect()]
+
+    lines = warehouse.read_days("ref/ref_hist_sales", days).unionByName(late)
+    patches.replace(CATEGORY_KPIS, Scope(days), lambda _: kpis.daily_category_sales(lines))
+    for part in parts:
         history.append(part, refined.hist_sales(raw.read([part]), as_of))
     return days

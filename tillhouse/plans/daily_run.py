@@ -4,8 +4,8 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tillhouse.governance.row_access import stored_entitlements, write_extracts
-from tillhouse.plans.refresh import refresh_all
+from tillhouse.governance.row_access import publish_by_role, region_kpis_per_role, stored_entitlements, write_extracts
+from tillhouse.plans.refresh import define_sales_view, refresh_all
 from tillhouse.quality.checks import store_standard_checks
 from tillhouse.session import run_together
 from tillhouse.sources.landing import LandingArea
@@ -25,21 +25,25 @@ def run_warehouse(
 
     New files are appended to the raw tables with the load time `loaded_at`, and refused ones are logged.
     The refined and final layers are rebuilt with the cut-off `as_of`, the incremental partner tables catch
-    up, the standard checks are stored under `quality/`, and each role with entitlements gets its
-    rows of the country KPIs under `sec/kpi_daily_country_sales`.
+    up, the standard checks are stored under `quality/`, and each role with stored entitlements gets its
+    own country and region KPIs under `sec/`. Those are published anew by every run.
 
     Loads and merges happen once and everything else replaces its output, so the run can be repeated, or
     restarted after a stop at any point.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def publish() -> None:
+    def publish_regions() -> None:
+        region_kpis = region_kpis_per_role(define_sales_view(warehouse), stored_entitlements(warehouse))
+        publish_by_role(warehouse, "sec/kpi_daily_region_sales", region_kpis)
+
+    def publish_countries() -> None:
         country_kpis = warehouse.read("final/kpi_daily_country_sales")
         write_extracts(warehouse, "sec/kpi_daily_country_sales", country_kpis, stored_entitlements(warehouse))
 
     def rebuild_check_and_publish() -> None:
         refresh_all(warehouse, as_of=as_of)
-        run_together(spark, lambda: store_standard_checks(warehouse), publish)
+        run_together(spark, lambda: store_standard_checks(warehouse), publish_regions, publish_countries)
 
     load_new_files(LandingArea(spark, landing_dir), warehouse, loaded_at)
     run_together(spark, rebuild_check_and_publish, PartnerRefresh(warehouse).drain)

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import kpis, refined
+from tillhouse.plans.regions import Regions, stored_regions
+from tillhouse.schemas import STORED_TABLES
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import read_source, read_table
 
@@ -24,8 +26,8 @@ class Datasets:
         self.data_dir = str(data_dir)
         self.as_of = as_of
         self._root = Location(spark, self.data_dir)
-        self._is_warehouse = (self._root / "raw").exists()
-        self.source_folder = self._root / "raw" if self._is_warehouse else self._root
+        self.is_warehouse = (self._root / "raw").exists()
+        self.source_folder = self._root / "raw" if self.is_warehouse else self._root
         self._sources: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> DataFrame:
@@ -34,9 +36,13 @@ class Datasets:
             self._sources[name] = read_source(self.spark, self.source_folder.path, name)
         return self._sources[name]
 
+    @cached_property
+    def regions(self) -> Regions:
+        return stored_regions(self.source_folder)
+
     @cached_property
     def sales_tx(self) -> DataFrame:
-        return self._stored_or("ref/ref_sales_tx", lambda: refined.sales_tx(self.source("sales_tx_raw")))
+        return self._stored_or("ref/ref_sales_tx", lambda: refined.sales_tx(self.source("sales_tx_raw"), self.regions))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -101,4 +107,4 @@ class Datasets:
         return self._stored_or("final/kpi_daily_partner_sales", lambda: kpis.daily_partner_sales(self.partner_orders))
 
     def _stored_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        return read_table(self._root / table) if self._is_warehouse else derive()
+        return read_table(self._root / table, STORED_TABLES[table]) if self.is_warehouse else derive()

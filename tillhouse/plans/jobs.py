@@ -4,18 +4,22 @@ A job that stores its table replaces it in the warehouse `warehouse_dir` and ret
 Without that argument it writes to a new warehouse in scratch space.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.documents import unreadable_values
+from tillhouse.operators.frames import union_all
 from tillhouse.plans import kpis, refined, refresh
+from tillhouse.plans.coverage import CoverageLog
 from tillhouse.plans.datasets import Datasets
-from tillhouse.schemas import PARTNER_ORDER, PRODUCT
-from tillhouse.session import run_together
+from tillhouse.plans.strict import UnreadableDocuments
+from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def full_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
@@ -26,6 +30,29 @@ def full_refresh(
     return refresh.stored_summary(warehouse)
 
 
+def strict_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Refresh with strict typing, then again without the documents that stopped it, and report the tables each time."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if CoverageLog(warehouse).latest() is None:
+        # Readers have the lenient tables for as long as the strict refresh is stopped.
+        refresh.refresh_all(warehouse, data_dir, as_of)
+
+    def attempt(run_no: int) -> DataFrame:
+        outcome, bad_documents = "done", 0
+        try:
+            refresh.refresh_all(warehouse, data_dir, as_of, strict=True, skip_quarantined=run_no > 1)
+        except UnreadableDocuments as error:
+            logger.warning("%s", error)
+            outcome, bad_documents = "stopped", error.count
+        run = f"{run_no} AS run_no", "layer", "table_name", f"'{outcome}' AS outcome"
+        stored = f"{bad_documents}L AS bad_documents", "row_count", "revenue"
+        return materialize(refresh.stored_summary(warehouse).selectExpr(*run, *stored).repartition(1))
+
+    return union_all([attempt(1), attempt(2)])
+
+
 def extract_fields_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw partner document typed, with unreadable values as null."""
     return refined.partner_order_versions(Datasets(spark, data_dir).source("partner_orders_raw"))
@@ -38,38 +65,19 @@ def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ref_sales_tx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest version of each sales transaction with its region, and the region map."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw = Datasets(spark, data_dir).source("sales_tx_raw")
-    transactions, _ = run_together(
-        spark,
-        lambda: warehouse.replace("ref/ref_sales_tx", refined.sales_tx(raw)),
-        lambda: warehouse.replace("ref/country_region_map", refined.country_region_map(spark)),
-    )
-    return transactions
+    return refresh.refresh_transactions(Warehouse(spark, warehouse_dir), data_dir)
 
 
 def ref_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest catalogue document of each SKU, and a list of the documents with an unreadable price."""
-    warehouse = Warehouse(spark, warehouse_dir)
     raw = Datasets(spark, data_dir).source("products_raw")
-    products, _ = run_together(
-        spark,
-        lambda: warehouse.replace("ref/ref_products", refined.products(raw)),
-        lambda: warehouse.replace("quality/unreadable_products", unreadable_values(raw, PRODUCT)),
-    )
-    return products
+    return refresh.refresh_documents(Warehouse(spark, warehouse_dir), "products", raw)
 
 
 def ref_partner_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest version of each partner order, and a list of the documents with an unreadable number."""
-    warehouse = Warehouse(spark, warehouse_dir)
     raw = Datasets(spark, data_dir).source("partner_orders_raw")
-    orders, _ = run_together(
-        spark,
-        lambda: warehouse.replace("ref/ref_partner_orders", refined.partner_orders(raw)),
-        lambda: warehouse.replace("quality/unreadable_partner_orders", unreadable_values(raw, PARTNER_ORDER)),
-    )
-    return orders
+    return refresh.refresh_documents(Warehouse(spark, warehouse_dir), "partner_orders", raw)
 
 
 def ref_hist_sales(

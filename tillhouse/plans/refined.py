@@ -3,39 +3,20 @@
 Text is never trimmed or case-folded. Arrival decides which version of a key wins, never event time.
 """
 
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.clock import today
 from tillhouse.operators import rules
 from tillhouse.operators.documents import extract_lenient
-from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.schemas import HISTORY_LINE, PARTNER_ORDER, PRODUCT, TEXT, record
+from tillhouse.plans.regions import DEFAULT_REGIONS, Regions
+from tillhouse.schemas import PARTNER_ORDER, PRODUCT, STORED_TABLES
 
-# The sales regions and their countries. Other countries have no region.
-REGIONS = {
-    "EU": ("FR", "ES", "DE", "IT", "NL", "BE", "GB"),
-    "AMER": ("US", "CA"),
-    "APAC": ("AU",),
-}
-
-# The columns that refined history keeps, in published order.
-_HISTORY_COLUMNS = (
-    "order_id order_date customer_id product_id category subcategory quantity country region"
-    " unit_price discount_pct revenue cogs"
-).split()
-
-REFINED_HISTORY = StructType([HISTORY_LINE[name] for name in _HISTORY_COLUMNS])
-
-
-def country_region_map(spark: SparkSession) -> DataFrame:
-    """`REGIONS` as a table of `country` and `region`."""
-    pairs = [(country, region) for region, countries in REGIONS.items() for country in countries]
-    return literal_rows(spark, pairs, record(country=TEXT, region=TEXT))
+REFINED_HISTORY = STORED_TABLES["ref/ref_hist_sales"]
 
 
 def latest_transactions(sales_tx_raw: DataFrame) -> DataFrame:
@@ -43,27 +24,15 @@ def latest_transactions(sales_tx_raw: DataFrame) -> DataFrame:
     return latest_per_key(sales_tx_raw, ["order_id"])
 
 
-def with_region(transactions: DataFrame) -> DataFrame:
-    """Raw transactions in refined form: with their country's region, and the customer id as text."""
-    region = F.coalesce(*(F.when(F.col("country").isin(*countries), name) for name, countries in REGIONS.items()))
-    return transactions.withColumn("region", region).selectExpr(
-        "order_id",
-        "order_ts",
-        "string(customer_id) AS customer_id",
-        "email",
-        "country",
-        "region",
-        "amount",
-        "currency",
-        "payment_type",
-        "_loaded_at",
-        "_file_name",
-    )
-
-
-def sales_tx(sales_tx_raw: DataFrame) -> DataFrame:
+def with_region(transactions: DataFrame, regions: Regions) -> DataFrame:
+    """Raw transactions with their country's region, and the customer id as text."""
+    region = F.try_element_at(F.from_json(F.lit(json.dumps(dict(regions))), "map<string,string>"), "country")
+    return transactions.withColumns({"region": region, "customer_id": F.col("customer_id").cast("string")})
+
+
+def sales_tx(sales_tx_raw: DataFrame, regions: Regions = DEFAULT_REGIONS) -> DataFrame:
     """The latest version of each order, with its region."""
-    return with_region(latest_transactions(sales_tx_raw))
+    return with_region(latest_transactions(sales_tx_raw), regions).select(*STORED_TABLES["ref/ref_sales_tx"].names)
 
 
 def customers(transactions: DataFrame) -> DataFrame:
@@ -72,15 +41,14 @@ def customers(transactions: DataFrame) -> DataFrame:
     Each attribute is the least of its values on its own, so country and region can come from different
     orders. The seen times are load times, not order times.
     """
-    return (
-        transactions.dropna(subset="customer_id")
-        .groupBy("customer_id")
-        .agg(
-            *(F.min(attribute).alias(attribute) for attribute in ("email", "country", "region")),
-            F.min("_loaded_at").alias("first_seen_at"),
-            F.max("_loaded_at").alias("last_seen_at"),
-        )
-    )
+    seen = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("_loaded_at"))
+    return combined_customers(transactions.dropna(subset="customer_id").withColumns(seen))
+
+
+def combined_customers(rows: DataFrame) -> DataFrame:
+    """One row per customer, from several that each describe some of their orders."""
+    least = (F.min(name).alias(name) for name in ("email", "country", "region", "first_seen_at"))
+    return rows.groupBy("customer_id").agg(*least, F.max("last_seen_at").alias("last_seen_at"))
 
 
 def product_versions(products_raw: DataFrame) -> DataFrame:

@@ -3,64 +3,37 @@
 Each table replaces its earlier version, so a refresh that was stopped is simply run again.
 """
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
-from tillhouse.operators.frames import estimated_bytes, stack
+from tillhouse.operators.documents import extract_with_findings
+from tillhouse.operators.frames import stack
+from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans import kpis, refined
+from tillhouse.plans.coverage import Coverage, CoverageLog
 from tillhouse.plans.datasets import Datasets
-from tillhouse.schemas import DATE, INTEGER, TEXT, TOTAL_MONEY, record
-from tillhouse.session import run_together
+from tillhouse.plans.regions import region_table, stored_regions
+from tillhouse.plans.strict import require_readable, without_quarantined
+from tillhouse.schemas import DOCUMENT_FEEDS, LINEAGE, STORED_TABLES
+from tillhouse.session import cached, run_together
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import AppendOnlyTable, PartitionedTable, is_partitioned_by
+from tillhouse.sources.tables import AppendOnlyTable
 from tillhouse.sources.warehouse import Warehouse
 
 SALES_VIEW = "hist_sales_day"
 
-# From this much raw history on, it and the large KPI tables are partitioned by day, so that backfills and
-# readers open only their days. Any less would leave mostly tiny files.
-PARTITION_FROM_BYTES = 16 * 2**30
-
-REFINED_TABLES = (
-    "country_region_map",
-    "ref_sales_tx",
-    "ref_products",
-    "ref_partner_orders",
-    "ref_hist_sales",
-    "ref_customers",
-)
-
-KPI_TABLES = (
-    "kpi_daily_region_sales",
-    "kpi_daily_product_sales",
-    "kpi_daily_category_sales",
-    "kpi_top_products",
-    "kpi_daily_product_sales_enriched",
-    "kpi_daily_partner_sales",
-    "kpi_daily_partner_sales_enriched",
-    "kpi_daily_country_sales",
-)
-
-_CATEGORY_KPIS = record(
-    day=DATE,
-    category=TEXT,
-    subcategory=TEXT,
-    orders=INTEGER,
-    units=INTEGER,
-    revenue=TOTAL_MONEY,
-    cogs=TOTAL_MONEY,
-    gross_margin=TOTAL_MONEY,
-)
+REFINED_TABLES = tuple(table.removeprefix("ref/") for table in STORED_TABLES if table.startswith("ref/"))
+KPI_TABLES = tuple(table.removeprefix("final/") for table in STORED_TABLES if table.startswith("final/"))
 
 
 def stored_history(warehouse: Warehouse) -> AppendOnlyTable:
-    """Refined history: one part from the last refresh, and one for each load backfilled since."""
-    location = warehouse.root / "ref/ref_hist_sales"
-    by_day = is_partitioned_by(location / "part=refresh", "order_date")
-    return AppendOnlyTable(location, refined.REFINED_HISTORY, "order_date" if by_day else None)
+    """Refined history: one part from the last refresh, and one for each load added since."""
+    return AppendOnlyTable(warehouse.root / "ref/ref_hist_sales", refined.REFINED_HISTORY, "order_date")
 
 
 def refreshed_parts_file(warehouse: Warehouse) -> Location:
@@ -68,90 +41,133 @@ def refreshed_parts_file(warehouse: Warehouse) -> Location:
     return warehouse.root / "ref/ref_hist_sales/_raw_parts"
 
 
-def category_kpis_by_day(warehouse: Warehouse) -> PartitionedTable:
-    """The daily category KPIs in the layout that a backfill needs."""
-    return PartitionedTable(warehouse.root / "final/kpi_daily_category_sales", _CATEGORY_KPIS, "day", "orders")
+def refined_history_parts(warehouse: Warehouse) -> set[str]:
+    """The parts of raw history whose valid lines are in refined history."""
+    return {*refreshed_parts_file(warehouse).read_text().splitlines(), *stored_history(warehouse).parts()}
 
 
 def refresh_history(warehouse: Warehouse, data_dir: str | None = None, as_of: date | None = None) -> DataFrame:
-    """Rebuild refined history, noting which raw parts it holds so that a backfill adds only later ones."""
-    data = Datasets(warehouse.spark, data_dir or warehouse.raw_dir)
-    reads_own_raw_layer = data.source_folder.uri == (warehouse.root / "raw").uri
-    covered = warehouse.raw("hist_sales_raw").parts() if reads_own_raw_layer else []
-    raw = data.source("hist_sales_raw")
-    history, partitions = refined.hist_sales(raw, as_of), ["part"]
-    if estimated_bytes(raw) >= PARTITION_FROM_BYTES:
-        history, partitions = history.hint("rebalance", "order_date"), ["part", "order_date"]
-    stored = warehouse.replace("ref/ref_hist_sales", history.withColumn("part", F.lit("refresh")), partitions)
+    """Rebuild refined history, noting which raw parts it holds so that only later ones are added to it."""
+    data = _sources(warehouse, data_dir)
+    covered = warehouse.raw("hist_sales_raw").parts() if _is_own_raw_layer(warehouse, data) else []
+    history = refined.hist_sales(data.source("hist_sales_raw"), as_of)
+    stored = warehouse.replace("ref/ref_hist_sales", history.withColumn("part", F.lit("refresh")), ["part"])
     refreshed_parts_file(warehouse).write_text_once("\n".join(covered))
-    return stored.drop("part")
+    return stored
 
 
-def refresh_category_kpis(warehouse: Warehouse, history: DataFrame, by_day: bool = False) -> DataFrame:
-    """Rebuild the daily category KPIs, partitioned by day if asked for or if they are so already."""
-    rows = kpis.daily_category_sales(history)
-    if by_day or category_kpis_by_day(warehouse).exists():
-        writers = warehouse.spark.sparkContext.defaultParallelism
-        return warehouse.replace("final/kpi_daily_category_sales", rows.repartition(writers, "day"), ["day"])
-    return warehouse.replace("final/kpi_daily_category_sales", rows)
-
-
-def refresh_refined(warehouse: Warehouse, data_dir: str | None = None, as_of: date | None = None) -> None:
-    """Rebuild the six refined tables from the raw tables in `data_dir`, by default the warehouse's own."""
-    raw = Datasets(warehouse.spark, data_dir or warehouse.raw_dir).source
-
-    def transactions_and_customers() -> None:
-        transactions = warehouse.replace("ref/ref_sales_tx", refined.sales_tx(raw("sales_tx_raw")))
-        warehouse.replace("ref/ref_customers", refined.customers(transactions))
-
+def refresh_transactions(warehouse: Warehouse, data_dir: str | None = None) -> DataFrame:
+    """Rebuild the refined transactions by the stored region map, and publish the map that was used."""
+    data = _sources(warehouse, data_dir)
+    regions = stored_regions(warehouse.root / "raw", data.source_folder)
+    transactions, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace("ref/ref_sales_tx", refined.sales_tx(data.source("sales_tx_raw"), regions)),
+        lambda: warehouse.replace("ref/country_region_map", region_table(warehouse.spark, regions)),
+    )
+    return transactions
+
+
+def refresh_customers(warehouse: Warehouse, data_dir: str | None = None) -> DataFrame:
+    """Rebuild the refined transactions, and the customers from them."""
+    return warehouse.replace("ref/ref_customers", refined.customers(refresh_transactions(warehouse, data_dir)))
+
+
+def refresh_regions(warehouse: Warehouse, data_dir: str | None = None) -> DataFrame:
+    """Restate what a new region map changes: transactions, customers, and the region KPIs, which are returned."""
+    refresh_customers(warehouse, data_dir)
+    return warehouse.replace("final/kpi_daily_region_sales", kpis.daily_region_sales(define_sales_view(warehouse)))
+
+
+def refresh_documents(warehouse: Warehouse, feed: str, raw: DataFrame) -> DataFrame:
+    """Rebuild a JSON feed's refined table and its report `quality/unreadable_<feed>`, parsing each document once.
+
+    A document's findings stay beside it as rows of their own, each alone in its group, while the versions of each
+    key are reduced to the latest. What is cached is therefore no larger than the two tables.
+    """
+    fields = DOCUMENT_FEEDS[feed]
+    rows = extract_with_findings(raw, fields).withColumn("finding", F.expr("explode(array_prepend(findings, NULL))"))
+    apart = F.when(F.isnotnull("finding"), F.struct(*LINEAGE.names, "finding.field_name"))
+    with cached(latest_per_key(rows.drop("findings").withColumn("apart", apart), [fields.names[0], "apart"])) as kept:
+        findings = kept.filter("finding IS NOT NULL").select(*LINEAGE.names, "finding.*")
+        warehouse.replace(f"quality/unreadable_{feed}", findings)
+        versions = kept.filter("finding IS NULL").drop("_file_row", "finding", "apart")
+        return warehouse.replace(f"ref/ref_{feed}", versions)
+
+
+def refresh_refined(
+    warehouse: Warehouse,
+    data_dir: str | None = None,
+    as_of: date | None = None,
+    strict: bool = False,
+    skip_quarantined: bool = False,
+) -> None:
+    """Rebuild the six refined tables from the raw tables in `data_dir`, by default the warehouse's own.
+
+    Unreadable numbers become null and are reported. If `strict`, their documents are quarantined instead, and
+    `UnreadableDocuments` is raised with no table changed. `skip_quarantined` leaves those documents out.
+    """
+    data, coverage = _sources(warehouse, data_dir), Coverage.of_raw_layer(warehouse, as_of)
+    documents = {feed: data.source(f"{feed}_raw") for feed in DOCUMENT_FEEDS}
+    if skip_quarantined:
+        documents = {feed: without_quarantined(warehouse, feed, raw) for feed, raw in documents.items()}
+    if strict:
+        require_readable(warehouse, documents)
+    CoverageLog(warehouse).add(coverage if _is_own_raw_layer(warehouse, data) else replace(coverage, parts=None))
     run_together(
         warehouse.spark,
-        transactions_and_customers,
-        lambda: refresh_history(warehouse, data_dir, as_of),
-        lambda: warehouse.replace("ref/ref_partner_orders", refined.partner_orders(raw("partner_orders_raw"))),
-        lambda: warehouse.replace("ref/ref_products", refined.products(raw("products_raw"))),
-        lambda: warehouse.replace("ref/country_region_map", refined.country_region_map(warehouse.spark)),
+        partial(refresh_customers, warehouse, data_dir),
+        partial(refresh_history, warehouse, data_dir, as_of),
+        *(partial(refresh_documents, warehouse, feed, raw) for feed, raw in documents.items()),
     )
 
 
 def define_sales_view(warehouse: Warehouse) -> DataFrame:
     """Define the session's view `hist_sales_day` over the stored refined tables, and return it."""
-    view = kpis.hist_sales_day(stored_history(warehouse).read(), warehouse.read("ref/ref_customers"))
+    view = kpis.hist_sales_day(warehouse.read("ref/ref_hist_sales"), warehouse.read("ref/ref_customers"))
     view.createOrReplaceTempView(SALES_VIEW)
     return view
 
 
+def refresh_category_kpis(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """Rebuild the daily category KPIs."""
+    return warehouse.replace("final/kpi_daily_category_sales", kpis.daily_category_sales(history))
+
+
 def refresh_final(warehouse: Warehouse) -> None:
     """Define the sales view and rebuild the eight KPI tables from the stored refined layer."""
-    history_table = stored_history(warehouse)
-    history, by_day = history_table.read(), history_table.partition is not None
-    products = warehouse.read("ref/ref_products")
-    orders = warehouse.read("ref/ref_partner_orders")
-
-    def store(name: str, rows: DataFrame, partitioned: bool = False) -> DataFrame:
-        if partitioned:
-            return warehouse.replace(f"final/{name}", rows.hint("rebalance", "day"), ["day"])
+    history, products, orders = (warehouse.read(f"ref/ref_{name}") for name in ("hist_sales", *DOCUMENT_FEEDS))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.replace(f"final/{name}", rows)
 
     def product_tables() -> None:
-        sales = store("kpi_daily_product_sales", kpis.daily_product_sales(history), by_day)
-        store("kpi_daily_product_sales_enriched", kpis.daily_product_sales_enriched(sales, history, products), by_day)
+        sales = store("kpi_daily_product_sales", kpis.daily_product_sales(history))
+        store("kpi_daily_product_sales_enriched", kpis.daily_product_sales_enriched(sales, history, products))
 
     run_together(
         warehouse.spark,
         product_tables,
         lambda: store("kpi_daily_region_sales", kpis.daily_region_sales(define_sales_view(warehouse))),
         lambda: store("kpi_daily_country_sales", kpis.daily_country_sales(history)),
-        lambda: refresh_category_kpis(warehouse, history, by_day),
+        lambda: refresh_category_kpis(warehouse, history),
         lambda: store("kpi_top_products", kpis.top_products(history)),
         lambda: store("kpi_daily_partner_sales", kpis.daily_partner_sales(orders)),
         lambda: store("kpi_daily_partner_sales_enriched", kpis.daily_partner_sales_enriched(orders, products)),
     )
-
-
-def refresh_all(warehouse: Warehouse, data_dir: str | None = None, as_of: date | None = None) -> None:
-    """Rebuild the refined layer, then the final one."""
-    refresh_refined(warehouse, data_dir, as_of)
+    if coverage := CoverageLog(warehouse).latest():
+        CoverageLog(warehouse).add(replace(coverage, complete=True))
+
+
+def refresh_all(
+    warehouse: Warehouse,
+    data_dir: str | None = None,
+    as_of: date | None = None,
+    strict: bool = False,
+    skip_quarantined: bool = False,
+) -> None:
+    """Rebuild the refined layer, with the options of `refresh_refined`, then the final one."""
+    refresh_refined(warehouse, data_dir, as_of, strict, skip_quarantined)
     refresh_final(warehouse)
 
 
@@ -166,3 +182,11 @@ def stored_summary(warehouse: Warehouse) -> DataFrame:
     final = {SALES_VIEW: totals(define_sales_view(warehouse))}
     final |= {name: totals(warehouse.read(f"final/{name}")) for name in KPI_TABLES}
     return stack("layer", {"REF": stack("table_name", ref), "FINAL": stack("table_name", final)})
+
+
+def _sources(warehouse: Warehouse, data_dir: str | None) -> Datasets:
+    return Datasets(warehouse.spark, data_dir or warehouse.raw_dir)
+
+
+def _is_own_raw_layer(warehouse: Warehouse, data: Datasets) -> bool:
+    return data.source_folder.uri == (warehouse.root / "raw").uri

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.kpis import by_day
 
 _WEEKS_COMPARED = 8
@@ -22,15 +21,23 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
 
 
 def price_outliers(history: DataFrame, factor: int = 10) -> DataFrame:
-    """Valid lines priced more than `factor` times above or below their product's commonest price.
+    """Valid lines priced more than `factor` times above or below their product's usual price.
 
-    The quality rules only test ranges, so a price sent in cents passes them and inflates every KPI.
+    The quality rules only test ranges, so a price sent in cents passes them and inflates every KPI. The usual
+    price is the lower median of the positive ones. `reason` is too_high, too_low, or free for a price of 0.
     """
     lines = history.select("order_id", "order_date", "product_id", "unit_price", "revenue")
-    prices = lines.groupBy("product_id", F.col("unit_price").alias("usual_price")).count()
-    usual = top_per_group(prices, ["product_id"], [F.desc("count"), "usual_price"], 1, "place").drop("count", "place")
+    prices, product = lines.filter("unit_price > 0").groupBy("product_id", "unit_price").count(), ["product_id"]
+    up_to_here, overall = Window.partitionBy(product).orderBy("unit_price"), Window.partitionBy(product)
+    upper_half = prices.withColumn("is_upper", 2 * F.sum("count").over(up_to_here) >= F.sum("count").over(overall))
+    usual = upper_half.filter("is_upper").groupBy(product).agg(F.min("unit_price").alias("usual_price"))
+    reason = (
+        F.when(F.col("unit_price") == 0, "free")
+        .when(F.col("unit_price") > factor * F.col("usual_price"), "too_high")
+        .when(factor * F.col("unit_price") < F.col("usual_price"), "too_low")
+    )
     compared = lookup(lines, usual, "product_id", "inner", spread=["order_id", "order_date"])
-    return compared.filter(F.greatest("unit_price", "usual_price") > factor * F.least("unit_price", "usual_price"))
+    return compared.withColumn("reason", reason).dropna(subset="reason")
 
 
 def unusual_days(history: DataFrame) -> DataFrame:

@@ -4,19 +4,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.documents import extract_strict, unreadable_values
 from tillhouse.operators.frames import stack
-from tillhouse.operators.rules import breach_counts
+from tillhouse.operators.ranking import latest_per_key
+from tillhouse.operators.rules import breach_counts, passes
 from tillhouse.plans import kpis, refined
 from tillhouse.plans.datasets import Datasets
 from tillhouse.quality import checks, consistency, deliveries, history
-from tillhouse.schemas import PARTNER_ORDER, PRODUCT, RAW_TABLES
-from tillhouse.session import run_together
+from tillhouse.schemas import DOCUMENT_FEEDS, LINEAGE, RAW_TABLES
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.warehouse import Warehouse
 
-_DOCUMENT_FEEDS = {"products": PRODUCT, "partner_orders": PARTNER_ORDER}
-
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the four raw tables."""
@@ -52,7 +52,7 @@ def dq_repeated_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_price_outliers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    """History lines that pass the quality rules at over ten times, or under a tenth of, the usual price."""
+    """History lines that pass the quality rules but are free, or more than tenfold off the usual price."""
     return history.price_outliers(Datasets(spark, data_dir, as_of).history)
 
 
@@ -64,11 +64,16 @@ def dq_unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = Non
 def dq_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Monthly revenue followed from raw history through the quality rules to each daily KPI table."""
     data = Datasets(spark, data_dir, as_of)
+    is_valid = passes(refined.history_rules(as_of)).alias("is_valid")
+    daily = data.source("hist_sales_raw").groupBy("order_date", is_valid).agg(F.sum("revenue").alias("revenue"))
+    daily = materialize(kpis.by_day(daily))
+    if not data.is_warehouse:
+        data.product_sales = materialize(data.product_sales)
     return consistency.revenue_by_stage(
         {
-            "raw": kpis.by_day(data.source("hist_sales_raw")),
-            "rejected": kpis.by_day(data.rejected_history),
-            "refined": kpis.by_day(data.history),
+            "raw": daily,
+            "rejected": daily.filter("NOT is_valid"),
+            "refined": kpis.by_day(data.history) if data.is_warehouse else daily.filter("is_valid"),
             "region": data.region_sales,
             "product": data.product_sales,
             "category": data.category_sales,
@@ -104,7 +109,7 @@ def extract_fields_strict(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Store the documents that strict typing accepts, typed, and list every value on which it fails."""
     warehouse = Warehouse(spark, warehouse_dir)
     tables, failures = {}, {}
-    for feed, fields in _DOCUMENT_FEEDS.items():
+    for feed, fields in DOCUMENT_FEEDS.items():
         documents = Datasets(spark, data_dir).source(f"{feed}_raw")
         tables[f"ref/{feed}_strict"] = extract_strict(documents, fields, skip_unreadable=True)
         failures[feed] = unreadable_values(documents, fields)
@@ -121,13 +126,12 @@ def parse_event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the JSON feeds bring, with which types, and since when."""
     source = Datasets(spark, data_dir).source
-    return stack("feed", {feed: deliveries.field_profile(source(f"{feed}_raw")) for feed in _DOCUMENT_FEEDS})
+    return stack("feed", {feed: deliveries.field_profile(source(f"{feed}_raw")) for feed in DOCUMENT_FEEDS})
 
 
 def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every loaded file, how many of its rows still stand in the refined layer."""
-    source = Datasets(spark, data_dir).source
-    keyed = {feed: checks.with_business_key(feed, source(f"{feed}_raw")) for feed in checks.BUSINESS_KEYS}
+    keyed = _raw_keys(Datasets(spark, data_dir))
     return stack("feed", {feed: deliveries.file_survival(rows) for feed, rows in keyed.items()})
 
 
@@ -149,6 +153,19 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {name: deliveries.column_profile(rows) for name, rows in tables.items()})
 
 
+def _raw_keys(data: Datasets) -> checks.Tables:
+    """Each feed's raw keys with their lineage. Those of documents are stored, so that none is parsed twice."""
+
+    def keys_of(feed: str) -> DataFrame:
+        keys = checks.with_business_key(feed, data.source(f"{feed}_raw")).select("key", *LINEAGE.names)
+        return materialize(keys) if feed in DOCUMENT_FEEDS else keys
+
+    feeds = list(checks.BUSINESS_KEYS)
+    return dict(zip(feeds, run_together(data.spark, *(partial(keys_of, feed) for feed in feeds)), strict=True))
+
+
 def _keyed_layers(data: Datasets) -> tuple[checks.Tables, checks.Tables]:
-    raw = {feed: data.source(f"{feed}_raw") for feed in checks.BUSINESS_KEYS}
-    return raw, {"sales_tx": data.sales_tx, "products": data.products, "partner_orders": data.partner_orders}
+    raw = _raw_keys(data)
+    if data.is_warehouse:
+        return raw, {"sales_tx": data.sales_tx, "products": data.products, "partner_orders": data.partner_orders}
+    return raw, {feed: latest_per_key(keys, ["key"]) for feed, keys in raw.items()}

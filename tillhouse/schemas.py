@@ -1,4 +1,4 @@
-"""Fixed schemas of the source tables and of the fields read from JSON documents.
+"""Fixed schemas of the source, refined and final tables, and of the fields read from JSON documents.
 
 Nothing in the warehouse is inferred. Money is always a decimal and times carry no zone.
 """
@@ -79,6 +79,8 @@ PARTNER_ORDER = record(
     status=TEXT,
 )
 
+DOCUMENT_FEEDS = {"products": PRODUCT, "partner_orders": PARTNER_ORDER}
+
 RAW_TABLES = {
     "sales_tx_raw": record(TRANSACTION, LINEAGE),
     "products_raw": record(DOCUMENT, LINEAGE),
@@ -94,3 +96,48 @@ ACCESS_TABLES = {
 }
 
 SOURCE_TABLES = RAW_TABLES | ACCESS_TABLES
+
+_DELIVERY = record(_loaded_at=TIME, _file_name=TEXT)
+_AMOUNTS = record(units=INTEGER, revenue=TOTAL_MONEY, cogs=TOTAL_MONEY, gross_margin=TOTAL_MONEY)
+_ORDER_TOTALS = record(orders=INTEGER, units=INTEGER, revenue=TOTAL_MONEY)
+
+STORED_TABLES = {
+    "ref/country_region_map": record(country=TEXT, region=TEXT),
+    "ref/ref_sales_tx": record(
+        record(order_id=INTEGER, order_ts=TIME, customer_id=TEXT, email=TEXT, country=TEXT, region=TEXT),
+        record(amount=PRICE, currency=TEXT, payment_type=TEXT),
+        _DELIVERY,
+    ),
+    "ref/ref_products": record(PRODUCT, _DELIVERY),
+    "ref/ref_partner_orders": record(PARTNER_ORDER, _DELIVERY),
+    "ref/ref_hist_sales": record(
+        HISTORY_LINE[:7], record(country=TEXT, region=TEXT), HISTORY_LINE[7:9], revenue=LINE_MONEY, cogs=LINE_MONEY
+    ),
+    "ref/ref_customers": record(
+        customer_id=TEXT, email=TEXT, country=TEXT, region=TEXT, first_seen_at=TIME, last_seen_at=TIME
+    ),
+    "final/kpi_daily_region_sales": record(record(day=DATE, region=TEXT, orders=INTEGER, customers=INTEGER), _AMOUNTS),
+    "final/kpi_daily_product_sales": record(record(day=DATE, product_id=TEXT, orders=INTEGER), _AMOUNTS),
+    "final/kpi_daily_category_sales": record(
+        record(day=DATE, category=TEXT, subcategory=TEXT, orders=INTEGER), _AMOUNTS
+    ),
+    "final/kpi_top_products": record(record(product_id=TEXT), _ORDER_TOTALS, gross_margin=TOTAL_MONEY),
+    "final/kpi_daily_product_sales_enriched": record(
+        record(day=DATE, product_id=TEXT, product_name=TEXT, category=TEXT, brand=TEXT, orders=INTEGER), _AMOUNTS
+    ),
+    "final/kpi_daily_partner_sales": record(record(day=TIME, partner=TEXT), _ORDER_TOTALS),
+    "final/kpi_daily_partner_sales_enriched": record(
+        record(day=TIME, partner=TEXT, category=TEXT, brand=TEXT), _ORDER_TOTALS
+    ),
+    "final/kpi_daily_country_sales": record(
+        record(day=DATE, country=TEXT, orders=INTEGER, customers=INTEGER), _AMOUNTS
+    ),
+}
+
+# The tables that grow with time are stored, at any size, in one folder per month of this column and sorted by it.
+MONTHLY_TABLES = {
+    "ref/ref_sales_tx": "_loaded_at",
+    "ref/ref_partner_orders": "_loaded_at",
+    "ref/ref_hist_sales": "order_date",
+    **{table: "day" for table, schema in STORED_TABLES.items() if "day" in schema.names},
+}

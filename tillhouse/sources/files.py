@@ -3,12 +3,22 @@
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_DONE = "_done"
+
+
+class FileInfo(NamedTuple):
+    name: str
+    size_bytes: int
+    modified_millis: int
+
 
 @dataclass(frozen=True)
 class Location:
@@ -64,6 +74,20 @@ class Location:
             names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
             yield from (name for name in names if not name.startswith(("_", ".")))
 
+    def files(self, prefix: str, skip: re.Pattern) -> Iterator[FileInfo]:
+        """The files at any depth, hidden or not, named by `prefix` and their path here; none that match `skip`."""
+        waiting = [(prefix, self._hadoop_path)] if self.exists() else []
+        while waiting:
+            above, folder = waiting.pop()
+            for status in self._file_system.listStatus(folder):
+                path = status.getPath()
+                if skip.fullmatch(name := path.getName()):
+                    continue
+                if status.isDirectory():
+                    waiting.append((f"{above}{name}/", path))
+                else:
+                    yield FileInfo(above + name, status.getLen(), status.getModificationTime())
+
     def create_once(self, write: Callable[[str], None]) -> bool:
         """Create this file or folder whole or not at all. Returns False, writing nothing, if it exists.
 
@@ -84,32 +108,72 @@ class Location:
             raise OSError(f"could not publish {target.path}; is another writer running?")
 
     @contextmanager
-    def kept_until_done(self, write: Callable[[str], None]) -> Iterator[None]:
-        """`create_once` for working data that a retry of the enclosed block must find again.
+    def temporary(self) -> Iterator["Location"]:
+        """Make this folder, which must be new, and remove it again after the enclosed block."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
+    @contextmanager
+    def kept_until_done(self, write: Callable[[str], None]) -> Iterator["Location"]:
+        """`create_once` for working data that a retry of the enclosed block must find again. Gives its folder.
 
-        The folder is removed after the block succeeds, and only if this very call created it.
+        Once the block has succeeded the data is never used again, so repeating the step later starts afresh.
+        It is removed if this very call created it. What an earlier run left is only marked as done.
         """
-        created_here = self.create_once(write)
-        yield
+        folder = self._unfinished()
+        created_here = folder.create_once(write)
+        yield folder
         if created_here:
-            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.delete(folder._hadoop_path, True)
+        else:
+            (folder / _DONE).make_folder()
+
+    def awaits_retry(self) -> bool:
+        """Whether a block that `kept_until_done` enclosed has failed and not been repeated yet."""
+        return self._unfinished().exists()
 
     def write_text_once(self, text: str) -> bool:
         """`create_once` for a small text file."""
 
         def write(path: str) -> None:
-            stream = self._file_system.create(Location(self.spark, path)._hadoop_path, False)
-            try:
+            with Location(self.spark, path)._created() as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
 
         return self.create_once(write)
 
+    def settle(self, text: str) -> str:
+        """The content of a small text file, which is `text` unless an earlier call has settled it."""
+        self.write_text_once(text)
+        return self.read_text()
+
     def read_text(self) -> str:
         """The content of a small text file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with self._opened() as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def starts_with(self, signature: bytes) -> bool:
+        with self._opened() as stream:
+            return bytes(stream.readNBytes(len(signature))) == signature
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to a new one, a buffer at a time."""
+        with self._opened() as source, target._created() as copy:
+            source.transferTo(copy)
+
+    def _unfinished(self) -> "Location":
+        uses = (Location(self.spark, f"{self.path}.{number}") for number in count(1))
+        return next(folder for folder in uses if not (folder / _DONE).exists())
+
+    def _opened(self) -> closing:
+        # Hadoop cannot name the checksum file of a local file with a colon, so those are opened without one.
+        unchecked = ":" in self._hadoop_path.getName() and self.uri.startswith("file:")
+        file_system = self._file_system.getRawFileSystem() if unchecked else self._file_system
+        return closing(file_system.open(self._hadoop_path))
+
+    def _created(self) -> closing:
+        return closing(self._file_system.create(self._hadoop_path, False))

@@ -1,20 +1,25 @@
 """Loading landed files into the raw tables, each file exactly once."""
 
 import hashlib
+import json
 import logging
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import totals_without_match
 from tillhouse.schemas import INTEGER, TEXT, TIME, record
 from tillhouse.session import cached, run_together
 from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, share_progress
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.landing import LandingArea
+from tillhouse.sources.files import FileInfo
+from tillhouse.sources.intake import OpenFiles, is_hidden
+from tillhouse.sources.landing import LandingArea, checked
 from tillhouse.sources.tables import AppendOnlyTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,8 +27,9 @@ logger = logging.getLogger(__name__)
 
 LOAD_LOG = record(file_name=TEXT, feed=TEXT, outcome=TEXT, rows_added=INTEGER, bad_lines=INTEGER, loaded_at=TIME)
 
-# A backlog is loaded in batches of about this size, which bounds the parsed lines held at once.
+# A large load is appended in batches of whole files, which bounds what is held at once. It is still one load.
 BYTES_PER_BATCH = 2**39
+FILES_PER_BATCH = 20_000
 
 
 class FeedLoader:
@@ -32,11 +38,11 @@ class FeedLoader:
     A file's `outcome` in the log is one of:
 
     loaded    its records were appended
-    refused   it has a bad line and added nothing; a corrected file needs a new name
+    refused   it has a bad line or cannot be unpacked, and added nothing; a corrected file needs a new name
     skipped   a file of that name was handled before, whatever its content
     imported  its rows were in the raw table already, put there by something other than this loader
 
-    All rows of a batch get the load time `loaded_at`, by default the batch's start in UTC.
+    All files that are waiting at once get one load time: `loaded_at`, or else the present in UTC.
     """
 
     def __init__(self, landing: LandingArea, warehouse: Warehouse, feed: Feed, loaded_at: datetime | None = None):
@@ -46,50 +52,91 @@ class FeedLoader:
         self.raw = warehouse.raw(feed.raw_table)
         self.log = AppendOnlyTable(warehouse.root / f"ops/load_log/{feed.name}", LOAD_LOG)
         self._progress = warehouse.root / f"ops/progress/load_{feed.name}/{_digest(landing.root.uri)}"
-        self._earlier_entries: list[str] | None = None
 
     def drain(self) -> DataFrame:
         """Load the files that are waiting, then stop. Returns their rows of the load log."""
         self.raw.location.make_folder()
-        return self.log.read(self._consumer().drain() if self.landing.folder(self.feed).exists() else [])
+        now, batches = self._now(), []
+        if self.landing.folder(self.feed).exists():
+            self._consumer(lambda files, load: batches.extend(self._load(files, load, now))).drain()
+            batches += self._load_hidden(now)
+        return self.log.read(batches)
 
     def start(self, interval: str = REFRESH_INTERVAL) -> StreamingQuery:
-        """Keep loading files as they land."""
+        """Keep loading files as they land. One with a hidden name is noticed when the next other file lands."""
+
+        def load_all(files: list[FileInfo], load: str) -> None:
+            self._load(files, load, now := self._now())
+            self._load_hidden(now)
+
         self.landing.folder(self.feed).make_folder()
-        return self._consumer().start(interval)
+        consumer = self._consumer(load_all)
+        self._load_hidden(self._now())
+        return consumer.start(interval)
 
-    def load_batch(self, lines: DataFrame, batch: str) -> None:
-        """Append the good new files among `lines`, then log all of them. The log marks the batch as done."""
-        if self.log.has(batch):
-            return
-        loaded_at = F.lit((self.loaded_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
+    def load_batch(self, names: list[str], batch: str, loaded_at: datetime) -> None:
+        """Append the good new files among `names`, then log all of them. The log marks the batch as done."""
+        if not self.log.has(batch):
+            self.landing.read(names, partial(self._append, batch=batch, loaded_at=loaded_at))
+
+    def _now(self) -> datetime:
+        return self.loaded_at or datetime.now(UTC)
+
+    def _consumer(self, handle: Callable[[list[FileInfo], str], None]) -> Consumer:
+        def on_arrival(rows: DataFrame, load: str) -> None:
+            handle([FileInfo(*row) for row in rows.collect() if not is_hidden(row.name)], load)
+
+        self._log_imported_files()
+        return Consumer(self.landing.arrivals(self.feed), self._progress / "stream", on_arrival)
+
+    def _load(self, files: list[FileInfo], load: str, now: datetime) -> list[str]:
+        """Load `files` in batches and return their names. A load that is resumed keeps its batches and its time."""
+        loaded_at = datetime.fromisoformat((self._progress / f"times/{load}").settle(now.isoformat()))
+        number, _, identity = load.rpartition("-")
+        batches = {f"{number}.{step:04d}-{identity}": names for step, names in enumerate(_in_batches(sorted(files)))}
+        for batch, names in batches.items():
+            self.load_batch(names, batch, loaded_at)
+        return list(batches)
+
+    def _load_hidden(self, now: datetime) -> list[str]:
+        """Load the files that the stream cannot see. Each load's files are noted first, as the stream does."""
+        hidden = [file for file in self.landing.files(self.feed) if is_hidden(file.name) and file.size_bytes]
+        notes, batches = self._progress / "hidden", []
+        loads = {load: json.loads((notes / load).read_text()) for load in sorted(notes.children())}
+        noted = {name for files in loads.values() for name, *_ in files}
+        if new := [file for file in hidden if file.name not in noted]:
+            load = f"batch-{len(loads):08d}-{_digest(notes.uri)}"
+            (notes / load).write_text_once(json.dumps(new))
+            loads[load] = new
+        for load, files in loads.items():
+            if not (done := notes / f"_done/{load}").exists():
+                batches += self._load([FileInfo(*file) for file in files], load, now)
+                done.make_folder()
+        return batches
+
+    def _append(self, files: OpenFiles, damaged: list[str], batch: str, loaded_at: datetime) -> None:
+        time = F.lit(loaded_at.isoformat()).cast("timestamp_ntz")
+        unread = literal_rows(self.landing.spark, zip(damaged), record(file_name=TEXT))
         with (
-            self.landing.checked(self.feed, lines) as checked,
-            cached(self._outcomes(checked.files(), batch)) as files,
+            checked(self.feed, files) as lines,
+            cached(self._outcomes(union_all([lines.files(), unread]), batch)) as outcomes,
         ):
-            added, refused = files.selectExpr("sum(rows_added)", "count_if(outcome = 'refused')").first()
+            added, refused = outcomes.selectExpr("sum(rows_added)", "count_if(outcome = 'refused')").first()
             if added:
-                records = checked.records(files.filter("outcome = 'loaded'"))
-                self.raw.append(batch, records.withColumn("_loaded_at", loaded_at))
-            self.log.append(batch, files.withColumn("loaded_at", loaded_at).coalesce(1))
+                records = lines.records(outcomes.filter("outcome = 'loaded'"))
+                self.raw.append(batch, records.withColumn("_loaded_at", time))
+            self.log.append(batch, outcomes.withColumn("loaded_at", time).coalesce(1))
         if refused:
-            logger.warning("refused %d files with bad lines; see %s", refused, self.log.location.path)
-
-    def _consumer(self) -> Consumer:
-        self._log_imported_files()
-        self._earlier_entries = None
-        return Consumer(self.landing.new_lines(self.feed, BYTES_PER_BATCH), self._progress, self.load_batch)
+            logger.warning("refused %d files; see %s", refused, self.log.location.path)
 
     def _outcomes(self, files: DataFrame, batch: str) -> DataFrame:
         # Progress is saved per landing area and never repeats a file, so only other log entries can match.
-        if self._earlier_entries is None:
-            self._earlier_entries = [part for part in self.log.parts() if not share_progress(part, batch)]
-        earlier = self.log.read(self._earlier_entries)
+        earlier = self.log.read([part for part in self.log.parts() if not share_progress(part, batch)])
         known = earlier.filter("outcome <> 'skipped'").selectExpr("file_name", "true AS is_known")
         return files.join(known, "file_name", "left").selectExpr(
             "file_name",
             f"'{self.feed.name}' AS feed",
-            "CASE WHEN is_known THEN 'skipped' WHEN bad_lines > 0 THEN 'refused' ELSE 'loaded' END AS outcome",
+            "CASE WHEN is_known THEN 'skipped' WHEN bad_lines = 0 THEN 'loaded' ELSE 'refused' END AS outcome",
             "IF(outcome = 'loaded', records, 0) AS rows_added",
             "bad_lines",
         )
@@ -114,5 +161,17 @@ def load_new_files(landing: LandingArea, warehouse: Warehouse, loaded_at: dateti
     return union_all(run_together(warehouse.spark, *(loader.drain for loader in loaders)))
 
 
+def _in_batches(files: list[FileInfo]) -> Iterator[list[str]]:
+    names, size = [], 0
+    for file in files:
+        if names and (size + file.size_bytes > BYTES_PER_BATCH or len(names) == FILES_PER_BATCH):
+            yield names
+            names, size = [], 0
+        names.append(file.name)
+        size += file.size_bytes
+    if names:
+        yield names
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -3,19 +3,27 @@
 Every table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import literal_rows, no_rows, union_all
+from tillhouse.functions.times import month_of
+from tillhouse.operators.frames import estimated_bytes, no_rows
 from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.session import cached
 from tillhouse.sources.files import Location
 
+MONTH = "month"
+
+_BYTES_PER_FILE = 128 * 2**20
+_MOST_PARTS_PER_MONTH = 16
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -25,27 +33,27 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(location.pattern, recursiveFileLookup=True)
 
 
-def replace_table(location: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as a table in place of any earlier version, and return them as read back."""
+def replace_table(location: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    """Store `rows` as a table in place of any earlier version."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location.path)
-    return read_table(location, rows.schema)
 
 
-def read_table(location: Location, schema: StructType | None = None) -> DataFrame:
-    """A stored table, partitioned or not. Giving the schema saves a job and fixes the column order."""
+def read_table(location: Location, schema: StructType | None = None, folders: Sequence[str] = ()) -> DataFrame:
+    """A stored table, or some of its partition `folders`. Giving the schema saves a job and fixes the column order."""
     spark = location.spark
     if spark.conf.get(_LISTING_TASKS, None) is None:
         # Spark's default is one task per partition folder, which costs far more than the listing itself.
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 32))
-    if schema is None:
-        return spark.read.parquet(location.pattern)
-    return spark.read.schema(schema).parquet(location.pattern).select(*schema.names)
+    reader = spark.read.option("basePath", location.path) if folders else spark.read
+    paths = [(location / folder).pattern for folder in folders] or [location.pattern]
+    return reader.schema(schema).parquet(*paths).select(*schema.names) if schema else reader.parquet(*paths)
 
 
-def is_partitioned_by(location: Location, column: str) -> bool:
-    """Whether a folder holds partitions of `column`."""
-    return any(name.startswith(f"{column}=") for name in location.children())
+def by_month(rows: DataFrame, time: str, *outer_partitions: str) -> DataFrame:
+    """`rows` ready to be written by `month`: sorted by `time`, with a small month in one task and a large one split."""
+    placed = rows.withColumn(MONTH, month_of(time)).hint("rebalance", MONTH)
+    return placed.sortWithinPartitions(*outer_partitions, MONTH, time)
 
 
 def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -60,20 +68,20 @@ def staged(location: Location, schema: StructType, build: Callable[[], DataFrame
 
     If the block fails, its retry gets the same rows without building them again.
     """
-    with location.kept_until_done(lambda path: build().write.parquet(path)):
-        yield read_table(location, schema)
+    with location.kept_until_done(lambda path: build().write.parquet(path)) as folder:
+        yield read_table(folder, schema)
 
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
     """A table that grows by named parts, each in a folder `part=<name>`. Earlier rows are never rewritten.
 
-    With a `partition` column, every part is divided by it, so that readers can skip folders.
+    With a `time` column, every part is divided by its month, so that readers can skip folders.
     """
 
     location: Location
     schema: StructType
-    partition: str | None = None
+    time: str | None = None
 
     def parts(self) -> list[str]:
         return sorted(name.removeprefix("part=") for name in self.location.children() if name.startswith("part="))
@@ -84,23 +92,20 @@ class AppendOnlyTable:
     def append(self, part: str, rows: DataFrame) -> bool:
         """Add `rows` all at once, unless a part of that name is there already: a replay adds nothing."""
         rows = rows.select(*self.schema.names)
-        if self.partition:
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        else:
-            writer = rows.write
+        writer = by_month(rows, self.time).write.partitionBy(MONTH) if self.time else rows.write
         return self._folder(part).create_once(writer.parquet)
 
+    def rewrite(self, part: str, rows: DataFrame) -> None:
+        """The one exception to appending: replace a part with staged `rows`, to withdraw a delivery."""
+        replace_table(self._folder(part), rows.select(*self.schema.names))
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or the named parts. A table that does not exist yet is empty."""
         spark = self.location.spark
         folders = [self.location] if parts is None else [self._folder(part) for part in parts]
         if not folders or not self.location.exists():
             return no_rows(spark, self.schema)
-        reader = spark.read.schema(self.schema)
-        paths = [folder.pattern for folder in folders]
-        if self.partition:
-            return reader.option("basePath", self.location.path).parquet(*paths).select(*self.schema.names)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return spark.read.schema(self.schema).parquet(*(folder.pattern for folder in folders), recursiveFileLookup=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as an append-only change stream that starts at its first row."""
@@ -112,50 +117,91 @@ class AppendOnlyTable:
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table whose partitions are replaced one by one, leaving the files of the others alone.
+class MonthlyLog:
+    """An `AppendOnlyTable` for each month of `time`, so that no reader lists or opens the parts of other months."""
 
-    Spark's dynamic overwrite only replaces a partition that it has a row for. One that loses all its rows
-    is therefore overwritten with a single placeholder row of nulls, which `read` leaves out by the
-    column `never_null`.
-    """
+    location: Location
+    schema: StructType
+    time: str
+
+    def read(self, months: Sequence[date], part: str | None = None) -> DataFrame:
+        """The rows of some months, or only those that `part` brought."""
+        folders = [self._month(month).location / (f"part={part}" if part else "") for month in months]
+        paths = [folder.pattern for folder in folders if folder.exists()]
+        reader = self.location.spark.read.schema(self.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True) if paths else no_rows(self.location.spark, self.schema)
+
+    def append(self, part: str, rows: DataFrame) -> None:
+        """Add `rows` to each of their months that has no part of that name yet."""
+        with (self.location / f"_draft-{uuid.uuid4().hex}").temporary() as draft:
+            by_month(rows.select(*self.schema.names), self.time).write.parquet(draft.path, "append", MONTH)
+            for folder in list(draft.children()):
+                if not (target := self.location / f"{folder}/part={part}").exists():
+                    (draft / folder).publish_as(target)
+
+    def fold(self, months: Sequence[date], coming_part: str) -> None:
+        """Before `coming_part` is appended, merge the parts of each month that has many into one."""
+        for month in months:
+            table, staging = self._month(month), self.location / f"folding/{month}"
+            is_crowded = len(table.parts()) >= _MOST_PARTS_PER_MONTH and not table.has(coming_part)
+            if is_crowded or staging.awaits_retry():
+                with staged(staging, self.schema, table.read) as rows:
+                    folded = rows.hint("rebalance", self.time).withColumn("part", F.lit("folded"))
+                    replace_table(table.location, folded.sortWithinPartitions("part", self.time), ["part"])
+
+    def _month(self, month: date) -> AppendOnlyTable:
+        return AppendOnlyTable(self.location / f"{MONTH}={month}", self.schema)
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table whose partitions, by a date or an integer, are replaced one by one, leaving the others' files alone."""
 
     location: Location
     schema: StructType
     partition: str
-    never_null: str
+    sorted_by: str
 
     def exists(self) -> bool:
-        return is_partitioned_by(self.location, self.partition)
+        return bool(self._folders())
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The whole table, or the given partitions. A table that does not exist yet is empty."""
-        if not self.exists():
+        if not (folders := self._folders(partitions)):
             return no_rows(self.location.spark, self.schema)
-        rows = read_table(self.location, self.schema).filter(F.isnotnull(self.never_null))
-        return rows if partitions is None else rows.filter(F.col(self.partition).isin(list(partitions)))
+        return read_table(self.location, self.schema, () if partitions is None else folders)
 
-    def overwrite(self, rows: DataFrame, vacated: DataFrame) -> None:
-        """Replace each partition that `rows` has a row in, and empty the other partitions in `vacated`.
+    def overwrite(self, partitions: Sequence, rows: DataFrame) -> None:
+        """Replace `partitions` with their share of `rows`, which must be stored or cached. Safe to repeat.
 
-        The rebalance gives a small partition one file and splits a large one among many tasks.
+        Spark's dynamic overwrite passes over a partition that it has no row for, so one that has lost all its rows
+        is then overwritten by itself, with none.
         """
-        seen = rows.selectExpr(self.partition, "true AS filled").union(vacated.selectExpr(self.partition, "false"))
-        emptied = seen.groupBy(self.partition).agg(F.bool_or("filled").alias("filled")).filter("NOT filled")
-        content = union_all([rows.select(*self.schema.names), emptied.drop("filled")])
-        self._write(content.hint("rebalance", self.partition))
-
-    def renew(self, partitions: Sequence, totals: DataFrame) -> None:
-        """Replace `partitions` with `totals`: aggregated rows, few enough for one file per partition."""
         if not partitions:
             return
-        spark = totals.sparkSession
-        listed = literal_rows(spark, zip(partitions), StructType([self.schema[self.partition]]))
-        writers = min(len(partitions), spark.sparkContext.defaultParallelism)
-        rows = union_all([totals.select(*self.schema.names), listed]).repartition(writers, self.partition)
-        is_alone = F.count("*").over(Window.partitionBy(self.partition)) == 1
-        self._write(rows.withColumn("_keep", F.isnotnull(self.never_null) | is_alone).filter("_keep").drop("_keep"))
-
-    def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        listed = ", ".join(f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in partitions)
+        rows = rows.filter(f"{self.partition} IN ({listed})").select(*self.schema.names)
+        filled = {value for (value,) in rows.select(self.partition).distinct().collect()}
+        if filled:
+            self._write(rows, len(filled))
+        for folder in self._folders(set(partitions) - filled):
+            replace_table(self.location / folder, no_rows(rows.sparkSession, self.schema).drop(self.partition))
+
+    def renew(self, partitions: Sequence, totals: DataFrame) -> None:
+        """`overwrite` with rows that are still to be aggregated."""
+        with cached(totals):
+            self.overwrite(partitions, totals)
+
+    def _write(self, rows: DataFrame, partition_count: int) -> None:
+        """Small partitions are dealt out whole. Once the rows would fill several files, ranges split the large ones."""
+        order, files = [self.partition, self.sorted_by], estimated_bytes(rows) // _BYTES_PER_FILE
+        writers = max(min(partition_count, rows.sparkSession.sparkContext.defaultParallelism), files)
+        dealt = rows.repartitionByRange(writers, *order) if files else rows.repartition(writers, self.partition)
+        writer = dealt.sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.location.path)
+
+    def _folders(self, partitions: Iterable | None = None) -> list[str]:
+        present = {name for name in self.location.children() if name.startswith(f"{self.partition}=")}
+        if partitions is not None:
+            present &= {f"{self.partition}={value}" for value in partitions}
+        return sorted(present)

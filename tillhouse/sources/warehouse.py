@@ -1,14 +1,17 @@
 """The warehouse folder and its layers."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import RAW_TABLES
+from tillhouse.functions.times import falls_on
+from tillhouse.operators.frames import no_rows
+from tillhouse.schemas import DATE, MONTHLY_TABLES, RAW_TABLES, STORED_TABLES, record
 from tillhouse.session import scratch_folder
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import AppendOnlyTable, read_table, replace_table
+from tillhouse.sources.tables import MONTH, AppendOnlyTable, PartitionedTable, by_month, read_table, replace_table
 
 
 class Warehouse:
@@ -22,13 +25,14 @@ class Warehouse:
     models   fitted models and their test scores
     ops      load log, run logs and the progress of streams
 
+    Refined and final tables have fixed schemas, and those that grow with time a folder per month.
     Without a `folder`, the warehouse is a new one in the session's shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(folder) if folder else scratch_folder(spark, "warehouse"))
-        self._schemas: dict[str, StructType] = {}
+        self._schemas: dict[str, StructType] = dict(STORED_TABLES)
 
     @property
     def raw_dir(self) -> str:
@@ -40,8 +44,24 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as `table` in place of any earlier version, and return them as read back."""
-        self._schemas[table] = rows.schema
-        return replace_table(self.root / table, rows, partition_by)
+        self._schemas[table] = STORED_TABLES.get(table, rows.schema)
+        if table in MONTHLY_TABLES:
+            rows, partition_by = by_month(rows, MONTHLY_TABLES[table], *partition_by), [*partition_by, MONTH]
+        replace_table(self.root / table, rows, partition_by)
+        return self.read(table)
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.root / table, self._schemas.get(table))
+
+    def read_days(self, table: str, days: Sequence[date]) -> DataFrame:
+        """The rows of some days of a monthly table, read from their months' files alone."""
+        if not days:
+            return no_rows(self.spark, STORED_TABLES[table])
+        rows = read_table(self.root / table, record(STORED_TABLES[table], month=DATE))
+        in_months = falls_on(MONTH, {day.replace(day=1) for day in days})
+        return rows.filter(in_months & falls_on(MONTHLY_TABLES[table], days)).drop(MONTH)
+
+    def months(self, table: str) -> PartitionedTable:
+        """A monthly table, for replacing single months."""
+        schema = record(STORED_TABLES[table], month=DATE)
+        return PartitionedTable(self.root / table, schema, MONTH, MONTHLY_TABLES[table])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.frames import stack, union_all
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import affected_days, written_rows
+from tillhouse.operators.pruning import may_be_among, rows_with_keys
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, PRODUCT, TEXT, TOTAL_MONEY, record
 from tillhouse.session import cached, run_together
@@ -15,7 +15,7 @@ from tillhouse.sources.feeds import PARTNER_ORDERS, PRODUCTS
 from tillhouse.sources.tables import PartitionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import IncrementalRefresh
-from tillhouse.streaming.current import CurrentTable
+from tillhouse.streaming.current import BUCKETS, CurrentTable
 from tillhouse.streaming.partners import current_orders
 
 _KPIS = record(day=DATE, partner=TEXT, category=TEXT, brand=TEXT, orders=INTEGER, units=INTEGER, revenue=TOTAL_MONEY)
@@ -30,12 +30,12 @@ class BrandRefresh(IncrementalRefresh):
 
     name = "partner_brand_kpis"
 
-    def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None):
+    def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None, buckets: int = BUCKETS):
         super().__init__(warehouse, files_per_batch)
         self.orders = current_orders(warehouse, f"ops/state/{self.name}/orders")
-        self.products = CurrentTable(warehouse, f"ops/state/{self.name}/products", PRODUCT, "sku")
+        self.products = CurrentTable(warehouse, f"ops/state/{self.name}/products", PRODUCT, "sku", "sku", buckets)
         location = warehouse.root / "final/kpi_daily_partner_sales_enriched_inc"
-        self.kpis = PartitionedTable(location, _KPIS, "day", "orders")
+        self.kpis = PartitionedTable(location, _KPIS, "day", "partner")
 
     def new_rows(self) -> DataFrame:
         tables = {feed.name: self.warehouse.raw(feed.raw_table) for feed in (PARTNER_ORDERS, PRODUCTS)}
@@ -58,12 +58,15 @@ class BrandRefresh(IncrementalRefresh):
             )
             stale = [affected_days(order_changes, merged_orders, "event_ts"), self._relabelled_days(merged_products)]
             days = [day for (day,) in union_all(stale).select("day").dropna().distinct().collect()]
-            self.kpis.renew(days, kpis.partner_totals_by_brand(self.orders.read_days(days), self.products.read()))
+            orders = self.orders.read_days(days)
+            products = rows_with_keys(self.products.read(), orders.select("sku"))
+            self.kpis.renew(days, kpis.partner_totals_by_brand(orders, products))
 
     def _relabelled_days(self, merged_products: DataFrame) -> DataFrame:
         """The days with an order for a product whose category or brand changed. A new price restates nothing."""
         relabelled = written_rows(merged_products).filter(
             "NOT (category <=> replaced.category AND brand <=> replaced.brand)"
         )
-        orders = lookup(self.orders.read(), relabelled.select("sku"), "sku", "left_semi")
-        return orders.select(day_of("event_ts").alias("day"))
+        # Reduced to days first, so that a best seller reaches the join as one row a day.
+        orders = self.orders.read().filter(may_be_among(relabelled.select("sku")))
+        return orders.select("sku", day_of("event_ts").alias("day")).distinct().join(relabelled.select("sku"), "sku")

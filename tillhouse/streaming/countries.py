@@ -11,7 +11,7 @@ from tillhouse.operators.joins import totals_without_match
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, TEXT, TOTAL_MONEY, record
 from tillhouse.sources.feeds import HIST_SALES
-from tillhouse.sources.tables import AppendOnlyTable, PartitionedTable
+from tillhouse.sources.tables import MonthlyLog, PartitionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import IncrementalRefresh
 
@@ -28,6 +28,7 @@ class CountryRefresh(IncrementalRefresh):
     Distinct counts cannot be added up across batches. So the refresh remembers which orders and customers
     it has counted for each day and country, and a batch contributes only its new ones. The KPI table is
     the sum of all batches' contributions. Both are appended once per batch, which makes a replay harmless.
+    They are kept by month and folded as they grow, so a batch opens a bounded number of files, of its own months.
 
     Lines that break a quality rule when they arrive, with the cut-off `as_of`, are not looked at again.
     """
@@ -39,8 +40,8 @@ class CountryRefresh(IncrementalRefresh):
         super().__init__(warehouse, files_per_batch)
         self.as_of = as_of
         state = warehouse.root / f"ops/state/{self.name}"
-        self._counted = AppendOnlyTable(state / "counted", _COUNTED)
-        self._contributions = AppendOnlyTable(state / "contributions", record(_GROUP, _MEASURES))
+        self._counted = MonthlyLog(state / "counted", _COUNTED, "day")
+        self._contributions = MonthlyLog(state / "contributions", record(_GROUP, _MEASURES), "day")
         location = warehouse.root / "final/kpi_daily_country_sales_inc"
         self._kpis = PartitionedTable(location, record(_GROUP, _MEASURES, month=DATE), "month", "day")
 
@@ -48,25 +49,22 @@ class CountryRefresh(IncrementalRefresh):
         return self._kpis.read().drop("month")
 
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
+        self._require_first_delivery(batch)
         lines = kpis.by_day(refined.hist_sales(rows, self.as_of))
         days = [day for (day,) in lines.select("day").distinct().collect()]
         if not days:
             return
-        self._counted.append(batch, self._not_counted_yet(lines, days))
-        counts = self._counted.read([batch]).groupBy(*_GROUP.names)
+        months = sorted({day.replace(day=1) for day in days})
+        self._counted.fold(months, batch)
+        self._contributions.fold(months, batch)
+
+        # One row per new order and per new customer of a day and country; the other id is null.
+        ids, earlier = kpis.distinct_ids(lines, _GROUP.names), self._counted.read(months).filter(falls_on("day", days))
+        self._counted.append(batch, totals_without_match(ids, earlier, nulls_match=True))
+        counts = self._counted.read(months, batch).groupBy(*_GROUP.names)
         counts = counts.agg(F.count("order_id").alias("orders"), F.count("customer_id").alias("customers"))
         amounts = lines.groupBy(*_GROUP.names).agg(*kpis.sales_amounts())
-        self._contributions.append(batch, union_all([counts, amounts]).hint("rebalance"))
-
-        months = sorted({day.replace(day=1) for day in days})
-        contributions = self._contributions.read().withColumn("month", month_of("day"))
-        totals = contributions.filter((F.col("day") >= months[0]) & falls_on("month", months))
-        totals = totals.groupBy("month", *_GROUP.names).agg(*(F.sum(name).alias(name) for name in _MEASURES.names))
-        self._kpis.renew(months, totals)
+        self._contributions.append(batch, union_all([counts, amounts]))
 
-    def _not_counted_yet(self, lines: DataFrame, days: list[date]) -> DataFrame:
-        """One row per new order and per new customer of a day and country; the other id is null."""
-        ids = kpis.distinct_ids(lines, _GROUP.names)
-        earlier = self._counted.read().filter(falls_on("day", days))
-        # Sorted files let later batches skip the row groups of other days.
-        return totals_without_match(ids, earlier, nulls_match=True).sortWithinPartitions("day")
+        contributions = self._contributions.read(months).groupBy(month_of("day").alias("month"), *_GROUP.names)
+        self._kpis.renew(months, contributions.agg(*(F.sum(name).alias(name) for name in _MEASURES.names)))

@@ -1,28 +1,47 @@
-"""Stored current-state tables: the latest version of each key, upserted into plain Parquet."""
+"""Stored current-state tables: the latest version of each key, upserted into plain Parquet.
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from datetime import date, timedelta
+A merge reads only the files and pages whose keys may be in the batch, and rewrites only the partitions in which
+a change won. Its cost so follows the batch, not the table's history.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillhouse.functions.times import day_of, falls_on
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_matching_nulls
-from tillhouse.operators.merge import replaced_rows, upsert_newer_wins
+from tillhouse.operators.merge import upsert_newer_wins, written_rows
+from tillhouse.operators.pruning import rows_with_keys
 from tillhouse.schemas import DATE, INTEGER, LINEAGE, TEXT, record
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize
+from tillhouse.sources.files import Location
 from tillhouse.sources.tables import PartitionedTable, staged
 from tillhouse.sources.warehouse import Warehouse
 
-# Part of the stored layout: tables written with one value cannot be merged into with another.
 BUCKETS = 16
 
 
-def bucket_of(key: str) -> Column:
-    """The partition of a row in a table that has no time to partition by."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+class Buckets:
+    """The partitions of a table that has no time to partition by.
+
+    Their number is stored with the table when it is first written, and `wanted` has no effect after that.
+    """
+
+    def __init__(self, table: Location, wanted: int = BUCKETS):
+        self._setting, self._wanted = table / "_buckets", wanted
+
+    @cached_property
+    def count(self) -> int:
+        return int(self._setting.settle(str(self._wanted)))
+
+    def of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.count))
 
 
 class CurrentTable:
@@ -31,10 +50,13 @@ class CurrentTable:
     partition = "bucket"
     partition_type: DataType = INTEGER
 
-    def __init__(self, warehouse: Warehouse, name: str, fields: StructType, key: str):
+    def __init__(
+        self, warehouse: Warehouse, name: str, fields: StructType, key: str, sorted_by: str, buckets: int = BUCKETS
+    ):
         self.key = key
         self._schema = record(fields, LINEAGE, **{self.partition: self.partition_type})
-        self._table = PartitionedTable(warehouse.root / name, self._schema, self.partition, "_file_row")
+        self._table = PartitionedTable(warehouse.root / name, self._schema, self.partition, sorted_by)
+        self._buckets = Buckets(self._table.location, buckets)
         self._staging = warehouse.root / f"ops/staging/{name}"
 
     def read(self) -> DataFrame:
@@ -42,63 +64,71 @@ class CurrentTable:
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Merge `changes` into a table that nothing else depends on."""
-        with self.staged_merge(changes, batch) as merged:
+        with cached(changes), self.staged_merge(changes, batch) as merged:
             self.publish(merged)
 
     def merge_and_report(self, changes: DataFrame, batch: str) -> DataFrame:
         """`merge`, and return the whole table as read back, with the `action` that each key met with."""
-        with self.staged_merge(changes, batch) as merged:
+        with cached(changes), self.staged_merge(changes, batch) as merged:
             self.publish(merged)
             actions = materialize(merged.filter("action <> 'untouched'").select(self.key, "action"))
         return join_matching_nulls(self.read(), actions, [self.key], "left").fillna({"action": "untouched"})
 
-    def staged_merge(self, changes: DataFrame, batch: str) -> AbstractContextManager[DataFrame]:
-        """The `upsert_newer_wins` result for all rows of the partitions that `changes` touch.
+    @contextmanager
+    def staged_merge(self, changes: DataFrame, batch: str) -> Iterator[DataFrame]:
+        """The `upsert_newer_wins` result for the keys of `changes`, and for all rows of its `changed_partitions`.
 
         The enclosed block must `publish` it, and update whatever depends on it. The result is on disk before
         the table is touched and stays there until the block has succeeded. So a failure at any point loses
         no row, and a retry of `batch` still learns which rows were replaced after the table has lost them.
-        Each merge needs a `batch` name of its own, and a failed one must be retried before the next.
+        A failed merge must be retried before the next. One that has succeeded may be repeated at any time.
         """
         changes = changes.withColumn(self.partition, self._partition_of_row())
         schema = record(self._schema, action=TEXT, replaced=self._schema)
-        return staged(self._staging / batch, schema, lambda: self._merged(changes))
+        with ExitStack() as held, staged(self._staging / batch, schema, lambda: self._merged(changes, held)) as merged:
+            held.close()
+            yield merged
+
+    def changed_partitions(self, merged: DataFrame) -> list:
+        """The partitions that a merge adds a row to or takes one from."""
+        both = F.array_compact(F.array(self.partition, f"replaced.{self.partition}"))
+        return [value for (value,) in written_rows(merged).select(F.explode(both)).distinct().collect()]
 
-    def publish(self, merged: DataFrame) -> None:
-        """Rewrite the partitions of a `staged_merge`."""
-        self._table.overwrite(merged, vacated=replaced_rows(merged))
+    def publish(self, merged: DataFrame, partitions: Sequence | None = None) -> None:
+        """Rewrite the `changed_partitions` of a `staged_merge`, which a caller that has them may pass."""
+        self._table.overwrite(self.changed_partitions(merged) if partitions is None else partitions, merged)
 
     def _partition_of_row(self) -> Column:
-        return bucket_of(self.key)
+        return self._buckets.of(self.key)
 
-    def _touched_partitions(self, changes: DataFrame) -> DataFrame:
-        return changes.select(self.partition)
+    def _merged(self, changes: DataFrame, held: ExitStack) -> DataFrame:
+        if not self._table.exists():
+            return upsert_newer_wins(self._table.read(), changes, [self.key])
+        contested = rows_with_keys(self._table.read(), changes.select(self.key))
+        decided = held.enter_context(cached(upsert_newer_wins(contested, changes, [self.key])))
+        neighbours = self._table.read(self.changed_partitions(decided))
+        untouched = join_matching_nulls(neighbours, decided.select(self.key), [self.key], "left_anti")
+        return union_all([decided, untouched.withColumn("action", F.lit("untouched"))])
 
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        touched = self._touched_partitions(changes).distinct().collect() if self._table.exists() else []
-        return upsert_newer_wins(self._table.read([value for (value,) in touched]), changes, [self.key])
 
+class DailyCurrentTable(CurrentTable):
+    """A `CurrentTable` partitioned by the day of `time`, for rows that are mostly revised while recent.
 
-class WeeklyCurrentTable(CurrentTable):
-    """A `CurrentTable` partitioned by the week of `time`, for rows that are mostly revised while recent."""
+    Where keys are issued in order, a day's files cover a narrow range of them. The order within a file is then
+    free to serve lookups by another column, `sorted_by`.
+    """
 
-    partition = "week"
+    partition = "day"
     partition_type = DATE
 
-    def __init__(self, warehouse: Warehouse, name: str, fields: StructType, key: str, time: str):
-        super().__init__(warehouse, name, fields, key)
+    def __init__(self, warehouse: Warehouse, name: str, fields: StructType, key: str, sorted_by: str, time: str):
+        super().__init__(warehouse, name, fields, key, sorted_by)
         self.time = time
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The rows of some days, read from their weeks' files alone."""
-        weeks = sorted({day - timedelta(day.weekday()) for day in days})
-        return self._table.read(weeks).filter(falls_on(self.time, days)).drop(self.partition)
+        """The rows of some days, read from those days' files alone."""
+        return self._table.read(days).filter(falls_on(self.time, days)).drop(self.partition)
 
     def _partition_of_row(self) -> Column:
-        # Weeks start on Mondays, so rows without a time get this Thursday to themselves.
-        return F.coalesce(F.trunc(day_of(self.time), "week"), F.lit(date(1970, 1, 1)))
-
-    def _touched_partitions(self, changes: DataFrame) -> DataFrame:
-        # A change can move its row out of any week. Finding which takes a scan of the key column only.
-        former = join_matching_nulls(self._table.read(), changes.select(self.key).distinct(), [self.key], "left_semi")
-        return former.select(self.partition).union(changes.select(self.partition))
+        # Rows without a time are kept with the first day of the epoch.
+        return F.coalesce(day_of(self.time), F.lit(date(1970, 1, 1)))

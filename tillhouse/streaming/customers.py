@@ -2,38 +2,40 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import replaced_rows, written_rows
+from tillhouse.operators.pruning import rows_with_keys
 from tillhouse.plans import refined
-from tillhouse.schemas import INTEGER, TEXT, TIME, TRANSACTION, record
-from tillhouse.session import cached
+from tillhouse.plans.regions import stored_regions
+from tillhouse.schemas import INTEGER, STORED_TABLES, TRANSACTION, record
 from tillhouse.sources.feeds import SALES_TX
 from tillhouse.sources.tables import PartitionedTable, staged
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import IncrementalRefresh
-from tillhouse.streaming.current import WeeklyCurrentTable, bucket_of
+from tillhouse.streaming.current import BUCKETS, Buckets, DailyCurrentTable
 
-_CUSTOMERS = record(
-    customer_id=TEXT, email=TEXT, country=TEXT, region=TEXT, first_seen_at=TIME, last_seen_at=TIME, bucket=INTEGER
-)
+_CUSTOMERS = record(STORED_TABLES["ref/ref_customers"], bucket=INTEGER)
 
 
 class CustomerRefresh(IncrementalRefresh):
-    """Maintains `ref/sales_tx_current` and `ref/customers_current`.
+    """Maintains `ref/sales_tx_current` and `ref/customers_current`, the latter in `buckets` partitions.
 
-    A customer's attributes are minimums, which cannot be taken back when an order is corrected. So the
-    customers of the written and of the replaced versions are derived again from their current orders.
-    One who has none left disappears.
+    A customer's attributes are minimums, so a new order is simply folded into the stored row. A minimum cannot be
+    taken back, so the customers of replaced versions are derived again from their current orders, which are
+    looked up by customer. One who has none left disappears.
     """
 
     name = "customers"
     raw_table = SALES_TX.raw_table
 
-    def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None):
+    def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None, buckets: int = BUCKETS):
         super().__init__(warehouse, files_per_batch)
-        self.transactions = WeeklyCurrentTable(warehouse, "ref/sales_tx_current", TRANSACTION, "order_id", "order_ts")
+        self.transactions = DailyCurrentTable(
+            warehouse, "ref/sales_tx_current", TRANSACTION, key="order_id", sorted_by="customer_id", time="order_ts"
+        )
         table = "ref/customers_current"
         self._customers = PartitionedTable(warehouse.root / table, _CUSTOMERS, "bucket", "customer_id")
+        self._buckets = Buckets(self._customers.location, buckets)
         self._staging = warehouse.root / f"ops/staging/{table}"
 
     def customers(self) -> DataFrame:
@@ -42,18 +44,17 @@ class CustomerRefresh(IncrementalRefresh):
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
         with self.transactions.staged_merge(rows, batch) as merged:
             self.transactions.publish(merged)
-            ids = written_rows(merged).select("customer_id").union(replaced_rows(merged).select("customer_id"))
-            ids = ids.dropna().distinct().selectExpr("string(customer_id) AS customer_id")
-            with (
-                cached(ids.withColumn("bucket", bucket_of("customer_id"))) as affected,
-                staged(self._staging / batch, _CUSTOMERS, lambda: self._renewed_buckets(affected)) as renewed,
-            ):
-                self._customers.overwrite(renewed, vacated=affected)
-
-    def _renewed_buckets(self, affected: DataFrame) -> DataFrame:
-        buckets = [bucket for (bucket,) in affected.select("bucket").distinct().collect()]
-        ids = affected.select("customer_id")
-        unaffected = self._customers.read(buckets).join(ids, "customer_id", "left_anti")
-        orders = refined.with_region(self.transactions.read())
-        orders = lookup(orders, ids, "customer_id", "left_semi", spread=["order_id"])
-        return unaffected.unionByName(refined.customers(orders).withColumn("bucket", bucket_of("customer_id")))
+            ids = written_rows(merged).selectExpr("explode(array(customer_id, replaced.customer_id)) AS id").dropna()
+            buckets = ids.selectExpr("string(id) AS id").select(self._buckets.of("id")).distinct()
+            buckets = [bucket for (bucket,) in buckets.collect()]
+            with staged(self._staging / batch, _CUSTOMERS, lambda: self._renewed(buckets, merged)) as renewed:
+                self._customers.overwrite(buckets, renewed)
+
+    def _renewed(self, buckets: list[int], merged: DataFrame) -> DataFrame:
+        corrected = replaced_rows(merged).select("customer_id").dropna()
+        orders = union_all([written_rows(merged), rows_with_keys(self.transactions.read(), corrected)])
+        fresh = refined.customers(refined.with_region(orders, stored_regions(self.warehouse.root / "raw")))
+        corrected = corrected.selectExpr("string(customer_id) AS customer_id")
+        kept = self._customers.read(buckets).join(corrected, "customer_id", "left_anti")
+        combined = refined.combined_customers(union_all([kept, fresh]))
+        return combined.withColumn("bucket", self._buckets.of("customer_id"))

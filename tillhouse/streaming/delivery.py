@@ -21,6 +21,7 @@ class RowDelivery(IncrementalRefresh):
         self.outbox = AppendOnlyTable(warehouse.root / f"ops/{self.name}", RAW_TABLES[raw_table])
 
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
+        self._require_first_delivery(batch)
         self.outbox.append(batch, rows)
 
     def take_new_rows(self) -> DataFrame:

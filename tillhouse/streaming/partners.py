@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import falls_on
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import affected_days
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, PARTNER_ORDER, TEXT, TOTAL_MONEY, record
@@ -17,7 +18,7 @@ from tillhouse.sources.loader import FeedLoader
 from tillhouse.sources.tables import PartitionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import IncrementalRefresh
-from tillhouse.streaming.current import WeeklyCurrentTable
+from tillhouse.streaming.current import DailyCurrentTable
 from tillhouse.streaming.run_log import RunLog
 
 # The three statuses that a run can log.
@@ -28,9 +29,9 @@ REFRESHED = "OK - stream_rows={} affected_days={}"
 _KPIS = record(day=DATE, partner=TEXT, orders=INTEGER, units=INTEGER, revenue=TOTAL_MONEY)
 
 
-def current_orders(warehouse: Warehouse, name: str = "ref/partner_orders_current") -> WeeklyCurrentTable:
+def current_orders(warehouse: Warehouse, name: str = "ref/partner_orders_current") -> DailyCurrentTable:
     """A stored table of the latest version of each partner order."""
-    return WeeklyCurrentTable(warehouse, name, PARTNER_ORDER, "partner_order_id", "event_ts")
+    return DailyCurrentTable(warehouse, name, PARTNER_ORDER, key="partner_order_id", sorted_by="sku", time="event_ts")
 
 
 class PartnerRefresh(IncrementalRefresh):
@@ -46,7 +47,7 @@ class PartnerRefresh(IncrementalRefresh):
     def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None):
         super().__init__(warehouse, files_per_batch)
         self.orders = current_orders(warehouse)
-        self.kpis = PartitionedTable(warehouse.root / "final/kpi_daily_partner_sales_inc", _KPIS, "day", "orders")
+        self.kpis = PartitionedTable(warehouse.root / "final/kpi_daily_partner_sales_inc", _KPIS, "day", "partner")
         self.log = RunLog(warehouse.root / f"ops/runs/{self.name}")
 
     def drain(self) -> list[str]:
@@ -74,16 +75,21 @@ class PartnerRefresh(IncrementalRefresh):
                 self.log.add(batch, NO_KEYED_ROWS)
                 return []
             with self.orders.staged_merge(changes, batch) as merged:
+                rewritten = self.orders.changed_partitions(merged)
                 days, _ = run_together(
-                    changes.sparkSession, lambda: self._renew_days(changes, merged), lambda: self.orders.publish(merged)
+                    changes.sparkSession,
+                    lambda: self._renew_days(changes, merged, rewritten),
+                    lambda: self.orders.publish(merged, rewritten),
                 )
                 self.log.add(batch, REFRESHED.format(keyed_rows, len(days)), keyed_rows, len(days))
         return days
 
-    def _renew_days(self, changes: DataFrame, merged: DataFrame) -> list[date]:
-        # The merge holds whole weeks, and so every current order of every affected day.
+    def _renew_days(self, changes: DataFrame, merged: DataFrame, rewritten: list[date]) -> list[date]:
+        # The merge holds every current order of the days that it rewrites, and leaves the other days' files alone.
         days = [day for (day,) in affected_days(changes, merged, "event_ts").select("day").collect()]
-        self.kpis.renew(days, kpis.partner_totals(merged.filter(falls_on("event_ts", days))))
+        unchanged = self.orders.read_days(sorted(set(days) - set(rewritten)))
+        orders = union_all([merged.filter(falls_on("event_ts", rewritten)).drop("day"), unchanged])
+        self.kpis.renew(days, kpis.partner_totals(orders))
         return days
 
 
