@@ -20,9 +20,9 @@ from tillhouse.llm.skip_chain import LABELS, SkipChain
 from tillhouse.llm.tasks import bounded_sample, share, text_function, text_or_empty, unused_name, with_fields
 
 MAX_EXAMPLES = 1000
+PASSAGE_LENGTH = 800
 MIN_CONFIDENCE = 0.6
 
-_PASSAGE_LENGTH = 800
 _FINDINGS = "struct<spans: array<struct<kind: string, start: long, end: long>>, masked_text: string>"
 
 
@@ -32,12 +32,15 @@ def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Crf:
     return train(sample.collect())
 
 
-def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Crf:
-    """Train without annotations, on made-up personal data planted in a passage each of `max_examples` documents.
+def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, passage_length: int = PASSAGE_LENGTH) -> Crf:
+    """Train without annotations, on made-up personal data planted in a sample of the corpus.
 
-    The passages teach the tagger what is ordinary in this corpus. Where it has too few, made-up words stand in.
+    The sample is `max_examples` passages of `passage_length` characters, each from anywhere in its document. They
+    teach the tagger what is ordinary in this corpus. Where it has too few, made-up words stand in.
     """
-    passages = docs.select("doc_id", F.substring(text_or_empty(), 1, _PASSAGE_LENGTH).alias("passage"))
+    room = F.greatest(F.length(text_or_empty()) - passage_length, F.lit(0)) + 1
+    passage = F.substring(text_or_empty(), F.pmod(F.hash("doc_id"), room) + 1, passage_length)
+    passages = docs.select("doc_id", passage.alias("passage"))
     found = [row.passage for row in bounded_sample(passages, max_examples, "doc_id", "passage").collect()]
     found += [""] * (max_examples - len(found))
     return train([planted_example(passage, seed) for seed, passage in enumerate(found)])
