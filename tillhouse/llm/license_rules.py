@@ -67,7 +67,7 @@ _NAMES = {
 
 _GRANTS = (
     "(?:(?<!not )(?<!never )(?<!longer )(?:licensed|released|distributed|available|published|provided|modify it)"
-    "(?: to you)? under|(?:governed by|subject to)(?=.* license)|spdx license identifier|^license) "
+    "(?: to you)? under|(?:governed by|subject to)(?=.{0,200} license)|spdx license identifier|^license) "
     "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
 
@@ -75,7 +75,7 @@ _GRANTS = (
 SENTENCES = {
     **{f"grants-{license}": f"{_GRANTS}{name}" for license, (_, name) in _NAMES.items()},
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit-notice": "copyright notice and this permission notice .*shall be included in all copies",
+    "mit-notice": "copyright notice and this permission notice .{0,200}shall be included in all copies",
     "isc-permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "bsd-permission": "redistribution and use in source and binary forms",
     "bsd-source": "redistributions of source code must retain",
@@ -87,9 +87,9 @@ SENTENCES = {
     "unlicense-release": "free and unencumbered software released into the public domain",
     "public-domain": "(?<!not )(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
     "gnu-no-warranty": "distributed in the hope that it will be useful but without any warranty",
-    "as-is": "provided .*as is .*warrant(?:y|ies)",
-    "no-liability": "in no event (?:shall|will) .* liable",
-    "no-copying": "(?:no part of .* may|may not) be (?:reproduced|copied) .*without .*permission",
+    "as-is": "provided .{0,200}as is .{0,200}warrant(?:y|ies)",
+    "no-liability": "in no event (?:shall|will) .{0,200} liable",
+    "no-copying": "(?:no part of .{0,200} may|may not) be (?:reproduced|copied) .{0,200}without .{0,200}permission",
     "all-rights-reserved": "all rights reserved",
     "grants-other": "(?<!not )(?<!never )(?<!longer )licensed under|spdx license identifier",
     "copyright": "^copyright",
