@@ -42,7 +42,8 @@ def places_with_shared_keys(
 ) -> DataFrame:
     """For each `owner` and `checksum` with any: the `words` whose indexed key occurs again, indexed or as a probe.
 
-    `keys_of` reads slices of `texts`. `indexed` and `probes` are the expected numbers of keys, which size the buckets.
+    `keys_of` reads slices of `texts`, which must be scanned or sorted, so that a task that is run again packs the
+    same parcels. `indexed` and `probes` are the expected numbers of keys, which size the buckets.
     """
     rest = _REST[key_bytes]
     volume = (indexed + probes) * rest.itemsize + indexed * PLACE.itemsize

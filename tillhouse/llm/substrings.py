@@ -35,7 +35,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove from each `text` every run of `window` words that also starts anywhere else, in the same text or not.
 
     Words are separated by ASCII white space and compared as written. No occurrence is spared. Adds `n_words`,
-    `n_removed`, `repeats` (the maximal ranges of removed words, end exclusive) and `kept_text`.
+    `n_removed`, `repeats` (the maximal ranges of removed words, end exclusive) and `kept_text`. `docs` is read
+    three times, and should be a stored table.
 
     Every row gives one row. The integer `doc_id` may be null or repeated; a repeated row is another occurrence of
     its text. Null, empty and short texts stay as they are, and long ones are read whole. Other columns pass
@@ -58,7 +59,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     hits = _stored_alone(places_with_shared_keys(narrow(keyed, *OWNER), anchors, 8, words // block, words))
 
     extended = (hits.agg(F.sum(F.size("words"))).first()[0] or 0) * block
-    hit_texts = narrow(keyed.join(hits.withColumnsRenamed(names), owner), *OWNER, "words")
+    hit_texts = narrow(keyed.join(hits.withColumnsRenamed(names), owner).sortWithinPartitions(owner), *OWNER, "words")
     repeats = places_with_shared_keys(hit_texts, partial(_extensions, block=block, window=window), 16, extended, 0)
 
     report = text_function(partial(_report, window=window), _REPORT)("text", names["words"])
