@@ -1,13 +1,89 @@
-"""The corpus jobs on the sample tables."""
+"""The corpus jobs on the sample tables, against SQL, brute force or held-out labels."""
 
+import hashlib
+import zlib
+from pathlib import Path
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, sample_tables
+from tests.llm.test_pii import plain_spans
+from tests.llm.test_simhash import brute_force_components, plain_fingerprint
+from tests.llm.test_token_counts import library_counts
 from tillhouse.definitions import Definitions
 from tillhouse.llm import jobs
+from tillhouse.llm.pii_patterns import PATTERN_KINDS
+
+DATA_DIR = sample_tables("sf0.01")
+
+
+def column(table, key, name):
+    rows = pq.read_table(Path(DATA_DIR, f"{table}.parquet")).sort_by(key)
+    return dict(zip(rows[key].to_pylist(), rows[name].to_pylist(), strict=True))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    return column("documents", "doc_id", "text")
 
 
 @pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.repeated_passages])
 def test_job_matches_its_sql(spark, job):
-    data_dir = sample_tables("sf0.01")
-    assert_matches_sql(job(spark, data_dir), Definitions().statement(job.__name__), data_dir)
+    assert_matches_sql(job(spark, DATA_DIR), Definitions().statement(job.__name__), DATA_DIR)
+
+
+def test_neighbours_reach_the_recall(spark):
+    vectors = column("embeddings", "vec_id", "embedding")
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+    nearest = {q: ids[np.argsort(np.linalg.norm(matrix - vectors[q], axis=1))[1:11]] for q in ids[ids % 100 == 0]}
+    found = jobs.embedding_neighbours(spark, DATA_DIR)
+    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert sum(row.vec_id in nearest[row.query_id] for row in found.collect()) >= 0.9 * 10 * len(nearest)
+
+
+def test_simhash_groups(spark, texts):
+    ids, prints = list(texts), list(map(plain_fingerprint, texts.values()))
+    groups = zip(ids, prints, brute_force_components(prints, 2), strict=True)
+    expected = [(doc_id, f"{value:016x}", ids[least]) for doc_id, value, least in groups]
+    assert jobs.simhash_groups(spark, DATA_DIR).sort("doc_id").collect() == expected
+
+
+def test_toxicity_on_the_held_out_labels(spark, texts):
+    labels, rows = column("labels", "doc_id", "toxic"), sorted(jobs.toxicity_scores(spark, DATA_DIR).collect())
+    assert [row[:2] for row in rows] == [(doc_id, zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id in texts]
+    outcomes = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
+    caught, missed, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
+    assert caught >= 2 * missed and caught >= 10 * false_alarms
+
+
+def test_personal_data(spark, texts):
+    for row in jobs.personal_data(spark, DATA_DIR).collect():
+        base = plain_spans(texts[row.doc_id])
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in base]
+        assert row[1:5] == tuple(sum(kind == wanted for kind, *_ in base) for wanted in PATTERN_KINDS)
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span.startswith(PATTERN_KINDS)] == listed
+        assert not row.spans or any(map(str.isdigit, texts[row.doc_id]))
+
+
+def test_token_counts(spark, texts):
+    counts = dict(zip(texts, library_counts(texts.values()), strict=True))
+    expected = [(doc_id, len(texts[doc_id].encode()), count, count > 2048) for doc_id, count in counts.items()]
+    assert sorted(jobs.document_token_counts(spark, DATA_DIR).collect()) == expected
+
+
+def test_languages_of_pages_and_of_documents_whose_label_is_held_out(spark, tmp_path):
+    docs, pages = (jobs.read_table(spark, DATA_DIR, name) for name in ("documents", "pages"))
+    docs = docs.selectExpr("doc_id", "text", "source", "IF(hash(text) > 0, lang, NULL) AS lang")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    labels, rows = column("documents", "doc_id", "lang"), jobs.corpus_languages(spark, str(tmp_path)).collect()
+    assert len(rows) == len(labels) + pages.count()
+    assert np.mean([row.lang == labels.get(row.doc_id, row.declared) for row in rows]) > 0.99
+
+
+def test_licences(spark, texts):
+    for row in jobs.document_licenses(spark, DATA_DIR).collect():
+        assert bool(row.licenses) == any(cue in texts[row.doc_id] for cue in ("License", "All rights reserved."))
