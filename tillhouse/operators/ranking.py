@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ARRIVAL
 
-# A band spans about 1.6% of a value, so even 38-digit numbers of both signs fill under 12,000 bands.
-_BANDS_PER_LOG_UNIT = 64
+# A band spans about 0.2% of any value above the finest. Scores from 0 to 1 so fill thousands of bands, and even
+# 38-digit numbers of both signs under 100,000.
+_BANDS_PER_LOG_UNIT = 512
+_FINEST_VALUE = 1e-4
 
 
 def top_per_group(
@@ -36,7 +38,7 @@ def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
     ranked within narrow logarithmic bands, and only the bands' totals are summed in one place.
     """
     number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number) / _FINEST_VALUE) * _BANDS_PER_LOG_UNIT)
     ties = rows.filter(number.isNotNull()).groupBy(value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
 
     def rows_ahead(window) -> Column:

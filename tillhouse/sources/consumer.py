@@ -15,9 +15,9 @@ REFRESH_INTERVAL = "1 minute"
 _REGISTERING_HANDLER = threading.Lock()
 
 
-def share_progress(batch: str, other: str) -> bool:
-    """Whether two batch names come from the same saved progress."""
-    return batch.rpartition("-")[2] == other.rpartition("-")[2]
+def progress_of(batch: str) -> str:
+    """The identity of the saved progress that a batch name comes from."""
+    return batch.rpartition("-")[2]
 
 
 @dataclass(frozen=True)

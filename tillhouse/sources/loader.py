@@ -15,7 +15,7 @@ from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import totals_without_match
 from tillhouse.schemas import INTEGER, TEXT, TIME, record
 from tillhouse.session import cached, run_together
-from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, share_progress
+from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, progress_of
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.files import FileInfo
 from tillhouse.sources.intake import OpenFiles, is_hidden
@@ -52,6 +52,7 @@ class FeedLoader:
         self.raw = warehouse.raw(feed.raw_table)
         self.log = AppendOnlyTable(warehouse.root / f"ops/load_log/{feed.name}", LOAD_LOG)
         self._progress = warehouse.root / f"ops/progress/load_{feed.name}/{_digest(landing.root.uri)}"
+        self._other_entries: dict[str, list[str]] = {}
 
     def drain(self) -> DataFrame:
         """Load the files that are waiting, then stop. Returns their rows of the load log."""
@@ -87,6 +88,7 @@ class FeedLoader:
             handle([FileInfo(*row) for row in rows.collect() if not is_hidden(row.name)], load)
 
         self._log_imported_files()
+        self._other_entries.clear()
         return Consumer(self.landing.arrivals(self.feed), self._progress / "stream", on_arrival)
 
     def _load(self, files: list[FileInfo], load: str, now: datetime) -> list[str]:
@@ -131,7 +133,9 @@ class FeedLoader:
 
     def _outcomes(self, files: DataFrame, batch: str) -> DataFrame:
         # Progress is saved per landing area and never repeats a file, so only other log entries can match.
-        earlier = self.log.read([part for part in self.log.parts() if not share_progress(part, batch)])
+        if (progress := progress_of(batch)) not in self._other_entries:
+            self._other_entries[progress] = [part for part in self.log.parts() if progress_of(part) != progress]
+        earlier = self.log.read(self._other_entries[progress])
         known = earlier.filter("outcome <> 'skipped'").selectExpr("file_name", "true AS is_known")
         return files.join(known, "file_name", "left").selectExpr(
             "file_name",

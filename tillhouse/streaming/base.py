@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, share_progress
+from tillhouse.sources.consumer import REFRESH_INTERVAL, Consumer, progress_of
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -48,8 +48,8 @@ class IncrementalRefresh(ABC):
         A stream knows raw files by their full path, so it takes them all for new after the warehouse has moved, as
         it does after losing its saved progress.
         """
-        state, source = self.warehouse.root / f"ops/state/{self.name}", self.warehouse.raw(self.raw_table).location.uri
-        if (state / "_source").settle(source) != source or not share_progress((state / "_first").settle(batch), batch):
+        source = f"{self.warehouse.raw(self.raw_table).location.uri} {progress_of(batch)}"
+        if (self.warehouse.root / f"ops/state/{self.name}/_source").settle(source) != source:
             raise RuntimeError(
                 f"the warehouse has moved or {self.name} has lost its progress, so rows would be counted twice; "
                 f"to start afresh, clear ops/progress/{self.name}, ops/state/{self.name} and the stream's output"
