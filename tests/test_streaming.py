@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -141,6 +142,24 @@ def test_repeating_a_merge_that_once_failed_loses_no_later_row(monkeypatch, spar
     assert tuples(current_orders(warehouse).read(), "partner_order_id") == [(1,), (2,)]
 
 
+def test_a_merge_that_is_killed_while_a_partition_is_swapped_loses_no_row(monkeypatch, warehouse):
+    append(warehouse, ORDERS, partner_order(1, "2025-01-01", load=1))
+    PartnerRefresh(warehouse).drain()
+    append(warehouse, ORDERS, partner_order(2, "2025-01-01", load=2))
+    fail_once(monkeypatch, PartitionedTable, "update", after=True)
+    drain_until_stopped(PartnerRefresh(warehouse))
+
+    # What Spark leaves when it has removed the old partition and not yet moved the new one in.
+    table = Path(warehouse.root.path, "ref/partner_orders_current")
+    (aside := table / ".spark-staging-0").mkdir()
+    (aside / "_SUCCESS").touch()
+    (table / "day=2025-01-01").rename(aside / "day=2025-01-01")
+
+    (refresh := PartnerRefresh(warehouse)).drain()
+    assert tuples(refresh.orders.read(), "partner_order_id") == [(1,), (2,)]
+    assert tuples(refresh.kpis.read(), "orders") == [(2,)]
+
+
 def test_a_small_merge_reads_and_writes_as_much_with_ten_times_the_history(spark, tmp_path):
     def versions(ids, load):
         return ids.selectExpr(

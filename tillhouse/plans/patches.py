@@ -13,7 +13,7 @@ from tillhouse.operators.joins import join_matching_nulls
 from tillhouse.operators.pruning import rows_with_keys
 from tillhouse.schemas import INTEGER, MONTHLY_TABLES, STORED_TABLES, record
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import read_table, staged
+from tillhouse.sources.tables import MONTH, read_table, staged
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -61,17 +61,16 @@ class Patches:
 
         self.record(table, both_sides)
         added = self.changes(table).filter("copies > 0").drop("copies")
-        staging, schema, time = self.folder / f"staging/{table}", STORED_TABLES[table], MONTHLY_TABLES.get(table)
-        if time and (months := [month for (month,) in self.net(table).select(month_of(time)).distinct().collect()]):
-            stored = self.warehouse.months(table)
 
-            def renewed_months() -> DataFrame:
-                return scope.outside(stored.read(months), table).union(added.withColumn("month", month_of(time)))
+        def renewed(stored: DataFrame) -> DataFrame:
+            return scope.outside(stored.select(*added.columns), table).union(added)
 
-            with staged(staging, stored.schema, renewed_months) as rows:
-                stored.overwrite(months, rows)
-        elif not time and not self.net(table).isEmpty():
-            with staged(staging, schema, lambda: scope.outside(self.warehouse.read(table), table).union(added)) as rows:
+        if time := MONTHLY_TABLES.get(table):
+            months = [month for (month,) in self.net(table).select(month_of(time)).distinct().collect()]
+            self.warehouse.months(table).update(months, lambda rows: renewed(rows).withColumn(MONTH, month_of(time)))
+        elif not self.net(table).isEmpty():
+            staging = self.folder / f"staging/{table}"
+            with staged(staging, added.schema, lambda: renewed(self.warehouse.read(table))) as rows:
                 self.warehouse.replace(table, rows)
         done.make_folder()
 

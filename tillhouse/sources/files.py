@@ -68,11 +68,11 @@ class Location:
         if not self.exists():
             self._file_system.mkdirs(self._hadoop_path)
 
-    def children(self) -> Iterator[str]:
-        """The names in this folder, without those that Spark treats as hidden; none if it is missing."""
+    def children(self, prefix: str = "") -> Iterator[str]:
+        """The names in this folder that have `prefix`, or else that Spark does not hide; none if it is missing."""
         if self.exists():
             names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-            yield from (name for name in names if not name.startswith(("_", ".")))
+            yield from (name for name in names if (name.startswith(prefix) if prefix else name[0] not in "_."))
 
     def files(self, prefix: str, skip: re.Pattern) -> Iterator[FileInfo]:
         """The files at any depth, hidden or not, named by `prefix` and their path here; none that match `skip`."""

@@ -84,7 +84,7 @@ class AppendOnlyTable:
     time: str | None = None
 
     def parts(self) -> list[str]:
-        return sorted(name.removeprefix("part=") for name in self.location.children() if name.startswith("part="))
+        return sorted(name.removeprefix("part=") for name in self.location.children("part="))
 
     def has(self, part: str) -> bool:
         return self._folder(part).exists()
@@ -172,7 +172,7 @@ class PartitionedTable:
         return read_table(self.location, self.schema, () if partitions is None else folders)
 
     def overwrite(self, partitions: Sequence, rows: DataFrame) -> None:
-        """Replace `partitions` with their share of `rows`, which must be stored or cached. Safe to repeat.
+        """Replace `partitions` with their share of `rows`, which are read twice. Safe to repeat.
 
         Spark's dynamic overwrite passes over a partition that it has no row for, so one that has lost all its rows
         is then overwritten by itself, with none.
@@ -192,6 +192,18 @@ class PartitionedTable:
         with cached(totals):
             self.overwrite(partitions, totals)
 
+    def update(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
+        """`overwrite` with what `change` makes of the partitions' own rows, writing each row once.
+
+        Spark writes all new partitions aside before it swaps them in, one by one. A stop in the middle of a swap
+        leaves one lying aside, so that is put in place first. `change` must do no more when applied twice.
+        """
+        for aside in (self.location / name for name in self.location.children(".spark-staging-")):
+            if (aside / "_SUCCESS").exists():
+                for folder in set(aside.children()) - set(self._folders()):
+                    (aside / folder).publish_as(self.location / folder)
+        self.overwrite(partitions, change(self.read(partitions)))
+
     def _write(self, rows: DataFrame, partition_count: int) -> None:
         """Small partitions are dealt out whole. Once the rows would fill several files, ranges split the large ones."""
         order, files = [self.partition, self.sorted_by], estimated_bytes(rows) // _BYTES_PER_FILE
@@ -201,7 +213,7 @@ class PartitionedTable:
         writer.partitionBy(self.partition).parquet(self.location.path)
 
     def _folders(self, partitions: Iterable | None = None) -> list[str]:
-        present = {name for name in self.location.children() if name.startswith(f"{self.partition}=")}
+        present = set(self.location.children(f"{self.partition}="))
         if partitions is not None:
             present &= {f"{self.partition}={value}" for value in partitions}
         return sorted(present)

@@ -1,11 +1,11 @@
 """Stored current-state tables: the latest version of each key, upserted into plain Parquet.
 
-A merge reads only the files and pages whose keys may be in the batch, and rewrites only the partitions in which
-a change won. Its cost so follows the batch, not the table's history.
+A merge reads only the files and pages whose keys may be in the batch, and rewrites, once, only the partitions in
+which a change won. Its cost so follows the batch, not the table's history.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property
 
@@ -74,41 +74,35 @@ class CurrentTable:
             actions = materialize(merged.filter("action <> 'untouched'").select(self.key, "action"))
         return join_matching_nulls(self.read(), actions, [self.key], "left").fillna({"action": "untouched"})
 
-    @contextmanager
-    def staged_merge(self, changes: DataFrame, batch: str) -> Iterator[DataFrame]:
-        """The `upsert_newer_wins` result for the keys of `changes`, and for all rows of its `changed_partitions`.
+    def staged_merge(self, changes: DataFrame, batch: str) -> AbstractContextManager[DataFrame]:
+        """The `upsert_newer_wins` result for the keys of `changes`.
 
         The enclosed block must `publish` it, and update whatever depends on it. The result is on disk before
-        the table is touched and stays there until the block has succeeded. So a failure at any point loses
-        no row, and a retry of `batch` still learns which rows were replaced after the table has lost them.
-        A failed merge must be retried before the next. One that has succeeded may be repeated at any time.
+        the table is touched and stays there until the block has succeeded. So a retry of `batch` still learns
+        which rows were replaced after the table has lost them. A failed merge must be retried before the next.
+        One that has succeeded may be repeated at any time.
         """
         changes = changes.withColumn(self.partition, self._partition_of_row())
         schema = record(self._schema, action=TEXT, replaced=self._schema)
-        with ExitStack() as held, staged(self._staging / batch, schema, lambda: self._merged(changes, held)) as merged:
-            held.close()
-            yield merged
+        return staged(self._staging / batch, schema, lambda: self._merged(changes))
 
-    def changed_partitions(self, merged: DataFrame) -> list:
-        """The partitions that a merge adds a row to or takes one from."""
-        both = F.array_compact(F.array(self.partition, f"replaced.{self.partition}"))
-        return [value for (value,) in written_rows(merged).select(F.explode(both)).distinct().collect()]
+    def publish(self, merged: DataFrame) -> None:
+        """Rewrite the partitions that a `staged_merge` adds a row to or takes one from. Safe to repeat."""
+        written, both = written_rows(merged), F.array_compact(F.array(self.partition, f"replaced.{self.partition}"))
+        partitions = [value for (value,) in written.select(F.explode(both)).distinct().collect()]
 
-    def publish(self, merged: DataFrame, partitions: Sequence | None = None) -> None:
-        """Rewrite the `changed_partitions` of a `staged_merge`, which a caller that has them may pass."""
-        self._table.overwrite(self.changed_partitions(merged) if partitions is None else partitions, merged)
+        def with_changes(stored: DataFrame) -> DataFrame:
+            return union_all([join_matching_nulls(stored, written.select(self.key), [self.key], "left_anti"), written])
+
+        self._table.update(partitions, with_changes)
 
     def _partition_of_row(self) -> Column:
         return self._buckets.of(self.key)
 
-    def _merged(self, changes: DataFrame, held: ExitStack) -> DataFrame:
-        if not self._table.exists():
-            return upsert_newer_wins(self._table.read(), changes, [self.key])
-        contested = rows_with_keys(self._table.read(), changes.select(self.key))
-        decided = held.enter_context(cached(upsert_newer_wins(contested, changes, [self.key])))
-        neighbours = self._table.read(self.changed_partitions(decided))
-        untouched = join_matching_nulls(neighbours, decided.select(self.key), [self.key], "left_anti")
-        return union_all([decided, untouched.withColumn("action", F.lit("untouched"))])
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        stored = self._table.read()
+        contested = rows_with_keys(stored, changes.select(self.key)) if self._table.exists() else stored
+        return upsert_newer_wins(contested, changes, [self.key])
 
 
 class DailyCurrentTable(CurrentTable):

@@ -8,8 +8,9 @@ from tillhouse.operators.pruning import rows_with_keys
 from tillhouse.plans import refined
 from tillhouse.plans.regions import stored_regions
 from tillhouse.schemas import INTEGER, STORED_TABLES, TRANSACTION, record
+from tillhouse.session import cached
 from tillhouse.sources.feeds import SALES_TX
-from tillhouse.sources.tables import PartitionedTable, staged
+from tillhouse.sources.tables import PartitionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import IncrementalRefresh
 from tillhouse.streaming.current import BUCKETS, Buckets, DailyCurrentTable
@@ -33,10 +34,8 @@ class CustomerRefresh(IncrementalRefresh):
         self.transactions = DailyCurrentTable(
             warehouse, "ref/sales_tx_current", TRANSACTION, key="order_id", sorted_by="customer_id", time="order_ts"
         )
-        table = "ref/customers_current"
-        self._customers = PartitionedTable(warehouse.root / table, _CUSTOMERS, "bucket", "customer_id")
+        self._customers = PartitionedTable(warehouse.root / "ref/customers_current", _CUSTOMERS, "bucket", "customer_id")
         self._buckets = Buckets(self._customers.location, buckets)
-        self._staging = warehouse.root / f"ops/staging/{table}"
 
     def customers(self) -> DataFrame:
         return self._customers.read().drop("bucket")
@@ -44,17 +43,19 @@ class CustomerRefresh(IncrementalRefresh):
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
         with self.transactions.staged_merge(rows, batch) as merged:
             self.transactions.publish(merged)
-            ids = written_rows(merged).selectExpr("explode(array(customer_id, replaced.customer_id)) AS id").dropna()
-            buckets = ids.selectExpr("string(id) AS id").select(self._buckets.of("id")).distinct()
-            buckets = [bucket for (bucket,) in buckets.collect()]
-            with staged(self._staging / batch, _CUSTOMERS, lambda: self._renewed(buckets, merged)) as renewed:
-                self._customers.overwrite(buckets, renewed)
-
-    def _renewed(self, buckets: list[int], merged: DataFrame) -> DataFrame:
-        corrected = replaced_rows(merged).select("customer_id").dropna()
-        orders = union_all([written_rows(merged), rows_with_keys(self.transactions.read(), corrected)])
-        fresh = refined.customers(refined.with_region(orders, stored_regions(self.warehouse.root / "raw")))
-        corrected = corrected.selectExpr("string(customer_id) AS customer_id")
-        kept = self._customers.read(buckets).join(corrected, "customer_id", "left_anti")
-        combined = refined.combined_customers(union_all([kept, fresh]))
-        return combined.withColumn("bucket", self._buckets.of("customer_id"))
+            corrected = replaced_rows(merged).select("customer_id").dropna()
+            orders = union_all([written_rows(merged), rows_with_keys(self.transactions.read(), corrected)])
+            orders = refined.with_region(orders, stored_regions(self.warehouse.root / "raw"))
+            with cached(refined.customers(orders)) as fresh:
+                self._fold_in(fresh, corrected.selectExpr("string(customer_id) AS customer_id"))
+
+    def _fold_in(self, fresh: DataFrame, corrected: DataFrame) -> None:
+        """Combine `fresh` rows with the stored ones, except those of `corrected` customers. Safe to repeat."""
+        bucket = self._buckets.of("customer_id")
+
+        def combined(stored: DataFrame) -> DataFrame:
+            kept = stored.join(corrected, "customer_id", "left_anti")
+            return refined.combined_customers(union_all([kept, fresh])).withColumn("bucket", bucket)
+
+        buckets = union_all([fresh, corrected]).select(bucket).distinct().collect()
+        self._customers.update([number for (number,) in buckets], combined)

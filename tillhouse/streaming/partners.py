@@ -5,8 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import falls_on
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import affected_days
 from tillhouse.plans import kpis, refined
 from tillhouse.schemas import DATE, INTEGER, PARTNER_ORDER, TEXT, TOTAL_MONEY, record
@@ -75,23 +73,15 @@ class PartnerRefresh(IncrementalRefresh):
                 self.log.add(batch, NO_KEYED_ROWS)
                 return []
             with self.orders.staged_merge(changes, batch) as merged:
-                rewritten = self.orders.changed_partitions(merged)
                 days, _ = run_together(
                     changes.sparkSession,
-                    lambda: self._renew_days(changes, merged, rewritten),
-                    lambda: self.orders.publish(merged, rewritten),
+                    lambda: [day for (day,) in affected_days(changes, merged, "event_ts").select("day").collect()],
+                    lambda: self.orders.publish(merged),
                 )
+                self.kpis.renew(days, kpis.partner_totals(self.orders.read_days(days)))
                 self.log.add(batch, REFRESHED.format(keyed_rows, len(days)), keyed_rows, len(days))
         return days
 
-    def _renew_days(self, changes: DataFrame, merged: DataFrame, rewritten: list[date]) -> list[date]:
-        # The merge holds every current order of the days that it rewrites, and leaves the other days' files alone.
-        days = [day for (day,) in affected_days(changes, merged, "event_ts").select("day").collect()]
-        unchanged = self.orders.read_days(sorted(set(days) - set(rewritten)))
-        orders = union_all([merged.filter(falls_on("event_ts", rewritten)).drop("day"), unchanged])
-        self.kpis.renew(days, kpis.partner_totals(orders))
-        return days
-
 
 class StandingRefresh:
     """From landing folder to KPIs: loads partner files as they land and applies them with `PartnerRefresh`.
