@@ -54,6 +54,14 @@ def test_held_out_texts_and_odd_rows(spark, bounds):
     assert all(row.evidence[0].doc_id % 5 == 0 for row in flagged)
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    texts, harmless = corpus(300), prose(random.Random(1), 200, 10**6)
+    texts += [" ".join([*harmless, *INSULTS, str(copy)]) for copy in range(40)]
+    known = labels(spark, ((number, int(number % 5 == 0 or number >= 300)) for number in range(340)))
+    scores = score_toxicity(documents(spark, [*texts, " ".join(harmless)]), known)
+    assert scores.filter("doc_id = 340").first().score < 0.1
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
     assert score_toxicity(documents(spark, ["zurfle"]), labels(spark, [])).collect() == [(0, 0.5, [], [])]

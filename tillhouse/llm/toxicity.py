@@ -5,7 +5,8 @@ therefore the telling words, which are significantly commoner in toxic examples
 pools: one of all telling words and one of all others. Through the pools, texts that are as dense in abuse are near
 each other even if they choose different words. A term weighs the square root of its count times its IDF.
 
-1. The labelled sample is aggregated by word to choose the terms.
+1. The labelled sample is aggregated by word to choose the terms. Each toxic example backs only its few most telling
+   words, since every word of a toxic text that has many copies would otherwise look telling.
 2. One pass counts the terms in every whole text. Document frequencies come from all documents.
 3. The examples go into a block-max inverted index, which is broadcast. Each document's nearest vote, weighted by
    closeness.
@@ -36,11 +37,13 @@ MAX_TERMS = 20_000
 _LEAST_LIFT = 3
 _SIGNIFICANT = 15.1
 _LONGEST_TERM = 100
+_WORDS_BACKED = 3
 
 _POOLS = 2
 _TELLING_POOL_BOOST = 4.0
 _DISTANCE_FLOOR = 0.1
-_VERDICT = """struct<vote: double, terms: array<string>,
+_SEARCHES_PER_TASK = 50_000
+_BALLOT = """struct<vote: double, terms: array<string>,
     evidence: array<struct<doc_id: long, similarity: double, examples: long, toxic: long>>>"""
 
 
@@ -69,22 +72,21 @@ def score_toxicity(
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = materialize(bounded_sample(labels, max_examples, "doc_id"))
 
-    terms = _telling_words(texts.join(F.broadcast(sample), "doc_id"), max_terms)
-    vocabulary = share(spark, Vocabulary(terms))
-    count = text_function(lambda batch: vocabulary.value.count(batch), "array<struct<term: int, count: int>>")
-    counted = materialize(texts.select("doc_id", count("text").alias("counts")))
+    examples = materialize(texts.join(F.broadcast(sample), "doc_id"))
+    terms = _backed(_significant_words(examples, max_terms), examples.filter("toxic = 1"))
+    counted = materialize(_counted(texts, terms))
 
     entries = _distinct_examples(counted, sample, max_postings)
     voters = share(spark, Voters(entries.toArrow(), terms, _inverse_frequencies(counted, len(terms)), neighbours))
-    judge = batch_function(lambda counts, left_out: voters.value.judge(counts, left_out), _VERDICT)
+    judge = batch_function(lambda counts, left_out: voters.value.judge(counts, left_out), _BALLOT)
 
     by_label = entries.selectExpr("counts", "stack(2, 1, toxic, 0, examples - toxic) AS (label, weight)")
-    trials = by_label.filter("weight > 0").repartition("counts").withColumn("verdict", judge("counts", "label"))
-    slope, offset = _logistic_fit(trials.groupBy(F.round("verdict.vote", 2), "label").sum("weight").collect())
+    trials = _spread(by_label.filter("weight > 0")).withColumn("ballot", judge("counts", "label"))
+    slope, offset = _logistic_fit(trials.groupBy(F.round("ballot.vote", 2), "label").sum("weight").collect())
 
-    judged = counted.withColumn("verdict", judge("counts", F.lit(None).cast("int")))
-    score = 1 / (1 + F.exp(-slope * F.col("verdict.vote") - offset))
-    return judged.select("doc_id", score.alias("score"), "verdict.terms", "verdict.evidence")
+    judged = _spread(counted).withColumn("ballot", judge("counts", F.lit(None).cast("int")))
+    score = 1 / (1 + F.exp(-slope * F.col("ballot.vote") - offset))
+    return judged.select("doc_id", score.alias("score"), "ballot.terms", "ballot.evidence")
 
 
 class Vocabulary:
@@ -121,15 +123,15 @@ class Voters:
         self._index = BlockMaxIndex(rows, numbers, self._unit_weights(numbers, counts, rows), len(idf))
 
     def judge(self, counts: pa.ListArray, left_out: pa.Array) -> list[dict]:
-        """A verdict for each row. An example that is to be judged by the others gives its own label as `left_out`."""
-        verdict = lru_cache(None)(self._verdict)
-        return list(map(verdict, _keys(counts), left_out.to_pylist()))
+        """A ballot for each row. An example that is to be judged by the others gives its own label as `left_out`."""
+        ballot = lru_cache(None)(self._ballot)
+        return list(map(ballot, _keys(counts), left_out.to_pylist()))
 
     def _unit_weights(self, numbers: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
         weights = np.sqrt(counts) * self._idf[numbers]
         return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
-    def _verdict(self, key: bytes, own_label: int | None) -> dict:
+    def _ballot(self, key: bytes, own_label: int | None) -> dict:
         numbers, counts = np.frombuffer(key, ">i4").reshape(2, -1).astype(np.int64)
         weights = self._unit_weights(numbers, counts, np.zeros_like(numbers))
         nearest, cosines = self._index.nearest(numbers, weights, self._neighbours + 1)
@@ -162,8 +164,26 @@ def _distinct_words(texts: pa.Array) -> pa.ListArray:
     return grouped(pa.array(words.spaced.phrases(first, first + 1), pa.string()), rows[first], len(texts))
 
 
-def _telling_words(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words most surely tied to the toxic label. Each text also holds the empty word, which gives the totals."""
+def _counted(texts: DataFrame, terms: list[str]) -> DataFrame:
+    vocabulary = share(texts.sparkSession, Vocabulary(terms))
+    count = text_function(lambda batch: vocabulary.value.count(batch), "array<struct<term: int, count: int>>")
+    return texts.select("doc_id", count("text").alias("counts"))
+
+
+def _spread(queries: DataFrame) -> DataFrame:
+    """Deal out by rows, since a few bytes of counts stand for a whole search."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return queries.repartition(max(queries.count() // _SEARCHES_PER_TASK, cores))
+
+
+def _backed(words: list[str], toxic_examples: DataFrame) -> list[str]:
+    """Those of `words`, which are most telling first, that are among the first few of some toxic example."""
+    backed = _counted(toxic_examples, words).select(F.explode(F.slice("counts.term", 1, _WORDS_BACKED))).distinct()
+    return [words[number] for (number,) in sorted(backed.collect()) if number < len(words)]
+
+
+def _significant_words(examples: DataFrame, max_terms: int) -> list[str]:
+    """The words tied to the toxic label, surest first. Each text also holds the empty word, which gives the totals."""
     held = examples.select("toxic", text_function(_distinct_words, "array<string>")("text").alias("words"))
     held = held.select("toxic", F.explode(F.array_append("words", "")).alias("word"))
     held = held.filter(F.length("word") <= _LONGEST_TERM).groupBy("word")
