@@ -1,14 +1,12 @@
 """How likely a text is in each language, by naive Bayes over hashed byte trigrams of its lower-cased words."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, grouped, records
-from tillhouse.llm.tasks import is_drawn, text_or_empty, text_slices
+from tillhouse.llm.tasks import Slices, is_drawn, map_texts, text_or_empty
 from tillhouse.llm.words import ALPHABETIC, Words, unicode_folded
 
 UNDETERMINED = "und"
@@ -60,7 +58,7 @@ def fit_language_model(
         number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         fraction = F.get(F.lit([examples_per_language / size for size in sizes.values()]), number)
         examples = labelled.filter(is_drawn(fraction, "text")).select(number.alias("language"), "text")
-        cells = examples.mapInArrow(lambda batches: _tally(batches, len(sizes)), "cell long, count long")
+        cells = map_texts(examples, lambda slices: _tally(slices, len(sizes)), "cell long, count long")
         tally = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts.flat[tally["cell"].to_numpy()] = tally["count"].to_numpy()
     return LanguageModel(list(sizes), counts)
@@ -76,9 +74,9 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(hashed, bounds[1:][has_words] - 1).astype(np.int64), np.diff(bounds) - has_words
 
 
-def _tally(batches: Iterator[pa.RecordBatch], languages: int) -> Iterator[pa.RecordBatch]:
+def _tally(slices: Slices, languages: int) -> Slices:
     counts = np.zeros(languages * _TRIGRAMS, np.int64)
-    for rows in text_slices(batches):
+    for rows in slices:
         trigrams, sizes = _trigrams(rows["text"])
         np.add.at(counts, np.repeat(rows["language"].to_numpy(), sizes) * _TRIGRAMS + trigrams, 1)
     yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import changes, grouped
-from tillhouse.llm.tasks import text_slices
+from tillhouse.llm.tasks import Slices, map_texts
 
 # The columns that name a text, and a word of it.
 OWNER = ["owner", "checksum"]
@@ -49,13 +49,13 @@ def places_with_shared_keys(
     volume = (indexed + probes) * rest.itemsize + indexed * PLACE.itemsize
     buckets = max(volume // _BUCKET_BYTES, _BUCKETS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_packed, buckets=buckets), _parcels(map(keys_of, text_slices(batches))))
+    def pack(slices: Slices) -> Slices:
+        return map(partial(_packed, buckets=buckets), _parcels(map(keys_of, slices)))
 
     def match(bucket: pa.Table) -> pa.Table:
         return _matched(bucket, rest)
 
-    packed = texts.mapInArrow(pack, "bucket long, indexed binary, places binary, probes binary, settled binary")
+    packed = map_texts(texts, pack, "bucket long, indexed binary, places binary, probes binary, settled binary")
     found = packed.groupBy("bucket").applyInArrow(match, "owner long, checksum int, words array<int>")
     return found.groupBy(OWNER).agg(F.flatten(F.collect_list("words")).alias("words"))
 

@@ -1,7 +1,7 @@
 """Running numpy code over the texts of a DataFrame, in slices of bounded size, with small models shared to it."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# A task works on this much text at a time, plus at most one longer text, which is never cut.
+# A task works on about this much text at a time, plus at most one longer text, which is never cut.
 SLICE_BYTES = 2**20
 
+Slices = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 2**40
 
 
@@ -33,13 +36,15 @@ def batch_function(kernel: Callable[..., pa.Array | list], result_type: str) ->
 
 def text_function(kernel: Callable[..., pa.Array | list], result_type: str) -> Callable[..., Column]:
     """Like `batch_function` for a first argument that is a text. The kernel gets small slices and no null text."""
+    _prefer_small_batches(SparkSession.active())
     function = _column_function(kernel, result_type, _slices)
     return lambda text, *others: function(text_or_empty(text), *others)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in slices of bounded size, going by their non-null column `text`."""
-    return (batch[part] for batch in batches for part in _slices(batch["text"]))
+def map_texts(rows: DataFrame, kernel: Callable[[Slices], Slices], schema: str) -> DataFrame:
+    """Run `kernel` once per task, over its rows in slices of bounded size by their non-null column `text`."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda task: kernel(each[part] for each in task for part in _slices(each["text"])), schema)
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
@@ -76,13 +81,23 @@ def bounded_sample(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame
     return likely.orderBy(_draw(*keys), *keys).limit(size)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few slices at a time.
+
+    A batch is held several times over, in the JVM and in the worker, and by default may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def _draw(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit("draw"), *keys), F.lit(_DRAWS))
 
 
 def _slices(texts: pa.Array) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    total = ends.max(initial=0) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / SLICE_BYTES) // total)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
