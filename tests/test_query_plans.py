@@ -16,7 +16,17 @@ from tillhouse.plans import kpis
 from tillhouse.plans.datasets import Datasets
 from tillhouse.quality import jobs as quality
 from tillhouse.schemas import PARTNER_ORDER
-from tillhouse.session import CHECKPOINT_SETTING, materialize, release, scratch_folder, size_shuffles
+from tillhouse.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_step,
+    release,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    size_shuffles,
+)
+from tillhouse.sources.tables import with_room
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -96,6 +106,36 @@ def test_released_scratch_space_is_gone(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_scope_frees_its_own_copies_and_no_others(spark):
+    def folder_of(copy):
+        return Path(copy.inputFiles()[0].removeprefix("file:")).parent
+
+    def build():
+        inner.extend(run_together(spark, lambda: materialize(earlier), lambda: materialize(earlier)))
+        return inner[0].union(inner[1])
+
+    earlier, inner = materialize(spark.range(3)), []
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        release(materialize(earlier))
+        result = materialize_step(spark, build)
+        assert not any(folder_of(copy).exists() for copy in inner) and result.count() == 6
+        raise InterruptedError
+    assert not folder_of(result).exists() and earlier.count() == 3
+
+
+def test_reading_a_large_table_widens_shuffles_unless_the_session_sets_them(spark, configure):
+    initial, terabyte = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.range(2**37)
+    configure(initial, 200)
+    configure("spark.sql.shuffle.partitions", 8)
+    with_room(terabyte)
+    assert spark.conf.get(initial) == "200"
+    spark.conf.unset(initial)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    with_room(terabyte)
+    with_room(spark.range(2**34))
+    assert spark.conf.get(initial) == "8192"
+
+
 def test_shuffles_are_fitted_to_the_input_unless_the_session_sets_them(spark, configure):
     setting = "spark.sql.shuffle.partitions"
     configure(setting, 8)

@@ -23,7 +23,7 @@ from tillhouse.plans.rollback import withdraw_deliveries
 from tillhouse.quality import jobs as quality_jobs
 from tillhouse.quality.checks import BUSINESS_KEYS
 from tillhouse.schemas import TEXT, TIME, record
-from tillhouse.session import build_session, size_shuffles
+from tillhouse.session import build_session, scratch_scope, size_shuffles
 from tillhouse.sources.consumer import REFRESH_INTERVAL
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing import LandingArea, quarantine_bad_lines, store_listing
@@ -66,9 +66,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     folders = [getattr(arguments, name) for name in ("landing", "warehouse", "data_dir") if name in arguments]
     size_shuffles(spark, lambda: max(Location(spark, folder).total_bytes() for folder in folders))
-    report = arguments.command(spark, arguments)
-    if report is not None:
-        report.show(_ROWS_SHOWN, truncate=False)
+    with scratch_scope(spark):
+        report = arguments.command(spark, arguments)
+        if report is not None:
+            report.show(_ROWS_SHOWN, truncate=False)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

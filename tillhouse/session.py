@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -14,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 _MOST_PARTITIONS = 100_000
 
 # The folder that `materialize` made for each DataFrame that it returned.
 _COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The folders that it made in the innermost `scratch_scope`.
+_SCOPE: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,8 +51,18 @@ def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
     default of 200 would leave each task of a 100 TB job with half a terabyte.
     """
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        needed = min(input_bytes() // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(_partitions_for(input_bytes()), spark.sparkContext.defaultParallelism))
+
+
+def widen_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Have shuffles start with enough partitions for one more input, unless the session sets their number.
+
+    This never lowers the number, so every table reader calls it, and a job needs no `size_shuffles` before it.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = _partitions_for(input_bytes())
+        if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS)):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -71,16 +86,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _COPIES[copy] = path
-    return copy
+    return _read_back(rows, path)
+
+
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free the copies that it made on the way."""
+    path = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return _read_back(rows, path)
 
 
 def release(copy: DataFrame) -> None:
     """Free the scratch space of a DataFrame that `materialize` returned, once nothing will read it again."""
-    spark = copy.sparkSession
-    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_COPIES.pop(copy))
-    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    _remove(copy.sparkSession, _COPIES.pop(copy))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free every copy that `materialize` makes in a block when the block ends. Results must be stored before then."""
+    token = _SCOPE.set(made := [])
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for path in made:
+            _remove(spark, path)
 
 
 @contextmanager
@@ -98,5 +130,21 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One job's stragglers then overlap with another's work. All steps end before an error is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _partitions_for(input_bytes: int) -> int:
+    return min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _COPIES[copy] = path
+    _SCOPE.get([]).append(path)
+    return copy
+
+
+def _remove(spark: SparkSession, copy_path: str) -> None:
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(copy_path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

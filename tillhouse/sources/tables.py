@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import month_of
 from tillhouse.operators.frames import estimated_bytes, no_rows
 from tillhouse.schemas import SOURCE_TABLES
-from tillhouse.session import cached
+from tillhouse.session import cached, widen_shuffles
 from tillhouse.sources.files import Location
 
 MONTH = "month"
@@ -30,7 +30,13 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw or access table, from the file or folder `<data_dir>/<name>.parquet`, with its fixed schema."""
     location = Location(spark, str(data_dir)) / f"{name}.parquet"
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(location.pattern, recursiveFileLookup=True)
+    return with_room(spark.read.schema(SOURCE_TABLES[name]).parquet(location.pattern, recursiveFileLookup=True))
+
+
+def with_room(table: DataFrame) -> DataFrame:
+    """`table`, once the session's shuffles have enough partitions for files of its size."""
+    widen_shuffles(table.sparkSession, lambda: estimated_bytes(table))
+    return table
 
 
 def replace_table(location: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -47,7 +53,7 @@ def read_table(location: Location, schema: StructType | None = None, folders: Se
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 32))
     reader = spark.read.option("basePath", location.path) if folders else spark.read
     paths = [(location / folder).pattern for folder in folders] or [location.pattern]
-    return reader.schema(schema).parquet(*paths).select(*schema.names) if schema else reader.parquet(*paths)
+    return with_room(reader.schema(schema).parquet(*paths).select(*schema.names) if schema else reader.parquet(*paths))
 
 
 def by_month(rows: DataFrame, time: str, *outer_partitions: str) -> DataFrame:
@@ -105,7 +111,8 @@ class AppendOnlyTable:
         folders = [self.location] if parts is None else [self._folder(part) for part in parts]
         if not folders or not self.location.exists():
             return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*(folder.pattern for folder in folders), recursiveFileLookup=True)
+        paths = [folder.pattern for folder in folders]
+        return with_room(spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as an append-only change stream that starts at its first row."""
