@@ -84,3 +84,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_an_id_with_two_texts_joins_their_groups(spark):
+    first, second, third = "one text of several words", "quite another line to read here", "a third and last one"
+    docs = documents(spark, [first, first, second, second, third], [1, 5, 5, 7, 9])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(1, 1), (5, 1), (5, 1), (7, 1), (9, 9)]
+    assert sorted(drop_near_duplicates(docs).collect()) == [(1, first), (9, third)]

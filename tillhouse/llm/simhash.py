@@ -82,7 +82,7 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, tree_size: int =
     if radius < 0 or tree_size < 2**radius:
         raise ValueError("the radius cannot be negative, and a tree must hold at least 2 ** radius fingerprints")
     distinct = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(_links(distinct, radius, tree_size))
+    components = connected_components(_links(distinct, radius, tree_size).union(_shared_ids(prints, distinct)))
     labels = lookup(distinct, components, "node").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
     labelled = lookup(prints, labels, "fingerprint", spread=["doc_id"])
     return labelled.withColumn("component_id", F.when(F.isnotnull("doc_id"), F.col("component_id")))
@@ -113,6 +113,13 @@ def _links(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
     return searches.mapInArrow(partial(_search, radius=radius), "left long, right long")
 
 
+def _shared_ids(prints: DataFrame, distinct: DataFrame) -> DataFrame:
+    """A link from each id that has several fingerprints to the node of each of them."""
+    several = prints.groupBy("doc_id").agg((F.min("fingerprint") < F.max("fingerprint")).alias("several"))
+    shared = prints.join(several.filter("several"), "doc_id", "left_semi").distinct()
+    return shared.join(distinct, "fingerprint").selectExpr("doc_id AS left", "node AS right")
+
+
 def _buckets(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """File fingerprints in buckets of at most `tree_size`, so that any two within `radius` share one.
 
