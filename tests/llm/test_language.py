@@ -86,3 +86,11 @@ def test_reading_markup(spark):
     rows = spark.createDataFrame(pages, "html string").select(declared_language(html), visible_text(html)).collect()
     read = [(tag, text and text.split()) for tag, text in rows]
     assert read == [("fr-CA", ["Un", "mot"]), ("de", ["Wort"]), (None, ["word"]), (None, None)]
+
+
+def test_a_much_copied_text_does_not_take_over_its_language(spark):
+    rng = random.Random(5)
+    docs = table(spark, [(n, sentence(rng, lang), lang, None, None) for lang in SYLLABLES for n in range(20)])
+    copies = spark.range(200_000).selectExpr("id", "repeat('oui ', 20)", "'fr'", "NULL", "NULL")
+    kept = keep_identified(docs, fit_language_model(docs.union(copies), examples_per_language=300_000))
+    assert sorted(kept.collect()) == sorted(docs.collect())

@@ -48,7 +48,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the `max_languages` commonest values of `lang` from the `text` of about `examples_per_language` rows each.
 
-    Rows without a language teach nothing. With no labelled row at all, the model knows no language.
+    A text counts once, however many copies it has. Rows without a language teach nothing. With no labelled row at
+    all, the model knows no language.
     """
     labelled = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     sizes = labelled.filter(~F.col("lang").isin("", UNDETERMINED)).groupBy("lang").count()
@@ -57,7 +58,7 @@ def fit_language_model(
     if sizes:
         number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         fraction = F.get(F.lit([examples_per_language / size for size in sizes.values()]), number)
-        examples = labelled.filter(is_drawn(fraction, "text")).select(number.alias("language"), "text")
+        examples = labelled.filter(is_drawn(fraction, "text")).select(number.alias("language"), "text").distinct()
         cells = map_texts(examples, lambda slices: _tally(slices, len(sizes)), "cell long, count long")
         tally = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts.flat[tally["cell"].to_numpy()] = tally["count"].to_numpy()
