@@ -20,6 +20,7 @@ from tillhouse.llm.pii_patterns import PATTERN_KINDS
 from tillhouse.llm.tasks import text_or_empty
 from tillhouse.operators.frames import stack
 from tillhouse.session import materialize
+from tillhouse.sources.tables import with_room
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.7
@@ -27,7 +28,7 @@ TOXIC_FROM = 0.7
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return with_room(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
