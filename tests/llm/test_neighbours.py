@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tillhouse.llm.multi_index import BinaryCoder, MultiIndex
-from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.neighbours import nearest_neighbours, share_to_rerank
 
 
 def embeddings(spark, rows):
@@ -42,6 +42,16 @@ def test_recall_and_exact_scores(spark, shape):
     assert np.mean([row.vec_id in nearest[row.query_id] for row in rows]) >= 0.95
 
 
+def test_a_larger_table_has_a_smaller_share_reranked(spark):
+    vectors = np.random.default_rng(3).normal(size=(8000, 16)).astype(np.float32).astype(np.float64)
+    table, sample = embeddings(spark, enumerate(vectors.tolist())), vectors[:500]
+    small, large = (
+        share_to_rerank(rows, np.arange(500), sample, BinaryCoder(sample), k=10, recall=0.98)
+        for rows in (table.filter("vec_id < 500"), table)
+    )
+    assert 0 < large < small / 3
+
+
 def test_ties_go_to_the_smaller_id_in_a_large_group_of_copies(spark):
     table = embeddings(spark, ((number, [1.0, 2.0] if number % 3 else [float(number), 9.0]) for number in range(900)))
     rows = nearest_neighbours(table, table.filter("vec_id = 2"), k=3).sort("rank").collect()

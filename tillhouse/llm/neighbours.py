@@ -2,13 +2,16 @@
 
 Vectors are hashed by id into shards, and queries into blocks, both of bounded size whatever the data holds. A task
 indexes one shard and answers one block: it retrieves every code within a Hamming radius of the query's code and
-measures those vectors exactly. The best of each shard are cut down to `k` before they are shuffled.
+measures those vectors exactly. The best of each shard are cut down to `k` before they are shuffled. Blocks are
+answered and stored one after another, so the cluster's disks hold one block's shuffles at a time.
 
-The radius grows for each query until it holds a certain share of the shard. That share is measured on the sample
-that the codes are learned from, as the one that reaches the wanted recall there.
+The radius grows for each query until it holds a certain share of the shard. That share is measured: it is the one at
+which some trial queries reach the wanted recall against an exact scan of the whole table. True neighbours get nearer
+as a table grows, so the share shrinks.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import changes
 from tillhouse.llm.multi_index import BinaryCoder, MultiIndex, code_distances
-from tillhouse.llm.tasks import bounded_sample, share
-from tillhouse.operators.frames import no_rows
+from tillhouse.llm.tasks import bounded_sample, share, stored_alone
+from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.ranking import top_per_group
 
 RECALL = 0.98
@@ -27,6 +30,7 @@ SAMPLE_ROWS = 8192
 SHARD_ROWS = 32_768
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
+_FOUND = "query_id long, vec_id long, score double"
 _FEWEST_SHARDS = 16
 _TRIAL_QUERIES = 200
 
@@ -53,19 +57,44 @@ def nearest_neighbours(
         return no_rows(spark, StructType.fromDDL(_RESULT))
     vectors, queries = (rows.filter(F.size("embedding") == commonest["length"]) for rows in (vectors, _usable(queries)))
 
-    _, sample = _distinct_rows(bounded_sample(vectors, sample_rows, "vec_id").toArrow())
+    sample_ids, sample = _distinct_rows(bounded_sample(vectors, sample_rows, "vec_id").toArrow())
     coder = BinaryCoder(sample)
-    reranked, shared_coder = _share_to_rerank(sample, coder.encode(sample), k, recall), share(spark, coder)
+    reranked, shared_coder = share_to_rerank(vectors, sample_ids, sample, coder, k, recall), share(spark, coder)
+    shards = max(math.ceil(commonest["count"] / shard_rows), _FEWEST_SHARDS)
+    blocks = queries.count() // shard_rows + 1
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, shared_coder.value, k, reranked)
 
-    shards = max(math.ceil(commonest["count"] / shard_rows), _FEWEST_SHARDS)
-    blocks = queries.count() // shard_rows + 1
-    cells = _dealt(vectors, "shard", shards, "block", blocks).cogroup(_dealt(queries, "block", blocks, "shard", shards))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    def answered(block: int) -> DataFrame:
+        indexed = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+        asked = queries.filter(F.pmod(F.hash("vec_id"), F.lit(blocks)) == block)
+        asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        found = indexed.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(search, _FOUND)
+        return stored_alone(_best(found, k).select("query_id", "rank", "vec_id", "score"))
+
+    return union_all(map(answered, range(blocks)))
+
+
+def share_to_rerank(
+    vectors: DataFrame, sample_ids: np.ndarray, sample: np.ndarray, coder: BinaryCoder, k: int, recall: float
+) -> float:
+    """The share of `vectors`, nearest codes first, that holds `recall` of the true neighbours of trial queries.
+
+    The trials are at most 200 vectors of the sample, and only `k` rows for each are collected.
+    """
+    codes, chosen = coder.encode(sample), slice(None, None, math.ceil(len(sample) / _TRIAL_QUERIES))
+    trials = share(vectors.sparkSession, (sample_ids[chosen], sample[chosen], coder))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_exact_search(pa.table(batch), *trials.value, k) for batch in batches if batch.num_rows)
+
+    truth = _best(vectors.mapInArrow(scan, f"{_FOUND}, bits long").filter("query_id <> vec_id"), k)
+    shares = [0.0]
+    for query_id, neighbour_bits in truth.groupBy("query_id").agg(F.collect_list("bits")).collect():
+        sample_bits = code_distances(codes, codes[np.searchsorted(sample_ids, query_id)])
+        shares += [np.mean(sample_bits < bits) for bits in neighbour_bits]
+    return float(np.quantile(shares, recall, method="higher"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -74,10 +103,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.filter(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Group rows by shard and block: each is in one part on its `own` side, and meets every part of the `other`."""
-    rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-    return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
 
 
 def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -93,17 +120,16 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors - query).sum(axis=1))
 
 
-def _share_to_rerank(sample: np.ndarray, codes: np.ndarray, k: int, recall: float) -> float:
-    """The share of the sample, nearest codes first, that holds `recall` of its own vectors' true neighbours.
-
-    Neighbours in the whole table are nearer than those in a sample of it, so the same share finds more of them.
-    """
-    shares = [0.0]
-    for row in range(0, len(sample), max(len(sample) // _TRIAL_QUERIES, 1)):
-        neighbours = np.argsort(_distances(sample, sample[row]))[1 : k + 1]
-        hamming = code_distances(codes, codes[row])
-        shares += [np.mean(hamming < distance) for distance in hamming[neighbours]]
-    return float(np.quantile(shares, recall, method="higher"))
+def _exact_search(
+    rows: pa.Table, query_ids: np.ndarray, queries: np.ndarray, coder: BinaryCoder, k: int
+) -> pa.RecordBatch:
+    """Each query's `k` nearest rows and one more, which may be itself, with the bits in which their codes differ."""
+    ids, vectors = _distinct_rows(rows)
+    nearest = np.argsort(np.square(vectors).sum(axis=1) - 2 * queries @ vectors.T, axis=1)[:, : k + 1]
+    asking, nearest = np.repeat(np.arange(len(queries)), nearest.shape[1]), nearest.ravel()
+    bits = np.bitwise_count(coder.encode(vectors[nearest]) ^ coder.encode(queries)[asking]).sum(axis=1, dtype=np.int64)
+    scores = _distances(vectors[nearest], queries[asking])
+    return pa.record_batch({"query_id": query_ids[asking], "vec_id": ids[nearest], "score": scores, "bits": bits})
 
 
 def _search(shard: pa.Table, block: pa.Table, coder: BinaryCoder, k: int, reranked: float) -> pa.Table:

@@ -20,15 +20,13 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import RollingHash, flattened, ranges, records
 from tillhouse.llm.shared_keys import OWNER, PLACE, Keys, places_with_shared_keys
-from tillhouse.llm.tasks import text_function, text_or_empty, unused_name, with_fields
+from tillhouse.llm.tasks import stored_alone, text_function, text_or_empty, unused_name, with_fields
 from tillhouse.llm.words import AS_WRITTEN, SPANS, Words
-from tillhouse.session import materialize
 
 WINDOW_WORDS = 35
 
 _REPORT = f"struct<n_words: long, n_removed: long, repeats: {SPANS}, kept_text: string>"
 _BYTES_PER_WORD = 5
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -56,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     anchors = partial(_anchors, block=block, window=window)
-    hits = _stored_alone(places_with_shared_keys(narrow(keyed, *OWNER), anchors, 8, words // block, words))
+    hits = stored_alone(places_with_shared_keys(narrow(keyed, *OWNER), anchors, 8, words // block, words))
 
     extended = (hits.agg(F.sum(F.size("words"))).first()[0] or 0) * block
     hit_texts = narrow(keyed.join(hits.withColumnsRenamed(names), owner).sortWithinPartitions(owner), *OWNER, "words")
@@ -67,17 +65,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return marked.withColumn("kept_text", F.coalesce("kept_text", "text")).drop(*names.values())
 
 
-def _stored_alone(rows: DataFrame) -> DataFrame:
-    """Store `rows`, and have Spark free the shuffles behind them now instead of at some later garbage collection."""
-    settings = rows.sparkSession.conf
-    former = settings.get(_RELEASE_SHUFFLES, "false")
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, former)
-
-
 def _anchors(texts: pa.RecordBatch, block: int, window: int) -> Keys:
     words = Words(texts["text"], AS_WRITTEN)
     starts, rows = words.windows(block)

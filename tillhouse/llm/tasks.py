@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.session import materialize
+
 # A task works on about this much text at a time, plus at most one longer text, which is never cut.
 SLICE_BYTES = 2**20
 
 Slices = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**40
 
 
@@ -52,6 +55,17 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def stored_alone(rows: DataFrame) -> DataFrame:
+    """Store `rows`, and have Spark free the shuffles behind them now instead of at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    former = settings.get(_RELEASE_SHUFFLES, "false")
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, former)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that cannot clash with a column of `rows`."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
