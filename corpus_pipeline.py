@@ -2,8 +2,13 @@
 
 Each stage works on all that the one before it kept. All but the last return the columns they were given, extra ones
 included, and an empty table passes through every stage.
+
+As a script, this keeps the result of every stage: `python corpus_pipeline.py <corpus folder> <output folder>`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,8 @@ from tillhouse.llm.language_model import fit_language_model
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.pii import bootstrap_tagger, mask_pii
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.session import materialize
+from tillhouse.llm.stages import funnel, run_stages, store_stages
+from tillhouse.session import build_session
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +70,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a corpus folder, storing each one's result in shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store the cleaned documents and their batches, and print how much each stage left. A stopped run resumes."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder that gets one Parquet table for each stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    funnel(store_stages(spark, STAGES, arguments.data_dir, arguments.output)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
