@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from tillhouse.llm.multi_index import BinaryCoder, MultiIndex
-from tillhouse.llm.neighbours import nearest_neighbours, share_to_rerank
+from tillhouse.llm.multi_index import CODE_BITS, SUBSTRING_BITS, BinaryCoder, MultiIndex
+from tillhouse.llm.neighbours import VectorIndex, nearest_neighbours, share_to_rerank
 
 
 def embeddings(spark, rows):
@@ -22,7 +22,15 @@ def test_probing_retrieves_every_code_within_the_radius(wanted):
     for code in codes[:40]:
         distances = np.bitwise_count(stored ^ code).sum(axis=1)
         radius = np.sort(distances)[:wanted][-1]
-        assert MultiIndex(stored).smallest_ball(code, wanted).tolist() == np.flatnonzero(distances <= radius).tolist()
+        assert MultiIndex(stored).within(code, radius).tolist() == np.flatnonzero(distances <= radius).tolist()
+
+
+def test_probing_finds_codes_whose_differences_are_spread_evenly_over_the_substrings():
+    bits = (np.arange(CODE_BITS) < np.arange(CODE_BITS + 1)[:, None]).reshape(CODE_BITS + 1, SUBSTRING_BITS, -1)
+    codes = np.einsum("rbs,b->rs", bits, 1 << np.arange(SUBSTRING_BITS)).astype(np.uint16)
+    for stored in (codes, codes[:, ::-1].copy()):
+        index = MultiIndex(stored)
+        assert all(index.within(stored[0], radius).tolist() == list(range(radius + 1)) for radius in range(len(stored)))
 
 
 @pytest.mark.parametrize("shape", ["isotropic", "clustered with uneven norms"])
@@ -42,6 +50,25 @@ def test_recall_and_exact_scores(spark, shape):
     assert np.mean([row.vec_id in nearest[row.query_id] for row in rows]) >= 0.95
 
 
+def test_one_index_answers_alike_however_rows_and_queries_are_divided(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(1500, 24)).tolist()))
+    queries, index = table.filter("vec_id % 10 = 0"), VectorIndex(table, sample_rows=300)
+    whole = sorted(index.search(queries, recall=0.7).collect())
+    assert len(whole) == 1500
+    assert sorted(index.search(queries, recall=0.7, shard_rows=70).collect()) == whole
+    assert sorted(nearest_neighbours(table.repartition(7), queries, recall=0.7, sample_rows=300).collect()) == whole
+
+
+def test_copies_ask_for_each_other_and_an_id_may_fill_the_table(spark):
+    copies = embeddings(spark, ((number, [1.0, 2.0]) for number in range(300)))
+    rows = nearest_neighbours(copies, copies, k=2).collect()
+    expected = [(query, [other for other in range(3) if other != query][:2]) for query in range(300)]
+    assert sorted(rows) == [(query, rank, other, 0.0) for query, ids in expected for rank, other in enumerate(ids, 1)]
+
+    two_ids = embeddings(spark, ((number % 2, [1.0 + number]) for number in range(5000)))
+    assert sorted(nearest_neighbours(two_ids, two_ids, sample_rows=4).collect()) == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
+
+
 def test_a_larger_table_has_a_smaller_share_reranked(spark):
     vectors = np.random.default_rng(3).normal(size=(8000, 16)).astype(np.float32).astype(np.float64)
     table, sample = embeddings(spark, enumerate(vectors.tolist())), vectors[:500]

@@ -14,13 +14,13 @@ SUBSTRING_BITS = 12
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 
 _ROTATION_STEPS = 20
-_TABLES_AT_ONCE = 4
-_UNSEEN = CODE_BITS + _TABLES_AT_ONCE
 
 _VALUES = np.arange(2**SUBSTRING_BITS)
-_FLIPS = [_VALUES[np.bitwise_count(_VALUES) == count] for count in range(SUBSTRING_BITS + 1)]
 _TABLE_STARTS = np.arange(SUBSTRINGS) * len(_VALUES)
 
+# At position n, every way to flip fewer than n bits of a substring.
+_FLIPS_BELOW = [_VALUES[np.bitwise_count(_VALUES) < count] for count in range(SUBSTRING_BITS + 2)]
+
 
 class BinaryCoder:
     """Signs along the principal axes of a sample, rotated so that taking signs loses least.
@@ -56,19 +56,15 @@ class MultiIndex:
         self._rows = np.argsort(keys, kind="stable") // SUBSTRINGS
         self._first = offsets_of(np.bincount(keys, minlength=SUBSTRINGS * len(_VALUES)))
 
-    def smallest_ball(self, code: np.ndarray, wanted: int) -> np.ndarray:
-        """Every row within the least Hamming radius of `code` that holds `wanted` rows, or all there are."""
-        wanted, distances = min(wanted, len(self._codes)), np.full(len(self._codes), _UNSEEN)
-        for covered in range(0, CODE_BITS + 1, _TABLES_AT_ONCE):
-            flipped, table = divmod(covered, SUBSTRINGS)
-            keys = ((code + _TABLE_STARTS)[table : table + _TABLES_AT_ONCE, None] ^ _FLIPS[flipped]).ravel()
-            rows = self._rows[ranges(self._first[keys], self._first[keys + 1])[0]]
-            rows = rows[distances[rows] == _UNSEEN]
-            distances[rows] = code_distances(self._codes[rows], code)
-            certain = distances[distances < covered + _TABLES_AT_ONCE]
-            if len(certain) >= wanted:
-                break
-        return np.flatnonzero(distances <= np.partition(certain, wanted - 1)[wanted - 1])
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Every row whose code differs from `code` in at most `radius` bits, in ascending order."""
+        flipped, spare = divmod(min(radius, CODE_BITS), SUBSTRINGS)
+        first, others = np.split((code + _TABLE_STARTS)[:, None], [spare + 1])
+        keys = np.append(first ^ _FLIPS_BELOW[flipped + 1], others ^ _FLIPS_BELOW[flipped])
+        retrieved = np.zeros(len(self._codes), bool)
+        retrieved[self._rows[ranges(self._first[keys], self._first[keys + 1])[0]]] = True
+        rows = np.flatnonzero(retrieved)
+        return rows[code_distances(self._codes[rows], code) <= radius]
 
 
 def _rotation(projected: np.ndarray, seed: int) -> np.ndarray:

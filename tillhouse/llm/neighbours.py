@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by multi-index hashing, reranked on the original vectors.
 
-Vectors are hashed by id into shards, and queries into blocks, both of bounded size whatever the data holds. A task
-indexes one shard and answers one block: it retrieves every code within a Hamming radius of the query's code and
-measures those vectors exactly. The best of each shard are cut down to `k` before they are shuffled. Blocks are
-answered and stored one after another, so the cluster's disks hold one block's shuffles at a time.
-
-The radius grows for each query until it holds a certain share of the shard. That share is measured: it is the one at
-which some trial queries reach the wanted recall against an exact scan of the whole table. True neighbours get nearer
-as a table grows, so the share shrinks.
+1. Every vector is stored once with its learned binary code. This is the only shuffle of the vectors.
+2. Each query gets a Hamming radius: the one that holds a certain share of a sample's codes. That share is measured, as
+   the one at which some trial queries reach the wanted recall against an exact scan of the whole table. True
+   neighbours get nearer as a table grows, so the share shrinks.
+3. Queries are broadcast in blocks of bounded size. A task takes its stored rows a shard at a time, files their codes by
+   substring, retrieves every code within each query's radius and measures those vectors exactly. What is retrieved
+   depends on the two codes alone, so the result is the same however the rows are divided.
+4. The best of each shard are cut down to `k` before they are shuffled.
+
+Copies cost little: a shard reranks only as many copies of a vector as can be among the nearest, and equal queries
+of a block are answered once.
 """
 
 import math
@@ -15,15 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import changes
+from tillhouse.llm.arrays import changes, offsets_of, ranges, records
 from tillhouse.llm.multi_index import BinaryCoder, MultiIndex, code_distances
-from tillhouse.llm.tasks import bounded_sample, share, stored_alone
+from tillhouse.llm.tasks import Slices, batch_function, bounded_sample, share, stored_alone
 from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import release
 
 RECALL = 0.98
 SAMPLE_ROWS = 8192
@@ -31,9 +36,11 @@ SHARD_ROWS = 32_768
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FOUND = "query_id long, vec_id long, score double"
-_FEWEST_SHARDS = 16
 _TRIAL_QUERIES = 200
 
+# Neither a shard nor a block of queries has more components than this, however long the vectors are.
+_SHARD_COMPONENTS = 2**22
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -49,31 +56,94 @@ def nearest_neighbours(
     the smaller id. Codes are learned from at most `sample_rows` vectors, but every vector is indexed.
 
     A row takes no part if its id or vector is null, or the vector is zero, has a null or non-finite component, or
-    is not of the commonest length. Rows with the same id count once. An empty table gives an empty result.
+    is not of the commonest length. Of rows with the same id, the least vector counts. An empty table gives an empty
+    result.
     """
-    spark, vectors = vectors.sparkSession, _usable(vectors)
-    commonest = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return no_rows(spark, StructType.fromDDL(_RESULT))
-    vectors, queries = (rows.filter(F.size("embedding") == commonest["length"]) for rows in (vectors, _usable(queries)))
-
-    sample_ids, sample = _distinct_rows(bounded_sample(vectors, sample_rows, "vec_id").toArrow())
-    coder = BinaryCoder(sample)
-    reranked, shared_coder = share_to_rerank(vectors, sample_ids, sample, coder, k, recall), share(spark, coder)
-    shards = max(math.ceil(commonest["count"] / shard_rows), _FEWEST_SHARDS)
-    blocks = queries.count() // shard_rows + 1
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(shard, block, shared_coder.value, k, reranked)
-
-    def answered(block: int) -> DataFrame:
-        indexed = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-        asked = queries.filter(F.pmod(F.hash("vec_id"), F.lit(blocks)) == block)
-        asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        found = indexed.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(search, _FOUND)
-        return stored_alone(_best(found, k).select("query_id", "rank", "vec_id", "score"))
-
-    return union_all(map(answered, range(blocks)))
+    return VectorIndex(vectors, sample_rows).search(queries, k, recall, shard_rows)
+
+
+class VectorIndex:
+    """Vectors and their codes in shared scratch space, for any number of searches. See `nearest_neighbours`."""
+
+    def __init__(self, vectors: DataFrame, sample_rows: int = SAMPLE_ROWS):
+        self._spark = vectors.sparkSession
+        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+        self._length, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        if self._length:
+            vectors = _one_per_id(vectors, self._length)
+            sample = bounded_sample(vectors, sample_rows, "vec_id").toArrow().sort_by("vec_id")
+            self._sample_ids, self._sample = sample["vec_id"].to_numpy(), _matrix(sample["embedding"])
+            self._coder = BinaryCoder(self._sample)
+            coder = share(self._spark, self._coder)
+            encode = batch_function(lambda lists: _lists(coder.value.encode(_matrix(lists))), "array<smallint>")
+            self._rows = stored_alone(vectors.withColumn("code", encode("embedding")))
+
+    def search(
+        self, queries: DataFrame, k: int = 10, recall: float = RECALL, shard_rows: int = SHARD_ROWS
+    ) -> DataFrame:
+        """The result of `nearest_neighbours`. `shard_rows` bounds the memory of a task, and has no effect on it."""
+        if k < 1 or not 0 <= recall <= 1:
+            raise ValueError("k must be positive, and the recall between 0 and 1")
+        if not self._length:
+            return no_rows(self._spark, StructType.fromDDL(_RESULT))
+        reranked = share_to_rerank(self._rows, self._sample_ids, self._sample, self._coder, k, recall)
+        held = min(math.ceil(reranked * len(self._sample)) + k + 1, len(self._sample))
+        queries = stored_alone(self._with_balls(_one_per_id(queries, self._length), held))
+
+        shard_rows = max(min(shard_rows, _SHARD_COMPONENTS // self._length), 1)
+        count = queries.count() // shard_rows + 1
+        blocks = (queries.filter(F.pmod(F.hash("vec_id"), F.lit(count)) == number) for number in range(count))
+        answers = union_all(self._answer(QueryBlock(block.toArrow()), k, shard_rows) for block in blocks)
+        release(queries)
+        return answers
+
+    def _with_balls(self, queries: DataFrame, held: int) -> DataFrame:
+        """Add each query's `code`, and the least `radius` around it that holds `held` codes of the sample."""
+        shared = share(self._spark, (self._coder, self._coder.encode(self._sample)))
+
+        def measure(lists: pa.Array) -> pa.StructArray:
+            coder, sample_codes = shared.value
+            codes = coder.encode(_matrix(lists))
+            radii = [np.partition(code_distances(sample_codes, code), held - 1)[held - 1] for code in codes]
+            return records(code=_lists(codes), radius=np.array(radii, np.int32))
+
+        ball = batch_function(measure, "code array<smallint>, radius int")("embedding")
+        return queries.withColumn("ball", ball).select("vec_id", "embedding", "ball.*")
+
+    def _answer(self, block: "QueryBlock", k: int, shard_rows: int) -> DataFrame:
+        shared = share(self._spark, block)
+
+        def search(batches: Slices) -> Slices:
+            return (shared.value.search(shard, k) for shard in _shards(batches, shard_rows))
+
+        best = _best(self._rows.mapInArrow(search, _FOUND), k)
+        answers = stored_alone(best.select("query_id", "rank", "vec_id", "score"))
+        shared.destroy()
+        return answers
+
+
+class QueryBlock:
+    """Some queries: their distinct vectors, each with its code and radius, and which of those each id asks for."""
+
+    def __init__(self, queries: pa.Table):
+        vectors = _matrix(queries["embedding"])
+        _, first, self._asked = np.unique(_as_keys(vectors), return_index=True, return_inverse=True)
+        self._ids, self._vectors = queries["vec_id"].to_numpy(), vectors[first]
+        self._codes, self._radii = _matrix(queries["code"], np.uint16)[first], queries["radius"].to_numpy()[first]
+
+    def search(self, shard: pa.Table, k: int) -> pa.RecordBatch:
+        """For each query the `k` nearest rows of `shard` within its radius and one more, which may be itself."""
+        ids, vectors, codes = _first_copies(shard, k + 1)
+        index, found = MultiIndex(codes), [(ids[:0], np.zeros(0))]
+        for query, code, radius in zip(self._vectors, self._codes, self._radii, strict=True):
+            rows = index.within(code, radius)
+            scores = _distances(vectors[rows], query)
+            best = _least(scores, k + 1)
+            found.append((ids[rows[best]], scores[best]))
+        bounds = offsets_of([len(scores) for _, scores in found])[1:]
+        picked, asking = ranges(bounds[self._asked], bounds[self._asked + 1])
+        nearest, scores = (np.concatenate(column)[picked] for column in zip(*found, strict=True))
+        return pa.record_batch({"query_id": self._ids[asking], "vec_id": nearest, "score": scores})
 
 
 def share_to_rerank(
@@ -86,10 +156,10 @@ def share_to_rerank(
     codes, chosen = coder.encode(sample), slice(None, None, math.ceil(len(sample) / _TRIAL_QUERIES))
     trials = share(vectors.sparkSession, (sample_ids[chosen], sample[chosen], coder))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_exact_search(pa.table(batch), *trials.value, k) for batch in batches if batch.num_rows)
+    def scan(batches: Slices) -> Slices:
+        return (_exact_search(batch, *trials.value, k) for batch in batches if batch.num_rows)
 
-    truth = _best(vectors.mapInArrow(scan, f"{_FOUND}, bits long").filter("query_id <> vec_id"), k)
+    truth = _best(vectors.select("vec_id", "embedding").mapInArrow(scan, f"{_FOUND}, bits long"), k)
     shares = [0.0]
     for query_id, neighbour_bits in truth.groupBy("query_id").agg(F.collect_list("bits")).collect():
         sample_bits = code_distances(codes, codes[np.searchsorted(sample_ids, query_id)])
@@ -103,44 +173,73 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.filter(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
+def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
+    fitting = _usable(rows).filter(F.size("embedding") == length)
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
-    return top_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
+    return top_per_group(found.filter("query_id <> vec_id"), ["query_id"], ["score", "vec_id"], k, "rank")
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().astype(kind).reshape(len(lists), -1 if len(lists) else 1)
+
 
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
-def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending ids and their vectors in double precision. The order in which rows arrive has no effect."""
-    ids = rows["vec_id"].to_numpy()
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    order = np.lexsort([vectors.view(f"S{vectors[0].nbytes}").ravel(), ids])
-    order = order[changes(ids[order])]
-    return ids[order], vectors[order].astype(np.float64)
+
+def _as_keys(matrix: np.ndarray) -> np.ndarray:
+    """Each row as one value, so that equal rows sort together."""
+    return matrix.view(f"S{matrix.shape[1] * matrix.itemsize}").ravel()
+
+
+def _shards(batches: Slices, rows: int) -> Iterator[pa.Table]:
+    """The same rows, in tables of `rows` rows and a shorter last one."""
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        whole = len(table) - len(table) % rows
+        yield from (table.slice(start, rows) for start in range(0, whole, rows))
+        held = table.slice(whole).to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def _first_copies(shard: pa.Table, copies: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending ids, their vectors and their codes, with only the first `copies` ids of each distinct vector."""
+    shard = shard.sort_by("vec_id")
+    vectors = _matrix(shard["embedding"])
+    order, places = np.argsort(_as_keys(vectors), kind="stable"), np.arange(len(shard))
+    first_place = np.maximum.accumulate(places * changes(_as_keys(vectors)[order]))
+    kept = np.sort(order[places - first_place < copies])
+    return shard["vec_id"].to_numpy()[kept], vectors[kept], _matrix(shard["code"], np.uint16)[kept]
 
 
 def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors - query).sum(axis=1))
 
 
+def _least(scores: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the `count` least scores. Ties go to the earlier position."""
+    limit = np.partition(scores, count - 1)[count - 1] if len(scores) > count else math.inf
+    likely = np.flatnonzero(scores <= limit)
+    return likely[np.argsort(scores[likely], kind="stable")[:count]]
+
+
 def _exact_search(
-    rows: pa.Table, query_ids: np.ndarray, queries: np.ndarray, coder: BinaryCoder, k: int
+    rows: pa.RecordBatch, query_ids: np.ndarray, queries: np.ndarray, coder: BinaryCoder, k: int
 ) -> pa.RecordBatch:
     """Each query's `k` nearest rows and one more, which may be itself, with the bits in which their codes differ."""
-    ids, vectors = _distinct_rows(rows)
-    nearest = np.argsort(np.square(vectors).sum(axis=1) - 2 * queries @ vectors.T, axis=1)[:, : k + 1]
+    rows = rows.sort_by("vec_id")
+    ids, vectors, centre = rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), queries.mean(axis=0)
+    # Far from the origin, expanding the squares would round away the differences between them.
+    shifted = vectors - centre
+    farness = np.square(shifted).sum(axis=1) - 2 * (queries - centre) @ shifted.T
+    nearest = np.array([_least(row, k + 1) for row in farness])
     asking, nearest = np.repeat(np.arange(len(queries)), nearest.shape[1]), nearest.ravel()
     bits = np.bitwise_count(coder.encode(vectors[nearest]) ^ coder.encode(queries)[asking]).sum(axis=1, dtype=np.int64)
     scores = _distances(vectors[nearest], queries[asking])
     return pa.record_batch({"query_id": query_ids[asking], "vec_id": ids[nearest], "score": scores, "bits": bits})
-
-
-def _search(shard: pa.Table, block: pa.Table, coder: BinaryCoder, k: int, reranked: float) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if shard.num_rows and block.num_rows:
-        (ids, vectors), (query_ids, queries) = _distinct_rows(shard), _distinct_rows(block)
-        index, wanted = MultiIndex(coder.encode(vectors)), math.ceil(reranked * len(ids)) + k + 1
-        for query_id, query, code in zip(query_ids, queries, coder.encode(queries), strict=True):
-            rows = index.smallest_ball(code, wanted)
-            rows = rows[ids[rows] != query_id]
-            scores = _distances(vectors[rows], query)
-            best = np.argsort(scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), names=["query_id", "vec_id", "score"])
