@@ -3,11 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, with_clashing_columns
-from tillhouse.llm.packing import optimal_boundaries, pack_documents, pack_lengths
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tillhouse.llm.packing import optimal_boundaries, pack_documents, pack_lengths, token_batches
+from tillhouse.llm.token_counts import TOKENIZER_FILE, default_tokenizer
 
 
 def padded_size(histogram, boundaries):
@@ -56,8 +59,30 @@ def test_texts_without_tokens_and_clashing_columns(spark):
     assert rows == [(0, *no_batch), (1, *no_batch), (2, 0, 2, 1, 2, 1, 0), (2, 2, 1, 0, 1, 0, 0)]
 
 
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_filled_batches_give_back_every_token_of_every_row(spark, name):
+    rng, path = random.Random(5), str(Path(default_tokenizer()).with_name(name))
+    texts = [*ODD_TEXTS, *(" ".join(prose(rng, rng.randint(1, 60))) for _ in range(50))]
+    texts, ids = [*texts, texts[-1], "no id"], [*range(len(texts)), len(texts) - 1, None]
+    docs = with_clashing_columns(documents(spark, texts, ids), "input_ids", "slot", "sequences")
+    batches = token_batches(docs, path, max_length=40, buckets=3, token_budget=200, pad_id=-1).collect()
+
+    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokens = [(doc_id, encoding.ids) for doc_id, encoding in zip(ids, encodings, strict=True)]
+    expected = [(doc_id, at, *own[at : at + 40]) for doc_id, own in tokens for at in range(0, len(own), 40)]
+    placed = [(batch, slot, each) for batch in batches for slot, each in enumerate(batch.sequences)]
+    assert Counter((*each[:2], *each.input_ids[: each.n_tokens]) for *_, each in placed) == Counter(expected)
+    for batch, slot, each in placed:
+        assert each.input_ids[each.n_tokens :] == [-1] * (batch.padded_length - each.n_tokens)
+        assert (slot + 1) * batch.padded_length <= 200
+    if name == TOKENIZER_FILE:
+        plan = [(*each[:3], batch.bucket, batch.padded_length, batch.batch_id, slot) for batch, slot, each in placed]
+        assert Counter(plan) == Counter(pack_documents(docs, path, 40, 3, 200).filter("n_tokens > 0").collect())
+
+
 def test_empty_table_and_impossible_budget(spark):
     nothing = spark.createDataFrame([], "doc_id long, n_tokens long")
     assert pack_lengths(nothing).collect() == []
+    assert [token_batches(documents(spark, texts)).count() for texts in ([], [None, " "])] == [0, 0]
     with pytest.raises(ValueError, match="budget"):
         pack_lengths(nothing, max_length=10, token_budget=9)

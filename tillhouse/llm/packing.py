@@ -4,15 +4,22 @@ Documents are cut into sequences of at most `max_length` tokens, so the histogra
 that many rows, and dynamic programming over it gives the best boundaries. Each bucket is then dealt into batches in
 a pseudo-random order. To number a bucket without sorting it in one task, it is split into lanes by ranges of that
 order, and only the lanes' sizes meet in one place.
+
+`pack_documents` gives the plan, which moves one small row per sequence. `token_batches` gives the same batches filled
+with their token ids, ready for a trainer.
 """
 
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.arrays import offsets_of, ranges
+from tillhouse.llm.tasks import Slices, map_texts, share, text_or_empty
+from tillhouse.llm.token_counts import count_tokens, default_tokenizer
 from tillhouse.session import materialize
 
 MAX_LENGTH = 2048
@@ -20,6 +27,7 @@ BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
 _SEQUENCES_PER_LANE = 2_000_000
+_TOKENS_PER_LANE = 2**26
 _FEWEST_LANES, _MOST_LANES = 128, 32_768
 _ORDER_RANGE = 2**40
 
@@ -48,31 +56,36 @@ def pack_lengths(
     A document whose length is null or not positive gives one row of 0 tokens and no bucket or batch. Null ids and
     repeated rows are packed like any others, other columns are ignored, and an empty table gives an empty result.
     """
-    if not (buckets >= 1 and 1 <= max_length <= token_budget):
-        raise ValueError("there must be a bucket, and a sequence of max_length must fit in the token budget")
+    _check_limits(max_length, buckets, token_budget)
     sequences = _sequences(lengths, max_length)
-    filled = sequences.filter("n_tokens > 0")
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, buckets)
+    placed = _placed(sequences.filter("n_tokens > 0"), buckets, token_budget, _SEQUENCES_PER_LANE)
+    return placed.unionByName(sequences.filter("n_tokens = 0"), allowMissingColumns=True)
 
-    sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values())).astype(np.int64)
-    capacities = token_budget // np.array(boundaries, np.int64)
-    batch_counts = -(-sizes // capacities)
-    padded_length, capacity, first_batch = (
-        F.lit(list(map(int, values))).cast("array<long>")
-        for values in (boundaries, capacities, np.cumsum(batch_counts) - batch_counts)
-    )
 
-    bucket = F.col("bucket")
-    bucketed = filled.withColumn("bucket", F.size(F.filter(padded_length, lambda limit: limit < F.col("n_tokens"))))
-    placed = _numbered(bucketed, sum(histogram.values())).withColumn("capacity", capacity[bucket])
-    return placed.select(
-        *sequences.columns,
-        bucket,
-        padded_length[bucket].alias("padded_length"),
-        (first_batch[bucket] + F.expr("position DIV capacity")).alias("batch_id"),
-        F.expr("position % capacity").alias("slot"),
-    ).unionByName(sequences.filter("n_tokens = 0"), allowMissingColumns=True)
+def token_batches(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    pad_id: int = 0,
+) -> DataFrame:
+    """A row for each batch of `pack_documents`: `batch_id`, `bucket`, `padded_length` and its `sequences` by slot.
+
+    A sequence has `doc_id`, `token_start`, `n_tokens` and `input_ids`, which are filled up to the padded length with
+    `pad_id`. A row so holds at most `token_budget` ids. Any tokenizer file of the `tokenizers` library will do.
+
+    Every token of every row is in one batch, however long its text, and null ids and repeated rows are packed like
+    any others. A null text, or one without tokens, is in no batch. Other columns are ignored, and an empty table
+    gives an empty result.
+    """
+    _check_limits(max_length, buckets, token_budget)
+    sequences = materialize(_encoded(docs, tokenizer_path or default_tokenizer(), max_length))
+    placed = _placed(sequences, buckets, token_budget, max(_TOKENS_PER_LANE // max_length, 1))
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    sequence = F.struct("slot", "doc_id", "token_start", "n_tokens", F.concat("input_ids", padding).alias("input_ids"))
+    by_slot = F.transform(F.sort_array(F.collect_list(sequence)), lambda each: each.dropFields("slot"))
+    return placed.groupBy("batch_id", "bucket", "padded_length").agg(by_slot.alias("sequences"))
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -106,19 +119,72 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return [lengths[end - 1] for end in reversed(ends) if end]
 
 
+def _check_limits(max_length: int, buckets: int, token_budget: int) -> None:
+    if not (buckets >= 1 and 1 <= max_length <= token_budget):
+        raise ValueError("there must be a bucket, and a sequence of max_length must fit in the token budget")
+
+
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     totals = lengths.select("doc_id", F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total"))
     starts = totals.withColumn("token_start", F.expr(f"explode(sequence(0L, greatest(total - 1, 0), {max_length}))"))
     return starts.selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens")
 
 
-def _numbered(sequences: DataFrame, count: int) -> DataFrame:
+def _encoded(docs: DataFrame, tokenizer_path: str, max_length: int) -> DataFrame:
+    """The sequences that have any tokens, with their `input_ids`."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = share(docs.sparkSession, tokenizer)
+
+    def cut(slices: Slices) -> Slices:
+        for rows in slices:
+            encodings = (shared.value.encode(text, add_special_tokens=False) for text in rows["text"].to_pylist())
+            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+            totals = ids.value_lengths().to_numpy().astype(np.int64)
+            pieces, owners = ranges(np.zeros_like(totals), -(-totals // max_length))
+            starts = pieces * max_length
+            lengths = np.minimum(totals[owners] - starts, max_length)
+            input_ids = pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), ids.values)
+            columns = {"doc_id": rows["doc_id"].take(owners), "token_start": starts, "n_tokens": lengths}
+            yield pa.record_batch({**columns, "input_ids": input_ids})
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return map_texts(texts, cut, "doc_id long, token_start long, n_tokens long, input_ids array<int>")
+
+
+def _placed(sequences: DataFrame, buckets: int, token_budget: int, lane_size: int) -> DataFrame:
+    """Add `bucket`, `padded_length`, `batch_id` and `slot` to sequences that all have tokens."""
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    boundaries = optimal_boundaries(histogram, buckets)
+
+    sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values())).astype(np.int64)
+    capacities = token_budget // np.array(boundaries, np.int64)
+    batch_counts = -(-sizes // capacities)
+    padded_length, capacity, first_batch = (
+        F.lit(list(map(int, values))).cast("array<long>")
+        for values in (boundaries, capacities, np.cumsum(batch_counts) - batch_counts)
+    )
+
+    bucket = F.col("bucket")
+    bucketed = sequences.withColumn("bucket", F.size(F.filter(padded_length, lambda limit: limit < F.col("n_tokens"))))
+    placed = _numbered(bucketed, sum(histogram.values()) // lane_size).withColumn("capacity", capacity[bucket])
+    return placed.select(
+        *sequences.columns,
+        bucket,
+        padded_length[bucket].alias("padded_length"),
+        (first_batch[bucket] + F.expr("position DIV capacity")).alias("batch_id"),
+        F.expr("position % capacity").alias("slot"),
+    )
+
+
+def _numbered(sequences: DataFrame, wanted_lanes: int) -> DataFrame:
     """Add each sequence's `position` in its bucket, from 0. The lane sizes are bounded by buckets times lanes."""
-    lanes = min(max(count // _SEQUENCES_PER_LANE, _FEWEST_LANES), _MOST_LANES)
+    lanes = min(max(wanted_lanes, _FEWEST_LANES), _MOST_LANES)
     dealt = sequences.withColumn("turn", F.pmod(F.xxhash64("doc_id", "token_start", "n_tokens"), F.lit(_ORDER_RANGE)))
     dealt = dealt.withColumn("lane", F.expr(f"turn * {lanes} DIV {_ORDER_RANGE}"))
     ahead = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
     offsets = dealt.groupBy("bucket", "lane").count().select("bucket", "lane", ahead.alias("ahead"))
-    in_lane = Window.partitionBy("bucket", "lane").orderBy("turn", "doc_id", "token_start", "n_tokens")
+    in_lane = Window.partitionBy("bucket", "lane").orderBy("turn", *sequences.columns)
     placed = dealt.join(F.broadcast(offsets), ["bucket", "lane"])
     return placed.withColumn("position", F.col("ahead") + F.row_number().over(in_lane) - 1)

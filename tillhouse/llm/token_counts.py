@@ -24,6 +24,11 @@ MAX_TRANSITIONS = 1_000_000
 _CHUNK_LENGTH = 127
 
 
+def default_tokenizer() -> str:
+    """The path of `TOKENIZER_FILE` in the folder that TOKENIZER_DIR names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str | None = None, max_transitions: int = MAX_TRANSITIONS
 ) -> DataFrame:
@@ -36,8 +41,7 @@ def count_tokens(
     Every row gives one row, whatever its other columns hold and however often it repeats. A null or empty text has
     no bytes and no tokens. Columns with the added names are replaced. An empty table gives an empty result.
     """
-    path = tokenizer_path or str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    counter = share(docs.sparkSession, TokenCounter(BpeRules(path), max_transitions))
+    counter = share(docs.sparkSession, TokenCounter(BpeRules(tokenizer_path or default_tokenizer()), max_transitions))
     n_tokens = text_function(lambda texts: counter.value.count(texts), "long")("text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
