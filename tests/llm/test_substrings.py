@@ -50,6 +50,31 @@ def test_passages_around_the_window_length_at_every_alignment(spark, configure):
     assert_matches_brute_force(spark, [" ".join(words) for words in texts], 35)
 
 
+def without_later_occurrences(texts, window):
+    seen = set()
+    for words in map(words_of, texts):
+        removed = set()
+        for at in range(len(words) - window + 1):
+            if (run := tuple(words[at : at + window])) in seen:
+                removed.update(range(at, at + window))
+            seen.add(run)
+        yield [word for at, word in enumerate(words) if at not in removed]
+
+
+@pytest.mark.parametrize("window", [6, 35])
+def test_the_first_occurrence_can_stay(spark, window):
+    rng = random.Random(window)
+    common = prose(rng, 60)
+    texts = [prose(rng, rng.randrange(40), 4) + common[: rng.choice([0, 40, 60])] for _ in range(150)]
+    texts = [*map(" ".join, [*texts, ["tick", "tock"] * 100]), *ODD_TEXTS]
+    kept = list(without_later_occurrences(texts, window))
+    numbers = [*range(len(texts)), *range(10)]
+    rng.shuffle(numbers)
+    docs = documents(spark, [texts[number] for number in numbers], [number - 70 for number in numbers])
+    rows = remove_repeats(docs, window, keep_first=True).sort("doc_id").collect()
+    assert [words_of(row.kept_text) for row in rows] == [kept[number] for number in sorted(numbers)]
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = remove_repeats(documents(spark, ["Title\n\na b c d e\nend", "a  b c d e"]), 3).sort("doc_id").collect()
     assert [(row.repeats, row.kept_text) for row in rows] == [([(1, 6)], "Title\n\nend"), ([(0, 5)], "")]

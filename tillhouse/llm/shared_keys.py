@@ -38,22 +38,28 @@ class Keys(NamedTuple):
 
 
 def places_with_shared_keys(
-    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], key_bytes: int, indexed: int, probes: int
+    texts: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Keys],
+    key_bytes: int,
+    indexed: int,
+    probes: int,
+    spare_first: bool = False,
 ) -> DataFrame:
     """For each `owner` and `checksum` with any: the `words` whose indexed key occurs again, indexed or as a probe.
 
     `keys_of` reads slices of `texts`, which must be scanned or sorted, so that a task that is run again packs the
-    same parcels. `indexed` and `probes` are the expected numbers of keys, which size the buckets.
+    same parcels. `indexed` and `probes` are the expected numbers of keys, which size the buckets. With
+    `spare_first`, there must be no probes, and the least place of each key is not reported.
     """
     rest = _REST[key_bytes]
     volume = (indexed + probes) * rest.itemsize + indexed * PLACE.itemsize
     buckets = max(volume // _BUCKET_BYTES, _BUCKETS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
 
     def pack(slices: Slices) -> Slices:
-        return map(partial(_packed, buckets=buckets), _parcels(map(keys_of, slices)))
+        return map(partial(_packed, buckets=buckets, spare_first=spare_first), _parcels(map(keys_of, slices)))
 
     def match(bucket: pa.Table) -> pa.Table:
-        return _matched(bucket, rest)
+        return _matched(bucket, rest, spare_first)
 
     packed = map_texts(texts, pack, "bucket long, indexed binary, places binary, probes binary, settled binary")
     found = packed.groupBy("bucket").applyInArrow(match, "owner long, checksum int, words array<int>")
@@ -80,21 +86,36 @@ def _occurs_again(keys: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray,
     return np.append(ascending[1:] == ascending[:-1], False)[first], first
 
 
-def _packed(parcel: Keys, buckets: int) -> pa.RecordBatch:
+def _first_and_later(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each key's least place, once, and of all its other places."""
+    order = np.lexsort([*(places[name] for name in reversed(PLACE.names)), keys])
+    new_key = changes(keys[order])
+    return order[new_key], order[changes(places[order]) & ~new_key]
+
+
+def _settle(parcel: Keys, spare_first: bool) -> tuple[Keys, np.ndarray]:
+    """The keys that other parcels have to be held against, and the places that this one alone shows to be shared."""
+    if spare_first:
+        first, later = _first_and_later(parcel.indexed, parcel.places)
+        return Keys(parcel.indexed[first], parcel.places[first], parcel.probes), parcel.places[later]
     ascending = np.sort(np.append(parcel.indexed, parcel.probes))
     again, first = _occurs_again(parcel.indexed, ascending)
     is_probe = changes(ascending)
     is_probe[first[~again]] = False
+    return Keys(parcel.indexed[~again], parcel.places[~again], ascending[is_probe]), parcel.places[again]
+
 
+def _packed(parcel: Keys, buckets: int, spare_first: bool) -> pa.RecordBatch:
     def routed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         quarters = keys.view("<u4").reshape(-1, keys.itemsize // 4)
         return quarters[:, 0] % buckets, quarters[:, 1:]
 
-    indexed, settled = routed(parcel.indexed[~again]), parcel.places[again]
+    sent, settled = _settle(parcel, spare_first)
+    indexed = routed(sent.indexed)
     columns = {
         "indexed": indexed,
-        "places": (indexed[0], parcel.places[~again]),
-        "probes": routed(ascending[is_probe]),
+        "places": (indexed[0], sent.places),
+        "probes": routed(sent.probes),
         "settled": (np.arange(len(settled)) * buckets // max(len(settled), 1), settled),
     }
     used = np.unique(np.concatenate([np.unique(targets) for targets, _ in columns.values()]))
@@ -110,13 +131,16 @@ def _dealt(targets: np.ndarray, values: np.ndarray, used: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.binary(), len(used), buffers)
 
 
-def _matched(bucket: pa.Table, rest: np.dtype) -> pa.Table:
+def _matched(bucket: pa.Table, rest: np.dtype, spare_first: bool) -> pa.Table:
     def unpacked(name: str, kind: np.dtype) -> np.ndarray:
         return np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
 
-    indexed = unpacked("indexed", rest)
-    again, _ = _occurs_again(indexed, np.sort(np.append(indexed, unpacked("probes", rest))))
-    places = np.append(unpacked("places", PLACE)[again], unpacked("settled", PLACE))
+    indexed, places = unpacked("indexed", rest), unpacked("places", PLACE)
+    if spare_first:
+        _, shared = _first_and_later(indexed, places)
+    else:
+        shared, _ = _occurs_again(indexed, np.sort(np.append(indexed, unpacked("probes", rest))))
+    places = np.append(places[shared], unpacked("settled", PLACE))
     places = places[np.lexsort([places[name] for name in reversed(PLACE.names)])]
     owners, checksums, words = (places[name][changes(places)] for name in PLACE.names)
     opens = changes(owners, checksums)

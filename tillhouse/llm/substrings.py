@@ -29,12 +29,16 @@ _REPORT = f"struct<n_words: long, n_removed: long, repeats: {SPANS}, kept_text:
 _BYTES_PER_WORD = 5
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep_first: bool = False) -> DataFrame:
     """Remove from each `text` every run of `window` words that also starts anywhere else, in the same text or not.
 
-    Words are separated by ASCII white space and compared as written. No occurrence is spared. Adds `n_words`,
-    `n_removed`, `repeats` (the maximal ranges of removed words, end exclusive) and `kept_text`. `docs` is read
-    three times, and should be a stored table.
+    Words are separated by ASCII white space and compared as written. Adds `n_words`, `n_removed`, `repeats` (the
+    maximal ranges of removed words, end exclusive) and `kept_text`. `docs` is read three times, and should be a
+    stored table.
+
+    No occurrence is spared, unless `keep_first` is set. Then a run goes only if it also starts earlier in its text or
+    in a document with a lesser id. Rows equal in id and text are then one occurrence, and other ties and null ids are
+    ordered by a hash of the text.
 
     Every row gives one row. The integer `doc_id` may be null or repeated; a repeated row is another occurrence of
     its text. Null, empty and short texts stay as they are, and long ones are read whole. Other columns pass
@@ -58,7 +62,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     extended = (hits.agg(F.sum(F.size("words"))).first()[0] or 0) * block
     hit_texts = narrow(keyed.join(hits.withColumnsRenamed(names), owner).sortWithinPartitions(owner), *OWNER, "words")
-    repeats = places_with_shared_keys(hit_texts, partial(_extensions, block=block, window=window), 16, extended, 0)
+    extensions = partial(_extensions, block=block, window=window)
+    repeats = places_with_shared_keys(hit_texts, extensions, 16, extended, 0, spare_first=keep_first)
 
     report = text_function(partial(_report, window=window), _REPORT)("text", names["words"])
     marked = with_fields(keyed.join(repeats.withColumnsRenamed(names), owner, "left"), report)
