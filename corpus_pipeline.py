@@ -16,7 +16,7 @@ from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.jobs import CONTEXT_TOKENS, read_table
 from tillhouse.llm.language import keep_identified
 from tillhouse.llm.language_model import fit_language_model
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import pack_documents, token_batches
 from tillhouse.llm.pii import bootstrap_tagger, mask_pii
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.stages import funnel, run_stages, store_stages
@@ -59,6 +59,11 @@ def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, max_length=CONTEXT_TOKENS)
 
 
+def filled_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """In place of `batches`: one row for each batch, with the padded token ids of its sequences."""
+    return token_batches(docs, max_length=CONTEXT_TOKENS)
+
+
 STAGES = [
     ("language_id", known_languages),
     ("simhash_near_dedup", distinct_documents),
@@ -78,9 +83,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder that gets one Parquet table for each stage")
+    parser.add_argument("--token-ids", action="store_true", help="store the batches' token ids instead of their plan")
     arguments = parser.parse_args(argv)
+    stages = [*STAGES[:-1], ("token_batches", filled_batches)] if arguments.token_ids else STAGES
     spark = SparkSession.getActiveSession() or build_session()
-    funnel(store_stages(spark, STAGES, arguments.data_dir, arguments.output)).show(truncate=False)
+    funnel(store_stages(spark, stages, arguments.data_dir, arguments.output)).show(truncate=False)
 
 
 if __name__ == "__main__":
