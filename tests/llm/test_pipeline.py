@@ -42,6 +42,10 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, data_dir):
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).filter(F.col("token_start") == 0)
     assert Counter(packed.select("doc_id").collect()) == Counter(docs.select("doc_id").collect())
+    filled = corpus_pipeline.filled_batches(spark, docs, data_dir).select(F.inline("sequences"))
+    assert Counter(filled.filter("token_start = 0").select("doc_id", "n_tokens").collect()) == Counter(
+        packed.select("doc_id", "n_tokens").collect()
+    )
     assert docs.count() > 0.7 * sample.count()
 
 

@@ -41,6 +41,13 @@ def test_only_the_last_result_stays_in_scratch_space(spark, data_dir, new_scratc
     assert len(new_scratch()) == 1
 
 
+def test_a_result_without_ids_has_no_document_count(spark):
+    assert funnel({"documents": documents(spark, ["one"]), "batches": spark.range(2)}).collect() == [
+        ("documents", 1, 1),
+        ("batches", 2, None),
+    ]
+
+
 def test_a_stopped_run_goes_on_with_the_missing_stage(spark, data_dir, new_scratch, tmp_path):
     output = str(tmp_path / "output")
     with pytest.raises(Exception, match="stopped"):

@@ -48,9 +48,13 @@ def store_stages(
 
 
 def funnel(results: dict[str, DataFrame]) -> DataFrame:
-    """For each `stage` of `store_stages`, the `rows` and the distinct `documents` that it left."""
-    totals = F.count("*").alias("rows"), F.count_distinct("doc_id").alias("documents")
-    return stack("stage", {name: rows.agg(*totals) for name, rows in results.items()})
+    """For each `stage` of `store_stages`, the `rows` that it left, and the distinct `documents` if rows have an id."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        documents = [F.count_distinct("doc_id").alias("documents")] if "doc_id" in rows.columns else []
+        return rows.agg(F.count("*").alias("rows"), *documents)
+
+    return stack("stage", {name: totals(rows) for name, rows in results.items()})
 
 
 def _write(stage: Stage, docs: DataFrame, data_dir: str, path: str) -> None:
