@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillhouse.llm.block_max import BlockMaxIndex
+from tillhouse.llm.copies import one_of_each
 from tillhouse.llm.toxicity import score_toxicity
 
 # Nonsense words, made up for the test to stand in for abuse.
@@ -62,6 +63,27 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert scores.filter("doc_id = 340").first().score < 0.1
 
 
+def test_a_telling_word_counts_even_if_every_example_has_better_ones(spark):
+    rng, rare = random.Random(7), INSULTS[3]
+    toxic = [" ".join([*prose(rng, 40), *INSULTS[: 3 + (number < 12)]]) for number in range(30)]
+    clean = [" ".join(prose(rng, 40)) for _ in range(120)]
+    known = labels(spark, ((number, int(number < 30)) for number in range(150)))
+    scores = score_toxicity(documents(spark, [*toxic, *clean, " ".join([*prose(rng, 20), *[rare] * 3])]), known)
+    held_out = scores.filter("doc_id = 150").first()
+    assert held_out.terms == [rare] and held_out.score >= 0.7
+
+
+def test_copies_are_grouped_by_label_and_a_shared_line_makes_no_copy(spark):
+    rng = random.Random(8)
+    words, line = prose(rng, 30), prose(rng, 12)
+    near = [(" ".join([*words[: n % 30], f"x{n}", *words[n % 30 + 1 :]]), 1) for n in range(300)]
+    apart = [(" ".join(words), 0), (None, 1), *((" ".join(line + prose(rng, 30)), 1) for _ in range(50))]
+    rows = [(row, row, *example) for row, example in enumerate([*apart, *near, *[(" ".join(words), 1)] * 50])]
+    table = spark.createDataFrame(rows, "doc_id long, row long, text string, toxic int").coalesce(2)
+    kept = sorted(row.doc_id for row in one_of_each(table, "toxic").collect())
+    assert kept[:-1] == list(range(len(apart)))
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
     assert score_toxicity(documents(spark, ["zurfle"]), labels(spark, [])).collect() == [(0, 0.5, [], [])]

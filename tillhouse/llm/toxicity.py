@@ -5,8 +5,8 @@ therefore the telling words, which are significantly commoner in toxic examples
 pools: one of all telling words and one of all others. Through the pools, texts that are as dense in abuse are near
 each other even if they choose different words. A term weighs the square root of its count times its IDF.
 
-1. The labelled sample is aggregated by word to choose the terms. Each toxic example backs only its few most telling
-   words, since every word of a toxic text that has many copies would otherwise look telling.
+1. The labelled sample is aggregated by word to choose the terms. A group of exact or near copies counts once, since
+   every word of a toxic text that has many copies would otherwise look telling.
 2. One pass counts the terms in every whole text. Document frequencies come from all documents.
 3. The examples go into a block-max inverted index, which is broadcast. Each document's nearest vote, weighted by
    closeness.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import HashSet, flattened, grouped, records
 from tillhouse.llm.block_max import BlockMaxIndex
+from tillhouse.llm.copies import one_of_each
 from tillhouse.llm.tasks import batch_function, bounded_sample, share, text_function
 from tillhouse.llm.words import ALPHANUMERIC, Words, unicode_folded
 from tillhouse.session import materialize
@@ -30,14 +31,12 @@ from tillhouse.session import materialize
 NEIGHBOURS = 9
 MAX_EXAMPLES = 100_000
 MAX_POSTINGS = 2_000_000
-MAX_TERMS = 20_000
 
 # A term is this many times as common in toxic examples, with a G statistic that chance reaches once in 10,000 tries.
 # Where the examples are too few for that, half the best word's statistic is enough.
 _LEAST_LIFT = 3
 _SIGNIFICANT = 15.1
 _LONGEST_TERM = 100
-_WORDS_BACKED = 3
 
 _POOLS = 2
 _TELLING_POOL_BOOST = 4.0
@@ -53,7 +52,6 @@ def score_toxicity(
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
     max_postings: int = MAX_POSTINGS,
-    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """For each row of `docs` (doc_id, text): `doc_id`, `score` from 0 to 1, and the grounds for it.
 
@@ -61,7 +59,7 @@ def score_toxicity(
     same term counts are one entry, named by their least id, with how many they are and how many of them are toxic.
 
     `labels` (doc_id, toxic) marks the examples. At most `max_examples` are used, and fewer if their index would have
-    more than `max_postings`, which together with `max_terms` bounds what is collected and broadcast.
+    more than `max_postings`, which bounds the index that is broadcast. Every telling word of the sample is a term.
 
     Labels with a null are ignored, and of conflicting ones the toxic one counts. Every row is scored from its text
     alone, repeated rows and null ids included; a null or empty text is scored like one without telling words. Without
@@ -72,8 +70,8 @@ def score_toxicity(
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = materialize(bounded_sample(labels, max_examples, "doc_id"))
 
-    examples = materialize(texts.join(F.broadcast(sample), "doc_id"))
-    terms = _backed(_significant_words(examples, max_terms), examples.filter("toxic = 1"))
+    examples = materialize(texts.join(F.broadcast(sample), "doc_id").withColumn("row", F.monotonically_increasing_id()))
+    terms = _significant_words(examples.join(F.broadcast(one_of_each(examples, "toxic").select("row")), "row"))
     counted = materialize(_counted(texts, terms))
 
     entries = _distinct_examples(counted, sample, max_postings)
@@ -176,13 +174,7 @@ def _spread(queries: DataFrame) -> DataFrame:
     return queries.repartition(max(queries.count() // _SEARCHES_PER_TASK, cores))
 
 
-def _backed(words: list[str], toxic_examples: DataFrame) -> list[str]:
-    """Those of `words`, which are most telling first, that are among the first few of some toxic example."""
-    backed = _counted(toxic_examples, words).select(F.explode(F.slice("counts.term", 1, _WORDS_BACKED))).distinct()
-    return [words[number] for (number,) in sorted(backed.collect()) if number < len(words)]
-
-
-def _significant_words(examples: DataFrame, max_terms: int) -> list[str]:
+def _significant_words(examples: DataFrame) -> list[str]:
     """The words tied to the toxic label, surest first. Each text also holds the empty word, which gives the totals."""
     held = examples.select("toxic", text_function(_distinct_words, "array<string>")("text").alias("words"))
     held = held.select("toxic", F.explode(F.array_append("words", "")).alias("word"))
@@ -195,7 +187,7 @@ def _significant_words(examples: DataFrame, max_terms: int) -> list[str]:
     gain = 2 * (mixed - _entropy(toxic, clean) - _entropy(all_toxic - toxic, all_clean - clean))
     lifted = tally.filter(toxic * all_clean > _LEAST_LIFT * clean * all_toxic).select("word", gain.alias("gain"))
     best = lifted.filter(F.col("gain") >= min(_SIGNIFICANT, (lifted.agg(F.max("gain")).first()[0] or 0) / 2))
-    return [row.word for row in best.orderBy(F.desc("gain"), "word").take(max_terms)]
+    return [row.word for row in best.orderBy(F.desc("gain"), "word").collect()]
 
 
 def _entropy(first: Column, second: Column) -> Column:
