@@ -84,6 +84,22 @@ def test_copies_are_grouped_by_label_and_a_shared_line_makes_no_copy(spark):
     assert kept[:-1] == list(range(len(apart)))
 
 
+@pytest.mark.parametrize(("changed", "bounds"), [(0, {}), (1, {}), (1, {"max_examples": 301})])
+def test_other_toxic_texts_are_caught_when_one_holds_a_third_of_the_labels(spark, changed, bounds):
+    # Ten more nonsense insults, made up for the test, with five examples each.
+    rng, rare = random.Random(9), [f"blorp{number}" for number in range(10)]
+    toxic = [" ".join([*prose(rng, 40), *[word] * 3]) for word in rare * 6]
+    common = [" ".join([*prose(rng, 40), *INSULTS]) for _ in range(12)]
+    clean = [" ".join(prose(rng, 40)) for _ in range(238)]
+    words = [*prose(rng, 40), *INSULTS]
+    copies = [" ".join([*words[: n % 40], *prose(rng, changed), *words[n % 40 + changed :]]) for n in range(150)]
+    docs = documents(spark, [*clean, *common, *copies, *toxic])
+    known = labels(spark, ((number, int(number >= len(clean))) for number in range(450)))
+    held_out = score_toxicity(docs, known, **bounds).filter("doc_id >= 450").sort("doc_id").collect()
+    assert [row.terms for row in held_out] == [[word] for word in rare]
+    assert all(row.score >= 0.7 and row.evidence[0].examples == 5 for row in held_out)
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
     assert score_toxicity(documents(spark, ["zurfle"]), labels(spark, [])).collect() == [(0, 0.5, [], [])]

@@ -5,8 +5,9 @@ therefore the telling words, which are significantly commoner in toxic examples
 pools: one of all telling words and one of all others. Through the pools, texts that are as dense in abuse are near
 each other even if they choose different words. A term weighs the square root of its count times its IDF.
 
-1. The labelled sample is aggregated by word to choose the terms. A group of exact or near copies counts once, since
-   every word of a toxic text that has many copies would otherwise look telling.
+1. Each group of exact or near copies among the labelled texts becomes one example, since a much-copied toxic text
+   would otherwise fill the sample, make all its words look telling and drown the rarer ones. A sample of the examples
+   is aggregated by word to choose the terms.
 2. One pass counts the terms in every whole text. Document frequencies come from all documents.
 3. The examples go into a block-max inverted index, which is broadcast. Each document's nearest vote, weighted by
    closeness.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import HashSet, flattened, grouped, records
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.copies import one_of_each
-from tillhouse.llm.tasks import batch_function, bounded_sample, share, text_function
+from tillhouse.llm.tasks import batch_function, bounded_sample, share, stored_alone, text_function
 from tillhouse.llm.words import ALPHANUMERIC, Words, unicode_folded
 from tillhouse.session import materialize
 
@@ -58,8 +59,9 @@ def score_toxicity(
     `terms` are the telling words that the text holds. `evidence` lists the voters, nearest first; examples with the
     same term counts are one entry, named by their least id, with how many they are and how many of them are toxic.
 
-    `labels` (doc_id, toxic) marks the examples. At most `max_examples` are used, and fewer if their index would have
-    more than `max_postings`, which bounds the index that is broadcast. Every telling word of the sample is a term.
+    `labels` (doc_id, toxic) marks the examples; exact or near copies with the same label are one. At most
+    `max_examples` are used, and fewer if their index would have more than `max_postings`, which bounds the index that
+    is broadcast. Every telling word of the sample is a term.
 
     Labels with a null are ignored, and of conflicting ones the toxic one counts. Every row is scored from its text
     alone, repeated rows and null ids included; a null or empty text is scored like one without telling words. Without
@@ -67,14 +69,13 @@ def score_toxicity(
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = materialize(bounded_sample(labels, max_examples, "doc_id"))
+    labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
 
-    examples = materialize(texts.join(F.broadcast(sample), "doc_id").withColumn("row", F.monotonically_increasing_id()))
-    terms = _significant_words(examples.join(F.broadcast(one_of_each(examples, "toxic").select("row")), "row"))
+    examples = _examples(texts, labels, max_examples)
+    terms = _significant_words(examples)
     counted = materialize(_counted(texts, terms))
 
-    entries = _distinct_examples(counted, sample, max_postings)
+    entries = _distinct_examples(materialize(_counted(examples, terms)), max_postings)
     voters = share(spark, Voters(entries.toArrow(), terms, _inverse_frequencies(counted, len(terms)), neighbours))
     judge = batch_function(lambda counts, left_out: voters.value.judge(counts, left_out), _BALLOT)
 
@@ -165,7 +166,7 @@ def _distinct_words(texts: pa.Array) -> pa.ListArray:
 def _counted(texts: DataFrame, terms: list[str]) -> DataFrame:
     vocabulary = share(texts.sparkSession, Vocabulary(terms))
     count = text_function(lambda batch: vocabulary.value.count(batch), "array<struct<term: int, count: int>>")
-    return texts.select("doc_id", count("text").alias("counts"))
+    return texts.withColumn("counts", count("text")).drop("text")
 
 
 def _spread(queries: DataFrame) -> DataFrame:
@@ -174,6 +175,14 @@ def _spread(queries: DataFrame) -> DataFrame:
     return queries.repartition(max(queries.count() // _SEARCHES_PER_TASK, cores))
 
 
+def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """A sample of the labelled texts, drawn after each group of copies has been reduced to one."""
+    labelled = texts.join(F.broadcast(labels) if labels.count() <= max_examples else labels, "doc_id")
+    labelled = stored_alone(labelled.withColumn("row", F.monotonically_increasing_id()))
+    sample = materialize(bounded_sample(one_of_each(labelled, "toxic"), max_examples, "doc_id", "digest").select("row"))
+    return labelled.join(F.broadcast(sample), "row").drop("row")
+
+
 def _significant_words(examples: DataFrame) -> list[str]:
     """The words tied to the toxic label, surest first. Each text also holds the empty word, which gives the totals."""
     held = examples.select("toxic", text_function(_distinct_words, "array<string>")("text").alias("words"))
@@ -205,12 +214,11 @@ def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
     return idf
 
 
-def _distinct_examples(counted: DataFrame, sample: DataFrame, max_postings: int) -> DataFrame:
+def _distinct_examples(sample: DataFrame, max_postings: int) -> DataFrame:
     """One row for each distinct vector of the sample, which is halved until the rows fit in `max_postings`."""
     while True:
-        examples = counted.join(F.broadcast(sample), "doc_id").groupBy("counts")
         totals = F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.sum("toxic").alias("toxic")
-        entries = materialize(examples.agg(*totals))
+        entries = materialize(sample.groupBy("counts").agg(*totals))
         if (entries.agg(F.sum(F.size("counts"))).first()[0] or 0) <= max_postings:
             return entries
         sample = bounded_sample(sample, sample.count() // 2, "doc_id")
