@@ -89,6 +89,24 @@ def test_skip_edges_carry_a_label_to_distant_mentions_of_the_same_text_only(tagg
     assert [len(spans) for spans in tag(["we met Mrs. Okafor", rest, "we met Mrs.", "Okafor"], tagger)] == [1, 0, 0, 0]
 
 
+def test_a_name_is_found_again_in_lower_case(tagger):
+    rest = f" {FILLER} and then okafor left"
+    assert found_in("we met Dr. Okafor" + rest, tagger) == [("name", "Okafor"), ("name", "okafor")]
+    assert [len(spans) for spans in tag(["we met Dr. Okafor", rest], tagger)] == [1, 0]
+    assert found_in("we met Dr. Day " + FILLER, tagger) == [("name", "Day")]
+
+
+@pytest.mark.parametrize("name", ["王伟", "محمد", "राम", "김민준"])
+def test_names_in_scripts_without_case(tagger, name):
+    assert found_in(f"we met Dr. {name} and left", tagger) == [("name", name)]
+    assert found_in("今天 天气 很好 。 الطقس جميل اليوم", tagger) == []
+
+
+def test_a_repeated_name_never_overlaps_a_pattern(tagger):
+    found = found_in("we met Dr. Ip and Mrs. Ip on 10.0.0.1 today", tagger)
+    assert found == [("name", "Ip"), ("name", "Ip"), ("ip", "10.0.0.1")]
+
+
 def test_accuracy_on_held_out_examples(tagger):
     texts, truths = zip(*(planted_example("", seed) for seed in range(5000, 5300)), strict=True)
     found = {(row, span) for row, spans in enumerate(tag(texts, tagger)) for span in spans}

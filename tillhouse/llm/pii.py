@@ -2,11 +2,14 @@
 
 Patterns find what has a fixed form. The random field reads the rest of the text and adds names, account and other
 personal numbers, secrets and street addresses. Its skip edges carry a label from a mention with a cue, such as
-"Dr. Okafor", to the bare mentions elsewhere in the document. The model is no larger than its bounded training sample
+"Dr. Okafor", to the bare mentions elsewhere in the document. A name's mentions in lower case then take its label, and
+have no say in it, or a few of them would outvote the cue. The model is no larger than its bounded training sample
 and is broadcast; documents are never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,23 @@ PASSAGE_LENGTH = 800
 MIN_CONFIDENCE = 0.6
 
 _FINDINGS = "struct<spans: array<struct<kind: string, start: long, end: long>>, masked_text: string>"
+_WORD = re.compile(r"[^\W_]{2,}")
 
 
-def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Crf:
+class Tagger(NamedTuple):
+    """The random field, and the `ordinary` words: those that its examples have in lower case outside any span."""
+
+    field: Crf
+    ordinary: frozenset[str]
+
+
+def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
     """Train on at most `max_examples` rows of `text` and its `spans` (kind, start, end), with kinds from `LABELS`."""
     sample = bounded_sample(annotated.select("text", "spans").dropna().distinct(), max_examples, "text", "spans")
     return train(sample.collect())
 
 
-def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, passage_length: int = PASSAGE_LENGTH) -> Crf:
+def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, passage_length: int = PASSAGE_LENGTH) -> Tagger:
     """Train without annotations, on made-up personal data planted in a sample of the corpus.
 
     The sample is `max_examples` passages of `passage_length` characters, each from anywhere in its document. They
@@ -46,13 +57,15 @@ def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, passage_
     return train([planted_example(passage, seed) for seed, passage in enumerate(found)])
 
 
-def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> Crf:
+def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     """A tagger fitted to pairs of a text and its spans."""
     chain = SkipChain([_without_patterns(text, pattern_spans(text)) for text, _ in examples])
-    return Crf.fit(chain.graph, chain.labels([spans for _, spans in examples]), len(LABELS))
+    field = Crf.fit(chain.graph, chain.labels([spans for _, spans in examples]), len(LABELS))
+    words = (_lower_case_words(text, [*spans, *pattern_spans(text)]) for text, spans in examples)
+    return Tagger(field, frozenset(word[0] for own in words for word in own))
 
 
-def find_pii(docs: DataFrame, tagger: Crf, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def find_pii(docs: DataFrame, tagger: Tagger, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Add the `spans` (kind, start, end in code points) of personal data in `text`, and a `masked_text`.
 
     Spans are ordered by start and then by kind, in the order of `PATTERN_KINDS`. Those of the patterns may overlap
@@ -66,24 +79,42 @@ def find_pii(docs: DataFrame, tagger: Crf, min_confidence: float = MIN_CONFIDENC
     return found.withColumn("masked_text", F.coalesce("masked_text", "text"))
 
 
-def mask_pii(docs: DataFrame, tagger: Crf, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mask_pii(docs: DataFrame, tagger: Tagger, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """`docs` with the same rows and columns, and each span of `find_pii` replaced by its kind, as in <EMAIL>."""
     name = unused_name(docs, "findings")
     found = docs.withColumn(name, _findings(docs, tagger, min_confidence))
     return found.withColumn("text", F.coalesce(F.col(name)["masked_text"], "text")).drop(name)
 
 
-def tag(texts: Sequence[str], tagger: Crf, min_confidence: float = MIN_CONFIDENCE) -> list[list[Span]]:
+def tag(texts: Sequence[str], tagger: Tagger, min_confidence: float = MIN_CONFIDENCE) -> list[list[Span]]:
     """The spans of each text."""
     fixed = [pattern_spans(text) for text in texts]
     chain = SkipChain(list(map(_without_patterns, texts, fixed)))
-    marginals = tagger.marginals(chain.graph)
+    marginals = tagger.field.marginals(chain.graph)
     labels = marginals.argmax(axis=1)
     added = chain.spans(np.where(marginals[np.arange(len(labels)), labels] >= min_confidence, labels, 0))
-    return [sorted(own + more, key=lambda span: span.start) for own, more in zip(fixed, added, strict=True)]
+    found = zip(texts, fixed, added, strict=True)
+    return [_with_repeated_names(text, own + more, tagger.ordinary) for text, own, more in found]
+
+
+def _with_repeated_names(text: str, spans: list[Span], ordinary: frozenset[str]) -> list[Span]:
+    """`spans` and their names' mentions in lower case, in order. An ordinary word, as in "Dr. Day", is no mention."""
+    names = {_stem(word) for kind, start, end in spans if kind == "name" for word in _WORD.findall(text, start, end)}
+    words = _lower_case_words(text, spans) if names else []
+    repeats = [Span("name", *word.span()) for word in words if word[0] not in ordinary and _stem(word[0]) in names]
+    return sorted(spans + repeats, key=lambda span: span.start)
+
+
+def _lower_case_words(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    rest = _replaced(text, sorted(spans, key=lambda span: span[1]), lambda _, length: " " * length)
+    return (word for word in _WORD.finditer(rest) if word[0].islower())
+
+
+def _stem(word: str) -> str:
+    return word.lower().removesuffix("s")
 
 
-def _findings(docs: DataFrame, tagger: Crf, min_confidence: float) -> Column:
+def _findings(docs: DataFrame, tagger: Tagger, min_confidence: float) -> Column:
     shared = share(docs.sparkSession, tagger)
 
     def kernel(batch: pa.Array) -> list[tuple]:

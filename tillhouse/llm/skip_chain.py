@@ -1,13 +1,14 @@
 """The skip-chain graph of some texts (Sutton and McCallum, 2004), and the spans that its labels stand for.
 
-A token is a run of letters and digits. Only one with a capital or a digit can be part of an entity, so only those
-are nodes; the others are context. Neighbouring nodes are chained, and a skip edge leads from each node to the next
+A token is a run of letters and digits. Those with a capital, a digit or a letter of a script without case are nodes;
+those in lower case are context. Neighbouring nodes are chained, and a skip edge leads from each node to the next
 mention of the same or a similar token in its text, however far on. A node so has at most four edges.
 
 There are five kinds of edge. Neighbours have a space between them, or a joining mark, or anything else. Distant
 mentions are the same, or differ in case or a final s.
 """
 
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,14 +22,30 @@ LABELS = ("none", "name", "number", "secret", "address")
 # Marks that can stand inside an entity.
 _JOINERS = ["-", ".", "/", "_", "'", "’", ") "]
 
-# Two tokens without case between texts, so that no token has context in another text.
-_DIVIDER = "\nǃ ǃ\n"
+# Two tokens in lower case between texts, so that no token has context in another text.
+_DIVIDER = "\nĸ ĸ\n"
 
 _LETTER, _CAPITAL, _DIGIT = 1, 2, 4
+
+# A word without case gets the shape of a capitalised one, so the same cues apply to it.
+_CASELESS = _LETTER | _CAPITAL
+
 _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 7, 11, 19, 31], np.arange(33))
 
+
+def _class_of(character: str) -> int:
+    """0 for what separates tokens. The vowel signs of scripts without case are part of their word."""
+    if character.isdecimal():
+        return _DIGIT
+    if character.isupper():
+        return _CAPITAL
+    if character.isalpha():
+        return _LETTER if character.islower() else _CASELESS
+    return _CASELESS * (unicodedata.category(character) in ("Mn", "Mc") and "\u0590" <= character < "\ufe00")
+
+
 _PLANE = [chr(code) for code in range(2**16)]
-_CLASSES = np.array([_DIGIT if c.isdecimal() else _CAPITAL if c.isupper() else c.isalpha() for c in _PLANE], np.uint8)
+_CLASSES = np.array([_class_of(character) for character in _PLANE], np.uint8)
 _LOWER_CASE = np.array([ord(character.lower()[0]) for character in _PLANE], np.uint16)
 
 
@@ -52,7 +69,8 @@ class SkipChain:
 
         def shape(offset: int) -> np.ndarray:
             at = nodes + offset
-            return _LENGTH_CLASSES[np.minimum(ends[at] - starts[at], 32)] * 64 + mixtures[at] * 8 + classes[starts[at]]
+            initials = np.where(classes[starts[at]] == _CASELESS, _CAPITAL, classes[starts[at]])
+            return _LENGTH_CLASSES[np.minimum(ends[at] - starts[at], 32)] * 64 + mixtures[at] * 8 + initials
 
         own, look, (last_word, own_word, next_word) = shape(0), shape(0) % 64, map(word, (-1, 0, 1))
         before = hash_spans(codes, np.maximum(ends[nodes - 1], self._starts - 4), self._starts)
