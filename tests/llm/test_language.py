@@ -92,5 +92,5 @@ def test_a_much_copied_text_does_not_take_over_its_language(spark):
     rng = random.Random(5)
     docs = table(spark, [(n, sentence(rng, lang), lang, None, None) for lang in SYLLABLES for n in range(20)])
     copies = spark.range(200_000).selectExpr("id", "repeat('oui ', 20)", "'fr'", "NULL", "NULL")
-    kept = keep_identified(docs, fit_language_model(docs.union(copies), examples_per_language=300_000))
+    kept = keep_identified(docs, fit_language_model(docs.union(copies)))
     assert sorted(kept.collect()) == sorted(docs.collect())

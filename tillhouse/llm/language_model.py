@@ -52,7 +52,8 @@ def fit_language_model(
     all, the model knows no language.
     """
     labelled = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    sizes = labelled.filter(~F.col("lang").isin("", UNDETERMINED)).groupBy("lang").count()
+    texts = labelled.filter(~F.col("lang").isin("", UNDETERMINED)).select("lang", F.xxhash64("text")).distinct()
+    sizes = texts.groupBy("lang").count()
     sizes = dict(sorted(sizes.orderBy(F.desc("count"), "lang").take(max_languages)))
     counts = np.zeros((len(sizes), _TRIGRAMS), np.float32)
     if sizes:
