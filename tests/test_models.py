@@ -135,6 +135,15 @@ def test_recommendations_are_the_best_scored_unbought_products(spark):
         assert len({sku for _, _, sku, _ in own} - skus) == len(best)
 
 
+def test_more_candidates_are_ranked_by_more_tasks(monkeypatch, spark):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tillhouse.models.recommendations.CANDIDATES_PER_TASK", 100, raising=False)
+    lines = [history_line(customer_id=str(n), product_id=f"P{n % 10}") for n in range(20 * cores)]
+    picks = Recommender(frame(spark, "hist_sales_raw", lines), CUT_OFF).picks()
+    assert len(picks.inputFiles()) > 2 * cores
+    assert picks.count() == 5 * len(lines)
+
+
 def test_recommendations_keep_up_with_the_best_sellers(spark, warehouse, data):
     bought, later = defaultdict(set), defaultdict(set)
     for line in data.history.filter("customer_id <> '' AND product_id IS NOT NULL").collect():

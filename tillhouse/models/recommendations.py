@@ -30,6 +30,9 @@ _PLACE = ["chart", "position"]
 # The chart positions, counted from 0, that fit a 64-bit mask.
 _HEAD = 64
 
+# A task that ranks candidates holds about this many at most.
+CANDIDATES_PER_TASK = 1_000_000
+
 
 class Recommender:
     """Fitted on the history up to `trained_until`; offers each customer known by then `limit` products."""
@@ -109,19 +112,27 @@ def _open_positions(bought: DataFrame, tastes: DataFrame, limit: int) -> DataFra
 
 
 def _ranked(candidates: DataFrame, all_purchases: int, limit: int) -> DataFrame:
-    """Each customer's first `limit` candidates by `score` and, as a baseline, by popularity."""
+    """Each customer's first `limit` candidates by `score` and, as a baseline, by popularity.
+
+    Candidates compress so well that tasks sized by shuffled bytes would each hold millions, so tasks are sized by
+    rows. A purchase is on two charts, and brings at most `limit` + 1 candidates on each.
+    """
+    most_candidates = 2 * (limit + 1) * all_purchases
+    tasks = max(most_candidates // CANDIDATES_PER_TASK + 1, candidates.sparkSession.sparkContext.defaultParallelism)
     is_overall = F.col("chart") == _OVERALL_CHART
     own_weight = F.when(is_overall, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
     weight = F.col("buyers") * (own_weight + CROWD_WEIGHT / max(all_purchases, 1))
-    products = candidates.repartition("customer_id").groupBy("customer_id", "product_id", "buyers")
+    products = candidates.repartition(tasks, "customer_id").groupBy("customer_id", "product_id", "buyers")
     products = products.agg(F.max(weight).alias("weight"), F.max("bought").alias("bought"))
 
     customer = Window.partitionBy("customer_id")
+    by_weight = customer.orderBy(F.desc("weight"), "product_id")
+    all_bought = F.max("bought").over(by_weight.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranked = products.select(
         "customer_id",
         "product_id",
-        (F.col("weight") / (F.max("bought").over(customer) + CROWD_WEIGHT)).alias("score"),
-        F.row_number().over(customer.orderBy(F.desc("weight"), "product_id")).alias("pick_rank"),
+        (F.col("weight") / (all_bought + CROWD_WEIGHT)).alias("score"),
+        F.row_number().over(by_weight).alias("pick_rank"),
         F.row_number().over(customer.orderBy(F.desc("buyers"), "product_id")).alias("popular_rank"),
     )
     return ranked.filter(F.least("pick_rank", "popular_rank") <= limit)
