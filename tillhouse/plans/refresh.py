@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.documents import extract_with_findings
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, union_all
+from tillhouse.operators.joins import clustered
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans import kpis, refined
 from tillhouse.plans.coverage import Coverage, CoverageLog
@@ -50,8 +51,8 @@ def refresh_history(warehouse: Warehouse, data_dir: str | None = None, as_of: da
     """Rebuild refined history, noting which raw parts it holds so that only later ones are added to it."""
     data = _sources(warehouse, data_dir)
     covered = warehouse.raw("hist_sales_raw").parts() if _is_own_raw_layer(warehouse, data) else []
-    history = refined.hist_sales(data.source("hist_sales_raw"), as_of)
-    stored = warehouse.replace("ref/ref_hist_sales", history.withColumn("part", F.lit("refresh")), ["part"])
+    history = refined.hist_sales(data.source("hist_sales_raw"), as_of).withColumn("part", F.lit("refresh"))
+    stored = warehouse.replace("ref/ref_hist_sales", history, ["part"], gather=False)
     refreshed_parts_file(warehouse).write_text_once("\n".join(covered))
     return stored
 
@@ -60,9 +61,10 @@ def refresh_transactions(warehouse: Warehouse, data_dir: str | None = None) -> D
     """Rebuild the refined transactions by the stored region map, and publish the map that was used."""
     data = _sources(warehouse, data_dir)
     regions = stored_regions(warehouse.root / "raw", data.source_folder)
+    latest = refined.sales_tx(data.source("sales_tx_raw"), regions)
     transactions, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.replace("ref/ref_sales_tx", refined.sales_tx(data.source("sales_tx_raw"), regions)),
+        lambda: warehouse.replace("ref/ref_sales_tx", latest, gather=False),
         lambda: warehouse.replace("ref/country_region_map", region_table(warehouse.spark, regions)),
     )
     return transactions
@@ -134,6 +136,23 @@ def refresh_category_kpis(warehouse: Warehouse, history: DataFrame) -> DataFrame
     return warehouse.replace("final/kpi_daily_category_sales", kpis.daily_category_sales(history))
 
 
+def refresh_product_kpis(warehouse: Warehouse, history: DataFrame, products: DataFrame) -> None:
+    """Rebuild the three product KPI tables from one shuffle of the history."""
+
+    def enriched(lines: DataFrame) -> DataFrame:
+        return kpis.daily_product_sales_enriched(kpis.daily_product_sales(lines), lines, products)
+
+    tables = {
+        "kpi_daily_product_sales": kpis.daily_product_sales,
+        "kpi_daily_product_sales_enriched": enriched,
+        "kpi_top_products": kpis.top_products,
+    }
+    needed = history.select("product_id", "category", "order_date", "order_id", "quantity", "revenue", "cogs")
+    with clustered(needed, "product_id") as shares:
+        for name, build in tables.items():
+            warehouse.replace(f"final/{name}", union_all(map(build, shares)), gather=False)
+
+
 def refresh_final(warehouse: Warehouse) -> None:
     """Define the sales view and rebuild the eight KPI tables from the stored refined layer."""
     history, products, orders = (warehouse.read(f"ref/ref_{name}") for name in ("hist_sales", *DOCUMENT_FEEDS))
@@ -141,17 +160,12 @@ def refresh_final(warehouse: Warehouse) -> None:
     def store(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.replace(f"final/{name}", rows)
 
-    def product_tables() -> None:
-        sales = store("kpi_daily_product_sales", kpis.daily_product_sales(history))
-        store("kpi_daily_product_sales_enriched", kpis.daily_product_sales_enriched(sales, history, products))
-
     run_together(
         warehouse.spark,
-        product_tables,
+        lambda: refresh_product_kpis(warehouse, history, products),
         lambda: store("kpi_daily_region_sales", kpis.daily_region_sales(define_sales_view(warehouse))),
         lambda: store("kpi_daily_country_sales", kpis.daily_country_sales(history)),
         lambda: refresh_category_kpis(warehouse, history),
-        lambda: store("kpi_top_products", kpis.top_products(history)),
         lambda: store("kpi_daily_partner_sales", kpis.daily_partner_sales(orders)),
         lambda: store("kpi_daily_partner_sales_enriched", kpis.daily_partner_sales_enriched(orders, products)),
     )
