@@ -1,7 +1,11 @@
 """Steps whose work must be spread over tasks that stay small. All rows and files are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import land, tuples
 from tests.test_query_plans import plan
+from tillhouse.operators.joins import clustered
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import PRODUCTS
 from tillhouse.sources.intake import opened
 from tillhouse.sources.landing import checked
@@ -17,3 +21,12 @@ def test_the_summaries_of_landed_files_are_not_merged_into_one_task(configure, l
         assert tuples(lines.files()) == [(name, size, 0) for name, size in sizes.items()]
         numbered = tuples(lines.records(lines.files()), "_file_name", "_file_row")
         assert numbered == [(name, row + 1) for name, size in sizes.items() for row in range(size)]
+
+
+def test_rows_that_pack_well_are_not_clustered_into_one_task(spark):
+    lines = materialize(spark.range(0, 1_200_000, 1, 2).selectExpr("id DIV 600 AS product_id"))
+    with clustered(lines, "product_id") as (share,):
+        tasks = tuples(share.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("product_id")))
+    _, rows, products = zip(*tasks)
+    assert (sum(rows), sum(products)) == (1_200_000, 2_000)
+    assert max(rows) <= 300_000
