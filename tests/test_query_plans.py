@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -31,9 +32,12 @@ from tillhouse.sources.tables import with_room
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
 
+# All threads share one standard output, so plans are captured one at a time.
+_CAPTURE = threading.Lock()
+
 
 def plan(rows, mode="simple"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _CAPTURE, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
 
